@@ -1,0 +1,153 @@
+"""Many models at once: one per store, per backtest fold or per penalty.
+
+MLlib fits one model per chain of Spark jobs, which does not reach a million stores. Here all
+groups are fitted in one job, to the same objectives as the pooled models. The result is a
+table with each group's ``train_rows``, ``intercept`` and unscaled ``weights``.
+"""
+
+import sys
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tillcast.models.scoring import growth_columns, linear_value
+from tillcast.models.specs import GROWTH, REVENUE, ModelSpec
+from tillcast.operators.keyed import attach
+from tillcast.operators.moments import moments
+
+# Executors get the solvers with the task, so they need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_NEWTON_STEPS = 100
+_NEWTON_TOLERANCE = 1e-9
+
+
+def fit_ridge(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spec: ModelSpec = REVENUE,
+    penalties: Sequence[float] = (),
+) -> DataFrame:
+    """A ridge model for each group and ``penalty``; by default the only penalty is the spec's.
+
+    Spark reduces each group to its means and covariances, and only those reach Python, so a
+    group may be of any size and further penalties cost nothing.
+    """
+
+    def solve(means: pa.Array, covariance: pa.Array, penalty: pa.Array) -> pa.Array:
+        size = len(spec.features) + 1
+        terms = _ridge_terms(
+            means.flatten().to_numpy().reshape(-1, size),
+            covariance.flatten().to_numpy().reshape(-1, size, size),
+            penalty.to_numpy(),
+        )
+        return pa.array(list(terms), pa.list_(pa.float64()))
+
+    candidates = F.lit([float(penalty) for penalty in penalties or [spec.penalty]])
+    terms = F.arrow_udf(solve, "array<double>")("means", "covariance", "penalty")
+    return (
+        moments(rows, [spec.label, *spec.features], keys)
+        .where("row_count > 0")
+        .withColumn("penalty", F.explode(candidates))
+        .withColumn("terms", terms)
+        .select(
+            *keys,
+            "penalty",
+            F.col("row_count").alias("train_rows"),
+            F.col("terms")[0].alias("intercept"),
+            F.slice("terms", 2, len(spec.features)).alias("weights"),
+        )
+    )
+
+
+def fit_growth(rows: DataFrame, keys: Sequence[str], spec: ModelSpec = GROWTH) -> DataFrame:
+    """A logistic model for each series.
+
+    A task holds one series at a time, which is at most one row per calendar day.
+    """
+
+    def fit(days: pa.Table) -> pa.Table:
+        inputs = np.column_stack([days[name].to_numpy() for name in spec.features]).astype(float)
+        terms = _logistic_terms(inputs, days[spec.label].to_numpy(), spec.penalty)
+        model = {"train_rows": [len(days)], "intercept": terms[:1], "weights": [terms[1:]]}
+        return pa.table({key: days[key][:1] for key in keys} | model)
+
+    model_fields = T.StructType.fromDDL("train_rows bigint, intercept double, weights array<double>")
+    schema = T.StructType([*rows.select(*keys).schema, *model_fields])
+    return rows.select(*keys, spec.label, *spec.features).groupBy(*keys).applyInArrow(fit, schema)
+
+
+def own_value(spec: ModelSpec, inputs: Mapping[str, Column] | None = None) -> Column:
+    """The linear part of the model that a row carries in ``intercept`` and ``weights``."""
+    values = [inputs[name] if inputs else F.col(name) for name in spec.features]
+    weights = [F.col("weights")[i] for i in range(len(values))]
+    return linear_value(F.col("intercept"), weights, values)
+
+
+def with_own_model(rows: DataFrame, models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose group has a model, each carrying that model."""
+    return attach(rows, models, keys).where("train_rows IS NOT NULL")
+
+
+def score_ridge(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], spec: ModelSpec = REVENUE
+) -> DataFrame:
+    """Add the ``prediction`` of each row's own model."""
+    return with_own_model(rows, models, keys).withColumn("prediction", own_value(spec))
+
+
+def score_growth(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], spec: ModelSpec = GROWTH
+) -> DataFrame:
+    """Add the ``prediction`` and ``prob_growth`` of each row's own model."""
+    return with_own_model(rows, models, keys).withColumns(growth_columns(own_value(spec)))
+
+
+def _ridge_terms(means: np.ndarray, covariance: np.ndarray, penalty: np.ndarray) -> np.ndarray:
+    """Intercept and weights for a stack of groups whose first column is the label.
+
+    With every column standardised, the weights solve ``(R + penalty / t) w = r``, where R and r
+    are the features' correlations with each other and with the label, whose deviation is t.
+    """
+    spread = np.sqrt(np.diagonal(covariance, axis1=1, axis2=2))
+    scale = 1 / np.where(spread > 0, spread, np.inf)
+    correlation = covariance * scale[:, :, None] * scale[:, None, :]
+    ridge = (penalty * scale[:, 0])[:, None, None] * np.eye(means.shape[1] - 1)
+    inverse = np.linalg.pinv(correlation[:, 1:, 1:] + ridge, hermitian=True)
+    weights = (inverse @ correlation[:, 1:, :1])[:, :, 0] * scale[:, 1:] * spread[:, :1]
+    return np.column_stack([means[:, 0] - (weights * means[:, 1:]).sum(axis=1), weights])
+
+
+def _logistic_terms(inputs: np.ndarray, labels: np.ndarray, penalty: float) -> np.ndarray:
+    """Intercept and weights that minimise the penalised log-loss, by damped Newton steps."""
+    count, width = inputs.shape
+    if labels.min() == labels.max():
+        return np.r_[np.inf if labels[0] else -np.inf, np.zeros(width)]
+    centre = inputs.mean(axis=0)
+    scale = 1 / np.where(np.ptp(inputs, axis=0) > 0, inputs.std(axis=0, ddof=1), np.inf)
+    design = np.column_stack([np.ones(count), (inputs - centre) * scale])
+    ridge = np.r_[0.0, np.full(width, penalty)]
+
+    def loss(terms: np.ndarray) -> float:
+        log_odds = design @ terms
+        return np.mean(np.logaddexp(0, log_odds) - labels * log_odds) + ridge @ terms**2 / 2
+
+    terms = np.zeros(width + 1)
+    for _ in range(_NEWTON_STEPS):
+        chance = (1 + np.tanh(design @ terms / 2)) / 2
+        slope = design.T @ (chance - labels) / count + ridge * terms
+        curvature = (design.T * (chance * (1 - chance))) @ design / count + np.diag(ridge)
+        step = np.linalg.lstsq(curvature, slope, rcond=None)[0]
+        current = loss(terms)
+        while loss(terms - step) > current and np.abs(step).max() > _NEWTON_TOLERANCE:
+            step /= 2
+        terms -= step
+        if np.abs(step).max() <= _NEWTON_TOLERANCE:
+            break
+    weights = terms[1:] * scale
+    return np.r_[terms[0] - weights @ centre, weights]

@@ -1,0 +1,20 @@
+"""Linear models as column expressions, so that scoring stays inside generated code."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def linear_value(
+    intercept: Column | float, weights: Iterable[Column | float], inputs: Iterable[Column]
+) -> Column:
+    """The intercept plus the sum of weight times input."""
+    terms = (value * weight for weight, value in zip(weights, inputs, strict=True))
+    return sum(terms, F.lit(intercept))
+
+
+def growth_columns(log_odds: Column) -> dict[str, Column]:
+    """``prob_growth``, and ``prediction``: 1.0 where that is above one half."""
+    probability = 1 / (1 + F.exp(-log_odds))
+    return {"prediction": (probability > 0.5).cast("double"), "prob_growth": probability}

@@ -1,0 +1,120 @@
+"""The days after a series ends: their model inputs, and forecasts that feed on themselves."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillcast.operators.features import BEFORE_TODAY, THROUGH_TODAY, History, calendar_columns
+from tillcast.operators.keyed import whole_series
+
+DEFAULT_HORIZON = 30
+
+
+def check_horizon(horizon: int) -> None:
+    if horizon < 1:
+        raise ValueError(f"The horizon must be at least one day, not {horizon}.")
+
+
+def future_features(
+    bounds: DataFrame,
+    keys: Sequence[str] = (),
+    horizon: int = DEFAULT_HORIZON,
+    history: History = THROUGH_TODAY,
+) -> DataFrame:
+    """The next ``horizon`` days of each series, with calendar fields and all history at 0."""
+    check_horizon(horizon)
+    days = bounds.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    date = F.date_add("max_date", "_ahead")
+    calendar = calendar_columns(date, F.col("min_date"))
+    return days.select(
+        *keys,
+        date.alias("date"),
+        *[value.alias(name) for name, value in calendar.items()],
+        *[F.lit(0.0).alias(name) for name in (*history.features, "prev_revenue")],
+    )
+
+
+def series_tails(
+    daily: DataFrame, keys: Sequence[str] = (), history: History = BEFORE_TODAY
+) -> DataFrame:
+    """All that a recursive forecast needs of each series, in one row.
+
+    That is ``min_date``, ``max_date`` and ``recent``: the last ``history.reach`` daily values,
+    newest first, with 0 where ``daily`` has no row.
+    """
+    series = whole_series(keys)
+    age = F.datediff("max_date", "date")
+    last_days = daily.withColumns(
+        {"min_date": F.min("date").over(series), "max_date": F.max("date").over(series)}
+    ).where(age < history.reach)
+    entries = F.collect_list(F.struct(age, F.col(history.measure).cast("double")))
+    recent = F.transform(
+        F.sequence(F.lit(0), F.lit(history.reach - 1)),
+        lambda days: F.coalesce(F.try_element_at("_by_age", days), F.lit(0.0)),
+    )
+    return (
+        last_days.groupBy(*keys, "min_date", "max_date")
+        .agg(F.map_from_entries(entries).alias("_by_age"))
+        .select(*keys, "min_date", "max_date", recent.alias("recent"))
+    )
+
+
+def advance_tails(
+    tails: DataFrame, changed: DataFrame, keys: Sequence[str] = (), history: History = BEFORE_TODAY
+) -> DataFrame:
+    """Tails after some days got new totals, without a look at the rest of the series.
+
+    A series' last day never moves back, so the old tail and the changed days hold every value
+    of the new tail.
+    """
+    measure = history.measure
+    remembered = (
+        tails.select("*", F.posexplode("recent").alias("_age", measure))
+        .withColumn("date", F.date_sub("max_date", "_age"))
+        .where("date >= min_date")
+    )
+    first_days = tails.withColumns({"date": F.col("min_date"), measure: F.lit(0.0)})
+    first, kept, new = (
+        days.select(*keys, "date", F.col(measure).cast("double"), F.lit(rank).alias("_rank"))
+        for rank, days in enumerate([first_days, remembered, changed])
+    )
+    latest = F.max_by(measure, "_rank").alias(measure)
+    return series_tails(first.union(kept).union(new).groupBy(*keys, "date").agg(latest), keys, history)
+
+
+def recursive_forecast(
+    tails: DataFrame,
+    predict: Callable[[Mapping[str, Column]], Column],
+    keys: Sequence[str] = (),
+    horizon: int = DEFAULT_HORIZON,
+    history: History = BEFORE_TODAY,
+) -> DataFrame:
+    """Extend each series day by day, every prediction standing in as that day's value.
+
+    ``predict`` maps feature expressions to the model's value. The recursion is a fold over one
+    row per series, so any horizon takes a single stage and no shuffle.
+    """
+    check_horizon(horizon)
+    if history.include_current:
+        raise ValueError("A day cannot be forecast from means that include the day itself.")
+
+    def extend(newest_first: Column, days_ahead: Column) -> Column:
+        inputs = calendar_columns(F.date_add("max_date", days_ahead), F.col("min_date"))
+        for name, days in history.lag_features.items():
+            inputs[name] = newest_first[days - 1]
+        for name, days in history.mean_features.items():
+            total = F.aggregate(F.slice(newest_first, 1, days), F.lit(0.0), lambda a, b: a + b)
+            inputs[name] = total / F.least(inputs["day_index"], F.lit(days))
+        return F.concat(F.array(predict(inputs)), newest_first)
+
+    steps = F.sequence(F.lit(1), F.lit(horizon))
+    extended = F.aggregate(steps, F.col("recent").cast("array<double>"), extend)
+    predictions = F.posexplode(F.reverse(F.slice(extended, 1, horizon)))
+    days_ahead = F.col("_step") + 1
+    return tails.select(*keys, "max_date", predictions.alias("_step", "prediction")).select(
+        *keys,
+        F.date_add("max_date", days_ahead).alias("date"),
+        days_ahead.alias("days_ahead"),
+        "prediction",
+    )
