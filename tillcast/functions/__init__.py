@@ -1 +1,4 @@
-"""Column expressions. All run in the JVM, whatever the session's time zone or ANSI mode."""
+"""Column expressions. All run in the JVM, whatever the session's time zone or ANSI mode.
+
+The long ones are SQL text, which reaches the JVM in one call instead of a dozen per operator.
+"""

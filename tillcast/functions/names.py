@@ -1,9 +1,14 @@
-"""Columns whose names come from the data."""
+"""Columns whose names come from the data, and so may hold dots, spaces or backticks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """``name`` as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column called exactly ``name``, even if that holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column called exactly ``name``."""
+    return F.expr(quoted(name))

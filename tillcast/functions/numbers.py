@@ -4,14 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PRICE_TYPE = T.DecimalType(18, 4)
-AMOUNT_TYPE = T.DecimalType(38, 4)
+from tillcast.functions.names import quoted
+
+PRICE_TYPE = "decimal(18,4)"
+AMOUNT_TYPE = "decimal(38,4)"
 
 _MANTISSA = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)"
 NUMBER_PATTERN = _MANTISSA + r"(?:[eE][+-]?+\d++)?+"
 # An exponent of five digits is far outside every type, and expanding it would stall a task.
 _EXPANDABLE = rf"^ *+{_MANTISSA}(?:[eE][+-]?+0*\d{{1,4}})? *+\z"
-_BIGINT_LIMIT = float(2**63)
 
 
 def is_number(text: Column) -> Column:
@@ -19,49 +20,53 @@ def is_number(text: Column) -> Column:
     return text.rlike(rf"^ *+{NUMBER_PATTERN} *+\z")
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(name: str) -> Column:
     """Neither NaN nor infinite; null for null."""
-    return F.abs(value) < float("inf")
+    return F.abs(name) < float("inf")
 
 
-def nan_to_null(value: Column) -> Column:
-    return F.when(~F.isnan(value), value)
+def nan_to_null(name: str) -> Column:
+    return F.nanvl(name, F.lit(None))
 
 
-def to_revenue(amount: Column) -> Column:
+def to_revenue(amount: Column | str) -> Column:
     """An exact amount as it is reported: to the cent, half away from zero, as a double."""
     return F.round(amount, 2).cast("double")
 
 
-def to_quantity(value: Column, stored_as: T.DataType) -> Column:
+def to_quantity(field: T.StructField) -> Column:
     """Whole units, cut toward zero. Null, junk and values beyond a bigint count as 0."""
-    if isinstance(stored_as, T.FloatType | T.DoubleType):
-        fits = (value >= -_BIGINT_LIMIT) & (value < _BIGINT_LIMIT)
-        units = F.when(fits, value.cast("long"))
-    elif isinstance(stored_as, T.NumericType):
-        units = value.try_cast("long")
+    value = quoted(field.name)
+    if isinstance(field.dataType, T.FloatType | T.DoubleType):
+        units = f"if({value} >= -pow(2, 63) AND {value} < pow(2, 63), bigint({value}), NULL)"
+    elif isinstance(field.dataType, T.NumericType):
+        units = f"try_cast({value} AS bigint)"
     else:
-        units = _whole_part(value.cast("string"))
-    return F.coalesce(units, F.lit(0))
+        units = _whole_part(f"string({value})")
+    return F.expr(f"coalesce({units}, 0)")
 
 
-def to_price(value: Column, stored_as: T.DataType) -> Column:
+def to_price(field: T.StructField) -> Column:
     """A price to four places, half away from zero. Null, junk and oversized values count as 0."""
-    if isinstance(stored_as, T.IntegralType | T.DecimalType):
-        price = value.try_cast(PRICE_TYPE)
+    value = quoted(field.name)
+    if isinstance(field.dataType, T.IntegralType | T.DecimalType | T.DoubleType):
+        price = f"try_cast({value} AS {PRICE_TYPE})"
     else:
-        # Going through text takes a float's shortest decimal form, not its binary expansion.
-        price = _to_decimal(value.cast("string"), PRICE_TYPE)
-    return F.coalesce(price, F.lit(0).cast(PRICE_TYPE))
+        # A float goes through text too, which takes its shortest decimal form.
+        price = _to_decimal(f"string({value})", PRICE_TYPE)
+    return F.expr(f"coalesce({price}, 0)")
 
 
-def _to_decimal(text: Column, target: T.DecimalType) -> Column:
-    return F.when(text.rlike(_EXPANDABLE), text.try_cast(target))
+def _to_decimal(text: str, target: str) -> str:
+    return f"if({text} RLIKE r'{_EXPANDABLE}', try_cast({text} AS {target}), NULL)"
 
 
-def _whole_part(text: Column) -> Column:
+def _whole_part(text: str) -> str:
     # The decimal cast keeps 19 places, so a longer run of nines would carry into the units.
     # A digit after 19 nines cannot belong to a bigint, and zeroing it stops that carry.
-    without_carry = F.regexp_replace(text, r"(?<nines>(?:9\.?){19})\d", "${nines}0")
-    general = _to_decimal(without_carry, T.DecimalType(38, 19)).try_cast("long")
-    return F.when(text.rlike(r"^-?\d{1,18}\z"), text.cast("long")).otherwise(general)
+    without_carry = rf"regexp_replace({text}, r'((?:9\.?){{19}})\d', r'$1\0')"
+    return f"""
+        CASE
+            WHEN trim(LEADING '0123456789' FROM {text}) = '' THEN try_cast({text} AS bigint)
+            ELSE try_cast({_to_decimal(without_carry, "decimal(38,19)")} AS bigint)
+        END"""

@@ -7,59 +7,74 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.functions.names import named, quoted
+
 # Unpadded, date-only and fractional forms, for feeds that stray from the four standard ones.
 WIDER_FORMATS = ("M/d/yyyy[ H:mm[:ss]]", "yyyy-MM-dd[ HH:mm:ss[.SSSSSS]]")
 
 _SECONDS_PER_DAY = 86_400
-_YEAR = r"(?!0000)\d{4}"
-_HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_MONTH_FIRST = rf"^\d\d/\d\d/{_YEAR} {_HOUR_MINUTE}(?::[0-5]\d)?\z"
-_YEAR_FIRST = rf"^{_YEAR}-\d\d-\d\d[ Tt]{_HOUR_MINUTE}:[0-5]\d\z"
 _PATTERN_PIECE = re.compile(r"'[^']*'|([A-Za-z])\1*|.")
 _ZONE_LETTERS = "VzOXxZ"
 
 
-def parse_timestamp(text: Column, extra_formats: Sequence[str] = ()) -> Column:
-    """The time that the whole text states, or null.
-
-    The standard forms are ``MM/dd/yyyy HH:mm:ss``, ``MM/dd/yyyy HH:mm``,
-    ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss``. They are told apart by shape and cast
-    once, which is several times faster than trying one formatter after another.
-    ``extra_formats`` are Spark datetime patterns, tried in order on what is left.
-    """
-    month, day, year = F.substring(text, 1, 2), F.substring(text, 4, 2), F.substring(text, 7, 4)
-    reordered = F.concat(F.concat_ws("-", year, month, day), F.substring(text, 11, 9))
-    iso = F.when(text.rlike(_MONTH_FIRST), reordered).when(text.rlike(_YEAR_FIRST), F.upper(text))
-    standard = iso_to_instant(iso)
-    return F.coalesce(standard, parse_formats(text, extra_formats)) if extra_formats else standard
-
+def to_instant(field: T.StructField, extra_formats: Sequence[str] = ()) -> Column:
+    """A column of any type as a timestamp. Dates mean midnight, and zoneless times UTC."""
+    if isinstance(field.dataType, T.TimestampType):
+        return named(field.name)
+    if isinstance(field.dataType, T.TimestampNTZType | T.DateType):
+        return as_utc(field.name)
+    return parse_timestamp(field.name, extra_formats)
 
-def parse_formats(text: Column, formats: Sequence[str]) -> Column:
-    """The time under the first Spark datetime pattern that fits the whole text, or null."""
-    readings = [_parse_format(text, pattern) for pattern in formats]
-    return F.coalesce(*readings, F.lit(None).cast(T.TimestampType()))
 
+def as_utc(name: str) -> Column:
+    """A date, a zoneless time or the ISO text of either, as that instant in UTC."""
+    return _zoneless_as_utc(quoted(name))
 
-def iso_to_instant(text: Column) -> Column:
-    """ISO date and time without a zone, read as UTC."""
-    return F.concat(text, F.lit("Z")).try_cast(T.TimestampType())
 
+def parse_timestamp(name: str, extra_formats: Sequence[str] = ()) -> Column:
+    """The time that the whole text in a column states, or null.
 
-def to_instant(value: Column, stored_as: T.DataType, extra_formats: Sequence[str] = ()) -> Column:
-    """A column of any type as a timestamp. Dates mean midnight, and zoneless times UTC."""
-    if isinstance(stored_as, T.TimestampType):
-        return value
-    if isinstance(stored_as, T.TimestampNTZType):
-        since_epoch = value - F.expr("timestamp_ntz'1970-01-01 00:00:00'")
-        return F.timestamp_seconds(since_epoch.cast("decimal(20,6)"))
-    if isinstance(stored_as, T.DateType):
-        return F.timestamp_seconds(F.unix_date(value).cast("long") * _SECONDS_PER_DAY)
-    return parse_timestamp(value.cast("string"), extra_formats)
+    The standard forms are ``MM/dd/yyyy HH:mm:ss``, ``MM/dd/yyyy HH:mm``,
+    ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss``. They are told apart by their separators
+    and cast once, in half the time that formatters or regular expressions take.
+    ``extra_formats`` are Spark datetime patterns, tried in order on what is left.
+    """
+    raw = f"binary(string({quoted(name)}))"
+
+    def at(start: int, length: int = 1) -> str:
+        return f"substr({raw}, {start}, {length})"
+
+    slash, dash, colon, space, no_year = (f"binary('{text}')" for text in (*"/-: ", "0000"))
+    date = f"""
+        CASE
+            WHEN {at(3)} = {slash} AND {at(6)} = {slash} AND {at(11)} = {space}
+                AND {at(7, 4)} <> {no_year}
+                THEN concat({at(7, 4)}, {dash}, {at(1, 2)}, {dash}, {at(4, 2)})
+            WHEN {at(5)} = {dash} AND {at(8)} = {dash} AND length({raw}) = 19
+                AND {at(11)} IN ({space}, binary('T'), binary('t')) AND {at(1, 4)} <> {no_year}
+                THEN {at(1, 10)}
+        END"""
+    # The added fraction stops the cast from taking a space or a zone for part of the seconds.
+    ending = f"""
+        CASE
+            WHEN {at(14)} <> {colon} THEN NULL
+            WHEN length({raw}) = 19 AND {at(17)} = {colon} THEN binary('.0')
+            WHEN length({raw}) = 16 THEN binary(':00.0')
+        END"""
+    standard = _zoneless_as_utc(f"string(concat({date}, {space}, {at(12, 8)}, {ending}))")
+    return F.coalesce(standard, parse_formats(name, extra_formats)) if extra_formats else standard
+
+
+def parse_formats(name: str, formats: Sequence[str]) -> Column:
+    """The time under the first Spark datetime pattern that fits the whole text, or null."""
+    readings = [_parse_format(named(name).cast("string"), pattern) for pattern in formats]
+    return F.coalesce(*readings, F.lit(None).cast("timestamp"))
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(name: str) -> Column:
     """The UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
+    days = f"floor(unix_seconds({quoted(name)}) / {_SECONDS_PER_DAY})"
+    return F.expr(f"date_from_unix_date(int({days}))")
 
 
 def iso_weekday(date: Column | str) -> Column:
@@ -67,6 +82,11 @@ def iso_weekday(date: Column | str) -> Column:
     return F.weekday(date) + 1
 
 
+def _zoneless_as_utc(value: str) -> Column:
+    since_epoch = f"try_cast({value} AS timestamp_ntz) - timestamp_ntz'1970-01-01 00:00:00'"
+    return F.expr(f"timestamp_micros(({since_epoch}) DIV INTERVAL '0.000001' SECOND)")
+
+
 def _parse_format(text: Column, pattern: str) -> Column:
     # Spark's formatter takes any number of digits for a single letter and is slow to refuse a
     # text, so it only sees texts of the right shape.
@@ -81,7 +101,7 @@ def _shape(piece: str) -> str:
     """A regular expression for the text that one piece of a datetime pattern stands for."""
     letter, width = piece[0], len(piece)
     if piece == "yyyy":
-        return _YEAR
+        return r"(?!0000)\d{4}"
     if letter in "MdHhms" and width <= 2:
         return rf"\d{{{width},2}}"
     if letter == "S":

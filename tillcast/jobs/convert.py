@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillcast.operators.inference import TABLE_TYPES, whole_table
+from tillcast.operators.inference import with_inferred_types
 from tillcast.runtime import cached
-from tillcast.sources.files import unreadable_files
+from tillcast.sources.files import ORIGIN_COLUMNS, unreadable_files
 from tillcast.sources.results import read_csv, write_csv, write_parquet
 from tillcast.sources.workbooks import sheet_lines, workbook_blocks
 
@@ -25,17 +25,18 @@ def convert_to_parquet(
     unreadable_output: str,
     columns: Sequence[str] | None = None,
     sheet: str | None = None,
+    infer_types: bool = False,
 ) -> Conversion:
     """Replace ``output`` with the rows of one sheet per workbook, by default the first.
 
-    Named ``columns`` are kept as text. Without them every column is kept, with the type that
-    its cells imply. Rows carry their ``file_path`` and ``row_no``.
+    The named ``columns``, or else all, are kept as text or, with ``infer_types``, as the type
+    that their cells imply. Rows carry their ``file_path`` and ``row_no``.
     """
 
-    def write(blocks: DataFrame) -> DataFrame:
-        return write_parquet(_rows(blocks, columns, TABLE_TYPES), output)
+    def write(lines: DataFrame) -> DataFrame:
+        return write_parquet(with_inferred_types(lines) if infer_types else lines, output)
 
-    return _convert(files, sheet, write, unreadable_output)
+    return _convert(files, columns, sheet, write, unreadable_output)
 
 
 def convert_to_csv(
@@ -47,24 +48,22 @@ def convert_to_csv(
 ) -> Conversion:
     """As :func:`convert_to_parquet`, but the cells' exact text as CSV, without added columns."""
 
-    def write(blocks: DataFrame) -> DataFrame:
-        rows = _rows(blocks, columns, ()).drop("file_path", "row_no")
-        write_csv(rows, output)
-        return read_csv(files.sparkSession, output, rows.schema)
+    def write(lines: DataFrame) -> DataFrame:
+        cells = lines.drop(*ORIGIN_COLUMNS)
+        write_csv(cells, output)
+        return read_csv(files.sparkSession, output, cells.schema)
 
-    return _convert(files, sheet, write, unreadable_output)
-
-
-def _rows(blocks: DataFrame, columns: Sequence[str] | None, types: Sequence[str]) -> DataFrame:
-    return sheet_lines(blocks, columns) if columns else whole_table(blocks, types)
+    return _convert(files, columns, sheet, write, unreadable_output)
 
 
 def _convert(
     files: DataFrame,
+    columns: Sequence[str] | None,
     sheet: str | None,
     write: Callable[[DataFrame], DataFrame],
     unreadable_output: str,
 ) -> Conversion:
-    # Unpacking XML is by far the dearest step, so both outputs share one pass of it.
+    # Unpacking XML is by far the dearest step, so it is done once for all passes.
     with cached(workbook_blocks(files, sheet)) as blocks:
-        return Conversion(write(blocks), write_parquet(unreadable_files(blocks), unreadable_output))
+        table = write(sheet_lines(blocks, columns))
+        return Conversion(table, write_parquet(unreadable_files(blocks), unreadable_output))

@@ -1,7 +1,7 @@
 """The tables behind the sales dashboard, from a results folder and uploaded result files."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +9,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.numbers import nan_to_null
-from tillcast.operators.keyed import stack
+from tillcast.operators.keyed import NO_KEYS, keyed_schema, side_by_side, stack, whole_series
 from tillcast.operators.predictions import earliest_rows, with_actuals, with_growth_probability
 from tillcast.runtime import run_together
 from tillcast.sources.results import (
     DAILY_SALES,
     FORECAST,
     GROWTH_HOLDOUT,
-    NO_KEYS,
     REVENUE_HOLDOUT,
     ResultsFolder,
     read_csv_columns,
 )
-from tillcast.sources.storage import exists
+from tillcast.sources.storage import any_data_file
 
 log = logging.getLogger(__name__)
 
 DAILY_PREVIEW_ROWS = 20
 FORECAST_PREVIEW_ROWS = 30
 
+# What is read of each result table, besides its keys, date and upload.
 _FIGURES = {
-    DAILY_SALES: "daily_revenue double",
+    DAILY_SALES: "daily_revenue double, num_transactions bigint",
     REVENUE_HOLDOUT: "prediction double",
     GROWTH_HOLDOUT: "probability string",
     FORECAST: "prediction double",
@@ -47,56 +47,85 @@ def build_dashboard(
     ``uploads`` maps a result table's name to a CSV path that takes its place. A table found in
     neither place drops just the sections that need it.
     """
-    point = T.StructType([T.StructField("upload_id", T.LongType()), *key_schema]).add("date", "date")
-    tables = load_results(spark, results_dir, uploads or {}, point)
+    tables = load_results(spark, results_dir, uploads, key_schema)
     if DAILY_SALES not in tables:
         log.warning("%s has no %s table; run the forecast job first.", results_dir, DAILY_SALES)
 
-    schema = T.StructType([T.StructField("section", T.StringType()), *point]).add("figure", "double")
-    sections = [spark.createDataFrame([], schema)] if not tables.keys() - {REVENUE_HOLDOUT} else []
+    point = ["upload_id", *key_schema.names, "date"]
+    schema = keyed_schema(key_schema, "section string, upload_id bigint, date date, figure double")
+    sections = [spark.createDataFrame([], schema).where("false")]
     for rows, figures in _sections(tables, key_schema.names):
-        columns = [nan_to_null(F.col(column)).alias(section) for section, column in figures.items()]
-        sections.append(rows.unpivot(point.names, columns, "section", "figure"))
-    return stack(sections).select(*schema.names)
+        columns = [nan_to_null(column).alias(section) for section, column in figures.items()]
+        sections.append(rows.unpivot(point, columns, "section", "figure"))
+    return stack(sections).select("section", *point, "figure")
+
+
+def build_timeline(
+    spark: SparkSession, results_dir: str, key_schema: T.StructType = NO_KEYS
+) -> DataFrame:
+    """The four tables of a finished run as one row per forecast series and day.
+
+    ``phase`` is ``train``, ``test`` or ``future``.
+    """
+    tables, keys = load_results(spark, results_dir, key_schema=key_schema), key_schema.names
+    if missing := _FIGURES.keys() - tables.keys():
+        raise FileNotFoundError(f"{results_dir} lacks the tables {sorted(missing)}.")
+    phases = [
+        tables[DAILY_SALES],
+        tables[REVENUE_HOLDOUT].withColumn("phase", F.lit("test")),
+        with_growth_probability(tables[GROWTH_HOLDOUT]),
+        tables[FORECAST].withColumn("phase", F.lit("future")),
+    ]
+    figures = ("daily_revenue", "num_transactions", "prediction", "prob_growth")
+    return (
+        side_by_side(phases, keys, "date")
+        .withColumn("predicted_days", F.count("phase").over(whole_series(keys)))
+        .where("predicted_days > 0")
+        .fillna({"phase": "train"})
+        .select(*keys, "date", "phase", *figures)
+    )
 
 
 def load_results(
-    spark: SparkSession, results_dir: str, uploads: Mapping[str, str], point: T.StructType
+    spark: SparkSession,
+    results_dir: str,
+    uploads: Mapping[str, str] | None = None,
+    key_schema: T.StructType = NO_KEYS,
 ) -> dict[str, DataFrame]:
-    """The result tables that exist, each with the ``point`` columns and its figure."""
+    """The result tables that exist, by name, each from all its files and with the date typed."""
+    uploads = uploads or {}
     if unknown := uploads.keys() - _FIGURES.keys():
         raise ValueError(f"Uploads must be among {list(_FIGURES)}, not {sorted(unknown)}.")
 
     def load(name: str) -> DataFrame | None:
         path = uploads.get(name) or ResultsFolder(results_dir).table(name)
-        if name not in uploads and not exists(spark, path):
+        if name not in uploads and not any_data_file(spark, path):
             return None
-        return read_csv_columns(spark, path, T.StructType([*point, *T.StructType.fromDDL(_FIGURES[name])]))
+        columns = f"date date, upload_id bigint, {_FIGURES[name]}"
+        return read_csv_columns(spark, path, keyed_schema(key_schema, columns))
 
     found = run_together(spark, *[partial(load, name) for name in _FIGURES])
     return {name: table for name, table in zip(_FIGURES, found) if table is not None}
 
 
+def preview_forecasts(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The earliest rows of each upload's forecast, numbered by ``place``; NaN becomes null."""
+    rows = forecasts.withColumn("prediction", nan_to_null("prediction"))
+    return earliest_rows(rows, ["upload_id"], FORECAST_PREVIEW_ROWS, [*keys, "prediction"])
+
+
 def _sections(
     tables: Mapping[str, DataFrame], keys: Sequence[str]
-) -> list[tuple[DataFrame, dict[str, str]]]:
+) -> Iterator[tuple[DataFrame, dict[str, str]]]:
     """The rows of each chart or preview, with the column that each of its sections shows."""
-    sections = []
     if DAILY_SALES in tables:
         preview = earliest_rows(tables[DAILY_SALES], keys, DAILY_PREVIEW_ROWS)
-        sections.append((preview, {"daily_preview": "daily_revenue"}))
+        yield preview, {"daily_preview": "daily_revenue"}
     if DAILY_SALES in tables and REVENUE_HOLDOUT in tables:
         matched = with_actuals(tables[REVENUE_HOLDOUT], tables[DAILY_SALES], keys)
-        sections.append((matched, {"actual": "daily_revenue", "predicted": "prediction"}))
+        yield matched, {"actual": "daily_revenue", "predicted": "prediction"}
     if GROWTH_HOLDOUT in tables:
-        sections.append((with_growth_probability(tables[GROWTH_HOLDOUT]), {"growth": "prob_growth"}))
+        yield with_growth_probability(tables[GROWTH_HOLDOUT]), {"growth": "prob_growth"}
     if FORECAST in tables:
-        sections.append((preview_forecasts(tables[FORECAST], keys), {"forecast_preview": "prediction"}))
-        sections.append((tables[FORECAST], {"forecast": "prediction"}))
-    return sections
-
-
-def preview_forecasts(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The earliest rows of each upload's forecast, numbered by ``place``; NaN becomes null."""
-    rows = forecasts.withColumn("prediction", nan_to_null(F.col("prediction")))
-    return earliest_rows(rows, ["upload_id"], FORECAST_PREVIEW_ROWS, [*keys, "prediction"])
+        yield preview_forecasts(tables[FORECAST], keys), {"forecast_preview": "prediction"}
+        yield tables[FORECAST], {"forecast": "prediction"}

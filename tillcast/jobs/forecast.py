@@ -1,53 +1,43 @@
-"""The forecast job, and the later runs that reuse what it saved."""
+"""The forecast job: from raw sales lines to a results folder."""
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillcast.functions.probability import format_probability
 from tillcast.jobs.intake import Intake, read_transactions
-from tillcast.models.pooled import GrowthModel, RidgeModel
+from tillcast.models.forecast import calendar_forecast, recursive_forecast
+from tillcast.models.pooled import fit_logistic, fit_ridge
+from tillcast.models.ridge import solve_ridge
+from tillcast.models.specs import REVENUE, ModelSpec
 from tillcast.operators.features import (
     BEFORE_TODAY,
-    THROUGH_TODAY,
     History,
     holdout_rows,
     training_rows,
     training_table,
     with_features,
-    with_growth_label,
+    with_split,
     with_split_sizes,
 )
-from tillcast.operators.forecast import (
-    DEFAULT_HORIZON,
-    check_horizon,
-    future_features,
-    recursive_forecast,
-    series_tails,
-)
-from tillcast.operators.keyed import attach, side_by_side
-from tillcast.operators.metrics import regression_metrics
-from tillcast.operators.predictions import with_growth_probability
-from tillcast.operators.roc import classification_metrics
+from tillcast.operators.future import DEFAULT_HORIZON, check_horizon, series_tails
+from tillcast.operators.keyed import gather_series, side_by_side
+from tillcast.operators.metrics import holdout_metrics
 from tillcast.operators.roles import find_column
-from tillcast.operators.series import dense_series, series_bounds
+from tillcast.operators.series import daily_totals, fill_gaps, series_bounds
 from tillcast.runtime import materialize, run_together
 from tillcast.sources.results import (
     DAILY_SALES,
     FORECAST,
     GROWTH_HOLDOUT,
-    METRICS,
-    NO_KEYS,
     REVENUE_HOLDOUT,
     ResultsFolder,
     read_csv,
-    read_csv_columns,
-    read_metadata,
     write_csv,
-    write_metadata,
+    write_json,
+    write_parquet,
 )
 
 
@@ -69,7 +59,7 @@ def run_forecast_job(
     ``recursive`` the models see only earlier days and each forecast day feeds the next, which
     is the setting for figures that people will plan with.
 
-    The input is read once. Every output under ``output_dir`` is replaced, so a stopped or
+    The lines are cleaned once. Every output under ``output_dir`` is replaced, so a stopped or
     outdated run is mended by running again. Returns the written metrics, one row per series,
     or no rows if no series is long enough to train on.
     """
@@ -77,167 +67,98 @@ def run_forecast_job(
     results = ResultsFolder(output_dir)
     lines = read_transactions(spark, input_path, results.staging, intake)
     keys = [find_column(lines.columns, key) for key in keys]
-    table = materialize(training_table(dense_series(lines, keys), keys, _history(recursive)))
-
-    def export(name: str, rows: DataFrame) -> None:
-        write_csv(rows, results.table(name), [*keys, "date"], single_file)
+    history = History(include_current=not recursive)
+    table = materialize(training_table(_series_in_key_order(lines, keys), keys, history))
+    export = partial(_export, results, keys, single_file)
 
-    daily = table.drop("prev_revenue", "growth", "rownum", "is_train")
     revenue_model, growth_model, bounds, _ = run_together(
         spark,
-        partial(RidgeModel.fit, training_rows(table)),
-        partial(GrowthModel.fit, training_rows(table)),
+        partial(fit_ridge, training_rows(table)),
+        partial(fit_logistic, training_rows(table)),
         partial(save_series_bounds, table, results, keys, recursive),
-        partial(export, DAILY_SALES, daily),
+        partial(export, DAILY_SALES, table.drop("prev_revenue", "growth", "rownum", "is_train")),
     )
 
-    revenue = revenue_model.score(holdout_rows(table))
-    growth = growth_model.score(holdout_rows(table))
-    forecast = _forecast(revenue_model, bounds, keys, horizon, recursive)
-    metrics = _metrics(bounds, revenue, growth, forecast, keys)
+    growth = growth_model.classify(holdout_rows(table))
+    growth = growth.withColumn("probability", format_probability(F.col("prob_growth")))
+    revenue = revenue_model.predict(growth)
+    look_ahead = recursive_forecast if recursive else calendar_forecast
+    ends = gather_series(bounds, keys, in_key_order=True)
+    forecast = look_ahead(ends, revenue_model, keys, horizon).drop("days_ahead")
     day = (*keys, "date", "daily_revenue")
-    probability = format_probability(F.col("prob_growth")).alias("probability")
-    run_together(
+    growth_columns = (*day, "prev_revenue", "prediction", "probability")
+    *_, metrics = run_together(
         spark,
-        partial(write_csv, metrics, results.table(METRICS)),
         partial(revenue_model.save, results.revenue_model),
         partial(growth_model.save, results.growth_model),
         partial(export, REVENUE_HOLDOUT, revenue.select(*day, "prediction")),
-        partial(export, GROWTH_HOLDOUT, growth.select(*day, "prev_revenue", "prediction", probability)),
+        partial(export, GROWTH_HOLDOUT, growth.select(*growth_columns)),
         partial(export, FORECAST, forecast),
+        lambda: write_json(_metrics(bounds, revenue, forecast, keys), results.metrics),
     )
-    return read_csv(spark, results.table(METRICS), metrics.schema)
-
-
-def save_series_bounds(
-    series: DataFrame, results: ResultsFolder, keys: Sequence[str] = (), recursive: bool = False
-) -> DataFrame:
-    """Save what a later forecast needs of each series: its ends and, to recurse, its last days."""
-    bounds = series_tails(series, keys) if recursive else series_bounds(series, keys)
-    return write_metadata(bounds, results.metadata)
+    return metrics
 
 
 def export_daily_sales(
     lines: DataFrame, output_dir: str, keys: Sequence[str] = (), single_file: bool = False
 ) -> DataFrame:
     """Replace only the daily table of a results folder, and return it as read back."""
-    daily = with_features(dense_series(lines, keys), keys)
-    path = ResultsFolder(output_dir).table(DAILY_SALES)
-    write_csv(daily, path, [*keys, "date"], single_file)
-    return read_csv(lines.sparkSession, path, daily.schema)
+    results = ResultsFolder(output_dir)
+    daily = with_features(_series_in_key_order(lines, keys), keys)
+    _export(results, keys, single_file, DAILY_SALES, daily)
+    return read_csv(lines.sparkSession, results.table(DAILY_SALES), daily.schema)
 
 
-def forecast_again(
-    spark: SparkSession,
-    output_dir: str,
+def export_recursive_forecast(
+    lines: DataFrame,
+    path: str,
+    keys: Sequence[str] = (),
     horizon: int = DEFAULT_HORIZON,
-    key_schema: T.StructType = NO_KEYS,
+    spec: ModelSpec = REVENUE,
+    history: History = BEFORE_TODAY,
 ) -> DataFrame:
-    """Replace a results folder's forecast, from its saved model and metadata alone."""
-    check_horizon(horizon)
-    results, keys = ResultsFolder(output_dir), key_schema.names
-    bounds = read_metadata(spark, results.metadata, key_schema)
-    model = RidgeModel.load(results.revenue_model)
-    forecast = _forecast(model, bounds, keys, horizon, _was_recursive(bounds))
-    write_csv(forecast, results.table(FORECAST), [*keys, "date"])
-    return read_csv(spark, results.table(FORECAST), forecast.schema)
+    """Replace a Parquet table with the forecast of any daily measure, and return that table.
 
-
-def score_with_saved_models(
-    lines: DataFrame, output_dir: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Predicted revenue and ``prob_growth`` for every day of another feed's transactions.
-
-    ``day_index`` counts from the first date saved for the series, as it did in training; a
-    series that the models never saw counts from its own first day.
+    One ridge model is fitted on the training days of all series. Only the days with sales are
+    kept between the fit and the forecast; the far larger feature table is never stored.
     """
-    spark, results = lines.sparkSession, ResultsFolder(output_dir)
-    bounds = read_metadata(spark, results.metadata, lines.select(*keys).schema)
-    revenue_model, growth_model, recursive = run_together(
-        spark,
-        partial(RidgeModel.load, results.revenue_model),
-        partial(GrowthModel.load, results.growth_model),
-        partial(_was_recursive, bounds),
-    )
-    days = with_features(with_growth_label(dense_series(lines, keys), keys), keys, _history(recursive))
-    days = attach(days, bounds.select(*keys, "min_date"), keys).withColumn(
-        "day_index", F.coalesce(F.datediff("date", "min_date"), "day_index")
-    )
-    scored = revenue_model.score(growth_model.score(days))
-    return scored.select(*keys, "date", "daily_revenue", "prediction", "prob_growth")
+    check_horizon(horizon)
+    if spec.label != history.measure:
+        raise ValueError(f"Predictions of {spec.label} cannot stand in for {history.measure}.")
+    daily = materialize(daily_totals(lines, keys).select(*keys, "date", history.measure))
+    table = with_split(with_features(fill_gaps(daily, keys), keys, history), keys)
+    model = solve_ridge(training_rows(table), spec)
+    tails = series_tails(daily, keys, history)
+    return write_parquet(recursive_forecast(tails, model, keys, horizon, history), path)
 
 
-def read_timeline(
-    spark: SparkSession, output_dir: str, key_schema: T.StructType = NO_KEYS
+def save_series_bounds(
+    series: DataFrame, results: ResultsFolder, keys: Sequence[str] = (), recursive: bool = False
 ) -> DataFrame:
-    """The four written tables as one row per series and day, in ``phase`` train, test or future."""
-    results = ResultsFolder(output_dir)
-
-    def read(name: str, columns: str) -> DataFrame:
-        wanted = T.StructType([*key_schema, *T.StructType.fromDDL(f"date date, {columns}")])
-        return read_csv_columns(spark, results.table(name), wanted)
-
-    daily, revenue, growth, forecast = run_together(
-        spark,
-        partial(read, DAILY_SALES, "daily_revenue double, num_transactions bigint"),
-        partial(read, REVENUE_HOLDOUT, "prediction double"),
-        partial(read, GROWTH_HOLDOUT, "probability string"),
-        partial(read, FORECAST, "prediction double"),
-    )
-    day = [*key_schema.names, "date"]
-    tables = [
-        daily,
-        revenue.withColumn("phase", F.lit("test")),
-        with_growth_probability(growth),
-        forecast.withColumn("phase", F.lit("future")),
-    ]
-    return (
-        side_by_side(tables, day)
-        .fillna({"phase": "train"})
-        .select(*day, "phase", "daily_revenue", "num_transactions", "prediction", "prob_growth")
-    )
-
-
-def _history(recursive: bool) -> History:
-    return BEFORE_TODAY if recursive else THROUGH_TODAY
+    """Save what a later forecast needs of each series: its ends and, to recurse, its last days."""
+    bounds = series_tails(series, keys) if recursive else series_bounds(series, keys)
+    return write_json(bounds, results.metadata)
 
 
-def _was_recursive(bounds: DataFrame) -> bool:
-    return any(series.recent is not None for series in bounds.select("recent").take(1))
+def _series_in_key_order(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return fill_gaps(gather_series(daily_totals(lines, keys), keys, in_key_order=True), keys)
 
 
-def _forecast(
-    model: RidgeModel, bounds: DataFrame, keys: Sequence[str], horizon: int, recursive: bool
-) -> DataFrame:
-    if recursive:
-        days = recursive_forecast(model.if_trained(bounds), model.value, keys, horizon)
-    else:
-        days = model.score(future_features(bounds, keys, horizon))
-    return days.select(*keys, "date", "prediction")
+def _export(
+    results: ResultsFolder, keys: Sequence[str], single_file: bool, name: str, rows: DataFrame
+) -> None:
+    """Write rows whose partitions are in key order, so that each needs sorting only in itself."""
+    rows = rows.repartition(1) if single_file else rows
+    write_csv(rows.sortWithinPartitions(*keys, "date"), results.table(name))
 
 
 def _metrics(
-    bounds: DataFrame, revenue: DataFrame, growth: DataFrame, forecast: DataFrame, keys: Sequence[str]
+    bounds: DataFrame, holdout: DataFrame, forecast: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
+    ends = [F.col(name).cast("string") for name in ("min_date", "max_date")]
     summaries = [
-        with_split_sizes(bounds),
-        regression_metrics(revenue, keys),
-        classification_metrics(growth, keys),
+        with_split_sizes(bounds).select(*keys, *ends, "train_rows", "test_rows"),
+        holdout_metrics(holdout, keys),
         forecast.groupBy(*keys).agg(F.sum("prediction").alias("forecast_total")),
     ]
-    return (
-        side_by_side(summaries, keys)
-        .where("scored_rows > 0")
-        .select(
-            *keys,
-            F.col("min_date").cast("string"),
-            F.col("max_date").cast("string"),
-            "train_rows",
-            "test_rows",
-            "rmse",
-            "r2",
-            "auc",
-            "accuracy",
-            "forecast_total",
-        )
-    )
+    return side_by_side(summaries, keys).where("rmse IS NOT NULL")

@@ -4,15 +4,22 @@ A load is known by its id, a number that rises from load to load. Applying a loa
 nothing, and a load that was stopped at any point is finished by applying it again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.operators.features import CALENDAR_FEATURES, THROUGH_TODAY, History, with_features
-from tillcast.operators.keyed import restrict_to
-from tillcast.operators.revisions import forecast_rank, on_dates_of, revise_series, usable_forecasts
+from tillcast.operators.features import THROUGH_TODAY, History, with_features
+from tillcast.operators.keyed import keyed_schema, restrict_to
+from tillcast.operators.revisions import (
+    forecast_rank,
+    revise_series,
+    usable_forecasts,
+    within_dates_of,
+)
 from tillcast.operators.series import by_day, invoice_count, net_quantity, net_revenue
-from tillcast.sources.loads import AppendTable, UpsertTable, keyed_schema
+from tillcast.sources.loads import AppendTable, UpsertTable
 
 DAILY_COLUMNS = "date date, daily_revenue double, daily_quantity bigint, num_transactions bigint"
 
@@ -36,11 +43,15 @@ class InvoiceLedger:
         # Date order lets later loads skip the pages of the days that they do not touch.
         self.invoices.append(load_id, totals.sortWithinPartitions("date"))
 
+    def added_after(self, load_id: int) -> DataFrame:
+        return self.invoices.read_loads(self.invoices.loads(after=load_id))
+
     def days_changed_after(self, load_id: int) -> DataFrame:
         """Current daily totals of just the days that got lines in later loads."""
-        day = [*self.keys, "date"]
-        newer = self.invoices.read_loads(after=load_id)
-        invoices = restrict_to(on_dates_of(self.invoices.read(), newer), newer, day)
+        day, invoices = [*self.keys, "date"], self.added_after(load_id)
+        if earlier_loads := [earlier for earlier in self.invoices.loads() if earlier <= load_id]:
+            earlier = within_dates_of(self.invoices.read_loads(earlier_loads), invoices)
+            invoices = invoices.union(restrict_to(earlier, invoices, day))
         return invoices.groupBy(*day).agg(net_revenue(), net_quantity(), invoice_count())
 
 
@@ -54,14 +65,16 @@ class FeatureTable:
         key_schema: T.StructType,
         history: History = THROUGH_TODAY,
     ) -> None:
-        calendar = zip(CALENDAR_FEATURES, ("double", "int", "int"))
-        features = [*map(" ".join, calendar), *(f"{name} double" for name in history.features)]
-        columns = ", ".join([DAILY_COLUMNS, *features, "merge_action string, merge_load bigint"])
+        columns = [
+            DAILY_COLUMNS,
+            "day_index double, month int, day_of_week int",
+            *(f"{name} double" for name in history.features),
+            "is_inserted boolean, last_change bigint",
+        ]
+        schema = keyed_schema(key_schema, ", ".join(columns))
         self.keys, self.history = key_schema.names, history
         self.ledger = InvoiceLedger(spark, f"{folder}/invoices", key_schema)
-        self.table = UpsertTable(
-            spark, f"{folder}/features", keyed_schema(key_schema, columns), [*self.keys, "date"]
-        )
+        self.table = UpsertTable(spark, f"{folder}/features", schema, [*self.keys, "date"])
 
     def merge(self, load_id: int, lines: DataFrame) -> None:
         """Upsert the rows that a load of transactions inserts or changes, and no others."""
@@ -69,22 +82,25 @@ class FeatureTable:
         merged_up_to = self.table.last_load()
         if load_id <= merged_up_to:
             return
-        changed = self.ledger.days_changed_after(merged_up_to)
-        touched = self.ledger.invoices.read_loads(after=merged_up_to)
-        stored = self.table.read(lambda rows: restrict_to(rows, touched, self.keys))
+        added = self.ledger.added_after(merged_up_to)
+        stored = self.table.read(lambda rows: restrict_to(rows, added, self.keys))
         revised = revise_series(
-            stored.drop("merge_action", "merge_load"),
-            changed,
+            stored.drop("is_inserted", "last_change"),
+            self.ledger.days_changed_after(merged_up_to),
             self.keys,
-            lambda series: with_features(series, self.keys, self.history),
+            partial(with_features, keys=self.keys, history=self.history),
         )
-        self.table.upsert(load_id, revised.withColumn("merge_load", F.lit(load_id).cast("long")))
+        self.table.upsert(load_id, revised.withColumn("last_change", F.lit(load_id).cast("long")))
 
     def read(self) -> DataFrame:
-        """All rows, with what the last load did to each: inserted, updated or unchanged."""
-        in_last_load = F.col("merge_load") == self.table.last_load()
-        action = F.when(in_last_load, F.col("merge_action")).otherwise("unchanged")
-        return self.table.read().withColumn("merge_action", action).drop("merge_load")
+        """All rows, with the last load's ``merge_action``: inserted, updated or unchanged."""
+        action = (
+            F.when(F.col("last_change") < self.table.last_load(), "unchanged")
+            .when(F.col("is_inserted"), "inserted")
+            .otherwise("updated")
+        )
+        rows = self.table.read().withColumn("merge_action", action)
+        return rows.drop("is_inserted", "last_change")
 
 
 class ForecastTable:
@@ -95,20 +111,21 @@ class ForecastTable:
 
     def __init__(self, spark: SparkSession, path: str, key_schema: T.StructType) -> None:
         columns = "date date, prediction double, upload_id bigint, uploaded_at timestamp"
-        self.keys = key_schema.names
-        self.table = UpsertTable(spark, path, keyed_schema(key_schema, columns), [*self.keys, "date"])
+        self.keys, self.day = key_schema.names, [*key_schema.names, "date"]
+        self.table = UpsertTable(spark, path, keyed_schema(key_schema, columns), self.day)
 
     def apply(self, forecasts: DataFrame) -> None:
         """Upsert those of ``forecasts`` that beat the stored ones."""
-        day = self.table.key
+
+        def ranked(rows: DataFrame, is_stored: bool) -> DataFrame:
+            rank = forecast_rank(F.lit(is_stored).alias("is_stored"))
+            return rows.select(*self.day, rank.alias("forecast"))
+
         offered = usable_forecasts(forecasts, self.keys)
-        stored = self.table.read(lambda rows: on_dates_of(rows, offered))
-        new, old = (
-            rows.select(*day, forecast_rank(F.lit(is_stored).alias("is_stored")).alias("forecast"))
-            for rows, is_stored in [(offered, False), (stored, True)]
-        )
-        winners = new.union(old).groupBy(*day).agg(F.max("forecast").alias("forecast"))
-        changes = winners.select(*day, "forecast.*").where("NOT is_stored")
+        stored = self.table.read(lambda rows: within_dates_of(rows, offered))
+        candidates = ranked(offered, is_stored=False).union(ranked(stored, is_stored=True))
+        winners = candidates.groupBy(*self.day).agg(F.max("forecast").alias("forecast"))
+        changes = winners.select(*self.day, "forecast.*").where("NOT is_stored")
         self.table.upsert(self.table.last_load() + 1, changes)
 
     def read(self) -> DataFrame:

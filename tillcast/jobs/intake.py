@@ -10,18 +10,13 @@ from pyspark.sql import types as T
 from tillcast.functions.names import named
 from tillcast.jobs.convert import convert_to_parquet
 from tillcast.operators.cleaning import clean_lines
-from tillcast.operators.inference import whole_table
-from tillcast.operators.roles import Roles, find_roles
+from tillcast.operators.inference import with_inferred_types
+from tillcast.operators.roles import Roles, find_roles, roles_by_name
+from tillcast.sources.csv_folders import read_csv_folder
 from tillcast.sources.csv_text import csv_blocks
-from tillcast.sources.files import (
-    DEFAULT_FORMAT,
-    format_by_name,
-    is_bundle,
-    open_files,
-    select_by_header,
-)
+from tillcast.sources.files import ORIGIN_COLUMNS, format_of, is_bundle, open_files
+from tillcast.sources.headers import as_table
 from tillcast.sources.scans import widen
-from tillcast.sources.storage import any_data_file
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +25,9 @@ log = logging.getLogger(__name__)
 class Intake:
     """How to read a feed. The defaults work everything out from the input.
 
-    ``columns`` are the headers to take, as text, from CSV files or workbooks; without them all
-    columns are taken and their types inferred, at the cost of one more pass. ``sheet`` names a
-    worksheet other than the first. ``roles`` and ``extra_formats`` are as in ``clean_lines``.
+    ``columns`` are the headers to take from CSV files or workbooks, by default all. ``sheet``
+    names a worksheet other than the first. ``roles`` and ``extra_formats`` are as in
+    :func:`~tillcast.operators.cleaning.clean_lines`.
     """
 
     columns: Sequence[str] | None = None
@@ -44,36 +39,33 @@ class Intake:
 def read_transactions(
     spark: SparkSession, path: str, staging: str, intake: Intake = Intake()
 ) -> DataFrame:
-    """The clean lines of the feed at ``path``; ``UnusableFeed`` if it lacks a role column."""
-    raw = read_raw_lines(spark, path, staging, intake)
-    roles = find_roles(raw.schema, intake.roles)
-    return clean_lines(widen(raw, named(roles.invoice)), roles, intake.extra_formats)
-
-
-def read_raw_lines(
-    spark: SparkSession, path: str, staging: str, intake: Intake = Intake()
-) -> DataFrame:
-    """A file, a folder or a bundle of Parquet, CSV or Excel files as one table.
+    """The clean lines of a file, a folder or a bundle of Parquet, CSV or Excel files.
 
     The format follows the name of the path, or else of a file in it. In a bundle, text bodies
     are CSV and binary ones workbooks. Workbooks are first staged as Parquet in
-    ``staging/lines``, with the damaged ones listed in ``staging/unreadable``.
+    ``staging/lines``, with the damaged ones listed in ``staging/unreadable``. A feed that lacks
+    a role column raises :class:`~tillcast.operators.roles.UnusableFeed`.
     """
-    kind = format_by_name(path) or format_by_name(any_data_file(spark, path) or "") or DEFAULT_FORMAT
-    if kind == "parquet":
-        files = spark.read.parquet(path)
-        if not is_bundle(files):
-            return files
-        kind = "csv" if isinstance(files.schema["file_body"].dataType, T.StringType) else "excel"
+    kind = format_of(spark, path)
+    if kind == "csv":
+        return _clean_texts(read_csv_folder(spark, path, intake.columns), intake)
+    table = open_files(spark, path) if kind == "excel" else spark.read.parquet(path)
+    if not is_bundle(table):
+        roles = find_roles(table.schema, intake.roles)
+        return clean_lines(widen(table, named(roles.invoice)), roles, intake.extra_formats)
+    if isinstance(table.schema["file_body"].dataType, T.StringType):
+        texts = as_table(csv_blocks(table), intake.columns)
     else:
-        files = open_files(spark, path)
-    lines = _csv_lines(files, intake) if kind == "csv" else _staged_lines(files, staging, intake)
-    return lines.drop("file_path", "row_no")
+        texts = _staged_lines(table, staging, intake)
+    return _clean_texts(texts.drop(*ORIGIN_COLUMNS), intake)
 
 
-def _csv_lines(files: DataFrame, intake: Intake) -> DataFrame:
-    blocks = csv_blocks(files)
-    return select_by_header(blocks, intake.columns) if intake.columns else whole_table(blocks)
+def _clean_texts(texts: DataFrame, intake: Intake) -> DataFrame:
+    """Types are inferred, in a pass of their own, only if names leave quantity or price open."""
+    by_name = roles_by_name(texts.columns, intake.roles)
+    needs_types = by_name.date and not (by_name.quantity and by_name.price)
+    typed = with_inferred_types(texts, keep_codes=False) if needs_types else texts
+    return clean_lines(texts, find_roles(typed.schema, by_name), intake.extra_formats)
 
 
 def _staged_lines(files: DataFrame, staging: str, intake: Intake) -> DataFrame:

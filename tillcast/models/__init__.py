@@ -1 +1,6 @@
-"""Ridge and logistic models of daily sales, pooled over all series or fitted for each."""
+"""Ridge and logistic models of daily sales.
+
+:mod:`.pooled` fits one model with MLlib, and is what the jobs save and load. MLlib runs a chain
+of Spark jobs per model, so :mod:`.ridge` and :mod:`.logistic` reach the same optimum in a single
+pass for when there are many models: one per store, per backtest fold or per penalty.
+"""

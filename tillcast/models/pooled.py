@@ -2,127 +2,65 @@
 
 A model is saved as an ordinary ``PipelineModel`` that any Spark program can load. For use
 here, its scaling is folded into the weights, which makes it a plain column expression.
+MLlib reads the rows several times, so materialize them first.
 """
 
-from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from typing import Self
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tillcast.models.scoring import growth_columns, linear_value
+from tillcast.models.linear import LinearModel
 from tillcast.models.specs import GROWTH, REVENUE, ModelSpec
-from tillcast.operators.features import holdout_rows, training_rows
-
-
-class PooledModel(ABC):
-    """A fitted linear model, with ``weights`` and ``intercept`` in the features' own units.
-
-    Without training rows the model is untrained. It still saves and loads, as a pipeline
-    without stages, but it has no terms and scores no rows.
-    """
-
-    default_spec: ModelSpec
-
-    def __init__(self, fitted: PipelineModel) -> None:
-        self.fitted = fitted
-        self.weights: dict[str, float] = {}
-        self.intercept = 0.0
-        if self.is_trained:
-            packer, scaler, learner = fitted.stages
-            spread = scaler.std.toArray()
-            unscaled = learner.coefficients.toArray() / np.where(spread > 0, spread, np.inf)
-            self.weights = dict(zip(packer.getInputCols(), unscaled.tolist()))
-            self.intercept = float(learner.intercept - unscaled @ scaler.mean.toArray())
-
-    @classmethod
-    def fit(cls, rows: DataFrame, spec: ModelSpec | None = None) -> Self:
-        """Fit on all of ``rows``. They are read several times, so materialize them first."""
-        spec = spec or cls.default_spec
-        if rows.isEmpty():
-            return cls(PipelineModel([]))
-        stages = [
-            VectorAssembler(inputCols=list(spec.features), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            cls._learner().setLabelCol(spec.label).setRegParam(spec.penalty),
-        ]
-        return cls(Pipeline(stages=stages).fit(rows))
-
-    @classmethod
-    def score_holdout(cls, table: DataFrame, spec: ModelSpec | None = None) -> DataFrame:
-        """Fit on a materialized table's ``is_train`` rows and score its other rows."""
-        return cls.fit(training_rows(table), spec).score(holdout_rows(table))
-
-    @classmethod
-    def load(cls, path: str) -> Self:
-        return cls(PipelineModel.load(path))
 
-    def save(self, path: str) -> None:
-        """Write the model with its scaling, replacing an older one."""
-        self.fitted.write().overwrite().save(path)
-
-    @property
-    def is_trained(self) -> bool:
-        return bool(self.fitted.stages)
-
-    def value(self, inputs: Mapping[str, Column] | None = None) -> Column:
-        """The linear part of the model, on the feature columns or on the given expressions."""
-        values = [inputs[name] if inputs else F.col(name) for name in self.weights]
-        return linear_value(self.intercept, self.weights.values(), values)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the model's outputs."""
-        return self.if_trained(rows).withColumns(self._outputs(self.value()))
+@dataclass(frozen=True)
+class PooledModel(LinearModel):
+    """A linear model with the MLlib stages that it came from; an untrained one has no stages."""
 
-    def if_trained(self, rows: DataFrame) -> DataFrame:
-        """``rows``, or none of them if the model is untrained."""
-        return rows if self.is_trained else rows.where(F.lit(False))
+    fitted: PipelineModel
 
-    def terms(self, spark: SparkSession) -> DataFrame:
-        """One ``term`` and ``weight`` per feature, and the intercept."""
-        terms = {**self.weights, "intercept": self.intercept}
-        pairs = F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values())))
-        return self.if_trained(spark.range(1)).select(F.explode(pairs).alias("term", "weight"))
-
-    @staticmethod
-    @abstractmethod
-    def _learner() -> Estimator: ...
-
-    @staticmethod
-    @abstractmethod
-    def _outputs(value: Column) -> dict[str, Column]: ...
+    def save(self, path: str) -> None:
+        """Write the model with its scaling, replacing an older one."""
+        self.fitted.write().overwrite().save(path)
 
 
-class RidgeModel(PooledModel):
-    """Ridge regression, by default of daily revenue. Scoring adds ``prediction``, unclamped."""
+def fit_ridge(rows: DataFrame, spec: ModelSpec = REVENUE) -> PooledModel:
+    """Ridge regression, solved exactly from the normal equations."""
+    return _fit(LinearRegression(solver="normal"), rows, spec)
 
-    default_spec = REVENUE
 
-    @staticmethod
-    def _learner() -> Estimator:
-        # The normal equations give the exact optimum in one pass over the rows.
-        return LinearRegression(solver="normal")
+def fit_logistic(rows: DataFrame, spec: ModelSpec = GROWTH) -> PooledModel:
+    """L2 logistic regression. With one class only, the intercept is infinite."""
+    return _fit(LogisticRegression(family="binomial", tol=1e-9), rows, spec)
 
-    @staticmethod
-    def _outputs(value: Column) -> dict[str, Column]:
-        return {"prediction": value}
 
+def load_model(path: str) -> PooledModel:
+    return _unscaled(PipelineModel.load(path))
 
-class GrowthModel(PooledModel):
-    """Logistic regression of growth. Scoring adds ``prediction`` and ``prob_growth``."""
 
-    default_spec = GROWTH
+def _fit(
+    learner: LinearRegression | LogisticRegression, rows: DataFrame, spec: ModelSpec
+) -> PooledModel:
+    if rows.isEmpty():
+        return _unscaled(PipelineModel([]))
+    stages = [
+        VectorAssembler(inputCols=list(spec.features), outputCol="unscaled"),
+        StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
+        learner.setLabelCol(spec.label).setRegParam(spec.penalty),
+    ]
+    return _unscaled(Pipeline(stages=stages).fit(rows))
 
-    @staticmethod
-    def _learner() -> Estimator:
-        return LogisticRegression(family="binomial", tol=1e-9)
 
-    @staticmethod
-    def _outputs(value: Column) -> dict[str, Column]:
-        return growth_columns(value)
+def _unscaled(fitted: PipelineModel) -> PooledModel:
+    if not fitted.stages:
+        return PooledModel({}, 0.0, fitted)
+    packer, scaler, learner = fitted.stages
+    spread = scaler.std.toArray()
+    weights = learner.coefficients.toArray() / np.where(spread > 0, spread, np.inf)
+    intercept = float(learner.intercept - weights @ scaler.mean.toArray())
+    return PooledModel(dict(zip(packer.getInputCols(), weights.tolist())), intercept, fitted)

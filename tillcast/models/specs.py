@@ -12,6 +12,11 @@ class ModelSpec:
     features: Sequence[str]
     penalty: float = 0.01
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The label, then the features."""
+        return (self.label, *self.features)
+
 
 # The inputs of the two standard models, in the order in which their weights are reported.
 REVENUE = ModelSpec(

@@ -1,18 +1,14 @@
-"""Judging a ridge model on days later than those it was fitted on.
-
-These functions read their table more than once, so materialize it first.
-"""
+"""Judging a ridge model on days later than those it was fitted on, in one pass over the table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.models.grouped import fit_ridge, score_ridge
-from tillcast.models.scoring import linear_value
+from tillcast.models.ridge import fit_and_test
 from tillcast.models.specs import REVENUE, ModelSpec
-from tillcast.operators.features import holdout_rows, training_rows
-from tillcast.operators.metrics import regression_metrics, rmse
+from tillcast.operators.keyed import whole_series
+from tillcast.operators.moments import moments
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
 
@@ -22,28 +18,22 @@ def backtest(
 ) -> DataFrame:
     """Test on each of the last ``folds`` periods of ``days`` days, after fitting on all before it.
 
-    All folds are fitted in one pass and scored in another. A fold without training or test
-    rows is left out.
+    The table is reduced to one row of sums per calendar day, and the folds share those. A fold
+    without training or test rows is left out.
     """
     if folds < 1 or days < 1:
         raise ValueError("A backtest needs at least one fold of at least one day.")
-    last_date = F.lit(table.agg(F.max("date")).first()[0]).cast("date")
-    start = F.date_sub(last_date, folds * days - 1)
-    period = (F.floor(F.datediff("date", start) / days) + 1).cast("int")
-
-    every_fold = F.explode(F.sequence(F.lit(1), F.lit(folds)))
-    earlier = table.withColumn("fold", every_fold).where(period < F.col("fold"))
-    one_model_per_fold = F.broadcast(fit_ridge(earlier, ["fold"], spec))
-    tested = table.withColumn("fold", period).where("fold >= 1")
-    scored = score_ridge(tested, one_model_per_fold, ["fold"], spec)
-    return regression_metrics(scored, ["fold", "train_rows"], spec.label).select(
-        "fold",
-        F.date_add(start, (F.col("fold") - 1) * days).alias("test_start"),
-        "train_rows",
-        F.col("scored_rows").alias("test_rows"),
-        "rmse",
-        "r2",
+    days_to_end = (folds - F.col("fold") + 1) * days - 1
+    sums = (
+        moments(table, spec.columns, ["date"])
+        .withColumn("last_date", F.max("date").over(whole_series(())))
+        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+        .withColumn("test_start", F.date_sub("last_date", days_to_end))
+        .withColumn("is_train", F.col("date") < F.col("test_start"))
+        .where(F.datediff("date", "test_start") < days)
     )
+    results = fit_and_test(sums, ["fold", "test_start"], [spec.penalty])
+    return results.select("fold", "test_start", "train_rows", "test_rows", "rmse", "r2")
 
 
 def penalty_search(
@@ -51,29 +41,13 @@ def penalty_search(
 ) -> DataFrame:
     """Each penalty's error on the rows outside ``is_train``, after fitting on those inside.
 
-    Any number of penalties takes one pass to fit and one to score. ``is_best`` marks the lowest
-    error, ties going to the smaller penalty.
+    ``is_best`` marks the lowest error, ties going to the smaller penalty.
     """
-    one_model_per_penalty = fit_ridge(training_rows(table), (), spec, penalties).collect()
-    inputs = [F.col(name) for name in spec.features]
-    trials = [
-        F.struct(
-            rmse(spec.label, linear_value(model.intercept, model.weights, inputs)),
-            F.lit(model.penalty),
-            F.lit(model.train_rows),
-        )
-        for model in one_model_per_penalty
-    ]
-    trial_list = F.array(*trials).cast("array<struct<rmse:double,penalty:double,fit_rows:bigint>>")
-    return (
-        holdout_rows(table)
-        .agg(F.count("*").alias("validation_rows"), F.sort_array(trial_list).alias("trials"))
-        .select("validation_rows", F.posexplode("trials").alias("rank", "trial"))
-        .select(
-            "trial.penalty",
-            "trial.fit_rows",
-            "validation_rows",
-            "trial.rmse",
-            (F.col("rank") == 0).alias("is_best"),
-        )
+    one_row_per_penalty = fit_and_test(moments(table, spec.columns, ["is_train"]), (), penalties)
+    return one_row_per_penalty.select(
+        "penalty",
+        F.col("train_rows").alias("fit_rows"),
+        F.col("test_rows").alias("validation_rows"),
+        "rmse",
+        (F.row_number().over(Window.orderBy("rmse", "penalty")) == 1).alias("is_best"),
     )

@@ -7,13 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.functions.names import named
+from tillcast.functions.names import named, quoted
 from tillcast.functions.numbers import AMOUNT_TYPE, to_price, to_quantity
-from tillcast.functions.times import to_instant
+from tillcast.functions.times import as_utc, to_instant
 from tillcast.operators.roles import Roles, find_roles
 
 TRANSACTION_COLUMNS = ("invoice_no", "ts", "quantity", "unit_price", "line_total")
-REJECTION_REASONS = ("no_date", "zero_quantity", "negative_price")
+# Why a line is dropped; the first that applies counts.
+REJECTIONS = {
+    "no_date": "_ts IS NULL",
+    "zero_quantity": "_quantity = 0",
+    "negative_price": "_unit_price < 0",
+}
 
 
 def clean_lines(
@@ -25,7 +30,7 @@ def clean_lines(
     ``quantity``, ``unit_price`` and the exact ``line_total``, then the feed's other columns.
     """
     lines = assess_lines(raw, roles, extra_formats)
-    return lines.where(F.col("rejected_for").isNull()).drop("rejected_for")
+    return lines.where("rejected_for IS NULL").drop("rejected_for")
 
 
 def assess_lines(
@@ -35,11 +40,11 @@ def assess_lines(
     roles = find_roles(raw.schema, roles)
     others = [field for field in raw.schema if field.name not in astuple(roles)]
     return _with_readings(raw, roles, extra_formats).select(
-        named(roles.invoice).cast("string").alias("invoice_no"),
-        F.col("_ts").alias("ts"),
-        F.col("_quantity").alias("quantity"),
-        F.col("_unit_price").alias("unit_price"),
-        (F.col("_quantity") * F.col("_unit_price")).cast(AMOUNT_TYPE).alias("line_total"),
+        F.expr(f"string({quoted(roles.invoice)}) AS invoice_no"),
+        F.expr("_ts AS ts"),
+        F.expr("_quantity AS quantity"),
+        F.expr("_unit_price AS unit_price"),
+        F.expr(f"cast(_quantity * _unit_price AS {AMOUNT_TYPE}) AS line_total"),
         *[_passed_through(field, (*TRANSACTION_COLUMNS, "rejected_for")) for field in others],
         _rejection().alias("rejected_for"),
     )
@@ -55,13 +60,10 @@ def dropped_lines(
 
 
 def _with_readings(raw: DataFrame, roles: Roles, extra_formats: Sequence[str]) -> DataFrame:
-    def stored(name: str) -> tuple[Column, T.DataType]:
-        return named(name), raw.schema[name].dataType
-
     readings = F.struct(
-        to_instant(*stored(roles.date), extra_formats).alias("_ts"),
-        to_quantity(*stored(roles.quantity)).alias("_quantity"),
-        to_price(*stored(roles.price)).alias("_unit_price"),
+        to_instant(raw.schema[roles.date], extra_formats).alias("_ts"),
+        to_quantity(raw.schema[roles.quantity]).alias("_quantity"),
+        to_price(raw.schema[roles.price]).alias("_unit_price"),
     )
     # Under a plain projection Spark would copy the parsing into each later filter. A one-row
     # generator parses once, while filters on the other columns still reach the scan.
@@ -69,17 +71,12 @@ def _with_readings(raw: DataFrame, roles: Roles, extra_formats: Sequence[str]) -
 
 
 def _rejection() -> Column:
-    no_date, zero_quantity, negative_price = REJECTION_REASONS
-    return (
-        F.when(F.col("_ts").isNull(), no_date)
-        .when(F.col("_quantity") == 0, zero_quantity)
-        .when(F.col("_unit_price") < 0, negative_price)
-    )
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in REJECTIONS.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def _passed_through(field: T.StructField, taken: Sequence[str]) -> Column:
     """A feed's own column, zoneless times read as UTC; ``source_`` marks a name that is taken."""
-    value = named(field.name)
-    if isinstance(field.dataType, T.TimestampNTZType):
-        value = to_instant(value, field.dataType)
-    return value.alias(f"source_{field.name}" if field.name.lower() in taken else field.name)
+    name = field.name
+    value = as_utc(name) if isinstance(field.dataType, T.TimestampNTZType) else named(name)
+    return value.alias(f"source_{name}" if name.lower() in taken else name)

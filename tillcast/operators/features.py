@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillcast.functions.times import iso_weekday
-from tillcast.operators.keyed import by_date, whole_series
+from tillcast.operators.keyed import ALL_ROWS, by_date
 
 CALENDAR_FEATURES = ("day_index", "month", "day_of_week")
 TRAIN_PERCENT = 80
+# Measures have at most the four decimal places of a price.
+_STEPS_PER_UNIT = 10_000
 
 
 @dataclass(frozen=True)
@@ -69,19 +71,19 @@ def with_features(
     series: DataFrame, keys: Sequence[str] = (), history: History = THROUGH_TODAY
 ) -> DataFrame:
     """Add calendar fields, lags (0 before the start) and means over the days that exist."""
-    return series.withColumns(_feature_columns(keys, history))
+    return series.withColumns(_feature_columns(by_date(keys), history))
 
 
 def with_growth_label(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_revenue`` and ``growth``: 1.0 if revenue beat the day before, never on day one."""
-    return series.withColumns(_growth_columns(keys))
+    return series.withColumns(_growth_columns(by_date(keys)))
 
 
 def with_split(
     series: DataFrame, keys: Sequence[str] = (), train_percent: int = TRAIN_PERCENT
 ) -> DataFrame:
     """Add ``rownum`` and ``is_train``, true on each series' earliest days."""
-    return series.withColumns(_split_columns(keys, train_percent))
+    return series.withColumns(_split_columns(by_date(keys), train_percent))
 
 
 def training_table(
@@ -91,10 +93,11 @@ def training_table(
     train_percent: int = TRAIN_PERCENT,
 ) -> DataFrame:
     """Features, growth label and split together, in one pass over each series."""
+    ordered = by_date(keys)
     return series.withColumns(
-        _feature_columns(keys, history)
-        | _growth_columns(keys)
-        | _split_columns(keys, train_percent)
+        _feature_columns(ordered, history)
+        | _growth_columns(ordered)
+        | _split_columns(ordered, train_percent)
     )
 
 
@@ -113,32 +116,30 @@ def holdout_rows(table: DataFrame) -> DataFrame:
     return table.where("NOT is_train")
 
 
-def _feature_columns(keys: Sequence[str], history: History) -> dict[str, Column]:
-    ordered = by_date(keys)
+def _feature_columns(ordered: WindowSpec, history: History) -> dict[str, Column]:
     value = F.col(history.measure).cast("double")
-    columns = calendar_columns(F.col("date"), F.first("date").over(whole_series(keys)))
+    columns = calendar_columns(F.col("date"), F.first("date").over(ordered.rowsBetween(*ALL_ROWS)))
     for name, days in history.lag_features.items():
         columns[name] = F.lag(value, days, 0.0).over(ordered)
-    # Whole cents add up without error, so equal means are equal doubles. Otherwise a flat
+    # Whole numbers add up without error, so equal means are equal doubles. Otherwise a flat
     # series would show a trace of variance, which scaling would blow up into a feature.
-    cents = F.rint(value * 100)
+    steps = F.rint(value * _STEPS_PER_UNIT)
     end = 0 if history.include_current else -1
     for name, days in history.mean_features.items():
-        span = ordered.rowsBetween(end - days + 1, end)
-        mean = F.try_divide(F.sum(cents).over(span), F.count("*").over(span) * 100)
-        columns[name] = F.coalesce(mean, F.lit(0.0))
+        mean = F.avg(steps).over(ordered.rowsBetween(end - days + 1, end))
+        columns[name] = F.coalesce(mean / _STEPS_PER_UNIT, F.lit(0.0))
     return columns
 
 
-def _growth_columns(keys: Sequence[str]) -> dict[str, Column]:
-    yesterday = F.lag("daily_revenue").over(by_date(keys))
+def _growth_columns(ordered: WindowSpec) -> dict[str, Column]:
+    yesterday = F.lag("daily_revenue").over(ordered)
     return {
         "prev_revenue": F.coalesce(yesterday, F.lit(0.0)),
         "growth": F.coalesce((F.col("daily_revenue") > yesterday).cast("double"), F.lit(0.0)),
     }
 
 
-def _split_columns(keys: Sequence[str], train_percent: int) -> dict[str, Column]:
-    position = F.row_number().over(by_date(keys))
-    days = F.count("*").over(whole_series(keys))
+def _split_columns(ordered: WindowSpec, train_percent: int) -> dict[str, Column]:
+    position = F.row_number().over(ordered)
+    days = F.count("*").over(ordered.rowsBetween(*ALL_ROWS))
     return {"rownum": position, "is_train": position <= training_days(days, train_percent)}

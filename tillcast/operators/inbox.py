@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import AMOUNT_TYPE, is_number
-from tillcast.functions.times import iso_to_instant, parse_timestamp, utc_date
+from tillcast.functions.times import as_utc, parse_timestamp, utc_date
 from tillcast.operators.cleaning import TRANSACTION_COLUMNS, clean_lines
 from tillcast.operators.roles import NUMERIC_TYPES, ROLE_NAMES, Roles
 from tillcast.sources.files import file_format
@@ -69,11 +69,11 @@ def usable_lines(blocks: DataFrame, layouts: DataFrame) -> DataFrame:
     records = blocks.join(usable, "file_path").select(
         "file_path", "places", date_type, F.inline("records")
     )
-    values = {role: F.get("cells", F.col(f"places.{role}")) for role in ROLE_NAMES}
-    values["date"] = F.when(
-        F.col("date_type") == "timestamp", iso_to_instant(values["date"])
-    ).otherwise(parse_timestamp(values["date"]))
-    raw = records.select("file_path", *[value.alias(role) for role, value in values.items()])
+    texts = [F.get("cells", F.col(f"places.{role}")).alias(role) for role in ROLE_NAMES]
+    is_typed = F.col("date_type") == "timestamp"
+    raw = records.select("file_path", "date_type", *texts).withColumn(
+        "date", F.when(is_typed, as_utc("date")).otherwise(parse_timestamp("date"))
+    )
     return clean_lines(raw, Roles(*ROLE_NAMES)).select("file_path", *TRANSACTION_COLUMNS)
 
 
@@ -82,8 +82,8 @@ def file_ledger(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     totals = lines.groupBy("file_path").agg(
         F.count("*").alias("kept_lines"),
         F.sum("line_total").alias("revenue"),
-        utc_date(F.min("ts")).alias("first_date"),
-        utc_date(F.max("ts")).alias("last_date"),
+        F.min(utc_date("ts")).alias("first_date"),
+        F.max(utc_date("ts")).alias("last_date"),
     )
     return layouts.join(totals, "file_path", "left").select(
         "file_path",

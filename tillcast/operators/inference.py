@@ -4,20 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.functions.names import named
 from tillcast.functions.numbers import is_number
 from tillcast.functions.times import parse_timestamp
-from tillcast.sources.files import select_by_header
 
 EXPORT_TYPES = ("int", "bigint", "double", "timestamp")
 TABLE_TYPES = ("bigint", "double", "timestamp", "boolean")
-MAX_COLUMNS = 16_384
 
 # One bit per type. A value has the bits of all types that it fits, a column those common to
 # all its values.
 _BITS = {"int": 1, "bigint": 2, "double": 4, "timestamp": 8, "boolean": 16}
-_ORIGIN_COLUMNS = ("file_path", "row_no")
+# Digits that a number would not give back: leading zeros, or more than a bigint is sure to hold.
+_CODE = r"^(?:0\d+|\d{19,})\z"
 
 
 def column_types(
@@ -30,72 +30,46 @@ def column_types(
 
     The type is the first candidate that fits every non-null value, else ``string``.
     """
+    fitting = [F.when(F.col("bits").bitwiseAND(_BITS[name]) != 0, name) for name in candidates]
     return (
         lines.unpivot(list(keys), [named(name) for name in columns], "column_name", "text")
         .groupBy(*keys, "column_name")
         .agg(
-            _common_type(F.col("text"), candidates).alias("inferred_type"),
+            F.bit_and(_type_bits("text")).alias("bits"),
             F.count("*").alias("records"),
-            F.count_if(F.col("text").isNull()).alias("null_values"),
+            F.count_if(F.isnull("text")).alias("null_values"),
         )
+        .withColumn("inferred_type", F.coalesce(*fitting, F.lit("string")))
+        .select(*keys, "column_name", "inferred_type", "records", "null_values")
     )
 
 
-def whole_table(blocks: DataFrame, candidates: Sequence[str] = TABLE_TYPES) -> DataFrame:
-    """All records of all files as one table with every column, each of its inferred type.
+def with_inferred_types(table: DataFrame, keep_codes: bool = True) -> DataFrame:
+    """``table`` with each text column as the type that fits all its values; it is read twice.
 
-    Columns are matched by lower-cased header and ordered as in the files. A column without a
-    header is ``column_N``, and a repeated header gets ``_2``, ``_3`` and so on. A column that
-    fits no candidate throughout stays text, so no value is lost. ``blocks`` is read twice.
+    A column that fits no type throughout stays text, so no value is lost. With ``keep_codes``
+    so does a column of digits that holds a code such as ``007``.
     """
-    blocks = _with_unique_headers(blocks)
-    cells = blocks.select("header", F.explode_outer("records.cells").alias("cells")).select(
-        "cells", F.posexplode("header").alias("place", "name")
-    )
-    columns = cells.groupBy("name").agg(
-        F.avg("place").alias("place"),
-        _common_type(F.get("cells", "place"), candidates).alias("type"),
-    )
-    schema = columns.orderBy("place", "name").take(MAX_COLUMNS + 1)
-    if len(schema) > MAX_COLUMNS:
-        raise ValueError(f"The files have over {MAX_COLUMNS} different headers.")
-    texts = select_by_header(blocks, [column.name for column in schema])
-    return texts.select(
-        *_ORIGIN_COLUMNS, *[_convert(named(c.name), c.type).alias(c.name) for c in schema]
+    texts = [field.name for field in table.schema if isinstance(field.dataType, T.StringType)]
+    marked = {name: F.regexp_replace(named(name), _CODE, "code") for name in texts if keep_codes}
+    one_row_per_column = column_types(table.withColumns(marked), texts, (), TABLE_TYPES).collect()
+    return table.withColumns(
+        {
+            name: parse_timestamp(name) if kind == "timestamp" else named(name).cast(kind)
+            for name, kind, *_ in one_row_per_column
+        }
     )
 
 
-def _common_type(text: Column, candidates: Sequence[str]) -> Column:
+def _type_bits(name: str) -> Column:
+    text = F.col(name)
     whole = F.when(text.rlike(r"^ *+[+-]?+0*\d{1,19} *+\z"), text.try_cast("long"))
-    fitting = (
-        F.when(whole.between(-(2**31), 2**31 - 1), _BITS["int"] | _BITS["bigint"] | _BITS["double"])
-        .when(whole.isNotNull(), _BITS["bigint"] | _BITS["double"])
-        .when(is_number(text), _BITS["double"])
-        .when(parse_timestamp(text).isNotNull(), _BITS["timestamp"])
+    wide_number = _BITS["bigint"] | _BITS["double"]
+    others = (
+        F.when(is_number(text), _BITS["double"])
+        .when(parse_timestamp(name).isNotNull(), _BITS["timestamp"])
         .when(F.lower(text).isin("true", "false"), _BITS["boolean"])
         .when(text.isNotNull(), 0)
     )
-    common = F.bit_and(fitting)
-    choices = [F.when(common.bitwiseAND(_BITS[name]) != 0, name) for name in candidates]
-    return F.coalesce(*choices, F.lit("string"))
-
-
-def _convert(text: Column, type_name: str) -> Column:
-    return parse_timestamp(text) if type_name == "timestamp" else text.cast(type_name)
-
-
-def _with_unique_headers(blocks: DataFrame) -> DataFrame:
-    longest_record = F.array_max(F.transform("records", lambda record: F.size(record["cells"])))
-    width = F.greatest(F.size("header"), longest_record)
-
-    def base_name(_: Column, place: Column) -> Column:
-        return F.coalesce(F.lower(F.get("header", place)), F.format_string("column_%d", place + 1))
-
-    def unique_name(name: Column, place: Column) -> Column:
-        earlier = F.concat(F.lit(list(_ORIGIN_COLUMNS)), F.slice("header", 1, place))
-        repeats = F.size(F.filter(earlier, lambda other: other == name))
-        return F.when(repeats > 0, F.format_string("%s_%d", name, repeats + 1)).otherwise(name)
-
-    return blocks.withColumn(
-        "header", F.transform(F.array_repeat(F.lit(0), width), base_name)
-    ).withColumn("header", F.transform("header", unique_name))
+    fits_32_bits = F.shiftright(whole, 31).isin(0, -1).cast("int")
+    return F.coalesce(fits_32_bits * _BITS["int"] + wide_number, others)

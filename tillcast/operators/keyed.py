@@ -5,6 +5,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+NO_KEYS = T.StructType()
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def keyed_schema(key_schema: T.StructType, columns: str) -> T.StructType:
+    """The series keys, followed by columns given as DDL."""
+    return T.StructType([*key_schema, *T.StructType.fromDDL(columns)])
 
 
 def by_date(keys: Sequence[str]) -> WindowSpec:
@@ -18,7 +27,18 @@ def by_date(keys: Sequence[str]) -> WindowSpec:
 
 def whole_series(keys: Sequence[str]) -> WindowSpec:
     """All days of each series. It shares its sort with :func:`by_date`."""
-    return by_date(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return by_date(keys).rowsBetween(*ALL_ROWS)
+
+
+def gather_series(daily: DataFrame, keys: Sequence[str], in_key_order: bool = False) -> DataFrame:
+    """Shuffle daily rows by series once, for all later grouping by series or by series and day.
+
+    With ``in_key_order`` the partitions follow the keys, so a sorted export needs no shuffle
+    of its own either.
+    """
+    if not keys:
+        return daily.repartition(1)
+    return daily.repartitionByRange(*keys) if in_key_order else daily.repartition(*keys)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -47,8 +67,8 @@ def stack(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def side_by_side(summaries: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Combine tables of one row per series into one, in a single shuffle."""
-    rows = stack(summaries)
-    values = [F.max(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values)
+def side_by_side(tables: Sequence[DataFrame], keys: Sequence[str], *within: str) -> DataFrame:
+    """A full outer join, in one shuffle, of tables with one row per series and ``within``."""
+    rows = gather_series(stack(tables), keys)
+    values = [F.max(name).alias(name) for name in rows.columns if name not in (*keys, *within)]
+    return rows.groupBy(*keys, *within).agg(*values)

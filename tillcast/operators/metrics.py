@@ -1,8 +1,8 @@
-"""Aggregates that measure predictions. All combine inside tasks, so any group may be huge."""
+"""Aggregates that measure the columns ``prediction`` and ``prob_growth`` against the truth."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,12 +11,12 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def rmse(label: str = "daily_revenue", prediction: Column | str = "prediction") -> Column:
+def rmse(label: str = "daily_revenue", prediction: str = "prediction") -> Column:
     """Root mean squared error."""
     return F.sqrt(_mean_squared_error(label, prediction))
 
 
-def r_squared(label: str = "daily_revenue", prediction: Column | str = "prediction") -> Column:
+def r_squared(label: str = "daily_revenue", prediction: str = "prediction") -> Column:
     """One minus the error's share of the label's variance; null for a constant label."""
     unexplained = F.try_divide(_mean_squared_error(label, prediction), F.var_pop(label))
     return F.when(varies(label), 1 - unexplained)
@@ -31,6 +31,24 @@ def regression_metrics(
     )
 
 
+def holdout_metrics(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per series: ``rmse`` and ``r2`` of the revenue, ``auc`` and ``accuracy`` of the growth.
+
+    The area comes from ranking a series' days, which the calendar keeps few. For groups of any
+    size there is :func:`tillcast.operators.roc.classification_metrics`.
+    """
+    up_to_score = Window.partitionBy(*keys).orderBy("prob_growth")
+    flat_days = F.count_if(F.col("growth") == 0)
+    beaten = flat_days.over(up_to_score) - flat_days.over(up_to_score.rangeBetween(0, 0)) / 2
+    series = days.withColumn("_beaten", beaten).groupBy(*keys)
+    return series.agg(
+        rmse().alias("rmse"),
+        r_squared().alias("r2"),
+        F.expr("try_divide(sum(growth * _beaten), sum(growth) * sum(1 - growth)) AS auc"),
+        F.expr("avg(int((prob_growth > 0.5) = (growth = 1))) AS accuracy"),
+    )
+
+
 def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     """Stated against observed chance of growth, in equal bands that include their lower end."""
     passed = [(F.col("prob_growth") >= edge / bands).cast("int") for edge in range(1, bands)]
@@ -41,6 +59,6 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
-def _mean_squared_error(label: str, prediction: Column | str) -> Column:
-    error = (F.col(prediction) if isinstance(prediction, str) else prediction) - F.col(label)
+def _mean_squared_error(label: str, prediction: str) -> Column:
+    error = F.col(prediction) - F.col(label)
     return F.avg(error * error)

@@ -1,54 +1,55 @@
-"""Means, covariances and correlations of many columns, from one pass over the rows."""
+"""Sums of products: all that covariances, correlations and linear fits need of the rows.
 
-from collections.abc import Sequence
+They take one pass, combine inside tasks and add up across groups, so a group may be of any size.
+"""
+
+from collections.abc import Iterable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.names import quoted
+
 
 def moments(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Each group's ``row_count``, ``means`` and population ``covariance`` matrix.
+    """Each group's ``row_count``, and its columns' ``lows``, ``highs``, ``sums`` and ``products``.
 
-    The matrix is flattened row by row. A constant column has exactly its value as mean and
-    exactly 0 as variance, where running sums would leave a trace of rounding.
+    ``products`` is a square matrix, row by row. Lows and highs tell a constant column for
+    certain, where its variance would keep a trace of rounding.
     """
 
-    def mean(name: str) -> str:
-        return f"if(min({name}) < max({name}), avg({name}), min({name}))"
-
-    def covariance(a: str, b: str) -> str:
-        if a == b:
-            return f"if(min({a}) < max({a}), var_pop({a}), 0D)"
-        return f"covar_pop({min(a, b)}, {max(a, b)})"
+    def listed(name: str, items: Iterable[str]) -> Column:
+        return F.expr(f"array({', '.join(items)}) AS {name}")
 
-    names = [f"`{name}`" for name in columns]
-    means = ", ".join(map(mean, names))
-    matrix = ", ".join(covariance(a, b) for a in names for b in names)
+    values = [f"double({quoted(name)})" for name in columns]
     return table.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
-        F.expr(f"array({means})").alias("means"),
-        F.expr(f"array({matrix})").alias("covariance"),
+        listed("lows", (f"min({value})" for value in values)),
+        listed("highs", (f"max({value})" for value in values)),
+        listed("sums", (f"sum({value})" for value in values)),
+        listed("products", (f"sum({min(a, b)} * {max(a, b)})" for a in values for b in values)),
     )
 
 
-def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def correlations(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Pearson correlation of every two columns, in name order; null where either is constant."""
     names = sorted(columns)
     pairs = ", ".join(f"struct({a}, {b})" for a, b in combinations(range(len(names)), 2))
-    a, b = F.col("a"), F.col("b")
 
-    def cell(row: Column, column: Column) -> Column:
-        return F.get("covariance", row * len(names) + column)
+    def scatter(row: str, column: str) -> str:
+        product = f"products[{row} * {len(names)} + {column}]"
+        return f"({product} - sums[{row}] * sums[{column}] / row_count)"
 
-    spread = F.sqrt(cell(a, a)) * F.sqrt(cell(b, b))
-    correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cell(a, b) / spread))
+    spread = f"{scatter('a', 'a')} * {scatter('b', 'b')}"
+    both_vary = f"lows[a] < highs[a] AND lows[b] < highs[b] AND {spread} > 0"
+    correlation = f"greatest(-1, least(1, {scatter('a', 'b')} / sqrt({spread})))"
     return (
         moments(table, names)
-        .select("covariance", F.inline(F.expr(f"array({pairs})")).alias("a", "b"))
-        .select(
-            F.get(F.lit(names), a).alias("column_a"),
-            F.get(F.lit(names), b).alias("column_b"),
-            F.when(spread > 0, correlation).alias("correlation"),
+        .select("*", F.lit(names).alias("names"), F.expr(f"inline(array({pairs})) AS (a, b)"))
+        .selectExpr(
+            "names[a] AS column_a",
+            "names[b] AS column_b",
+            f"if(row_count > 1 AND {both_vary}, {correlation}, NULL) AS correlation",
         )
     )

@@ -24,15 +24,14 @@ def with_actuals(predictions: DataFrame, series: DataFrame, keys: Sequence[str]
     on = [*keys, "date"]
     matched = predictions.join(series.select(*on, "daily_revenue"), on)
     labels = [name for name in predictions.columns if name != "prediction"]
-    return matched.select(
-        *labels, "daily_revenue", nan_to_null(F.col("prediction")).alias("prediction")
-    )
+    return matched.select(*labels, "daily_revenue", nan_to_null("prediction").alias("prediction"))
 
 
 def as_two_series(matched: DataFrame) -> DataFrame:
     """The rows of :func:`with_actuals` in long form, as ``series`` and ``revenue``."""
     lines = ["daily_revenue", "prediction"]
-    return matched.unpivot([c for c in matched.columns if c not in lines], lines, "series", "revenue")
+    labels = [name for name in matched.columns if name not in lines]
+    return matched.unpivot(labels, lines, "series", "revenue")
 
 
 def with_growth_probability(predictions: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def earliest_rows(
 def with_days_ahead(forecasts: DataFrame, made_at: str = "uploaded_at") -> DataFrame:
     """The finite forecasts that looked at least one day ahead, with that ``days_ahead``."""
     ahead = forecasts.withColumn("days_ahead", F.datediff("date", utc_date(made_at)))
-    return ahead.where((F.col("days_ahead") >= 1) & is_finite(F.col("prediction")))
+    return ahead.where((F.col("days_ahead") >= 1) & is_finite("prediction"))
 
 
 def error_by_horizon(matched: DataFrame) -> DataFrame:

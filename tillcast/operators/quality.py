@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.names import named
 from tillcast.functions.numbers import to_revenue
 from tillcast.functions.times import WIDER_FORMATS, parse_formats, parse_timestamp, utc_date
-from tillcast.operators.cleaning import REJECTION_REASONS, assess_lines
+from tillcast.operators.cleaning import REJECTIONS, assess_lines
 from tillcast.operators.series import by_day
 
 
@@ -22,7 +22,7 @@ def feed_quality(raw: DataFrame, keys: Sequence[str] = (), arrival: str = "loade
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(kept).alias("kept"),
-            *[F.count_if(reason == name).alias(name) for name in REJECTION_REASONS],
+            *[F.count_if(reason == name).alias(name) for name in REJECTIONS],
             F.count_if(kept & F.col("invoice_no").isNull()).alias("null_invoices"),
             F.count_if(kept & (F.col("quantity") < 0)).alias("return_lines"),
             F.count_if(kept & (F.col("unit_price") == 0)).alias("free_lines"),
@@ -75,7 +75,7 @@ def recoverable_dates(
 ) -> DataFrame:
     """Each date text outside the standard forms, its ``ts`` under ``formats``, and its lines."""
     text = named(column)
-    undated = raw.where(text.isNotNull() & parse_timestamp(text).isNull())
+    undated = raw.where(text.isNotNull() & parse_timestamp(column).isNull())
     return undated.groupBy(text).agg(
-        parse_formats(text, formats).alias("ts"), F.count("*").alias("line_count")
+        parse_formats(column, formats).alias("ts"), F.count("*").alias("line_count")
     )

@@ -13,14 +13,10 @@ from tillcast.operators.series import fill_gaps
 FORECAST_PRECEDENCE = ("uploaded_at", "upload_id", "prediction")
 
 
-def on_dates_of(table: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows on the dates that ``other`` has, as a filter that lets the scan skip the rest.
-
-    The list of dates is bounded by the calendar, not by the data.
-    """
-    days = [row[0] for row in other.select(F.unix_date("date")).dropna().distinct().collect()]
-    listed = ", ".join(f"date_from_unix_date({day})" for day in days)
-    return table.where(f"date IN ({listed})" if days else "false")
+def within_dates_of(table: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows from the first to the last date of ``other``, as a filter that reaches the scan."""
+    ends = other.selectExpr("unix_date(min(date))", "unix_date(max(date))").first()
+    return table.where(F.col("date").between(*(F.date_from_unix_date(F.lit(day)) for day in ends)))
 
 
 def revise_series(
@@ -28,29 +24,36 @@ def revise_series(
     changed: DataFrame,
     keys: Sequence[str],
     derive: Callable[[DataFrame], DataFrame],
+    additive: bool = False,
 ) -> DataFrame:
-    """The rows to upsert into a stored table of gap-free series after some days got new totals.
+    """The rows to upsert into a stored table of gap-free series after some days changed.
 
-    ``changed`` holds those days' new measures, ``stored`` the whole of their series, and
-    ``derive`` computes the table's other columns from the measures. A late line can revise
-    later lags, open a new gap or move the first day, so the series are derived afresh and
-    compared. Only rows that differ are returned, with ``merge_action`` inserted or updated.
+    ``changed`` holds those days' new measures or, if ``additive``, what to add to them.
+    ``stored`` holds the whole of their series, and ``derive`` computes the table's other
+    columns from the measures. A late line can revise later lags, open a new gap or move the
+    first day, so the series are derived afresh and compared. Only rows that differ are
+    returned, with ``is_inserted`` true for those that ``stored`` lacks.
     """
-    day = [*keys, "date"]
-    measures = [name for name in changed.columns if name not in day]
-    row = F.struct(*[name for name in stored.columns if name not in day])
-    before = F.col("_before")
-    days = side_by_side([stored.select(*day, row.alias("_before")), changed], day).withColumns(
-        {name: F.coalesce(name, before[name]) for name in measures}
+    measures = [name for name in changed.columns if name not in (*keys, "date")]
+    before = {name: f"_old_{name}" for name in stored.columns if name not in (*keys, "date")}
+    days = side_by_side([stored.withColumnsRenamed(before), changed], keys, "date")
+
+    def revised(name: str) -> Column:
+        either = F.coalesce(name, before[name])
+        return F.coalesce(F.col(name) + F.col(before[name]), either) if additive else either
+
+    days = days.withColumns({name: revised(name) for name in measures})
+    unchanged = " AND ".join(f"`{new}` <=> `{old}`" for new, old in before.items())
+    return (
+        derive(fill_gaps(days, keys, zeroed=measures))
+        .where(f"NOT ({unchanged})")
+        .select(*stored.columns, F.isnull(before[measures[0]]).alias("is_inserted"))
     )
-    action = F.when(before.isNull(), "inserted").otherwise("updated")
-    revised = derive(fill_gaps(days, keys, zeroed=measures)).where(~row.eqNullSafe(before))
-    return revised.select(*stored.columns, action.alias("merge_action"))
 
 
 def usable_forecasts(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The forecasts that name their series and date and have a finite prediction."""
-    return forecasts.dropna(subset=[*keys, "date"]).where(is_finite(F.col("prediction")))
+    return forecasts.dropna(subset=[*keys, "date"]).where(is_finite("prediction"))
 
 
 def forecast_rank(*tie_breakers: Column) -> Column:

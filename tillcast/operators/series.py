@@ -5,13 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillcast.functions.numbers import to_revenue
+from tillcast.functions.names import quoted
+from tillcast.functions.numbers import to_price, to_quantity, to_revenue
 from tillcast.functions.times import utc_date
 from tillcast.operators.cleaning import TRANSACTION_COLUMNS
 from tillcast.operators.keyed import by_date, stack
 
-MEASURES = ("daily_revenue", "daily_quantity", "num_transactions")
-
 
 def by_day(lines: DataFrame, keys: Sequence[str] = ()) -> GroupedData:
     """Transactions grouped by series and UTC ``date``."""
@@ -19,7 +18,7 @@ def by_day(lines: DataFrame, keys: Sequence[str] = ()) -> GroupedData:
 
 
 def net_revenue() -> Column:
-    """Aggregate: line totals summed exactly, so row order is irrelevant, then cut to cents."""
+    """Aggregate: line totals summed exactly, so row order is irrelevant, then rounded to cents."""
     return to_revenue(F.sum("line_total")).alias("daily_revenue")
 
 
@@ -29,8 +28,7 @@ def net_quantity() -> Column:
 
 def invoice_count() -> Column:
     """Aggregate: distinct invoice numbers, and one more if any line has none."""
-    unnumbered = F.max(F.col("invoice_no").isNull().cast("long"))
-    return (F.count_distinct("invoice_no") + unnumbered).alias("num_transactions")
+    return F.expr("count(DISTINCT invoice_no) + max(int(invoice_no IS NULL)) AS num_transactions")
 
 
 def daily_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -43,6 +41,11 @@ def daily_totals(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return by_day(lines, keys).agg(net_revenue(), net_quantity(), invoice_count())
 
 
+def exact_revenue(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each series' and day's unrounded ``exact_revenue``, to which later lines can be added."""
+    return by_day(lines, keys).agg(F.sum("line_total").alias("exact_revenue"))
+
+
 def fill_gaps(
     daily: DataFrame, keys: Sequence[str] = (), zeroed: Sequence[str] | None = None
 ) -> DataFrame:
@@ -54,26 +57,44 @@ def fill_gaps(
     """
     values = [name for name in daily.columns if name not in (*keys, "date")]
     zeroed = values if zeroed is None else zeroed
-    missing = F.coalesce(F.datediff(F.lead("date").over(by_date(keys)), "date") - 1, F.lit(0))
-    days = daily.withColumn("_missing", missing).withColumn(
-        "_offset", F.explode(F.sequence(F.lit(0), "_missing"))
-    )
-    is_given = F.col("_offset") == 0
-    return days.select(
-        *keys,
-        F.date_add("date", "_offset").alias("date"),
-        *[
-            F.when(is_given, F.col(name)).otherwise(0 if name in zeroed else None).alias(name)
-            for name in values
-        ],
+    days = daily.withColumn("_next", F.lead("date").over(by_date(keys))).selectExpr(
+        "*", "explode(sequence(0, coalesce(datediff(_next, date) - 1, 0))) AS _offset"
     )
 
+    def filled(name: str) -> Column:
+        column, blank = quoted(name), "0" if name in zeroed else "NULL"
+        return F.expr(f"if(_offset = 0, {column}, {blank}) AS {column}")
+
+    return days.select(*keys, F.date_add("date", "_offset").alias("date"), *map(filled, values))
+
 
 def dense_series(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`daily_totals` for every calendar day, 0 on days without lines."""
     return fill_gaps(daily_totals(lines, keys), keys)
 
 
+def order_totals(items: DataFrame, order: str, quantity: str, price: str) -> DataFrame:
+    """``quantity`` and ``line_total`` of each order's valid items, for feeds dated by order.
+
+    Summing first leaves one row per order to join with the orders, however large an order is,
+    and turns the distinct count of invoices into a plain count.
+    """
+    lines = items.select(
+        order,
+        to_quantity(items.schema[quantity]).alias("quantity"),
+        to_price(items.schema[price]).alias("unit_price"),
+    ).where("quantity <> 0 AND unit_price >= 0")
+    return lines.groupBy(order).agg(
+        F.expr("sum(quantity) AS quantity"), F.expr("sum(quantity * unit_price) AS line_total")
+    )
+
+
+def series_of_orders(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """:func:`dense_series` from :func:`order_totals` that were given their ``ts`` and keys."""
+    invoices = F.count("*").alias("num_transactions")
+    return fill_gaps(by_day(orders, keys).agg(net_revenue(), net_quantity(), invoices), keys)
+
+
 def combined_series(feeds: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """:func:`dense_series` over several feeds that each number their own invoices.
 

@@ -9,7 +9,7 @@ from tillcast.functions.numbers import AMOUNT_TYPE
 from tillcast.functions.times import iso_weekday
 from tillcast.operators.keyed import whole_series
 from tillcast.operators.ranking import first_rows
-from tillcast.operators.series import by_day
+from tillcast.operators.series import exact_revenue
 
 
 def seasonality(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -18,7 +18,7 @@ def seasonality(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     totals = (
         series.select(*keys, "daily_revenue", F.explode(slots).alias("cycle", "slot"))
         .groupBy(*keys, "cycle", "slot")
-        .agg(F.count("*").alias("day_count"), _exact_revenue().alias("revenue"))
+        .agg(F.count("*").alias("day_count"), _total_revenue().alias("revenue"))
     )
     cycle = Window.partitionBy(*keys, "cycle")
     slot_mean = F.col("revenue").cast("double") / F.col("day_count")
@@ -36,7 +36,7 @@ def seasonality(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def monthly_growth(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Gap-free daily series by month, beside the month before and the month a year earlier."""
     months = series.groupBy(*keys, F.trunc("date", "month").alias("month_start")).agg(
-        F.count("*").cast("int").alias("day_count"), _exact_revenue().alias("total")
+        F.count("*").cast("int").alias("day_count"), _total_revenue().alias("total")
     )
     in_order = Window.partitionBy(*keys).orderBy("month_start")
     total, month_before = F.col("total"), F.lag("total").over(in_order)
@@ -53,12 +53,11 @@ def monthly_growth(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def biggest_movers(lines: DataFrame, item: str, count: int = 5) -> DataFrame:
     """For every day but the first, the items whose revenue changed most since the day before."""
-    sold = by_day(lines, [item]).agg(F.sum("line_total").alias("amount"))
     # Each total counts on its own day and on the next, which saves a full outer self-join.
-    twice = sold.withColumn("days_later", F.explode(F.lit([0, 1])))
+    twice = exact_revenue(lines, [item]).withColumn("days_later", F.explode(F.lit([0, 1])))
     nothing = F.lit(0).cast(AMOUNT_TYPE)
     today, yesterday = (
-        F.sum(F.when(F.col("days_later") == days, F.col("amount")).otherwise(nothing))
+        F.sum(F.when(F.col("days_later") == days, F.col("exact_revenue")).otherwise(nothing))
         for days in (0, 1)
     )
     changes = twice.groupBy(F.date_add("date", "days_later").alias("date"), item).agg(
@@ -80,5 +79,5 @@ def biggest_movers(lines: DataFrame, item: str, count: int = 5) -> DataFrame:
     )
 
 
-def _exact_revenue() -> Column:
+def _total_revenue() -> Column:
     return F.sum(F.col("daily_revenue").cast("decimal(38,2)"))

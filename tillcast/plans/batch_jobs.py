@@ -6,16 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.jobs import forecast
-from tillcast.jobs.dashboard import build_dashboard
+from tillcast.jobs.dashboard import build_dashboard, build_timeline
 from tillcast.jobs.incremental import FeatureTable, ForecastTable
 from tillcast.jobs.intake import Intake
-from tillcast.models.pooled import GrowthModel, RidgeModel
+from tillcast.jobs.saved_models import forecast_again, score_with_saved_models
+from tillcast.models.pooled import fit_logistic, fit_ridge
 from tillcast.models.specs import REVENUE
 from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import training_rows
 from tillcast.plans.cleaning import clean_by_column_name
 from tillcast.plans.features import store_training_table
-from tillcast.plans.inputs import STORE, STORE_SCHEMA, raw_lines, uploaded_forecasts, uploaded_growth
+from tillcast.plans.inputs import (
+    STORE,
+    STORE_SCHEMA,
+    raw_lines,
+    uploaded_forecasts,
+    uploaded_growth,
+)
 from tillcast.plans.models import chain_table
 from tillcast.plans.series import store_daily_series
 from tillcast.runtime import materialize, run_together, scratch_folder
@@ -44,6 +51,19 @@ def store_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.run_forecast_job(spark, lines, scratch_folder(spark, "results"), keys=STORE)
 
 
+def recursive_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores' job with models of earlier days only and a forecast that feeds on itself."""
+    lines, output_dir = table_path(data_dir, "invoice_lines"), scratch_folder(spark, "results")
+    return forecast.run_forecast_job(spark, lines, output_dir, keys=STORE, recursive=True)
+
+
+def results_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dashboard point of the chain's own forecast job, read from its results folder."""
+    output_dir = scratch_folder(spark, "results")
+    forecast.run_forecast_job(spark, table_path(data_dir, "invoice_lines"), output_dir)
+    return build_dashboard(spark, output_dir).drop("upload_id")
+
+
 def workbook_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast job on the workbooks; returns its written tables day by day."""
     return _job_on_exports(spark, table_path(data_dir, "workbook_files"))
@@ -60,10 +80,10 @@ def forecast_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     table = chain_table(spark, data_dir, REVENUE)
     run_together(
         spark,
-        lambda: RidgeModel.fit(training_rows(table)).save(results.revenue_model),
+        lambda: fit_ridge(training_rows(table)).save(results.revenue_model),
         lambda: forecast.save_series_bounds(table, results),
     )
-    return forecast.forecast_again(spark, results.root)
+    return forecast_again(spark, results.root)
 
 
 def score_feed_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +92,12 @@ def score_feed_with_saved_models(spark: SparkSession, data_dir: str) -> DataFram
     table = materialize(store_training_table(spark, data_dir).drop("num_transactions"))
     run_together(
         spark,
-        lambda: GrowthModel.fit(training_rows(table)).save(results.growth_model),
-        lambda: RidgeModel.fit(training_rows(table)).save(results.revenue_model),
+        lambda: fit_logistic(training_rows(table)).save(results.growth_model),
+        lambda: fit_ridge(training_rows(table)).save(results.revenue_model),
         lambda: forecast.save_series_bounds(table, results, STORE),
     )
     orders = clean_by_column_name(spark, data_dir)
-    return forecast.score_with_saved_models(orders, results.root, STORE)
+    return score_with_saved_models(orders, results.root, STORE)
 
 
 def daily_export_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +150,7 @@ def dashboard_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def _job_on_exports(spark: SparkSession, path: str) -> DataFrame:
     output_dir = scratch_folder(spark, "results")
     forecast.run_forecast_job(spark, path, output_dir, intake=Intake(EXPORT_COLUMNS))
-    return forecast.read_timeline(spark, output_dir)
+    return build_timeline(spark, output_dir)
 
 
 def _settled(table: DataFrame, arrival: str) -> Column:

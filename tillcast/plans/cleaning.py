@@ -49,5 +49,5 @@ def resent_line_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_revenue_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late lines revised each store's daily revenue, to judge when a day is settled."""
+    """How late lines revised each store's daily revenue, to tell when a day is settled."""
     return quality.revenue_revisions(transactions(spark, data_dir), STORE)

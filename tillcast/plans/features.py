@@ -14,13 +14,13 @@ from tillcast.operators.features import (
     with_features,
     with_split_sizes,
 )
-from tillcast.operators.forecast import DEFAULT_HORIZON, future_features
+from tillcast.operators.future import DEFAULT_HORIZON, future_features
 from tillcast.operators.moments import correlations
 from tillcast.operators.series import dense_series, trading_bounds
 from tillcast.plans.inputs import PRODUCT, STORE, transactions
 from tillcast.plans.series import daily_series, store_daily_series
 from tillcast.runtime import materialize, scratch_folder
-from tillcast.sources.results import write_metadata
+from tillcast.sources.results import write_json
 
 DEMAND_HISTORY = History("daily_quantity", lags=(1, 7, 14, 28), include_current=False)
 
@@ -51,7 +51,7 @@ def store_series_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's first and last day and its split sizes, saved as JSON and read back."""
     sizes = with_split_sizes(trading_bounds(transactions(spark, data_dir), STORE))
     as_text = {name: F.col(name).cast("string") for name in ("min_date", "max_date")}
-    return write_metadata(sizes.withColumns(as_text), scratch_folder(spark, "metadata"))
+    return write_json(sizes.withColumns(as_text), scratch_folder(spark, "metadata"))
 
 
 def store_future_features(
@@ -70,8 +70,8 @@ def standardized_store_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among all features and labels, which expose redundancy and leakage."""
-    columns = {*REVENUE.features, *GROWTH.features, REVENUE.label, GROWTH.label}
-    return correlations(training_rows(store_training_table(spark, data_dir)), sorted(columns))
+    rows = training_rows(store_training_table(spark, data_dir))
+    return correlations(rows, {*REVENUE.columns, *GROWTH.columns})
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tillcast.operators.inbox import file_layouts
 from tillcast.operators.inference import column_types
 from tillcast.runtime import scratch_folder
 from tillcast.sources.csv_text import csv_blocks
-from tillcast.sources.files import select_by_header
+from tillcast.sources.headers import as_table
 from tillcast.sources.mixed import mixed_blocks
 from tillcast.sources.tables import EXPORT_COLUMNS, read_table
 from tillcast.sources.workbooks import sheet_lines, workbook_blocks
@@ -17,7 +17,7 @@ from tillcast.sources.workbooks import sheet_lines, workbook_blocks
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV exports as one table of raw lines, each file read by its own header."""
     blocks = csv_blocks(read_table(spark, data_dir, "csv_files"))
-    return select_by_header(blocks, EXPORT_COLUMNS).drop("row_no")
+    return as_table(blocks, EXPORT_COLUMNS).drop("row_no")
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def workbooks_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbooks_to_typed_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks' first sheets as Parquet with all their columns, typed by their cells."""
-    return convert_to_parquet(read_table(spark, data_dir, "workbook_files"), *_outputs(spark)).table
+    workbooks = read_table(spark, data_dir, "workbook_files")
+    return convert_to_parquet(workbooks, *_outputs(spark), infer_types=True).table
 
 
 def workbooks_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:

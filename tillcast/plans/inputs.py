@@ -36,13 +36,12 @@ def uploaded_forecasts(spark: SparkSession, data_dir: str, kind: str) -> DataFra
 
 def forecasts_of_kind(uploads: DataFrame, kind: str) -> DataFrame:
     """The ``holdout`` or the ``future`` rows of the planners' revenue uploads."""
-    uploaded_at = to_instant(F.col("uploaded_at"), uploads.schema["uploaded_at"].dataType)
     return uploads.where(F.col("upload_kind") == kind).select(
         "upload_id",
         "store_id",
         F.col("sales_date").alias("date"),
         "prediction",
-        uploaded_at.alias("uploaded_at"),
+        to_instant(uploads.schema["uploaded_at"]).alias("uploaded_at"),
     )
 
 
@@ -54,4 +53,5 @@ def uploaded_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def _look_up(rows: DataFrame, data_dir: str, table: str, key: str, attribute: str) -> DataFrame:
     # Master lists grow with the chain, so there is no broadcast hint. Spark broadcasts one that
     # it finds to be small, and otherwise shuffles and splits the partitions of dominant keys.
-    return rows.join(read_table(spark, data_dir, table).select(key, attribute), key, "left")
+    master_list = read_table(rows.sparkSession, data_dir, table)
+    return rows.join(master_list.select(key, attribute), key, "left")

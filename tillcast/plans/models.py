@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models import grouped, validation
-from tillcast.models.pooled import GrowthModel, RidgeModel
+from tillcast.jobs.forecast import export_recursive_forecast
+from tillcast.models.logistic import classify_per_series
+from tillcast.models.pooled import fit_logistic, fit_ridge
+from tillcast.models.ridge import ridge_per_series, solve_ridge
 from tillcast.models.specs import GROWTH, REVENUE, ModelSpec
+from tillcast.models.validation import backtest, penalty_search
 from tillcast.operators.diagnostics import against_naive_guesses
 from tillcast.operators.features import (
     CALENDAR_FEATURES,
@@ -14,11 +17,9 @@ from tillcast.operators.features import (
     training_table,
     with_split,
 )
-from tillcast.operators.forecast import recursive_forecast, series_tails
-from tillcast.operators.metrics import regression_metrics
 from tillcast.operators.subtotals import by_group_and_overall
-from tillcast.plans.features import DEMAND_HISTORY, leak_free_store_features, product_demand_features
-from tillcast.plans.inputs import PRODUCT, STORE, with_territory
+from tillcast.plans.features import DEMAND_HISTORY, leak_free_store_features
+from tillcast.plans.inputs import PRODUCT, STORE, transactions, with_territory
 from tillcast.plans.series import daily_series
 from tillcast.runtime import materialize, scratch_folder
 from tillcast.sources.results import write_parquet
@@ -28,92 +29,77 @@ DEMAND = ModelSpec(DEMAND_HISTORY.measure, (*CALENDAR_FEATURES, *DEMAND_HISTORY.
 
 def revenue_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the ridge model of the chain's daily revenue."""
-    return RidgeModel.fit(training_rows(chain_table(spark, data_dir, REVENUE))).terms(spark)
+    return solve_ridge(training_rows(training_table(daily_series(spark, data_dir)))).terms(spark)
 
 
 def revenue_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted and actual revenue on the latest fifth of the chain's days."""
-    scored = RidgeModel.score_holdout(chain_table(spark, data_dir, REVENUE))
+    table = chain_table(spark, data_dir, REVENUE)
+    scored = fit_ridge(training_rows(table)).predict(holdout_rows(table))
     return scored.select("date", "daily_revenue", "prediction")
 
 
 def growth_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the logistic model of whether the chain beats the day before."""
-    return GrowthModel.fit(training_rows(chain_table(spark, data_dir, GROWTH))).terms(spark)
+    return fit_logistic(training_rows(chain_table(spark, data_dir, GROWTH))).terms(spark)
 
 
 def growth_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class and chance of growth on the latest fifth of the chain's days."""
-    scored = GrowthModel.score_holdout(chain_table(spark, data_dir, GROWTH))
+    table = chain_table(spark, data_dir, GROWTH)
+    scored = fit_logistic(training_rows(table)).classify(holdout_rows(table))
     return scored.select("date", "daily_revenue", "prev_revenue", "prediction", "prob_growth")
 
 
 def leak_free_revenue_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day-ahead revenue on every store's hold-out, from a pooled model of earlier days."""
-    scored = RidgeModel.score_holdout(store_table(spark, data_dir, REVENUE))
-    return scored.select(*STORE, "date", "daily_revenue", "prediction")
+    return _predicted_holdout(spark, data_dir).select(*STORE, "date", "daily_revenue", "prediction")
 
 
 def leak_free_growth_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of growth on every store's hold-out, from a pooled model of earlier days."""
-    scored = GrowthModel.score_holdout(store_table(spark, data_dir, GROWTH))
+    table = store_table(spark, data_dir, GROWTH)
+    scored = fit_logistic(training_rows(table)).classify(holdout_rows(table))
     return scored.select(*STORE, "date", "growth", "prediction", "prob_growth")
 
 
 def per_store_revenue_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """A saved revenue model for each store, with its hold-out error."""
-    table = store_table(spark, data_dir, REVENUE)
-    fitted = grouped.fit_ridge(training_rows(table), STORE)
-    models = write_parquet(fitted, scratch_folder(spark, "store-models"))
-    scored = grouped.score_ridge(holdout_rows(table), models, STORE)
-    return (
-        regression_metrics(scored, [*STORE, "train_rows", "intercept", "weights"])
-        .withColumnRenamed("scored_rows", "test_rows")
-        .select(*STORE, "train_rows", "test_rows", "intercept", "weights", "rmse", "r2")
-    )
+    models = ridge_per_series(leak_free_store_features(spark, data_dir), STORE)
+    return write_parquet(models, scratch_folder(spark, "store-models"))
 
 
 def per_store_growth_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance of growth on every store's hold-out, from the store's own classifier."""
-    table = store_table(spark, data_dir, GROWTH)
-    models = grouped.fit_growth(training_rows(table), STORE)
-    scored = grouped.score_growth(holdout_rows(table), models, STORE)
-    return scored.select(*STORE, "date", "growth", "prediction", "prob_growth")
+    return classify_per_series(leak_free_store_features(spark, data_dir), STORE)
 
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the pooled revenue model beats simple guesses, store by store."""
-    scored = RidgeModel.score_holdout(store_table(spark, data_dir, REVENUE))
-    return against_naive_guesses(scored, STORE)
+    return against_naive_guesses(_predicted_holdout(spark, data_dir), STORE)
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled revenue model's error in five successive months, fitted anew before each."""
-    return validation.backtest(store_table(spark, data_dir, REVENUE), folds=5, days=30)
+    return backtest(leak_free_store_features(spark, data_dir), folds=5, days=30)
 
 
 def revenue_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each penalty on the last fifth of the training days; the hold-out is unused."""
     training = training_rows(leak_free_store_features(spark, data_dir))
-    return validation.penalty_search(_model_input(with_split(training, STORE), REVENUE))
+    return penalty_search(with_split(training, STORE))
 
 
 def recursive_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored 30-day revenue forecast per store, each day feeding the next day's features."""
-    table = store_table(spark, data_dir, REVENUE)
-    model = RidgeModel.fit(training_rows(table))
-    forecast = recursive_forecast(series_tails(model.if_trained(table), STORE), model.value, STORE)
-    return write_parquet(forecast, scratch_folder(spark, "store-forecast"))
+    lines, path = transactions(spark, data_dir), scratch_folder(spark, "store-forecast")
+    return export_recursive_forecast(lines, path, STORE)
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored 30-day forecast of units per product, from one model pooled over all products."""
-    features = with_split(product_demand_features(spark, data_dir), PRODUCT)
-    table = _model_input(features, DEMAND, *PRODUCT)
-    model = RidgeModel.fit(training_rows(table), DEMAND)
-    tails = series_tails(model.if_trained(table), PRODUCT, DEMAND_HISTORY)
-    forecast = recursive_forecast(tails, model.value, PRODUCT, history=DEMAND_HISTORY)
-    return write_parquet(forecast, scratch_folder(spark, "demand-forecast"))
+    lines, path = transactions(spark, data_dir), scratch_folder(spark, "demand-forecast")
+    return export_recursive_forecast(lines, path, PRODUCT, spec=DEMAND, history=DEMAND_HISTORY)
 
 
 def territory_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,5 +127,9 @@ def store_table(spark: SparkSession, data_dir: str, spec: ModelSpec) -> DataFram
 
 def _model_input(table: DataFrame, spec: ModelSpec, *more: str) -> DataFrame:
     # Leaving out the invoice count here removes its shuffle from the roll-up.
-    columns = dict.fromkeys([*more, "date", "is_train", spec.label, *spec.features])
-    return materialize(table.select(*columns))
+    return materialize(table.select(*dict.fromkeys([*more, "date", "is_train", *spec.columns])))
+
+
+def _predicted_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = store_table(spark, data_dir, REVENUE)
+    return solve_ridge(training_rows(table)).predict(holdout_rows(table))

@@ -1,7 +1,6 @@
 """Dashboard tables, and how good the planners' uploaded predictions were."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import is_finite
 from tillcast.jobs.dashboard import DAILY_PREVIEW_ROWS, preview_forecasts
@@ -45,7 +44,7 @@ def growth_probability_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploaded_revenue_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R squared of every uploaded set of hold-out predictions."""
-    scored = actual_vs_predicted(spark, data_dir).where(is_finite(F.col("prediction")))
+    scored = actual_vs_predicted(spark, data_dir).where(is_finite("prediction"))
     return metrics.regression_metrics(scored, ["upload_id"])
 
 

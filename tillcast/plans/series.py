@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.times import to_instant
 from tillcast.operators import sketches, trends
-from tillcast.operators.cleaning import clean_lines
-from tillcast.operators.roles import Roles
-from tillcast.operators.series import combined_series, dense_series, gap_runs
+from tillcast.operators.series import (
+    combined_series,
+    dense_series,
+    gap_runs,
+    order_totals,
+    series_of_orders,
+)
 from tillcast.plans.cleaning import clean_by_column_name, clean_by_column_type
 from tillcast.plans.inputs import STORE, transactions, with_category, with_territory
 from tillcast.runtime import scratch_folder
@@ -40,15 +45,16 @@ def segment_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     items, orders, parts, customers = (
         read_table(spark, data_dir, name) for name in ("lineitem", "orders", "part", "customer")
     )
-    placed = orders.join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
-    lines = (
-        widen(items, "l_orderkey")
-        .join(parts, F.col("l_partkey") == F.col("p_partkey"))
-        .join(placed, F.col("l_orderkey") == F.col("o_orderkey"))
+    priced = widen(items, "l_orderkey").join(parts, F.col("l_partkey") == F.col("p_partkey"))
+    totals = order_totals(priced, "l_orderkey", "l_quantity", "p_retailprice")
+    placed = (
+        orders.withColumn("ts", to_instant(orders.schema["o_orderdate"]))
+        .where("ts IS NOT NULL")
+        .join(customers, F.col("o_custkey") == F.col("c_custkey"), "left")
         .withColumnRenamed("c_mktsegment", "segment")
+        .join(totals, F.col("o_orderkey") == F.col("l_orderkey"))
     )
-    roles = Roles("o_orderdate", "l_quantity", "p_retailprice", "l_orderkey")
-    return dense_series(clean_lines(lines, roles), ["segment"])
+    return series_of_orders(placed, ["segment"])
 
 
 def territory_category_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.models.pooled import RidgeModel
+from tillcast.models.pooled import fit_ridge
 from tillcast.models.specs import REVENUE
 from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import training_rows
 from tillcast.plans.inputs import STORE, forecasts_of_kind
 from tillcast.plans.models import store_table
 from tillcast.runtime import scratch_folder
-from tillcast.sources.tables import STREAM_SCHEMAS, table_path
+from tillcast.sources import tables
 from tillcast.streaming.forecasts import keep_next_day_forecast, track_forecasts
 from tillcast.streaming.ingest import ingest_files, ingest_lines
 from tillcast.streaming.running import replay
@@ -18,13 +18,13 @@ from tillcast.streaming.series import keep_daily_sales, keep_growth_labels
 
 def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines cleaned as they arrive, the rejected ones going to a quarantine."""
-    raw = _arriving(spark, data_dir, "invoice_lines")
+    raw = _arriving(spark, data_dir, "invoice_lines", tables.INVOICE_LINES_SCHEMA)
     return ingest_lines(raw, scratch_folder(spark, "stream")).wait().read("transactions")
 
 
 def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of dropped files, each loaded once as it arrives."""
-    files = _arriving(spark, data_dir, "inbox_files")
+    files = _arriving(spark, data_dir, "inbox_files", tables.INBOX_FILES_SCHEMA)
     return ingest_files(files, scratch_folder(spark, "stream")).wait().read("ledger")
 
 
@@ -43,21 +43,22 @@ def stream_growth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's next-day revenue under a saved model, refreshed as its lines arrive."""
     folder = scratch_folder(spark, "stream")
-    RidgeModel.fit(training_rows(store_table(spark, data_dir, REVENUE))).save(f"{folder}/model")
+    fit_ridge(training_rows(store_table(spark, data_dir, REVENUE))).save(f"{folder}/model")
     job = keep_next_day_forecast(_sales(spark, data_dir), f"{folder}/model", folder, STORE)
     return job.wait().read("next_day")
 
 
 def stream_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue against the latest uploaded forecast, while both sales and uploads arrive."""
-    forecasts = forecasts_of_kind(_arriving(spark, data_dir, "forecast_uploads"), "future")
-    job = track_forecasts(_sales(spark, data_dir), forecasts, scratch_folder(spark, "stream"), STORE)
+    uploads = _arriving(spark, data_dir, "forecast_uploads", tables.FORECAST_UPLOADS_SCHEMA)
+    sales, forecasts = _sales(spark, data_dir), forecasts_of_kind(uploads, "future")
+    job = track_forecasts(sales, forecasts, scratch_folder(spark, "stream"), STORE)
     return job.wait().read("tracking")
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_lines(_arriving(spark, data_dir, "invoice_lines"))
+    return clean_lines(_arriving(spark, data_dir, "invoice_lines", tables.SALES_SCHEMA))
 
 
-def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, table), STREAM_SCHEMAS[table])
+def _arriving(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    return replay(spark, tables.table_path(data_dir, table), schema)

@@ -1,5 +1,6 @@
 """What jobs need from the cluster: a shared scratch folder, checkpoints and concurrent actions."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -48,6 +49,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's code along with each task that uses it, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -9,11 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.sources.files import BLOCK_ROWS
+from tillcast.sources.scans import widen
+
+# The same dialect for Spark's reader and writer, which by default put a backslash before a quote.
+CSV_OPTIONS = {"header": True, "escape": '"'}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_PLAIN_LINE = r'[^"\r\n]*+(?=\r?\n)'
+_RECORD = rf"\G(?:\A\uFEFF)?+(?:\r?\n)*+({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)"
 
 
 def csv_blocks(files: DataFrame) -> DataFrame:
@@ -21,7 +26,7 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("file_body").cast("string"))
     found = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     # The one-element generator makes Spark search each text once, however often it is used.
-    split = files.select("file_path", F.explode(F.array(found)).alias("lines"))
+    split = widen(files, "file_path").select("file_path", F.explode(F.array(found)).alias("lines"))
 
     starts = F.sequence(F.lit(2), F.greatest(F.array_size("lines"), F.lit(2)), F.lit(BLOCK_ROWS))
     chunks = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start, BLOCK_ROWS)))
@@ -33,7 +38,8 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     ).select("file_path", "problem", "header", F.inline(chunks).alias("start", "chunk"))
 
     def record(line: Column, offset: Column) -> Column:
-        return F.struct((F.col("start") + offset).alias("row_no"), split_fields(line).alias("cells"))
+        row_no = F.col("start") + offset
+        return F.struct(row_no.alias("row_no"), split_fields(line).alias("cells"))
 
     return headed.select(
         "file_path",

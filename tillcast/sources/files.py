@@ -9,22 +9,22 @@ the file, and a large file's blocks can go to different tasks. Every file has at
 so empty and unreadable files stay visible.
 """
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillcast.runtime import ship_with_tasks
 from tillcast.sources.scans import widen
+from tillcast.sources.storage import any_data_file
 
-# Executors get the decoding loop with the task, so they need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 FILE_COLUMNS = ("file_path", "file_body")
+ORIGIN_COLUMNS = ("file_path", "row_no")
 # The format that each file name ending implies. Any other name is taken for Parquet.
 FORMATS = {".xlsx": "excel", ".xls": "excel", ".csv": "csv", ".parquet": "parquet"}
 DEFAULT_FORMAT = "parquet"
@@ -53,7 +53,7 @@ class Contents(NamedTuple):
 
 def open_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``path``, or in it if it is a bundle whose name ends in ``.parquet``."""
-    if format_by_name(path) == "parquet":
+    if _format_by_name(path) == "parquet":
         table = spark.read.parquet(path)
         if is_bundle(table):
             return table.select(*FILE_COLUMNS)
@@ -77,10 +77,10 @@ def is_bundle(table: DataFrame) -> bool:
     return set(FILE_COLUMNS) <= set(table.columns)
 
 
-def format_by_name(path: str) -> str | None:
-    """The format that a path's ending implies, in any case; None for other endings."""
-    _, dot, ending = path.rstrip("/").lower().rpartition(".")
-    return FORMATS.get(dot + ending)
+def format_of(spark: SparkSession, path: str) -> str:
+    """The format that the name of ``path`` implies, or else the name of a file in it."""
+    by_name = _format_by_name(path) or _format_by_name(any_data_file(spark, path) or "")
+    return by_name or DEFAULT_FORMAT
 
 
 def file_format() -> Column:
@@ -90,42 +90,38 @@ def file_format() -> Column:
     return F.coalesce(*known, F.lit(DEFAULT_FORMAT))
 
 
-def decode_files(files: DataFrame, decode: Callable[..., Contents], *details: Column) -> DataFrame:
-    """Blocks from a binary format, given ``decode(body, *details)``, which runs on executors.
+def decode_files(files: DataFrame, decode: Callable[[bytes, str], Contents]) -> DataFrame:
+    """Blocks from binary formats, given ``decode(body, file_format)``, which runs on executors.
 
     A file for which ``decode`` raises ``ValueError`` gives one empty block with the ``problem``.
     """
 
+    def blocks_of(path: str, body: bytes, kind: str) -> Iterator[pa.RecordBatch]:
+        try:
+            contents, problem = decode(body, kind), None
+        except ValueError as error:
+            contents, problem = Contents([], None, []), str(error)
+        about_file = [[path], [problem], [contents.header], [contents.stored_types]]
+        for records in contents.blocks or [pa.array([], RECORD_TYPE)]:
+            block = pa.ListArray.from_arrays([0, len(records)], records)
+            yield pa.record_batch([*about_file, block], _BLOCK_SCHEMA)
+
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, *arguments in zip(*batch.columns):
-                try:
-                    contents, problem = decode(*(value.as_py() for value in arguments)), None
-                except ValueError as error:
-                    contents, problem = Contents([], None, []), str(error)
-                about_file = path.as_py(), problem, contents.header, contents.stored_types
-                for records in contents.blocks or [pa.array([], RECORD_TYPE)]:
-                    block = pa.ListArray.from_arrays([0, len(records)], records)
-                    yield pa.record_batch([*([value] for value in about_file), block], _BLOCK_SCHEMA)
-
-    inputs = widen(files, "file_path").select("file_path", F.col("file_body").cast("binary"), *details)
-    return inputs.mapInArrow(decode_batches, from_arrow_schema(_BLOCK_SCHEMA))
-
-
-def select_by_header(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per record: ``file_path``, ``row_no`` and the text under each of ``names``.
+            for file in zip(*batch.columns):
+                yield from blocks_of(*(value.as_py() for value in file))
 
-    A name takes the leftmost header that equals it, ignoring case, and is null without one.
-    """
-    header = F.transform("header", lambda name: F.lower(name))
-    places = F.array(*[F.array_position(header, name.lower()).cast("int") - 1 for name in names])
-    records = blocks.select("file_path", places.alias("places"), "records").select(
-        "file_path", "places", F.inline("records")
+    inputs = widen(files, "file_path").select(
+        "file_path", F.col("file_body").cast("binary"), file_format().alias("file_format")
     )
-    values = [F.get("cells", F.col("places")[i]).alias(name) for i, name in enumerate(names)]
-    return records.select("file_path", "row_no", *values)
+    return inputs.mapInArrow(decode_batches, from_arrow_schema(_BLOCK_SCHEMA))
 
 
 def unreadable_files(blocks: DataFrame) -> DataFrame:
     """``file_path`` and ``problem`` of each file that could not be decoded."""
     return blocks.where("problem IS NOT NULL").select("file_path", "problem")
+
+
+def _format_by_name(path: str) -> str | None:
+    _, dot, ending = path.rstrip("/").lower().rpartition(".")
+    return FORMATS.get(dot + ending)

@@ -13,12 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.sources.storage import children, exists
+from tillcast.functions.names import quoted
+from tillcast.sources.storage import matching
 
-
-def keyed_schema(key_schema: T.StructType, columns: str) -> T.StructType:
-    """The series keys, followed by columns given as DDL."""
-    return T.StructType([*key_schema, *T.StructType.fromDDL(columns)])
+NO_LOAD = -1
 
 
 @dataclass(frozen=True)
@@ -29,43 +27,39 @@ class AppendTable:
     path: str
     schema: T.StructType
 
-    def last_load(self) -> int:
-        """The id of the newest finished load, or -1."""
-        return next(filter(self._is_finished, sorted(self._started(), reverse=True)), -1)
+    def loads(self, after: int = NO_LOAD) -> list[int]:
+        """The ids of the finished loads newer than ``after``, in rising order."""
+        markers = matching(self.spark, f"{self.path}/load_id=*/_SUCCESS")
+        ids = (int(marker.rpartition("=")[2].removesuffix("/_SUCCESS")) for marker in markers)
+        return sorted(load_id for load_id in ids if load_id > after)
 
-    def finished_loads(self, after: int = -1) -> list[int]:
-        return sorted(n for n in self._started() if n > after and self._is_finished(n))
+    def last_load(self) -> int:
+        return max(self.loads(), default=NO_LOAD)
 
     def append(self, load_id: int, rows: DataFrame) -> None:
         """Add ``rows`` as this load, unless it is there already. Ids must rise from 0 or more."""
-        if self._is_finished(load_id):
+        finished = self.loads()
+        if load_id in finished:
             return
-        if load_id <= self.last_load():
+        if load_id <= max(finished, default=NO_LOAD):
             raise ValueError(f"Load {load_id} is not newer than the last load of {self.path}.")
-        writer = rows.select(*[f"`{name}`" for name in self.schema.names]).write.mode("overwrite")
+        writer = rows.selectExpr(*map(quoted, self.schema.names)).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(load_id))
 
     def read(self) -> DataFrame:
-        return self.read_loads().drop("load_id")
+        return self.read_loads(self.loads()).drop("load_id")
 
-    def read_loads(self, after: int = -1) -> DataFrame:
-        """The rows of the finished loads newer than ``after``, with their ``load_id``."""
-        schema = T.StructType([*self.schema, T.StructField("load_id", T.LongType())])
-        folders = [self._folder(load_id) for load_id in self.finished_loads(after)]
-        reader = self.spark.read.schema(schema)
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+    def read_loads(self, load_ids: Sequence[int]) -> DataFrame:
+        """The rows of some finished loads, with their ``load_id``."""
+        reader = self.spark.read.schema(T.StructType([*self.schema]).add("load_id", "long"))
+        if not load_ids:
+            return reader.parquet().where("false")
+        return reader.option("basePath", self.path).parquet(*map(self._folder, load_ids))
 
     def _folder(self, load_id: int) -> str:
         return f"{self.path}/load_id={load_id}"
 
-    def _started(self) -> list[int]:
-        names = children(self.spark, self.path)
-        return [int(name.removeprefix("load_id=")) for name in names if name.startswith("load_id=")]
-
-    def _is_finished(self, load_id: int) -> bool:
-        return exists(self.spark, f"{self._folder(load_id)}/_SUCCESS")
-
 
 class UpsertTable:
     """A table with one row per ``key``: the one from the newest load that has that key.
@@ -94,17 +88,23 @@ class UpsertTable:
     def upsert(self, load_id: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, one per key, unless this load was applied before."""
         snapshot = self.snapshots.last_load()
-        if load_id <= snapshot:
+        if NO_LOAD < load_id <= snapshot:
             return
         self.changes.append(load_id, rows)
-        if len(self.changes.finished_loads(after=snapshot)) >= self.loads_per_snapshot:
-            self.snapshots.append(self.changes.last_load(), self.read())
+        recent = self.changes.loads(after=snapshot)
+        if len(recent) >= self.loads_per_snapshot:
+            self.snapshots.append(recent[-1], self.read())
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by key before their versions are compared."""
-        snapshot = self.snapshots.last_load()
-        versions = self.snapshots.read_loads(snapshot - 1).union(self.changes.read_loads(snapshot))
-        versions = narrow(versions) if narrow else versions
-        values = [name for name in self.schema.names if name not in self.key]
-        newest = [F.max_by(name, "load_id").alias(name) for name in values]
-        return versions.groupBy(*self.key).agg(*newest).select(*self.schema.names)
+        snapshot = self.snapshots.loads()[-1:]
+        recent = self.changes.loads(after=max(snapshot, default=NO_LOAD))
+        rows = self.snapshots.read_loads(snapshot).union(self.changes.read_loads(recent))
+        rows = narrow(rows) if narrow else rows
+        if len(snapshot + recent) > 1:
+            values = [quoted(name) for name in self.schema.names if name not in self.key]
+            newest = [F.expr(f"max_by({value}, load_id) AS {value}") for value in values]
+            rows = rows.groupBy(*self.key).agg(*newest, F.count("*").alias("_versions"))
+            # Without a key, the aggregate gives a row even if there is none.
+            rows = rows.where("_versions > 0")
+        return rows.selectExpr(*map(quoted, self.schema.names))

@@ -1,19 +1,16 @@
 """Files of mixed formats and schemas, each decoded as its name implies."""
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from tillcast.runtime import ship_with_tasks
 from tillcast.sources.csv_text import csv_blocks
 from tillcast.sources.files import BLOCK_ROWS, RECORD_TYPE, Contents, decode_files, file_format
 from tillcast.sources.workbooks import read_sheet
 
-# Executors get the decoder with the task, so they need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Spark's names for the Arrow types that it spells differently.
 _SPARK_TYPE_NAMES = {"int32": "int", "int64": "bigint", "timestamp[us]": "timestamp"}
@@ -23,7 +20,7 @@ def mixed_blocks(files: DataFrame) -> DataFrame:
     """The blocks of CSV, Excel and Parquet files alike."""
     decoders = {"excel": read_sheet, "parquet": read_parquet}
     is_csv = file_format() == "csv"
-    binary = decode_files(files.where(~is_csv), lambda body, kind: decoders[kind](body), file_format())
+    binary = decode_files(files.where(~is_csv), lambda body, kind: decoders[kind](body))
     return binary.unionByName(csv_blocks(files.where(is_csv)))
 
 

@@ -1,6 +1,5 @@
-"""Result tables as CSV and JSON, written so that they read back without losing a character."""
+"""Result tables as CSV, JSON and Parquet, written so that they read back unchanged."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.names import named
+from tillcast.sources.csv_text import CSV_OPTIONS
 
+# The names of the four tables in a results folder.
 DAILY_SALES = "daily_sales"
 REVENUE_HOLDOUT = "lr_test_predictions"
 GROWTH_HOLDOUT = "logr_test_predictions"
 FORECAST = "future_lr_predictions"
-METRICS = "metrics"
-NO_KEYS = T.StructType()
 
-# RFC 4180 doubles a quote, where Spark by default puts a backslash before it.
-_DIALECT = {"header": True, "escape": '"'}
+# Spark reads empty text as null too, unless something else, here a non-character, stands for null.
+_READ_OPTIONS = CSV_OPTIONS | {"enforceSchema": False, "nullValue": "\uffff"}
 
 
 @dataclass(frozen=True)
@@ -41,36 +40,26 @@ class ResultsFolder:
     def metadata(self) -> str:
         return f"{self.root}/models/metadata.json"
 
+    @property
+    def metrics(self) -> str:
+        return f"{self.root}/models/metrics.json"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
 
 
-def write_csv(
-    table: DataFrame, path: str, order: Sequence[str] = (), single_file: bool = False
-) -> None:
-    """Replace a folder with CSV files that each have a header and, by name, follow ``order``.
-
-    ``single_file`` passes the finished rows through one task; ask for it only for small tables.
-    """
-    if single_file:
-        table = table.repartition(1)
-    if order:
-        table = table.sortWithinPartitions(*order) if single_file else table.orderBy(*order)
-    table.write.csv(
-        path,
-        mode="overwrite",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **_DIALECT,
-    )
+def write_csv(table: DataFrame, path: str) -> None:
+    """Replace a folder with CSV files that each have a header and, by name, follow the rows."""
+    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.write.csv(path, mode="overwrite", **CSV_OPTIONS, **untrimmed)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All files of a folder that :func:`write_csv` wrote from a table of this schema."""
     # Only text can hold a line break, and files without one can be split among tasks.
     has_text = any(isinstance(field.dataType, T.StringType) for field in schema)
-    return spark.read.csv(path, schema, multiLine=has_text, enforceSchema=False, **_DIALECT)
+    return spark.read.csv(path, schema, multiLine=has_text, **_READ_OPTIONS)
 
 
 def read_csv_columns(spark: SparkSession, path: str, wanted: T.StructType) -> DataFrame:
@@ -78,7 +67,7 @@ def read_csv_columns(spark: SparkSession, path: str, wanted: T.StructType) -> Da
 
     A column that the files lack is null, and so is a value that is not of its type.
     """
-    texts = spark.read.csv(path, multiLine=True, enforceSchema=False, **_DIALECT)
+    texts = spark.read.csv(path, multiLine=True, **_READ_OPTIONS)
     found = {name.lower(): named(name) for name in texts.columns}
     return texts.select(
         *[found.get(f.name.lower(), F.lit(None)).try_cast(f.dataType).alias(f.name) for f in wanted]
@@ -91,13 +80,12 @@ def write_parquet(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def write_metadata(series_facts: DataFrame, path: str) -> DataFrame:
-    """Replace a folder with one JSON record per series, and return that stored copy."""
-    series_facts.write.json(path, mode="overwrite", ignoreNullFields=False)
-    return series_facts.sparkSession.read.json(path, series_facts.schema, mode="FAILFAST")
+def write_json(table: DataFrame, path: str) -> DataFrame:
+    """Replace a folder with one JSON record per row, and return that stored copy."""
+    table.write.json(path, mode="overwrite", ignoreNullFields=False)
+    return read_json(table.sparkSession, path, table.schema)
 
 
-def read_metadata(spark: SparkSession, path: str, key_schema: T.StructType) -> DataFrame:
-    """Each series' keys, ``min_date``, ``max_date`` and, if it was saved, ``recent``."""
-    facts = T.StructType.fromDDL("min_date date, max_date date, recent array<double>")
-    return spark.read.json(path, T.StructType([*key_schema, *facts]), mode="FAILFAST")
+def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """JSON records of a known schema; one that does not fit it is an error."""
+    return spark.read.json(path, schema, mode="FAILFAST")

@@ -5,29 +5,25 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of some file under ``path`` that is not hidden, found without a full listing."""
+    """The name of some file under ``path`` that Spark would read, found without a full listing."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
-    files = file_system.listFiles(location, True)
-    while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            return name
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if found := name if entry.isFile() else any_data_file(spark, entry.getPath().toString()):
+            return found
     return None
 
 

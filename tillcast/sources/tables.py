@@ -13,16 +13,16 @@ EXPORT_COLUMNS = (
     "description",
 )
 
-# The tables that are also read as streams, which need their schema in advance.
-STREAM_SCHEMAS = {
-    "invoice_lines": """
-        invoiceno string, invoicedate string, quantity string, unitprice string, store_id bigint,
-        product_id bigint, description string, customer_id bigint, loaded_at timestamp_ntz""",
-    "forecast_uploads": """
-        upload_id bigint, upload_kind string, store_id bigint, sales_date date,
-        prediction double, uploaded_at timestamp_ntz""",
-    "inbox_files": "file_path string, file_body binary",
-}
+# Streams need their schema in advance. Roll-ups read only the first columns of the invoice lines.
+SALES_SCHEMA = """
+    invoiceno string, invoicedate string, quantity string, unitprice string, store_id bigint"""
+INVOICE_LINES_SCHEMA = f"""
+    {SALES_SCHEMA},
+    product_id bigint, description string, customer_id bigint, loaded_at timestamp_ntz"""
+FORECAST_UPLOADS_SCHEMA = """
+    upload_id bigint, upload_kind string, store_id bigint, sales_date date, prediction double,
+    uploaded_at timestamp_ntz"""
+INBOX_FILES_SCHEMA = "file_path string, file_body binary"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -3,7 +3,6 @@
 import io
 import posixpath
 import re
-import sys
 import zlib
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
@@ -13,19 +12,14 @@ from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from tillcast.sources.files import (
-    BLOCK_ROWS,
-    RECORD_TYPE,
-    Contents,
-    decode_files,
-    select_by_header,
-)
+from tillcast.functions.names import quoted
+from tillcast.runtime import ship_with_tasks
+from tillcast.sources.files import BLOCK_ROWS, ORIGIN_COLUMNS, RECORD_TYPE, Contents, decode_files
+from tillcast.sources.headers import as_table
 
-# Executors get the decoder with the task, so they need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # The built-in number formats that show a date or time (ECMA-376, part 1, 18.8.30).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -33,18 +27,20 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _LAST_COLUMN = 16_384
-_DAMAGE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError, SyntaxError, LookupError, ArithmeticError)
+_BAD_ARCHIVE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
+_BAD_CONTENT = (ElementTree.ParseError, LookupError, ArithmeticError)
 
 
 def workbook_blocks(files: DataFrame, sheet: str | None = None) -> DataFrame:
     """The blocks of each workbook's first tab, or of the sheet named exactly ``sheet``."""
-    return decode_files(files, lambda body: read_sheet(body, sheet))
+    return decode_files(files, lambda body, _: read_sheet(body, sheet))
 
 
-def sheet_lines(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``file_path``, ``row_no`` and ``columns``, for the sheet rows with a value in any of them."""
-    quoted = [f"`{name}`" for name in columns]
-    return select_by_header(blocks, columns).dropna(how="all", subset=quoted)
+def sheet_lines(blocks: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``file_path``, ``row_no`` and ``columns`` (by default all), where any of them has a value."""
+    table = as_table(blocks, columns)
+    cells = [quoted(name) for name in table.columns if name not in ORIGIN_COLUMNS]
+    return table.dropna(how="all", subset=cells)
 
 
 def read_sheet(body: bytes, sheet: str | None = None) -> Contents:
@@ -59,7 +55,7 @@ def read_sheet(body: bytes, sheet: str | None = None) -> Contents:
         while block := list(islice(rows, BLOCK_ROWS)):
             header = next((cells for number, cells in block if number == 1), header)
             blocks.append(pa.array([row for row in block if row[0] > 1], RECORD_TYPE))
-    except _DAMAGE as error:
+    except (*_BAD_ARCHIVE, *_BAD_CONTENT) as error:
         raise ValueError(f"Not a readable workbook: {error}") from error
     return Contents(header, None, blocks)
 

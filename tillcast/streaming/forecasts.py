@@ -1,7 +1,6 @@
 """Forecasts, and their errors, kept current from a stream of clean transactions.
 
-There is no watermark: late lines and late forecasts always count. Spark's state holds one row
-per series and day.
+There is no watermark: late lines and late forecasts always count.
 """
 
 from collections.abc import Sequence
@@ -9,16 +8,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.numbers import to_revenue
 from tillcast.functions.times import utc_date
-from tillcast.models.pooled import RidgeModel
-from tillcast.operators.forecast import advance_tails, recursive_forecast
-from tillcast.operators.keyed import restrict_to, stack
+from tillcast.models.forecast import recursive_forecast
+from tillcast.models.pooled import load_model
+from tillcast.operators.features import History
+from tillcast.operators.future import advance_tails
+from tillcast.operators.keyed import keyed_schema, stack
 from tillcast.operators.revisions import forecast_rank, usable_forecasts
-from tillcast.operators.series import by_day, net_revenue
-from tillcast.sources.loads import UpsertTable, keyed_schema
-from tillcast.streaming.running import StreamJob, on_updates, start
+from tillcast.operators.series import exact_revenue, net_revenue
+from tillcast.sources.loads import UpsertTable
+from tillcast.streaming.running import StreamJob, start
 
-_NEXT_DAY_COLUMNS = "date date, prediction double, min_date date, recent array<double>"
+_EXACT_HISTORY = History("exact_revenue", include_current=False)
+_NEXT_DAY_COLUMNS = "date date, prediction double, min_date date, last_week array<decimal(38,4)>"
 _TRACKING_COLUMNS = """
     date date, upload_id bigint, prediction double, daily_revenue double, forecast_error double"""
 
@@ -33,21 +36,24 @@ def keep_next_day_forecast(
     """Keep ``next_day``: a saved model's revenue for the day after each series' last.
 
     The model must have been fitted on features that leave the day itself out. Each forecast is
-    stored with the last week of its series, so a batch reads one row per series that it touches.
+    stored with the first date and the last week of its series, and that one row is all the
+    state there is, however long the stream runs.
     """
-    model = RidgeModel.load(model_path)
+    model = load_model(model_path)
     schema = keyed_schema(lines.select(*keys).schema, _NEXT_DAY_COLUMNS)
     table = UpsertTable(lines.sparkSession, f"{folder}/next_day", schema, keys)
 
-    def apply(batch_id: int, changed: DataFrame) -> None:
-        stored = table.read(lambda rows: restrict_to(rows, changed, keys))
-        tails = advance_tails(stored.withColumn("max_date", F.date_sub("date", 1)), changed, keys)
-        kept = [*keys, "min_date", "recent"]
-        table.upsert(batch_id, recursive_forecast(model.if_trained(tails), model.value, kept, 1))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        stored = table.read().selectExpr("*", "date - 1 AS max_date", "last_week AS recent")
+        tails = advance_tails(stored, exact_revenue(batch, keys), keys, _EXACT_HISTORY).withColumns(
+            {"last_week": F.col("recent"), "recent": F.transform("recent", to_revenue)}
+        )
+        carried = [*keys, "min_date", "last_week"]
+        table.upsert(batch_id, recursive_forecast(tails, model, carried, horizon=1))
 
-    revenue = by_day(lines, keys).agg(net_revenue())
-    query = start(on_updates(revenue, apply), f"{folder}/checkpoint", every)
-    return StreamJob([query], {"next_day": lambda: table.read().drop("min_date", "recent")})
+    needed = lines.select(*keys, "ts", "line_total")
+    query = start(needed.writeStream.foreachBatch(refresh), f"{folder}/checkpoint", every)
+    return StreamJob([query], {"next_day": lambda: table.read().drop("min_date", "last_week")})
 
 
 def track_forecasts(
@@ -60,7 +66,7 @@ def track_forecasts(
     """Keep ``tracking``: each day's current forecast, its revenue so far and their difference.
 
     A join of the two streams would have to keep every row of both. Their union, aggregated by
-    series and day, keeps one sum and one forecast.
+    series and day, keeps one sum and one forecast in Spark's state.
     """
     day = [*keys, "date"]
     schema = keyed_schema(lines.select(*keys).schema, _TRACKING_COLUMNS)
@@ -77,5 +83,13 @@ def track_forecasts(
         .select(*day, "forecast.upload_id", "forecast.prediction", "daily_revenue")
         .withColumn("forecast_error", F.col("prediction") - F.col("daily_revenue"))
     )
-    query = start(on_updates(tracked, table.upsert), f"{folder}/checkpoint", every)
-    return StreamJob([query], {"tracking": table.read})
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if batch_id > table.last_load():
+            table.upsert(batch_id, changed)
+        else:
+            # These were stored before a restart, but Spark saves its state only as they are read.
+            changed.count()
+
+    writer = tracked.writeStream.outputMode("update").foreachBatch(upsert)
+    return StreamJob([start(writer, f"{folder}/checkpoint", every)], {"tracking": table.read})

@@ -39,9 +39,10 @@ def ingest_lines(
     }
     queries, tables = [], {}
     for name, rows in outputs.items():
-        writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        writer = rows.writeStream.format("parquet").option("path", path)
         queries.append(start(writer, f"{folder}/checkpoints/{name}", every))
-        tables[name] = partial(raw.sparkSession.read.schema(rows.schema).parquet, f"{folder}/{name}")
+        tables[name] = partial(raw.sparkSession.read.schema(rows.schema).parquet, path)
     return StreamJob(queries, tables)
 
 
@@ -58,7 +59,7 @@ def ingest_files(files: DataFrame, folder: str, every: str | None = None) -> Str
     def load(batch: DataFrame, batch_id: int) -> None:
         with cached(mixed_blocks(batch)) as blocks, cached(file_layouts(blocks)) as layouts:
             lines.append(batch_id, usable_lines(blocks, layouts))
-            ledger.append(batch_id, file_ledger(layouts, lines.read_loads(after=batch_id - 1)))
+            ledger.append(batch_id, file_ledger(layouts, lines.read_loads([batch_id])))
 
     query = start(files.writeStream.foreachBatch(load), f"{folder}/checkpoint", every)
     return StreamJob([query], {"transactions": lines.read, "ledger": ledger.read})

@@ -8,7 +8,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillcast.runtime import cached, scratch_folder
+from tillcast.runtime import scratch_folder
+
+_WATCH_SECONDS = 1
+_REPLAY_FILE_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -20,9 +23,10 @@ class StreamJob:
 
     def wait(self) -> Self:
         """Block until all queries end. If one fails, stop the others and raise its error."""
+        running = list(self.queries)
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
         finally:
             self.stop()
         return self
@@ -41,31 +45,17 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def on_updates(totals: DataFrame, apply: Callable[[int, DataFrame], None]) -> DataStreamWriter:
-    """Call ``apply(batch_id, rows)`` with the rows of a running aggregate that each batch changed."""
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            # Spark saves a partition's state when it has been read to the end. That must happen
-            # even if ``apply`` finds that it handled this batch before a restart.
-            rows.count()
-            apply(batch_id, rows)
-
-    return totals.writeStream.outputMode("update").foreachBatch(each_batch)
-
-
 def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` batches, to backfill a stream job.
 
     Spark batches a stream by whole files. A table with enough files is read in place, and any
-    other is first cut into more files in the shared folder.
+    other is first cut into more files in the shared folder, keeping only the schema's columns.
     """
     table = spark.read.schema(schema).parquet(path)
-    files = len(table.inputFiles())
-    if files < batches:
-        path, files = scratch_folder(spark, "replay"), batches
-        rows_per_file = max(1, math.ceil(table.count() / files))
+    if len(table.inputFiles()) < batches:
+        path = scratch_folder(spark, "replay")
+        rows_per_file = min(math.ceil(table.count() / batches), _REPLAY_FILE_ROWS)
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)

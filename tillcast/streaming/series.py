@@ -1,24 +1,27 @@
 """Daily tables kept current from a stream of clean transactions.
 
-There is no watermark: a line revises its own day however late it comes. Spark's state holds
-one sum per series and day, so it grows with the calendar and not with the lines.
+A line revises its own day however late it comes, so no watermark could ever drop state. These
+jobs therefore hold none in Spark: each batch is merged into stored tables under its batch id.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillcast.functions.numbers import to_revenue
 from tillcast.jobs.incremental import DAILY_COLUMNS, InvoiceLedger
 from tillcast.operators.features import History, with_features, with_growth_label
-from tillcast.operators.keyed import restrict_to
+from tillcast.operators.keyed import keyed_schema, restrict_to
 from tillcast.operators.revisions import revise_series
-from tillcast.operators.series import by_day, net_revenue
-from tillcast.sources.loads import UpsertTable, keyed_schema
-from tillcast.streaming.running import StreamJob, on_updates, start
+from tillcast.operators.series import exact_revenue
+from tillcast.runtime import cached
+from tillcast.sources.loads import UpsertTable
+from tillcast.streaming.running import StreamJob, start
 
 _WEEKLY_MEAN = History(lags=(), spans=(7,))
 _LABEL_COLUMNS = """
-    date date, daily_revenue double, prev_revenue double, rolling_avg_7 double, growth double"""
+    date date, exact_revenue decimal(38,4), daily_revenue double, prev_revenue double,
+    rolling_avg_7 double, growth double"""
 
 
 def keep_daily_sales(
@@ -26,37 +29,41 @@ def keep_daily_sales(
 ) -> StreamJob:
     """Keep ``daily_sales``: revenue, units and exact invoice count for each day with a line.
 
-    The invoices seen so far grow with the lines. They are kept in Parquet rather than in
-    Spark's state, and a batch reads only those of the days that it touches.
+    A batch is added to the ledger of invoices, and only the days that it touches are summed again.
     """
     spark, key_schema = lines.sparkSession, lines.select(*keys).schema
     ledger = InvoiceLedger(spark, f"{folder}/invoices", key_schema)
     schema = keyed_schema(key_schema, DAILY_COLUMNS)
     table = UpsertTable(spark, f"{folder}/daily_sales", schema, [*keys, "date"])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         ledger.add(batch_id, batch)
         table.upsert(batch_id, ledger.days_changed_after(table.last_load()))
 
     needed = lines.select(*keys, "ts", "invoice_no", "quantity", "line_total")
-    query = start(needed.writeStream.foreachBatch(apply), f"{folder}/checkpoint", every)
+    query = start(needed.writeStream.foreachBatch(merge), f"{folder}/checkpoint", every)
     return StreamJob([query], {"daily_sales": table.read})
 
 
 def keep_growth_labels(
     lines: DataFrame, folder: str, keys: Sequence[str] = (), every: str | None = None
 ) -> StreamJob:
-    """Keep ``growth_labels``: gap-free revenue with the day before, weekly mean and label."""
+    """Keep ``growth_labels``: gap-free revenue with the day before, weekly mean and label.
+
+    Each day is stored with its unrounded revenue, to which later lines are added.
+    """
     schema = keyed_schema(lines.select(*keys).schema, _LABEL_COLUMNS)
     table = UpsertTable(lines.sparkSession, f"{folder}/growth_labels", schema, [*keys, "date"])
 
     def derive(series: DataFrame) -> DataFrame:
+        series = series.withColumn("daily_revenue", to_revenue("exact_revenue"))
         return with_growth_label(with_features(series, keys, _WEEKLY_MEAN), keys)
 
-    def apply(batch_id: int, changed: DataFrame) -> None:
-        stored = table.read(lambda rows: restrict_to(rows, changed, keys))
-        table.upsert(batch_id, revise_series(stored, changed, keys, derive))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        with cached(exact_revenue(batch, keys)) as added:
+            stored = table.read(lambda rows: restrict_to(rows, added, keys))
+            table.upsert(batch_id, revise_series(stored, added, keys, derive, additive=True))
 
-    revenue = by_day(lines, keys).agg(net_revenue())
-    query = start(on_updates(revenue, apply), f"{folder}/checkpoint", every)
-    return StreamJob([query], {"growth_labels": table.read})
+    needed = lines.select(*keys, "ts", "line_total")
+    query = start(needed.writeStream.foreachBatch(merge), f"{folder}/checkpoint", every)
+    return StreamJob([query], {"growth_labels": lambda: table.read().drop("exact_revenue")})
