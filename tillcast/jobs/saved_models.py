@@ -1,5 +1,6 @@
 """Later runs that reuse the models and metadata of a results folder, without training again."""
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,12 +12,13 @@ from tillcast.models.forecast import calendar_forecast, recursive_forecast
 from tillcast.models.pooled import load_model
 from tillcast.operators.features import History, with_features, with_growth_label
 from tillcast.operators.future import DEFAULT_HORIZON, check_horizon
-from tillcast.operators.keyed import NO_KEYS, attach, keyed_schema
+from tillcast.operators.keyed import NO_KEYS, attach
 from tillcast.operators.series import dense_series
 from tillcast.runtime import run_together
 from tillcast.sources.results import FORECAST, ResultsFolder, read_csv, read_json, write_csv
 
-_METADATA_COLUMNS = "min_date date, max_date date, recent array<double>"
+# What the metadata holds of each series besides its keys. Only a recursive run saves ``recent``.
+_FACTS = {"min_date": T.DateType(), "max_date": T.DateType(), "recent": T.ArrayType(T.DoubleType())}
 
 
 def forecast_again(
@@ -28,8 +30,8 @@ def forecast_again(
     """Replace a results folder's forecast, from its saved model and metadata alone."""
     check_horizon(horizon)
     results, keys = ResultsFolder(results_dir), key_schema.names
-    bounds = read_json(spark, results.metadata, keyed_schema(key_schema, _METADATA_COLUMNS))
-    look_ahead = recursive_forecast if _was_recursive(bounds) else calendar_forecast
+    bounds = read_series_bounds(spark, results, key_schema)
+    look_ahead = recursive_forecast if "recent" in bounds.columns else calendar_forecast
     forecast = look_ahead(bounds, load_model(results.revenue_model), keys, horizon)
     forecast = forecast.drop("days_ahead").orderBy(*keys, "date")
     write_csv(forecast, results.table(FORECAST))
@@ -45,16 +47,14 @@ def score_with_saved_models(
     series that the models never saw counts from its own first day.
     """
     spark, results = lines.sparkSession, ResultsFolder(results_dir)
-    schema = keyed_schema(lines.select(*keys).schema, _METADATA_COLUMNS)
-    bounds = read_json(spark, results.metadata, schema)
-    revenue_model, growth_model, recursive = run_together(
+    revenue_model, growth_model, bounds = run_together(
         spark,
         partial(load_model, results.revenue_model),
         partial(load_model, results.growth_model),
-        partial(_was_recursive, bounds),
+        partial(read_series_bounds, spark, results, lines.select(*keys).schema),
     )
     series = with_growth_label(dense_series(lines, keys), keys)
-    days = with_features(series, keys, History(include_current=not recursive))
+    days = with_features(series, keys, History(include_current="recent" not in bounds.columns))
     days = attach(days, bounds.select(*keys, "min_date"), keys).withColumn(
         "day_index", F.coalesce(F.datediff("date", "min_date"), "day_index")
     )
@@ -62,6 +62,15 @@ def score_with_saved_models(
     return scored.select(*keys, "date", "daily_revenue", "prediction", "prob_growth")
 
 
-def _was_recursive(bounds: DataFrame) -> bool:
-    """Only a recursive run saves the last days of each series."""
-    return not bounds.limit(1).where("recent IS NOT NULL").isEmpty()
+def read_series_bounds(
+    spark: SparkSession, results: ResultsFolder, key_schema: T.StructType = NO_KEYS
+) -> DataFrame:
+    """The saved metadata, one row per series; ``ValueError`` if the run had other keys."""
+    sample = spark.read.text(results.metadata).first()
+    saved = json.loads(sample.value) if sample else [*key_schema.names, "min_date", "max_date"]
+    saved_keys = [name.lower() for name in saved if name not in _FACTS]
+    key_types = {field.name.lower(): field.dataType for field in key_schema}
+    if set(saved_keys) != set(key_types):
+        raise ValueError(f"The series in {results.root} have the keys {saved_keys}.")
+    fields = [T.StructField(name, (key_types | _FACTS)[name.lower()]) for name in saved]
+    return read_json(spark, results.metadata, T.StructType(fields))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.names import named
@@ -10,36 +10,53 @@ from tillcast.sources.csv_text import CSV_OPTIONS, csv_blocks, split_fields
 from tillcast.sources.files import ORIGIN_COLUMNS, open_files
 from tillcast.sources.headers import as_table, with_unique_header
 
+WHOLE_FILE_BYTES = 64 * 2**20
+
+_IN_FIRST_SPLIT = "_metadata.file_block_start = 0"
+
 
 def read_csv_folder(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """The named ``columns`` of all files under ``path``, or else all their columns.
 
-    Spark's CSV reader streams files of any size, and splits them among tasks if no field holds
-    a line break. But it gives one file's column order to all, so a first pass over the raw
-    lines checks that the headers agree. If they do not, each file is decoded whole by its own.
+    A first pass over the raw lines picks the reader. Spark's own splits files of any size among
+    tasks, but gives one file's column order to all and cannot split around quoted line breaks.
+    Files whose headers differ, or that have such breaks, are therefore decoded whole. Beyond
+    ``whole_file_bytes``, files with one header are streamed instead, a quoted CRLF becoming LF.
     """
     lines = spark.read.text(path, recursiveFileLookup=True).where("value <> ''")
-    in_first_split = F.col("_metadata.file_block_start") == 0
-    headers = lines.where(in_first_split).limit(1).withColumn("header", split_fields(lines.value))
-    sample = with_unique_header(headers, F.size("header")).first()
-
-    has_open_quote = lines.value.contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    facts = lines.select(
-        "_metadata.file_path",
-        F.when(in_first_split, F.monotonically_increasing_id()).alias("position"),
-        (lines.value == (sample and sample.value)).alias("is_sample"),
-        has_open_quote.alias("is_cut"),
-    )
-    files = facts.groupBy("file_path").agg(
-        F.min_by("is_sample", "position").alias("same_header"), F.max("is_cut").alias("is_cut")
-    )
-    same_header, has_line_breaks = files.agg(F.min("same_header"), F.max("is_cut")).first()
-    if not same_header:
+    some_header = lines.where(_IN_FIRST_SPLIT).limit(1)
+    named_fields = some_header.withColumn("header", split_fields(lines.value))
+    sample = with_unique_header(named_fields, F.size("header")).first()
+    files = _inspect(lines, sample.value if sample else None)
+    if not files.share_header or (files.have_breaks and files.largest <= whole_file_bytes):
         return as_table(csv_blocks(open_files(spark, path)), columns).drop(*ORIGIN_COLUMNS)
 
     reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True)
-    table = reader.csv(path, multiLine=has_line_breaks).toDF(*sample.header)
+    table = reader.csv(path, multiLine=files.have_breaks).toDF(*sample.header)
     found, missing = {name: named(name) for name in sample.header}, F.lit(None).cast("string")
     return table.select([found.get(name.lower(), missing).alias(name) for name in columns or found])
+
+
+def _inspect(lines: DataFrame, header: str | None) -> Row:
+    """Whether all files start with ``header``, whether any has a quoted break, and their size."""
+    ends_in_quotes = lines.value.contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
+    facts = lines.select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.when(F.expr(_IN_FIRST_SPLIT), F.monotonically_increasing_id()).alias("position"),
+        (lines.value == header).alias("is_header"),
+        ends_in_quotes.alias("has_break"),
+    )
+    files = facts.groupBy("file_path", "file_size").agg(
+        F.min_by("is_header", "position").alias("has_header"), F.max("has_break").alias("has_break")
+    )
+    return files.agg(
+        F.min("has_header").alias("share_header"),
+        F.max("has_break").alias("have_breaks"),
+        F.max("file_size").alias("largest"),
+    ).first()

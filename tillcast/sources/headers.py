@@ -48,10 +48,10 @@ def with_unique_header(blocks: DataFrame, width: Column) -> DataFrame:
 
 
 def _all_headers(blocks: DataFrame) -> list[str]:
-    """Every header that occurs, in the order in which they usually stand."""
+    """Every header that occurs, in their usual order. A table needs at least one."""
     places = blocks.select(F.posexplode("header").alias("place", "name"))
     usual = places.groupBy("name").agg(F.avg("place").alias("place"))
     found = usual.orderBy("place", "name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The files have over {MAX_COLUMNS} different headers.")
-    return [header["name"] for header in found]
+    return [header["name"] for header in found] or ["column_1"]

@@ -39,7 +39,7 @@ class StreamJob:
         return self.tables[table]()
 
 
-def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Run a batch ``every`` so often, such as "5 minutes"; without that, catch up and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
