@@ -43,11 +43,19 @@ def test_standard_times(spark, any_session):
     assert read(spark, to_instant, STANDARD_TIMES) == STANDARD_TIMES
 
 
+def small_changes(text, signs):
+    """The text with a sign put in, or in the place of one or two others."""
+    edits = product(range(len(text) + 1), ["", *signs], range(3))
+    return {text[:place] + sign + text[place + gone :] for place, sign, gone in edits}
+
+
 def test_every_small_change_to_a_standard_time(spark, any_session):
     texts = {None, "", "0000-00-00 00:00:00", "2024-01-05", "2024-01-05 08:26", "1/5/2024 8:26"}
-    for text, sign in product(STANDARD_TIMES, ["", *"0123469/-: Tt.Z+\t\né３"]):
-        for place in range(len(text) + 1):
-            texts |= {text[:place] + sign + text[place + gone :] for gone in (0, 1, 2)}
+    texts |= {"2024-1-1 1:1:1+1:00", "2024-1-1 1:1:1.1234", "01/05/2024 1:1:1"}
+    for text in STANDARD_TIMES:
+        texts |= small_changes(text, "0123469/-: Tt.Z+\t\né３")
+        for shorter in small_changes(text, ""):
+            texts |= {new for new in small_changes(shorter, "1 .Z+") if len(new) in (16, 19)}
     wanted = {text: plain_lines.timestamp(text) for text in texts}
     assert read(spark, to_instant, wanted) == wanted
 

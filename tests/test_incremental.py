@@ -11,7 +11,8 @@ from tests.support.stops import stopped
 from tillcast.jobs.incremental import FeatureTable, ForecastTable
 from tillcast.operators.features import with_features
 from tillcast.operators.keyed import NO_KEYS
-from tillcast.operators.series import dense_series
+from tillcast.operators.revisions import context_starts
+from tillcast.operators.series import daily_totals, dense_series
 from tillcast.sources.loads import AppendTable, UpsertTable
 
 
@@ -69,6 +70,18 @@ def test_a_merge_changes_exactly_the_rows_that_late_lines_reach(spark, tmp_path)
     assert table.table.changes.read_loads([1]).count() == len(wanted)
 
 
+def test_a_merge_needs_only_the_week_before_a_change(spark, tmp_path):
+    first = [*random_sales(days=40), *(sale(40, 1, store) for store in (None, 1, 2))]
+    late = [sale(20, 7, None), sale(33, 7, None), sale(60, 7, 1)]
+    table = FeatureTable(spark, str(tmp_path), STORE_SCHEMA)
+    table.merge(0, transactions(spark, first))
+    starts = context_starts(table.read(), daily_totals(transactions(spark, late), STORE), STORE, 7)
+    assert_rows(starts, [(None, day(13)), (1, day(34))])
+
+    table.merge(1, transactions(spark, late))
+    assert_rows(table.read().drop("merge_action"), fresh_build(spark, first + late, STORE))
+
+
 def test_a_stopped_or_repeated_merge_counts_every_line_once(spark, tmp_path):
     sales = random_sales(lines=60)
     loads = [transactions(spark, sales[start::3]) for start in range(3)]

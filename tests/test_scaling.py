@@ -14,6 +14,7 @@ from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import training_table
 from tillcast.operators.series import dense_series
 from tillcast.plans import cleaning, features, files, reports, series
+from tillcast.plans.inputs import with_category
 from tillcast.runtime import materialize, shared_folder
 from tillcast.sources.scans import widen
 from tillcast.sources.tables import read_table
@@ -77,6 +78,22 @@ def test_no_python_forced_broadcast_single_task_or_second_scan(spark, data_dir,
     assert len(scanned) == len(set(scanned))
 
 
+def test_a_dominant_product_is_split_when_the_master_list_is_large(spark, data_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    lines = spark.range(100_000, numPartitions=8).selectExpr(
+        "if(id % 3 > 0, 7, id) AS product_id",
+        "md5(string(id)) AS invoice_no",
+        "timestamp_seconds(id) AS ts",
+        "1 AS quantity",
+        "1.0 AS line_total",
+    )
+    daily = dense_series(with_category(lines, data_dir), ["category"])
+    assert sum(day.num_transactions for day in daily.collect()) == 100_000
+    assert "skew=true" in plan_of(daily)
+
+
 def test_previews_are_cut_before_the_shuffle(spark, data_dir):
     steps = steps_of(reports.forecast_preview(spark, data_dir))
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")

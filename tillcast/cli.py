@@ -18,7 +18,6 @@ from tillcast.operators.keyed import NO_KEYS
 from tillcast.operators.roles import ROLE_NAMES, Roles
 from tillcast.runtime import scratch_folder
 from tillcast.sources.files import open_files, watch_folder
-from tillcast.sources.results import write_parquet
 from tillcast.streaming.ingest import ingest_files
 
 Options = argparse.Namespace
@@ -28,9 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job in the session that ``spark-submit`` configured, or else in a local one."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    spark = SparkSession.builder.appName("tillcast").getOrCreate()
+    builder = SparkSession.builder.appName("tillcast").config("spark.ui.enabled", "false")
     try:
-        options.run(spark, options)
+        options.run(builder.getOrCreate(), options)
     except ValueError as error:
         parser.exit(1, f"tillcast: {error}\n")
 
@@ -56,9 +55,9 @@ def _reforecast(spark: SparkSession, options: Options) -> None:
 
 
 def _score(spark: SparkSession, options: Options) -> None:
-    """Score every day of another feed with saved models, into a Parquet table."""
+    """Score every day of another feed with saved models, into a new Parquet table."""
     lines = read_transactions(spark, options.input, _staging(spark), _intake(options))
-    write_parquet(score_with_saved_models(lines, options.results, options.key), options.output)
+    score_with_saved_models(lines, options.results, options.key).write.parquet(options.output)
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
@@ -70,9 +69,9 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 
 def _dashboard(spark: SparkSession, options: Options) -> None:
-    """Write every point of the dashboard into a Parquet table."""
+    """Write every point of the dashboard into a new Parquet table."""
     points = build_dashboard(spark, options.results, dict(options.upload), _key_schema(options))
-    write_parquet(points, options.output)
+    points.write.parquet(options.output)
 
 
 def _convert(spark: SparkSession, options: Options) -> None:

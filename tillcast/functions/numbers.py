@@ -1,5 +1,7 @@
 """Reading quantities and prices from text or typed columns."""
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,12 +55,15 @@ def to_price(field: T.StructField) -> Column:
         price = f"try_cast({value} AS {PRICE_TYPE})"
     else:
         # A float goes through text too, which takes its shortest decimal form.
-        price = _to_decimal(f"string({value})", PRICE_TYPE)
+        text = f"string({value})"
+        is_readable = f"{_has_only(text, '.' + digits)} OR {text} RLIKE r'{_EXPANDABLE}'"
+        price = f"if({is_readable}, try_cast({text} AS {PRICE_TYPE}), NULL)"
     return F.expr(f"coalesce({price}, 0)")
 
 
-def _to_decimal(text: str, target: str) -> str:
-    return f"if({text} RLIKE r'{_EXPANDABLE}', try_cast({text} AS {target}), NULL)"
+def _has_only(text: str, characters: str) -> str:
+    """SQL for a cheap test that spares most values the regular expression."""
+    return f"trim(LEADING '{characters}' FROM {text}) = ''"
 
 
 def _whole_part(text: str) -> str:
@@ -67,6 +72,7 @@ def _whole_part(text: str) -> str:
     without_carry = rf"regexp_replace({text}, r'((?:9\.?){{19}})\d', r'$1\0')"
     return f"""
         CASE
-            WHEN trim(LEADING '0123456789' FROM {text}) = '' THEN try_cast({text} AS bigint)
-            ELSE try_cast({_to_decimal(without_carry, "decimal(38,19)")} AS bigint)
+            WHEN {_has_only(text, digits)} THEN try_cast({text} AS bigint)
+            WHEN {text} RLIKE r'{_EXPANDABLE}'
+                THEN try_cast(try_cast({without_carry} AS decimal(38,19)) AS bigint)
         END"""

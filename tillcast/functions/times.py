@@ -28,40 +28,21 @@ def to_instant(field: T.StructField, extra_formats: Sequence[str] = ()) -> Colum
 
 def as_utc(name: str) -> Column:
     """A date, a zoneless time or the ISO text of either, as that instant in UTC."""
-    return _zoneless_as_utc(quoted(name))
+    zoneless = f"try_cast({quoted(name)} AS timestamp_ntz)"
+    since_epoch = f"({zoneless} - timestamp_ntz'1970-01-01 00:00:00')"
+    return F.expr(f"timestamp_micros({since_epoch} DIV INTERVAL '0.000001' SECOND)")
 
 
 def parse_timestamp(name: str, extra_formats: Sequence[str] = ()) -> Column:
     """The time that the whole text in a column states, or null.
 
     The standard forms are ``MM/dd/yyyy HH:mm:ss``, ``MM/dd/yyyy HH:mm``,
-    ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss``. They are told apart by their separators
-    and cast once, in half the time that formatters or regular expressions take.
-    ``extra_formats`` are Spark datetime patterns, tried in order on what is left.
+    ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss``. They are brought into one order and
+    cast, in half the time that formatters or regular expressions take. ``extra_formats`` are
+    Spark datetime patterns, tried in order on what is left.
     """
-    raw = f"binary(string({quoted(name)}))"
-
-    def at(start: int, length: int = 1) -> str:
-        return f"substr({raw}, {start}, {length})"
-
-    slash, dash, colon, space, no_year = (f"binary('{text}')" for text in (*"/-: ", "0000"))
-    date = f"""
-        CASE
-            WHEN {at(3)} = {slash} AND {at(6)} = {slash} AND {at(11)} = {space}
-                AND {at(7, 4)} <> {no_year}
-                THEN concat({at(7, 4)}, {dash}, {at(1, 2)}, {dash}, {at(4, 2)})
-            WHEN {at(5)} = {dash} AND {at(8)} = {dash} AND length({raw}) = 19
-                AND {at(11)} IN ({space}, binary('T'), binary('t')) AND {at(1, 4)} <> {no_year}
-                THEN {at(1, 10)}
-        END"""
-    # The added fraction stops the cast from taking a space or a zone for part of the seconds.
-    ending = f"""
-        CASE
-            WHEN {at(14)} <> {colon} THEN NULL
-            WHEN length({raw}) = 19 AND {at(17)} = {colon} THEN binary('.0')
-            WHEN length({raw}) = 16 THEN binary(':00.0')
-        END"""
-    standard = _zoneless_as_utc(f"string(concat({date}, {space}, {at(12, 8)}, {ending}))")
+    zoneless = f"try_cast({_in_iso_order(name)} AS timestamp_ntz)"
+    standard = F.expr(f"timestamp_seconds(unix_timestamp({zoneless}))")
     return F.coalesce(standard, parse_formats(name, extra_formats)) if extra_formats else standard
 
 
@@ -82,9 +63,29 @@ def iso_weekday(date: Column | str) -> Column:
     return F.weekday(date) + 1
 
 
-def _zoneless_as_utc(value: str) -> Column:
-    since_epoch = f"try_cast({value} AS timestamp_ntz) - timestamp_ntz'1970-01-01 00:00:00'"
-    return F.expr(f"timestamp_micros(({since_epoch}) DIV INTERVAL '0.000001' SECOND)")
+def _in_iso_order(name: str) -> str:
+    """SQL for a text that can be cast to a time exactly if the column is in a standard form.
+
+    The cast alone would also take unpadded fields, fractions, zones and trailing spaces. The
+    added ``.0`` rules out all but the first of these, and then the fixed length does that.
+    """
+    text = f"string({quoted(name)})"
+
+    def at(start: int, length: int = 1) -> str:
+        return f"substr(binary({text}), {start}, {length})"
+
+    month, day, year, clock = at(1, 2), at(4, 2), at(7, 4), at(11, 9)
+    return f"""
+        CASE
+            WHEN {at(3)} = binary('/') AND {at(6)} = binary('/') AND {at(11)} = binary(' ')
+                AND {year} <> binary('0000')
+                THEN string(concat(
+                    {year}, binary('-'), {month}, binary('-'), {day}, {clock},
+                    binary(CASE octet_length({text}) WHEN 19 THEN '.0' WHEN 16 THEN ':00.0' END)
+                ))
+            WHEN {at(5)} = binary('-') AND octet_length({text}) = 19 AND {text} >= '0001'
+                THEN concat(replace({text}, 't', 'T'), '.0')
+        END"""
 
 
 def _parse_format(text: Column, pattern: str) -> Column:

@@ -4,6 +4,7 @@ A load is known by its id, a number that rises from load to load. Applying a loa
 nothing, and a load that was stopped at any point is finished by applying it again.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.operators.features import THROUGH_TODAY, History, with_features
-from tillcast.operators.keyed import keyed_schema, restrict_to
+from tillcast.operators.keyed import attach, keyed_schema, restrict_to
 from tillcast.operators.revisions import (
+    context_starts,
     forecast_rank,
     revise_series,
     usable_forecasts,
     within_dates_of,
 )
 from tillcast.operators.series import by_day, invoice_count, net_quantity, net_revenue
-from tillcast.sources.loads import AppendTable, UpsertTable
+from tillcast.runtime import cached
+from tillcast.sources.loads import NO_LOAD, AppendTable, UpsertTable
 
 DAILY_COLUMNS = "date date, daily_revenue double, daily_quantity bigint, num_transactions bigint"
 
@@ -55,42 +58,40 @@ class InvoiceLedger:
         return invoices.groupBy(*day).agg(net_revenue(), net_quantity(), invoice_count())
 
 
-class FeatureTable:
-    """Gap-free daily series with their features, always equal to a fresh build from all loads."""
+class SeriesTable:
+    """Gap-free daily series whose other ``columns`` are derived from their measures.
+
+    ``derive`` may look ``reach`` days back. A load works only on each series' days from its
+    first change on, and writes only the rows that then differ.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        path: str,
         key_schema: T.StructType,
-        history: History = THROUGH_TODAY,
+        columns: str,
+        derive: Callable[[DataFrame], DataFrame],
+        reach: int,
     ) -> None:
-        columns = [
-            DAILY_COLUMNS,
-            "day_index double, month int, day_of_week int",
-            *(f"{name} double" for name in history.features),
-            "is_inserted boolean, last_change bigint",
-        ]
-        schema = keyed_schema(key_schema, ", ".join(columns))
-        self.keys, self.history = key_schema.names, history
-        self.ledger = InvoiceLedger(spark, f"{folder}/invoices", key_schema)
-        self.table = UpsertTable(spark, f"{folder}/features", schema, [*self.keys, "date"])
-
-    def merge(self, load_id: int, lines: DataFrame) -> None:
-        """Upsert the rows that a load of transactions inserts or changes, and no others."""
-        self.ledger.add(load_id, lines)
-        merged_up_to = self.table.last_load()
-        if load_id <= merged_up_to:
+        schema = keyed_schema(key_schema, f"{columns}, is_inserted boolean, last_change bigint")
+        self.keys, self.derive, self.reach = key_schema.names, derive, reach
+        self.table = UpsertTable(spark, path, schema, [*self.keys, "date"])
+
+    def revise(self, load_id: int, changed: DataFrame, additive: bool = False) -> None:
+        """Give the days in ``changed`` those measures or, if ``additive``, add those to theirs."""
+        last_load = self.table.last_load()
+        if load_id <= last_load:
             return
-        added = self.ledger.added_after(merged_up_to)
-        stored = self.table.read(lambda rows: restrict_to(rows, added, self.keys))
-        revised = revise_series(
-            stored.drop("is_inserted", "last_change"),
-            self.ledger.days_changed_after(merged_up_to),
-            self.keys,
-            partial(with_features, keys=self.keys, history=self.history),
-        )
-        self.table.upsert(load_id, revised.withColumn("last_change", F.lit(load_id).cast("long")))
+        starts = context_starts(self.table.versions(), changed, self.keys, self.reach)
+        with cached(changed), cached(starts):
+            if last_load != NO_LOAD:
+                # Once it knows their size, Spark can broadcast them instead of shuffling the table.
+                starts.count()
+            stored = self.table.read(lambda r: attach(r, starts, self.keys).where("date >= since"))
+            stored = stored.drop("is_inserted", "last_change")
+            rows = revise_series(stored, changed, self.keys, self.derive, additive)
+            self.table.upsert(load_id, rows.withColumn("last_change", F.lit(load_id).cast("long")))
 
     def read(self) -> DataFrame:
         """All rows, with the last load's ``merge_action``: inserted, updated or unchanged."""
@@ -103,6 +104,28 @@ class FeatureTable:
         return rows.drop("is_inserted", "last_change")
 
 
+class FeatureTable(SeriesTable):
+    """Daily series with their features, always equal to a fresh build from all loads."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key_schema: T.StructType,
+        history: History = THROUGH_TODAY,
+    ) -> None:
+        features = ", ".join(f"{name} double" for name in history.features)
+        columns = f"{DAILY_COLUMNS}, day_index double, month int, day_of_week int, {features}"
+        derive = partial(with_features, keys=key_schema.names, history=history)
+        super().__init__(spark, f"{folder}/features", key_schema, columns, derive, history.reach)
+        self.ledger = InvoiceLedger(spark, f"{folder}/invoices", key_schema)
+
+    def merge(self, load_id: int, lines: DataFrame) -> None:
+        """Upsert the rows that a load of transactions inserts or changes, and no others."""
+        self.ledger.add(load_id, lines)
+        self.revise(load_id, self.ledger.days_changed_after(self.table.last_load()))
+
+
 class ForecastTable:
     """The current forecast for each series and day, out of overlapping uploads.
 

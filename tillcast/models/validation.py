@@ -1,13 +1,17 @@
-"""Judging a ridge model on days later than those it was fitted on, in one pass over the table."""
+"""Judging a ridge model on days later than those it was fitted on."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.models.ridge import fit_and_test
+from tillcast.models.forecast import calendar_forecast, recursive_forecast
+from tillcast.models.ridge import fit_and_test, solve_ridge
 from tillcast.models.specs import REVENUE, ModelSpec
-from tillcast.operators.keyed import whole_series
+from tillcast.operators.features import holdout_rows, training_rows
+from tillcast.operators.future import DEFAULT_HORIZON, series_tails
+from tillcast.operators.keyed import side_by_side, whole_series
+from tillcast.operators.metrics import rmse
 from tillcast.operators.moments import moments
 
 PENALTIES = (0.01, 0.1, 1.0, 10.0, 100.0)
@@ -51,3 +55,26 @@ def penalty_search(
         "rmse",
         (F.row_number().over(Window.orderBy("rmse", "penalty")) == 1).alias("is_best"),
     )
+
+
+def horizon_errors(
+    table: DataFrame, keys: Sequence[str] = (), horizon: int = DEFAULT_HORIZON
+) -> DataFrame:
+    """Revenue errors by ``days_ahead``, had each series been forecast from its last training day.
+
+    Hold-out scores always know yesterday's revenue, which a forecast does not. Their
+    ``one_day_rmse`` stands beside the ``recursive_rmse`` and ``calendar_rmse`` of the two real
+    forecasts. The table needs leak-free features and is read several times, so materialize it.
+    """
+    train = training_rows(table)
+    model, tails = solve_ridge(train), series_tails(train, keys)
+    scores = model.predict(holdout_rows(table)).select(*keys, "date", "daily_revenue", "prediction")
+    guesses = {
+        "one_day": scores,
+        "recursive": recursive_forecast(tails, model, keys, horizon),
+        "calendar": calendar_forecast(tails, model, keys, horizon),
+    }
+    named = [days.withColumnRenamed("prediction", name) for name, days in guesses.items()]
+    errors = [rmse(prediction=name).alias(f"{name}_rmse") for name in guesses]
+    compared = side_by_side(named, keys, "date").dropna(subset=["daily_revenue", "days_ahead"])
+    return compared.groupBy("days_ahead").agg(F.count("*").alias("scored_rows"), *errors)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import is_finite
-from tillcast.operators.keyed import side_by_side
+from tillcast.operators.keyed import by_date, side_by_side
 from tillcast.operators.series import fill_gaps
 
 # Of two forecasts for one series and day, the greater in these columns is the current one.
@@ -19,6 +19,21 @@ def within_dates_of(table: DataFrame, other: DataFrame) -> DataFrame:
     return table.where(F.col("date").between(*(F.date_from_unix_date(F.lit(day)) for day in ends)))
 
 
+def context_starts(
+    stored: DataFrame, changed: DataFrame, keys: Sequence[str], reach: int
+) -> DataFrame:
+    """For each series in ``changed``, the date ``since`` which its stored rows are needed.
+
+    That is ``reach`` days before its first changed day, or before the gap that leads up to it.
+    """
+    ends = [
+        changed.groupBy(*keys).agg(F.min("date").alias("first_change")),
+        stored.groupBy(*keys).agg(F.date_add(F.max("date"), 1).alias("first_new_day")),
+    ]
+    since = F.date_sub(F.least("first_change", "first_new_day"), reach).alias("since")
+    return side_by_side(ends, keys).where("first_change IS NOT NULL").select(*keys, since)
+
+
 def revise_series(
     stored: DataFrame,
     changed: DataFrame,
@@ -29,10 +44,10 @@ def revise_series(
     """The rows to upsert into a stored table of gap-free series after some days changed.
 
     ``changed`` holds those days' new measures or, if ``additive``, what to add to them.
-    ``stored`` holds the whole of their series, and ``derive`` computes the table's other
-    columns from the measures. A late line can revise later lags, open a new gap or move the
-    first day, so the series are derived afresh and compared. Only rows that differ are
-    returned, with ``is_inserted`` true for those that ``stored`` lacks.
+    ``stored`` holds their series from :func:`context_starts` on, and ``derive`` computes the
+    table's other columns from the measures. A late line can revise later lags, open a new gap
+    or move the first day, so the rows are derived afresh and compared. Only those that differ
+    are returned, with ``is_inserted`` true where ``stored`` lacks them.
     """
     measures = [name for name in changed.columns if name not in (*keys, "date")]
     before = {name: f"_old_{name}" for name in stored.columns if name not in (*keys, "date")}
@@ -42,12 +57,21 @@ def revise_series(
         either = F.coalesce(name, before[name])
         return F.coalesce(F.col(name) + F.col(before[name]), either) if additive else either
 
-    days = days.withColumns({name: revised(name) for name in measures})
-    unchanged = " AND ".join(f"`{new}` <=> `{old}`" for new, old in before.items())
+    marks = {"_is_changed": F.isnotnull(measures[0])}
+    days = days.withColumns({name: revised(name) for name in measures} | marks)
+    days = derive(fill_gaps(days, keys, zeroed=measures))
+
+    # The days before the first change only lend their measures, and lack a history of their own.
+    is_inserted, so_far = F.isnull(before[measures[0]]), by_date(keys)
+    marks = {"_is_reached": F.max(is_inserted | F.col("_is_changed")).over(so_far)}
+    if "day_index" in before:
+        left_out = F.coalesce(F.first(before["day_index"]).over(so_far), F.lit(0))
+        marks["day_index"] = F.col("day_index") + left_out
+    is_unchanged = " AND ".join(f"`{new}` <=> `{old}`" for new, old in before.items())
     return (
-        derive(fill_gaps(days, keys, zeroed=measures))
-        .where(f"NOT ({unchanged})")
-        .select(*stored.columns, F.isnull(before[measures[0]]).alias("is_inserted"))
+        days.withColumns(marks)
+        .where(f"_is_reached AND NOT ({is_unchanged})")
+        .select(*stored.columns, is_inserted.alias("is_inserted"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import AMOUNT_TYPE
 from tillcast.functions.times import iso_weekday
-from tillcast.operators.keyed import whole_series
+from tillcast.operators.keyed import gather_series, whole_series
 from tillcast.operators.ranking import first_rows
 from tillcast.operators.series import exact_revenue
 
@@ -53,8 +53,9 @@ def monthly_growth(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def biggest_movers(lines: DataFrame, item: str, count: int = 5) -> DataFrame:
     """For every day but the first, the items whose revenue changed most since the day before."""
+    sold = gather_series(exact_revenue(lines, [item]), [item])
     # Each total counts on its own day and on the next, which saves a full outer self-join.
-    twice = exact_revenue(lines, [item]).withColumn("days_later", F.explode(F.lit([0, 1])))
+    twice = sold.withColumn("days_later", F.explode(F.lit([0, 1])))
     nothing = F.lit(0).cast(AMOUNT_TYPE)
     today, yesterday = (
         F.sum(F.when(F.col("days_later") == days, F.col("exact_revenue")).otherwise(nothing))

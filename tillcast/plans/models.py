@@ -8,7 +8,7 @@ from tillcast.models.logistic import classify_per_series
 from tillcast.models.pooled import fit_logistic, fit_ridge
 from tillcast.models.ridge import ridge_per_series, solve_ridge
 from tillcast.models.specs import GROWTH, REVENUE, ModelSpec
-from tillcast.models.validation import backtest, penalty_search
+from tillcast.models.validation import backtest, horizon_errors, penalty_search
 from tillcast.operators.diagnostics import against_naive_guesses
 from tillcast.operators.features import (
     CALENDAR_FEATURES,
@@ -90,6 +90,11 @@ def revenue_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return penalty_search(with_split(training, STORE))
 
 
+def forecast_method_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the recursive and the calendar-only store forecasts miss, by days ahead."""
+    return horizon_errors(store_table(spark, data_dir, REVENUE), STORE)
+
+
 def recursive_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored 30-day revenue forecast per store, each day feeding the next day's features."""
     lines, path = transactions(spark, data_dir), scratch_folder(spark, "store-forecast")

@@ -8,7 +8,7 @@ from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import training_rows
 from tillcast.plans.inputs import STORE, forecasts_of_kind
 from tillcast.plans.models import store_table
-from tillcast.runtime import scratch_folder
+from tillcast.runtime import run_together, scratch_folder
 from tillcast.sources import tables
 from tillcast.streaming.forecasts import keep_next_day_forecast, track_forecasts
 from tillcast.streaming.ingest import ingest_files, ingest_lines
@@ -43,9 +43,13 @@ def stream_growth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's next-day revenue under a saved model, refreshed as its lines arrive."""
     folder = scratch_folder(spark, "stream")
-    fit_ridge(training_rows(store_table(spark, data_dir, REVENUE))).save(f"{folder}/model")
-    job = keep_next_day_forecast(_sales(spark, data_dir), f"{folder}/model", folder, STORE)
-    return job.wait().read("next_day")
+    model_path = f"{folder}/model"
+    _, sales = run_together(
+        spark,
+        lambda: fit_ridge(training_rows(store_table(spark, data_dir, REVENUE))).save(model_path),
+        lambda: _sales(spark, data_dir),
+    )
+    return keep_next_day_forecast(sales, model_path, folder, STORE).wait().read("next_day")
 
 
 def stream_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

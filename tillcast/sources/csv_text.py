@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.sources.files import BLOCK_ROWS
-from tillcast.sources.scans import widen
+from tillcast.sources.scans import spread_files
 
 # The same dialect for Spark's reader and writer, which by default put a backslash before a quote.
 CSV_OPTIONS = {"header": True, "escape": '"'}
@@ -26,7 +26,7 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     text = F.try_validate_utf8(F.col("file_body").cast("string"))
     found = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
     # The one-element generator makes Spark search each text once, however often it is used.
-    split = widen(files, "file_path").select("file_path", F.explode(F.array(found)).alias("lines"))
+    split = spread_files(files).select("file_path", F.explode(F.array(found)).alias("lines"))
 
     starts = F.sequence(F.lit(2), F.greatest(F.array_size("lines"), F.lit(2)), F.lit(BLOCK_ROWS))
     chunks = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start, BLOCK_ROWS)))

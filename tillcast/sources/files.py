@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.runtime import ship_with_tasks
-from tillcast.sources.scans import widen
+from tillcast.sources.scans import spread_files
 from tillcast.sources.storage import any_data_file
 
 ship_with_tasks(__name__)
@@ -111,7 +111,7 @@ def decode_files(files: DataFrame, decode: Callable[[bytes, str], Contents]) ->
             for file in zip(*batch.columns):
                 yield from blocks_of(*(value.as_py() for value in file))
 
-    inputs = widen(files, "file_path").select(
+    inputs = spread_files(files).select(
         "file_path", F.col("file_body").cast("binary"), file_format().alias("file_format")
     )
     return inputs.mapInArrow(decode_batches, from_arrow_schema(_BLOCK_SCHEMA))

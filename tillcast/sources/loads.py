@@ -95,16 +95,21 @@ class UpsertTable:
         if len(recent) >= self.loads_per_snapshot:
             self.snapshots.append(recent[-1], self.read())
 
+    def versions(self) -> DataFrame:
+        """The current rows among some that they replaced, each with its ``load_id``."""
+        snapshot, recent = self._current_loads()
+        return self.snapshots.read_loads(snapshot).union(self.changes.read_loads(recent))
+
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The current rows. ``narrow`` picks rows by key before their versions are compared."""
-        snapshot = self.snapshots.loads()[-1:]
-        recent = self.changes.loads(after=max(snapshot, default=NO_LOAD))
-        rows = self.snapshots.read_loads(snapshot).union(self.changes.read_loads(recent))
-        rows = narrow(rows) if narrow else rows
-        if len(snapshot + recent) > 1:
+        rows = narrow(self.versions()) if narrow else self.versions()
+        if sum(map(len, self._current_loads())) > 1:
             values = [quoted(name) for name in self.schema.names if name not in self.key]
             newest = [F.expr(f"max_by({value}, load_id) AS {value}") for value in values]
-            rows = rows.groupBy(*self.key).agg(*newest, F.count("*").alias("_versions"))
-            # Without a key, the aggregate gives a row even if there is none.
-            rows = rows.where("_versions > 0")
+            # The constant keeps a table without a key from giving a row when it has none.
+            rows = rows.groupBy(*self.key, F.lit(True)).agg(*newest)
         return rows.selectExpr(*map(quoted, self.schema.names))
+
+    def _current_loads(self) -> tuple[list[int], list[int]]:
+        snapshot = self.snapshots.loads()[-1:]
+        return snapshot, self.changes.loads(after=max(snapshot, default=NO_LOAD))

@@ -13,7 +13,13 @@ from tillcast.sources.workbooks import read_sheet
 ship_with_tasks(__name__)
 
 # Spark's names for the Arrow types that it spells differently.
-_SPARK_TYPE_NAMES = {"int32": "int", "int64": "bigint", "timestamp[us]": "timestamp"}
+_SPARK_TYPE_NAMES = {
+    "uint16": "int",
+    "int32": "int",
+    "uint32": "bigint",
+    "int64": "bigint",
+    "timestamp[us]": "timestamp",
+}
 
 
 def mixed_blocks(files: DataFrame) -> DataFrame:

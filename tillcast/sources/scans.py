@@ -1,4 +1,7 @@
-"""Keeping all cores busy on inputs that are too small to be split."""
+"""Keeping all cores busy on inputs that are too small to be split.
+
+Large inputs and streams are returned as they are, without a shuffle.
+"""
 
 from pyspark.sql import Column, DataFrame
 
@@ -8,11 +11,17 @@ _NARROW_SCAN = 3
 
 
 def widen(scan: DataFrame, key: Column | str) -> DataFrame:
-    """Spread a scan of at most three partitions over all cores, ahead of costly parsing.
+    """Spread a scan of at most three partitions over all cores, ahead of costly parsing."""
+    return _spread(scan, key, _NARROW_SCAN)
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give every core some files, since decoding one costs far more than moving it."""
+    return _spread(files, "file_path", files.sparkSession.sparkContext.defaultParallelism)
+
 
-    Larger inputs and streams are returned as they are, without a shuffle.
-    """
+def _spread(scan: DataFrame, key: Column | str, up_to_partitions: int) -> DataFrame:
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or cores <= _NARROW_SCAN or scan.rdd.getNumPartitions() > _NARROW_SCAN:
+    if scan.isStreaming or scan.rdd.getNumPartitions() > min(up_to_partitions, cores - 1):
         return scan
     return scan.repartition(cores, key)

@@ -1,5 +1,7 @@
-"""Looking at folders on any file system that Spark can reach. Nothing here changes them."""
+"""Folders on any file system that Spark can reach. Nothing here removes a file."""
 
+import time
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -27,6 +29,13 @@ def any_data_file(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
+    """Give files rising modification times, by which a stream orders them."""
+    for second, file in enumerate(files, int(time.time()) - len(files)):
+        file_system, location = _locate(spark, file)
+        file_system.setTimes(location, second * 1000, -1)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

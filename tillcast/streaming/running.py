@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillcast.runtime import scratch_folder
+from tillcast.sources.storage import date_in_order, matching
 
 _WATCH_SECONDS = 1
-_REPLAY_FILE_ROWS = 100_000
+_ROWS_WORTH_A_TASK = 60_000
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,19 @@ def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> Dat
     other is first cut into more files in the shared folder, keeping only the schema's columns.
     """
     table = spark.read.schema(schema).parquet(path)
-    if len(table.inputFiles()) < batches:
+    files = table.inputFiles()
+    if len(files) < batches:
         path = scratch_folder(spark, "replay")
-        rows_per_file = min(math.ceil(table.count() / batches), _REPLAY_FILE_ROWS)
-        table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = spark.read.schema(schema).parquet(path)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
+        files = _copy_in_pieces(table, path, batches)
+    files_per_batch = math.ceil(len(files) / batches)
     return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
+
+
+def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> list[str]:
+    """Write up to one file per core and batch, dated so that they arrive in the table's order."""
+    spark, batch_rows = table.sparkSession, math.ceil(table.count() / batches)
+    pieces = min(spark.sparkContext.defaultParallelism, batch_rows // _ROWS_WORTH_A_TASK + 1)
+    table.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(path)
+    files = matching(spark, f"{path}/*.parquet")
+    date_in_order(spark, sorted(files))
+    return files

@@ -9,12 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillcast.functions.numbers import to_revenue
-from tillcast.jobs.incremental import DAILY_COLUMNS, InvoiceLedger
+from tillcast.jobs.incremental import DAILY_COLUMNS, InvoiceLedger, SeriesTable
 from tillcast.operators.features import History, with_features, with_growth_label
-from tillcast.operators.keyed import keyed_schema, restrict_to
-from tillcast.operators.revisions import revise_series
+from tillcast.operators.keyed import keyed_schema
 from tillcast.operators.series import exact_revenue
-from tillcast.runtime import cached
 from tillcast.sources.loads import UpsertTable
 from tillcast.streaming.running import StreamJob, start
 
@@ -52,18 +50,21 @@ def keep_growth_labels(
 
     Each day is stored with its unrounded revenue, to which later lines are added.
     """
-    schema = keyed_schema(lines.select(*keys).schema, _LABEL_COLUMNS)
-    table = UpsertTable(lines.sparkSession, f"{folder}/growth_labels", schema, [*keys, "date"])
 
     def derive(series: DataFrame) -> DataFrame:
         series = series.withColumn("daily_revenue", to_revenue("exact_revenue"))
         return with_growth_label(with_features(series, keys, _WEEKLY_MEAN), keys)
 
+    spark, key_schema = lines.sparkSession, lines.select(*keys).schema
+    path = f"{folder}/growth_labels"
+    table = SeriesTable(spark, path, key_schema, _LABEL_COLUMNS, derive, _WEEKLY_MEAN.reach)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(exact_revenue(batch, keys)) as added:
-            stored = table.read(lambda rows: restrict_to(rows, added, keys))
-            table.upsert(batch_id, revise_series(stored, added, keys, derive, additive=True))
+        table.revise(batch_id, exact_revenue(batch, keys), additive=True)
+
+    def labels() -> DataFrame:
+        return table.read().drop("exact_revenue", "merge_action")
 
     needed = lines.select(*keys, "ts", "line_total")
     query = start(needed.writeStream.foreachBatch(merge), f"{folder}/checkpoint", every)
-    return StreamJob([query], {"growth_labels": lambda: table.read().drop("exact_revenue")})
+    return StreamJob([query], {"growth_labels": labels})
