@@ -70,10 +70,11 @@ def test_the_training_table_reads_five_columns_and_sums_before_it_shuffles(lines
         reports.uploaded_growth_metrics,
     ],
 )
-def test_no_python_forced_broadcast_single_task_or_second_scan(spark, data_dir, configure, query):
+def test_no_python_forced_broadcast_single_task_or_double_work(spark, data_dir, configure, query):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = plan_of(query(spark, data_dir))
     assert not re.search("Python|Arrow|Pandas|Broadcast|Cartesian|SinglePartition", plan)
+    assert not re.search("Condition : .*(RLIKE|regexp_extract|try_cast.*decimal)", plan)
     scanned = re.findall("Location: .*", plan)
     assert len(scanned) == len(set(scanned))
 

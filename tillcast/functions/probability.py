@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillcast.functions.numbers import NUMBER_PATTERN
 
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
-_ONE_NUMBER = rf"(?i)^{_SPACE}({NUMBER_PATTERN}|[+-]?(?:nan|infinity|inf)){_SPACE}\z"
+# The sign of a NaN stays outside the group, as Spark would not read it.
+_ONE_NUMBER = rf"(?i)^{_SPACE}(?:[+-](?=nan))?({NUMBER_PATTERN}|nan|[+-]?inf(?:inity)?){_SPACE}\z"
 
 
 def format_probability(growth: Column) -> Column:
@@ -22,5 +23,5 @@ def parse_probability(text: Column) -> Column:
     """
     is_list = text.contains("[") & text.contains(",")
     last_item = F.substring_index(F.btrim(text, F.lit("[]")), ",", -1)
-    number = F.regexp_extract(F.when(is_list, last_item).otherwise(text), _ONE_NUMBER, 1)
-    return F.when(number.ilike("%nan"), float("nan")).when(number != "", number.try_cast("double"))
+    piece = F.when(is_list, last_item).otherwise(text)
+    return F.regexp_extract(piece, _ONE_NUMBER, 1).try_cast("double")

@@ -20,12 +20,12 @@ class LoadedInbox(NamedTuple):
 
 
 def load_inbox(files: DataFrame, output_dir: str) -> LoadedInbox:
-    """Replace ``transactions`` and ``quarantine`` under ``output_dir``.
+    """Replace ``transactions``, ``quarantine`` and every file's ``layouts`` under ``output_dir``.
 
     Each file is decoded once and cleaned by its own columns; a bad file affects no other.
     """
     blocks = materialize(mixed_blocks(files))
-    layouts = materialize(file_layouts(blocks))
+    layouts = write_parquet(file_layouts(blocks), f"{output_dir}/layouts")
     unusable = layouts.where(F.col("status") != USABLE).drop("places")
     written = run_together(
         files.sparkSession,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.functions.evaluation import computed_once
 from tillcast.functions.names import named, quoted
 from tillcast.functions.numbers import AMOUNT_TYPE, to_price, to_quantity
 from tillcast.functions.times import as_utc, to_instant
@@ -60,14 +61,12 @@ def dropped_lines(
 
 
 def _with_readings(raw: DataFrame, roles: Roles, extra_formats: Sequence[str]) -> DataFrame:
-    readings = F.struct(
-        to_instant(raw.schema[roles.date], extra_formats).alias("_ts"),
-        to_quantity(raw.schema[roles.quantity]).alias("_quantity"),
-        to_price(raw.schema[roles.price]).alias("_unit_price"),
+    readings = computed_once(
+        _ts=to_instant(raw.schema[roles.date], extra_formats),
+        _quantity=to_quantity(raw.schema[roles.quantity]),
+        _unit_price=to_price(raw.schema[roles.price]),
     )
-    # Under a plain projection Spark would copy the parsing into each later filter. A one-row
-    # generator parses once, while filters on the other columns still reach the scan.
-    return raw.select("*", F.inline(F.array(readings)))
+    return raw.select("*", readings)
 
 
 def _rejection() -> Column:

@@ -24,8 +24,13 @@ def file_layouts(blocks: DataFrame) -> DataFrame:
     ``status`` is the first that applies of ``unreadable``, ``no_date``,
     ``no_quantity_or_price``, ``same_column``, ``no_invoice`` and ``ok``.
     """
+
+    def lacks_name(role: str) -> Column:
+        return F.size(F.filter("header", lambda name: _announces(name, role))) == 0
+
     columns = (
-        blocks.select("file_path", "problem", F.inline_outer(F.transform("header", _describe)))
+        blocks.withColumn("needs_types", lacks_name("quantity") | lacks_name("price"))
+        .select("file_path", "problem", F.inline_outer(F.transform("header", _describe)))
         .groupBy("file_path", "problem", "place", "name")
         .agg(F.max("content").alias("content"))
     )
@@ -33,10 +38,7 @@ def file_layouts(blocks: DataFrame) -> DataFrame:
     is_numeric = (F.col("content") == _NUMBERS) & F.col("name").isNotNull()
     files = columns.groupBy("file_path", "problem").agg(
         F.sort_array(F.collect_list(F.when(is_numeric, column))).alias("numeric"),
-        *[
-            F.min(F.when(F.lower("name").isin(*names), column)).alias(role)
-            for role, names in ROLE_NAMES.items()
-        ],
+        *[F.min(F.when(_announces("name", role), column)).alias(role) for role in ROLE_NAMES],
     )
     stand_ins = F.when(F.size("numeric") >= 2, F.col("numeric"))
     files = files.withColumns(
@@ -96,8 +98,12 @@ def file_ledger(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _announces(name: Column | str, role: str) -> Column:
+    return F.lower(name).isin(*ROLE_NAMES[role])
+
+
 def _describe(name: Column, place: Column) -> Column:
-    """What one column of one block holds, by its stored type or else by its cells."""
+    """What one column of one block holds, by its stored type or, if needed, by its cells."""
 
     def cell_content(record: Column) -> Column:
         cell = F.get(record["cells"], place)
@@ -106,7 +112,7 @@ def _describe(name: Column, place: Column) -> Column:
     stored_type = F.get("stored_types", place)
     content = F.coalesce(
         F.when(stored_type.isin(*NUMERIC_TYPES), _NUMBERS).when(stored_type.isNotNull(), _OTHER),
-        F.array_max(F.transform("records", cell_content)),
+        F.when(F.col("needs_types"), F.array_max(F.transform("records", cell_content))),
         F.lit(_NOTHING),
     )
     return F.struct(place.alias("place"), name.alias("name"), content.alias("content"))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.evaluation import computed_once
 from tillcast.functions.numbers import is_finite, nan_to_null
 from tillcast.functions.probability import parse_probability
 from tillcast.functions.times import utc_date
@@ -36,8 +37,8 @@ def as_two_series(matched: DataFrame) -> DataFrame:
 
 def with_growth_probability(predictions: DataFrame) -> DataFrame:
     """Replace the ``probability`` text by the number ``prob_growth``."""
-    parsed = parse_probability(F.col("probability"))
-    return predictions.withColumn("prob_growth", parsed).drop("probability")
+    parsed = computed_once(prob_growth=parse_probability(F.col("probability")))
+    return predictions.select("*", parsed).drop("probability")
 
 
 def with_true_growth(

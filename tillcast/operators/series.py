@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillcast.functions.evaluation import computed_once
 from tillcast.functions.names import quoted
 from tillcast.functions.numbers import to_price, to_quantity, to_revenue
 from tillcast.functions.times import utc_date
@@ -79,11 +80,10 @@ def order_totals(items: DataFrame, order: str, quantity: str, price: str) -> Dat
     Summing first leaves one row per order to join with the orders, however large an order is,
     and turns the distinct count of invoices into a plain count.
     """
-    lines = items.select(
-        order,
-        to_quantity(items.schema[quantity]).alias("quantity"),
-        to_price(items.schema[price]).alias("unit_price"),
-    ).where("quantity <> 0 AND unit_price >= 0")
+    readings = computed_once(
+        quantity=to_quantity(items.schema[quantity]), unit_price=to_price(items.schema[price])
+    )
+    lines = items.select(order, readings).where("quantity <> 0 AND unit_price >= 0")
     return lines.groupBy(order).agg(
         F.expr("sum(quantity) AS quantity"), F.expr("sum(quantity * unit_price) AS line_total")
     )

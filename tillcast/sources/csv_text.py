@@ -8,8 +8,9 @@ ending in LF or CRLF, and no escape character.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions.evaluation import computed_once
 from tillcast.sources.files import BLOCK_ROWS
-from tillcast.sources.scans import spread_files
+from tillcast.sources.scans import spread_blocks
 
 # The same dialect for Spark's reader and writer, which by default put a backslash before a quote.
 CSV_OPTIONS = {"header": True, "escape": '"'}
@@ -25,8 +26,7 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     """The blocks of UTF-8 CSV files. A byte-order mark and empty lines are skipped."""
     text = F.try_validate_utf8(F.col("file_body").cast("string"))
     found = F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
-    # The one-element generator makes Spark search each text once, however often it is used.
-    split = spread_files(files).select("file_path", F.explode(F.array(found)).alias("lines"))
+    split = files.select("file_path", computed_once(lines=found))
 
     starts = F.sequence(F.lit(2), F.greatest(F.array_size("lines"), F.lit(2)), F.lit(BLOCK_ROWS))
     chunks = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start, BLOCK_ROWS)))
@@ -41,7 +41,7 @@ def csv_blocks(files: DataFrame) -> DataFrame:
         row_no = F.col("start") + offset
         return F.struct(row_no.alias("row_no"), split_fields(line).alias("cells"))
 
-    return headed.select(
+    return spread_blocks(headed, files, "start").select(
         "file_path",
         "problem",
         "header",

@@ -24,9 +24,10 @@ def as_table(blocks: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     header = F.transform("header", lambda name: F.lower(name))
     wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
-    records = blocks.withColumn("places", places).select("file_path", "places", F.inline("records"))
+    # For an inner generator Spark would decode each block twice, once to see if it is empty.
+    rows = blocks.withColumn("places", places).select("*", F.inline_outer("records"))
     texts = [f"get(cells, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)]
-    return records.selectExpr(*ORIGIN_COLUMNS, *texts)
+    return rows.where("row_no IS NOT NULL").selectExpr(*ORIGIN_COLUMNS, *texts)
 
 
 def with_unique_header(blocks: DataFrame, width: Column) -> DataFrame:
@@ -49,7 +50,7 @@ def with_unique_header(blocks: DataFrame, width: Column) -> DataFrame:
 
 def _all_headers(blocks: DataFrame) -> list[str]:
     """Every header that occurs, in their usual order. A table needs at least one."""
-    places = blocks.select(F.posexplode("header").alias("place", "name"))
+    places = blocks.select(F.posexplode_outer("header").alias("place", "name")).dropna()
     usual = places.groupBy("name").agg(F.avg("place").alias("place"))
     found = usual.orderBy("place", "name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:

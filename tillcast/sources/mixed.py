@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.runtime import ship_with_tasks
 from tillcast.sources.csv_text import csv_blocks
 from tillcast.sources.files import BLOCK_ROWS, RECORD_TYPE, Contents, decode_files, file_format
+from tillcast.sources.scans import spread_blocks
 from tillcast.sources.workbooks import read_sheet
 
 ship_with_tasks(__name__)
@@ -27,6 +29,7 @@ def mixed_blocks(files: DataFrame) -> DataFrame:
     decoders = {"excel": read_sheet, "parquet": read_parquet}
     is_csv = file_format() == "csv"
     binary = decode_files(files.where(~is_csv), lambda body, kind: decoders[kind](body))
+    binary = spread_blocks(binary, files, F.get("records", 0)["row_no"])
     return binary.unionByName(csv_blocks(files.where(is_csv)))
 
 

@@ -1,27 +1,39 @@
-"""Keeping all cores busy on inputs that are too small to be split.
+"""Keeping all cores busy on inputs that Spark cannot split finely enough by itself.
 
 Large inputs and streams are returned as they are, without a shuffle.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 
 # With so few partitions one task already has a third of the rows, so that hashing on a key
 # which holds another third cannot make matters worse.
 _NARROW_SCAN = 3
+# With more tasks per core than this, no file of at most 2 GB can be much of the whole.
+_FEW_WAVES = 16
 
 
 def widen(scan: DataFrame, key: Column | str) -> DataFrame:
     """Spread a scan of at most three partitions over all cores, ahead of costly parsing."""
-    return _spread(scan, key, _NARROW_SCAN)
+    tasks, cores = _tasks_and_cores(scan)
+    return scan.repartition(cores, key) if tasks <= _NARROW_SCAN < cores else scan
 
 
 def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core some files, since decoding one costs far more than moving it."""
-    return _spread(files, "file_path", files.sparkSession.sparkContext.defaultParallelism)
+    """Give every core some files, since unpacking one costs far more than moving it."""
+    tasks, cores = _tasks_and_cores(files)
+    return files.repartition(cores, "file_path") if tasks < cores else files
+
+
+def spread_blocks(blocks: DataFrame, files: DataFrame, first_row: Column | str) -> DataFrame:
+    """Hand out the blocks cut from ``files``, so that a dominant file is shared by all cores."""
+    tasks, cores = _tasks_and_cores(files)
+    if tasks > _FEW_WAVES * cores:
+        return blocks
+    return blocks.repartition(max(tasks, cores), "file_path", first_row)
 
 
-def _spread(scan: DataFrame, key: Column | str, up_to_partitions: int) -> DataFrame:
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() > min(up_to_partitions, cores - 1):
-        return scan
-    return scan.repartition(cores, key)
+def _tasks_and_cores(scan: DataFrame) -> tuple[float, int]:
+    tasks = math.inf if scan.isStreaming else scan.rdd.getNumPartitions()
+    return tasks, scan.sparkSession.sparkContext.defaultParallelism
