@@ -155,15 +155,18 @@ def test_a_later_forecast_repeats_the_first_days_of_the_run(spark, recursive_run
     assert records(folder) == first_days
 
 
-def test_a_later_run_must_use_the_same_keys(spark, recursive_run):
+@pytest.mark.parametrize("job", [forecast_again, build_dashboard])
+def test_a_later_run_must_use_the_same_keys(spark, recursive_run, job):
     with pytest.raises(ValueError, match="have the keys .'store_id'"):
-        forecast_again(spark, recursive_run)
+        job(spark, recursive_run)
 
 
 def test_an_upload_wins_over_the_table_in_the_folder(spark, recursive_run, tmp_path):
     rows = [("NaN", day(15), 1), (7.5, day(16), 1), (1, day(99), 1), (1, day(15), None)]
     upload = save(tmp_path / "upload.csv", rows, ["Prediction", "date", "store_id"])
-    points = build_dashboard(spark, recursive_run, {"lr_test_predictions": upload}, STORE_SCHEMA)
+    options = ["--upload", "lr_test_predictions", upload, "--keys", "store_id bigint"]
+    main(["dashboard", recursive_run, str(tmp_path / "points"), *options])
+    points = spark.read.parquet(str(tmp_path / "points"))
     predicted = points.where("section = 'predicted'").select("date", "figure")
     assert_rows(predicted, [(day(15), None), (day(16), 7.5)])
     assert len(set(column_of(points, "section"))) == 6
@@ -178,6 +181,8 @@ def test_a_missing_table_drops_only_its_sections(spark, tmp_path, caplog):
     assert_rows(sections, [("forecast", 39.0), ("forecast_preview", 29.0)])
     with pytest.raises(ValueError, match="Uploads must be among"):
         build_dashboard(spark, str(tmp_path), {"weather": "weather.csv"})
+    with pytest.raises(ValueError, match="lacks the columns .'daily_revenue'"):
+        build_dashboard(spark, str(tmp_path), {"daily_sales": str(tmp_path / name)})
 
 
 def test_the_command_line_chains_conversion_merging_and_scoring(spark, recursive_run, tmp_path):

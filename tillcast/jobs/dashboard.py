@@ -18,7 +18,7 @@ from tillcast.sources.results import (
     GROWTH_HOLDOUT,
     REVENUE_HOLDOUT,
     ResultsFolder,
-    read_csv_columns,
+    read_csv_texts,
 )
 from tillcast.sources.storage import any_data_file
 
@@ -27,13 +27,15 @@ log = logging.getLogger(__name__)
 DAILY_PREVIEW_ROWS = 20
 FORECAST_PREVIEW_ROWS = 30
 
-# What is read of each result table, besides its keys, date and upload.
+# What each result table must hold besides its keys and date.
 _FIGURES = {
-    DAILY_SALES: "daily_revenue double, num_transactions bigint",
+    DAILY_SALES: "daily_revenue double",
     REVENUE_HOLDOUT: "prediction double",
     GROWTH_HOLDOUT: "probability string",
     FORECAST: "prediction double",
 }
+# Counts and ids that are null in the tables which lack them.
+_OPTIONAL = ("upload_id", "num_transactions")
 
 
 def build_dashboard(
@@ -101,8 +103,13 @@ def load_results(
         path = uploads.get(name) or ResultsFolder(results_dir).table(name)
         if name not in uploads and not any_data_file(spark, path):
             return None
-        columns = f"date date, upload_id bigint, {_FIGURES[name]}"
-        return read_csv_columns(spark, path, keyed_schema(key_schema, columns))
+        texts = read_csv_texts(spark, path)
+        table = _typed(texts, keyed_schema(key_schema, f"date date, {_FIGURES[name]}"), path)
+        # Matching by date alone would pair every series with every other.
+        leading = texts.columns[: texts.columns.index("date")]
+        if name == DAILY_SALES and len(leading) > len(key_schema):
+            raise ValueError(f"The series in {path} have the keys {leading}.")
+        return table
 
     found = run_together(spark, *[partial(load, name) for name in _FIGURES])
     return {name: table for name, table in zip(_FIGURES, found) if table is not None}
@@ -114,6 +121,17 @@ def preview_forecasts(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFra
     return earliest_rows(rows, ["upload_id"], FORECAST_PREVIEW_ROWS, [*keys, "prediction"])
 
 
+def _typed(texts: DataFrame, required: T.StructType, path: str) -> DataFrame:
+    """The required and optional columns; a value that is not of its column's type is null."""
+    if missing := [name for name in required.names if name.lower() not in texts.columns]:
+        raise ValueError(f"{path} lacks the columns {missing}.")
+    absent = {name: F.lit(None) for name in _OPTIONAL if name not in texts.columns}
+    return texts.withColumns(absent).select(
+        *[F.col(field.name).try_cast(field.dataType) for field in required],
+        *[F.col(name).try_cast("long") for name in _OPTIONAL],
+    )
+
+
 def _sections(
     tables: Mapping[str, DataFrame], keys: Sequence[str]
 ) -> Iterator[tuple[DataFrame, dict[str, str]]]:

@@ -1,4 +1,8 @@
-"""The stream jobs, backfilled from the standard tables. Each returns its table once caught up."""
+"""The stream jobs, backfilled from the standard tables. Each returns its table once caught up.
+
+A job works in a new folder inside the shared one. Given the ``folder`` of a stopped run, it
+resumes that run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,60 +13,74 @@ from tillcast.operators.features import training_rows
 from tillcast.plans.inputs import STORE, forecasts_of_kind
 from tillcast.plans.models import store_table
 from tillcast.runtime import run_together, scratch_folder
-from tillcast.sources import tables
+from tillcast.sources.tables import (
+    FORECAST_UPLOADS_SCHEMA,
+    INBOX_FILES_SCHEMA,
+    INVOICE_LINES_SCHEMA,
+    SALES_SCHEMA,
+    table_path,
+)
 from tillcast.streaming.forecasts import keep_next_day_forecast, track_forecasts
 from tillcast.streaming.ingest import ingest_files, ingest_lines
 from tillcast.streaming.running import replay
 from tillcast.streaming.series import keep_daily_sales, keep_growth_labels
 
 
-def stream_clean_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_ingest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Invoice lines cleaned as they arrive, the rejected ones going to a quarantine."""
-    raw = _arriving(spark, data_dir, "invoice_lines", tables.INVOICE_LINES_SCHEMA)
-    return ingest_lines(raw, scratch_folder(spark, "stream")).wait().read("transactions")
+    run = _Backfill(spark, data_dir, folder)
+    raw = run.stream("invoice_lines", INVOICE_LINES_SCHEMA)
+    return ingest_lines(raw, run.folder).wait().read("transactions")
 
 
-def stream_inbox_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_inbox_ingest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The ledger of dropped files, each loaded once as it arrives."""
-    files = _arriving(spark, data_dir, "inbox_files", tables.INBOX_FILES_SCHEMA)
-    return ingest_files(files, scratch_folder(spark, "stream")).wait().read("ledger")
+    run = _Backfill(spark, data_dir, folder)
+    files = run.stream("inbox_files", INBOX_FILES_SCHEMA)
+    return ingest_files(files, run.folder).wait().read("ledger")
 
 
-def stream_store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_daily_sales(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each store's daily revenue, units and invoices, kept current as lines arrive."""
-    job = keep_daily_sales(_sales(spark, data_dir), scratch_folder(spark, "stream"), STORE)
-    return job.wait().read("daily_sales")
+    run = _Backfill(spark, data_dir, folder)
+    return keep_daily_sales(run.sales(), run.folder, STORE).wait().read("daily_sales")
 
 
-def stream_growth_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_growth_labels(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each store's gap-free revenue, weekly mean and growth label, revised by late lines."""
-    job = keep_growth_labels(_sales(spark, data_dir), scratch_folder(spark, "stream"), STORE)
-    return job.wait().read("growth_labels")
+    run = _Backfill(spark, data_dir, folder)
+    return keep_growth_labels(run.sales(), run.folder, STORE).wait().read("growth_labels")
 
 
-def stream_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_next_day_forecast(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each store's next-day revenue under a saved model, refreshed as its lines arrive."""
-    folder = scratch_folder(spark, "stream")
-    model_path = f"{folder}/model"
-    _, sales = run_together(
-        spark,
-        lambda: fit_ridge(training_rows(store_table(spark, data_dir, REVENUE))).save(model_path),
-        lambda: _sales(spark, data_dir),
-    )
-    return keep_next_day_forecast(sales, model_path, folder, STORE).wait().read("next_day")
+    run = _Backfill(spark, data_dir, folder)
+    model_path = f"{run.folder}/model"
+
+    def save_model() -> None:
+        fit_ridge(training_rows(store_table(spark, data_dir, REVENUE))).save(model_path)
 
+    sales, _ = run_together(spark, run.sales, save_model)
+    return keep_next_day_forecast(sales, model_path, run.folder, STORE).wait().read("next_day")
 
-def stream_forecast_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def stream_forecast_tracking(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Revenue against the latest uploaded forecast, while both sales and uploads arrive."""
-    uploads = _arriving(spark, data_dir, "forecast_uploads", tables.FORECAST_UPLOADS_SCHEMA)
-    sales, forecasts = _sales(spark, data_dir), forecasts_of_kind(uploads, "future")
-    job = track_forecasts(sales, forecasts, scratch_folder(spark, "stream"), STORE)
-    return job.wait().read("tracking")
+    run = _Backfill(spark, data_dir, folder)
+    forecasts = forecasts_of_kind(run.stream("forecast_uploads", FORECAST_UPLOADS_SCHEMA), "future")
+    return track_forecasts(run.sales(), forecasts, run.folder, STORE).wait().read("tracking")
+
 
+class _Backfill:
+    """One run's folder, and the standard tables as its streams."""
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_lines(_arriving(spark, data_dir, "invoice_lines", tables.SALES_SCHEMA))
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str) -> None:
+        self.spark, self.data_dir = spark, data_dir
+        self.folder = folder or scratch_folder(spark, "stream")
 
+    def stream(self, table: str, schema: str) -> DataFrame:
+        staging = f"{self.folder}/replay/{table}"
+        return replay(self.spark, table_path(self.data_dir, table), schema, staging)
 
-def _arriving(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
-    return replay(spark, tables.table_path(data_dir, table), schema)
+    def sales(self) -> DataFrame:
+        return clean_lines(self.stream("invoice_lines", SALES_SCHEMA))

@@ -62,13 +62,17 @@ def open_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, path: str, batch_bytes: int = 10 * 2**30) -> DataFrame:
-    """A stream of the files that appear under ``path``, about ``batch_bytes`` at a time."""
+    """A stream of the files that appear under ``path``, about ``batch_bytes`` at a time.
+
+    A file counts however old its modification time is. It must be complete when it appears.
+    """
     found = spark.readStream.load(
         path,
         format="binaryFile",
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         maxBytesPerTrigger=batch_bytes,
+        maxFileAge="36500d",
     )
     return found.select("path", "content").toDF(*FILE_COLUMNS)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.names import quoted
-from tillcast.sources.storage import matching
+from tillcast.sources.storage import MARK_SUCCESS, matching
 
 NO_LOAD = -1
 
@@ -43,9 +43,8 @@ class AppendTable:
             return
         if load_id <= max(finished, default=NO_LOAD):
             raise ValueError(f"Load {load_id} is not newer than the last load of {self.path}.")
-        writer = rows.selectExpr(*map(quoted, self.schema.names)).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(load_id))
+        writer = rows.selectExpr(*map(quoted, self.schema.names)).write.options(**MARK_SUCCESS)
+        writer.parquet(self._folder(load_id), mode="overwrite")
 
     def read(self) -> DataFrame:
         return self.read_loads(self.loads()).drop("load_id")

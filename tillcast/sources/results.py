@@ -3,10 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.functions.names import named
 from tillcast.sources.csv_text import CSV_OPTIONS
 
 # The names of the four tables in a results folder.
@@ -62,16 +60,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.csv(path, schema, multiLine=has_text, **_READ_OPTIONS)
 
 
-def read_csv_columns(spark: SparkSession, path: str, wanted: T.StructType) -> DataFrame:
-    """Some columns, by name, of CSV files that share a header but may come from any program.
-
-    A column that the files lack is null, and so is a value that is not of its type.
-    """
+def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files that share a header but may come from any program, under lower-case names."""
     texts = spark.read.csv(path, multiLine=True, **_READ_OPTIONS)
-    found = {name.lower(): named(name) for name in texts.columns}
-    return texts.select(
-        *[found.get(f.name.lower(), F.lit(None)).try_cast(f.dataType).alias(f.name) for f in wanted]
-    )
+    return texts.toDF(*[name.lower() for name in texts.columns])
 
 
 def write_parquet(table: DataFrame, path: str) -> DataFrame:

@@ -8,8 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillcast.runtime import scratch_folder
-from tillcast.sources.storage import date_in_order, matching
+from tillcast.sources.storage import MARK_SUCCESS, date_in_order, matching
 
 _WATCH_SECONDS = 1
 _ROWS_WORTH_A_TASK = 60_000
@@ -46,26 +45,28 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def replay(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+def replay(
+    spark: SparkSession, path: str, schema: str, staging: str, batches: int = 3
+) -> DataFrame:
     """A stored Parquet table as a stream of about ``batches`` batches, to backfill a stream job.
 
-    Spark batches a stream by whole files. A table with enough files is read in place, and any
-    other is first cut into more files in the shared folder, keeping only the schema's columns.
+    Spark batches a stream by whole files. A table with enough files is read in place. Any other
+    is first cut into more files in ``staging``, which a resumed job finds there again.
     """
     table = spark.read.schema(schema).parquet(path)
     files = table.inputFiles()
     if len(files) < batches:
-        path = scratch_folder(spark, "replay")
-        files = _copy_in_pieces(table, path, batches)
+        if not matching(spark, f"{staging}/_SUCCESS"):
+            _copy_in_pieces(table, staging, batches)
+        path, files = staging, matching(spark, f"{staging}/*.parquet")
     files_per_batch = math.ceil(len(files) / batches)
     return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
 
 
-def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> list[str]:
+def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> None:
     """Write up to one file per core and batch, dated so that they arrive in the table's order."""
     spark, batch_rows = table.sparkSession, math.ceil(table.count() / batches)
     pieces = min(spark.sparkContext.defaultParallelism, batch_rows // _ROWS_WORTH_A_TASK + 1)
-    table.write.option("maxRecordsPerFile", math.ceil(batch_rows / pieces)).parquet(path)
-    files = matching(spark, f"{path}/*.parquet")
-    date_in_order(spark, sorted(files))
-    return files
+    writer = table.write.options(**MARK_SUCCESS, maxRecordsPerFile=math.ceil(batch_rows / pieces))
+    writer.parquet(path, mode="overwrite")
+    date_in_order(spark, sorted(matching(spark, f"{path}/*.parquet")))
