@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.inputs import STORE, STORE_SCHEMA, day, frame, random_sales, sale, transactions
 from tests.support.stops import stopped
-from tillcast.jobs.incremental import FeatureTable, ForecastTable
+from tillcast.jobs.incremental import FeatureTable, ForecastTable, InvoiceLedger
 from tillcast.operators.features import with_features
 from tillcast.operators.keyed import NO_KEYS
 from tillcast.operators.revisions import context_starts
@@ -49,6 +49,17 @@ def test_the_newest_row_of_a_key_wins_across_snapshots(spark, tmp_path):
     assert table.snapshots.loads() == [1, 3]
 
 
+def test_the_ledger_counts_each_line_once_across_snapshots(spark, tmp_path):
+    ledger = InvoiceLedger(spark, str(tmp_path), STORE_SCHEMA, loads_per_snapshot=2)
+    for load_id in range(4):
+        again = [sale(1, "0.002", None, invoice) for invoice in ("A", None)]
+        ledger.add(load_id, transactions(spark, [*again, sale(2 + load_id, 1)]))
+    assert ledger.invoices.snapshots.loads() == [1, 3]
+    for merged in range(3):
+        own_days = [(1, day(2 + load_id), 1.0, 1, 1) for load_id in range(merged + 1, 4)]
+        assert_rows(ledger.days_changed_after(merged), [(None, day(1), 0.02, 8, 2), *own_days])
+
+
 def test_a_merge_changes_exactly_the_rows_that_late_lines_reach(spark, tmp_path):
     first = [sale(number, "1.004", store) for store in (None, 1, 2, 3) for number in (3, 14)]
     late = [sale(3, "0.004", None), sale(1, 1, 1), sale(16, 1, 2), sale(5, 1, 4)]

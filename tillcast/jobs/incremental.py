@@ -20,9 +20,9 @@ from tillcast.operators.revisions import (
     usable_forecasts,
     within_dates_of,
 )
-from tillcast.operators.series import by_day, invoice_count, net_quantity, net_revenue
+from tillcast.operators.series import by_day, fill_gaps, invoice_count, net_quantity, net_revenue
 from tillcast.runtime import cached
-from tillcast.sources.loads import NO_LOAD, AppendTable, UpsertTable
+from tillcast.sources.loads import NO_LOAD, UpsertTable
 
 DAILY_COLUMNS = "date date, daily_revenue double, daily_quantity bigint, num_transactions bigint"
 
@@ -34,26 +34,37 @@ class InvoiceLedger:
     have counted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key_schema: T.StructType) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key_schema: T.StructType,
+        loads_per_snapshot: int = 100,
+    ) -> None:
         columns = "date date, invoice_no string, line_total decimal(38,4), quantity bigint"
         self.keys = key_schema.names
-        self.invoices = AppendTable(spark, path, keyed_schema(key_schema, columns))
+        self.invoices = UpsertTable(
+            spark,
+            path,
+            keyed_schema(key_schema, columns),
+            key=[*self.keys, "date", "invoice_no"],
+            order=["date"],
+            additive=True,
+            loads_per_snapshot=loads_per_snapshot,
+        )
 
     def add(self, load_id: int, lines: DataFrame) -> None:
         totals = by_day(lines, [*self.keys, "invoice_no"]).agg(
             F.sum("line_total").alias("line_total"), F.sum("quantity").alias("quantity")
         )
-        # Date order lets later loads skip the pages of the days that they do not touch.
-        self.invoices.append(load_id, totals.sortWithinPartitions("date"))
-
-    def added_after(self, load_id: int) -> DataFrame:
-        return self.invoices.read_loads(self.invoices.loads(after=load_id))
+        self.invoices.upsert(load_id, totals)
 
     def days_changed_after(self, load_id: int) -> DataFrame:
         """Current daily totals of just the days that got lines in later loads."""
-        day, invoices = [*self.keys, "date"], self.added_after(load_id)
-        if earlier_loads := [earlier for earlier in self.invoices.loads() if earlier <= load_id]:
-            earlier = within_dates_of(self.invoices.read_loads(earlier_loads), invoices)
+        day, changes = [*self.keys, "date"], self.invoices.changes
+        invoices = changes.read_loads(changes.loads(after=load_id))
+        if load_id != NO_LOAD:
+            earlier = within_dates_of(self.invoices.versions(load_id), invoices)
             invoices = invoices.union(restrict_to(earlier, invoices, day))
         return invoices.groupBy(*day).agg(net_revenue(), net_quantity(), invoice_count())
 
@@ -81,17 +92,15 @@ class SeriesTable:
     def revise(self, load_id: int, changed: DataFrame, additive: bool = False) -> None:
         """Give the days in ``changed`` those measures or, if ``additive``, add those to theirs."""
         last_load = self.table.last_load()
-        if load_id <= last_load:
-            return
-        starts = context_starts(self.table.versions(), changed, self.keys, self.reach)
-        with cached(changed), cached(starts):
-            if last_load != NO_LOAD:
-                # Once it knows their size, Spark can broadcast them instead of shuffling the table.
-                starts.count()
-            stored = self.table.read(lambda r: attach(r, starts, self.keys).where("date >= since"))
-            stored = stored.drop("is_inserted", "last_change")
-            rows = revise_series(stored, changed, self.keys, self.derive, additive)
-            self.table.upsert(load_id, rows.withColumn("last_change", F.lit(load_id).cast("long")))
+        if last_load == NO_LOAD:
+            rows = self.derive(fill_gaps(changed, self.keys))
+            self._store(load_id, rows.withColumn("is_inserted", F.lit(True)))
+        elif load_id > last_load:
+            starts = context_starts(self.table.versions(), changed, self.keys, self.reach)
+            with cached(changed), cached(starts):
+                stored = self._rows_since(starts)
+                rows = revise_series(stored, changed, self.keys, self.derive, additive)
+                self._store(load_id, rows)
 
     def read(self) -> DataFrame:
         """All rows, with the last load's ``merge_action``: inserted, updated or unchanged."""
@@ -103,6 +112,15 @@ class SeriesTable:
         rows = self.table.read().withColumn("merge_action", action)
         return rows.drop("is_inserted", "last_change")
 
+    def _rows_since(self, starts: DataFrame) -> DataFrame:
+        # Once it knows their size, Spark can broadcast the starts instead of shuffling the table.
+        starts.count()
+        rows = self.table.read(lambda rows: attach(rows, starts, self.keys).where("date >= since"))
+        return rows.drop("is_inserted", "last_change")
+
+    def _store(self, load_id: int, rows: DataFrame) -> None:
+        self.table.upsert(load_id, rows.withColumn("last_change", F.lit(load_id).cast("long")))
+
 
 class FeatureTable(SeriesTable):
     """Daily series with their features, always equal to a fresh build from all loads."""
@@ -135,7 +153,8 @@ class ForecastTable:
     def __init__(self, spark: SparkSession, path: str, key_schema: T.StructType) -> None:
         columns = "date date, prediction double, upload_id bigint, uploaded_at timestamp"
         self.keys, self.day = key_schema.names, [*key_schema.names, "date"]
-        self.table = UpsertTable(spark, path, keyed_schema(key_schema, columns), self.day)
+        schema = keyed_schema(key_schema, columns)
+        self.table = UpsertTable(spark, path, schema, self.day, order=["date"])
 
     def apply(self, forecasts: DataFrame) -> None:
         """Upsert those of ``forecasts`` that beat the stored ones."""

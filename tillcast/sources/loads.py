@@ -6,6 +6,7 @@ replaced by its next attempt, a finished one is never applied twice, and earlier
 never touched. A table has one writer at a time.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -21,11 +22,15 @@ NO_LOAD = -1
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that is the rows of all its finished loads."""
+    """A table that is the rows of all its finished loads.
+
+    Each file is sorted by ``order``, so that a filter on those columns can skip most of it.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
+    order: Sequence[str] = ()
 
     def loads(self, after: int = NO_LOAD) -> list[int]:
         """The ids of the finished loads newer than ``after``, in rising order."""
@@ -43,6 +48,7 @@ class AppendTable:
             return
         if load_id <= max(finished, default=NO_LOAD):
             raise ValueError(f"Load {load_id} is not newer than the last load of {self.path}.")
+        rows = rows.sortWithinPartitions(*self.order) if self.order else rows
         writer = rows.selectExpr(*map(quoted, self.schema.names)).write.options(**MARK_SUCCESS)
         writer.parquet(self._folder(load_id), mode="overwrite")
 
@@ -60,32 +66,37 @@ class AppendTable:
         return f"{self.path}/load_id={load_id}"
 
 
+@dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per ``key``: the one from the newest load that has that key.
+    """A table with one row per ``key``: the newest load's or, if ``additive``, the sum of all.
 
     An upsert writes only the rows it changes. Readers combine the newest snapshot with the
     loads after it, and a new snapshot is taken every ``loads_per_snapshot`` loads so that
-    reading does not slow down. Folders older than the newest snapshot are no longer read and
-    can be left to the storage's retention rules.
+    reading does not slow down. Folders older than the last two snapshots are no longer read
+    and can be left to the storage's retention rules.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: T.StructType,
-        key: Sequence[str],
-        loads_per_snapshot: int = 20,
-    ) -> None:
-        self.schema, self.key, self.loads_per_snapshot = schema, list(key), loads_per_snapshot
-        self.changes = AppendTable(spark, f"{path}/changes", schema)
-        self.snapshots = AppendTable(spark, f"{path}/snapshots", schema)
+    spark: SparkSession
+    path: str
+    schema: T.StructType
+    key: Sequence[str]
+    order: Sequence[str] = ()
+    additive: bool = False
+    loads_per_snapshot: int = 20
+
+    @property
+    def changes(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/changes", self.schema, self.order)
+
+    @property
+    def snapshots(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/snapshots", self.schema, self.order)
 
     def last_load(self) -> int:
         return max(self.changes.last_load(), self.snapshots.last_load())
 
     def upsert(self, load_id: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, one per key, unless this load was applied before."""
+        """Apply ``rows``, one per key, unless this load was applied before."""
         snapshot = self.snapshots.last_load()
         if NO_LOAD < load_id <= snapshot:
             return
@@ -94,21 +105,23 @@ class UpsertTable:
         if len(recent) >= self.loads_per_snapshot:
             self.snapshots.append(recent[-1], self.read())
 
-    def versions(self) -> DataFrame:
-        """The current rows among some that they replaced, each with its ``load_id``."""
-        snapshot, recent = self._current_loads()
+    def versions(self, as_of_load: float = math.inf) -> DataFrame:
+        """The stored rows that make up the table, not yet combined, each with its ``load_id``."""
+        snapshot, recent = self._loads_as_of(as_of_load)
         return self.snapshots.read_loads(snapshot).union(self.changes.read_loads(recent))
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` picks rows by key before their versions are compared."""
+        """The current rows. ``narrow`` picks rows by key before their versions are combined."""
         rows = narrow(self.versions()) if narrow else self.versions()
-        if sum(map(len, self._current_loads())) > 1:
+        if sum(map(len, self._loads_as_of(math.inf))) > 1:
+            combined = "sum({0}) AS {0}" if self.additive else "max_by({0}, load_id) AS {0}"
             values = [quoted(name) for name in self.schema.names if name not in self.key]
-            newest = [F.expr(f"max_by({value}, load_id) AS {value}") for value in values]
             # The constant keeps a table without a key from giving a row when it has none.
-            rows = rows.groupBy(*self.key, F.lit(True)).agg(*newest)
+            groups = rows.groupBy(*self.key, F.lit(True))
+            rows = groups.agg(*[F.expr(combined.format(value)) for value in values])
         return rows.selectExpr(*map(quoted, self.schema.names))
 
-    def _current_loads(self) -> tuple[list[int], list[int]]:
-        snapshot = self.snapshots.loads()[-1:]
-        return snapshot, self.changes.loads(after=max(snapshot, default=NO_LOAD))
+    def _loads_as_of(self, load_id: float) -> tuple[list[int], list[int]]:
+        snapshot = [taken for taken in self.snapshots.loads() if taken <= load_id][-1:]
+        recent = self.changes.loads(after=max(snapshot, default=NO_LOAD))
+        return snapshot, [change for change in recent if change <= load_id]
