@@ -1,6 +1,7 @@
 """Comparing results as bags of rows."""
 
 import math
+from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -23,9 +24,10 @@ def column_of(frame, name=None):
 
 def assert_rows(actual, wanted, tolerance=1e-9):
     """Both hold the same rows in any order; only doubles may differ, within the tolerance."""
-    actual, wanted = (sorted(rows_of(table), key=_order) for table in (actual, wanted))
-    assert len(actual) == len(wanted)
-    for got, row in zip(actual, wanted):
+    actual, wanted = (Counter(map(_frozen, rows_of(table))) for table in (actual, wanted))
+    assert actual.total() == wanted.total()
+    unequal = (sorted(rest.elements(), key=_order) for rest in (actual - wanted, wanted - actual))
+    for got, row in zip(*unequal, strict=True):
         assert _close(got, row, tolerance), f"got {got}, wanted {row}"
 
 
@@ -41,14 +43,20 @@ def _plain(value):
     return value
 
 
+def _frozen(row):
+    """A row that can be counted: its lists and structs become tuples."""
+    values = row.values() if isinstance(row, dict) else row
+    return tuple([_frozen(value) if type(value) in (list, dict) else value for value in values])
+
+
 def _order(row):
-    exact = [repr(value) for value in row if not isinstance(value, float | list | None)]
+    exact = [repr(value) for value in row if not isinstance(value, float | tuple | None)]
     doubles = [f"{value + 0:.6e}" if isinstance(value, float) else "" for value in row]
     return exact, doubles, repr(row)
 
 
 def _close(got, wanted, tolerance):
-    if isinstance(got, tuple | list) and isinstance(wanted, tuple | list):
+    if isinstance(got, tuple) and isinstance(wanted, tuple):
         return len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -5,16 +5,23 @@ from math import inf, nan
 
 import pytest
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 from tests.support.inputs import STORE, STORE_SCHEMA, day, frame, random_sales, sale, transactions
 from tests.support.stops import stopped
 from tillcast.jobs.incremental import FeatureTable, ForecastTable, InvoiceLedger
-from tillcast.operators.features import with_features
-from tillcast.operators.keyed import NO_KEYS
+from tillcast.operators.features import History, with_features
+from tillcast.operators.future import advance_tails, series_tails
+from tillcast.operators.keyed import NO_KEYS, restrict_to
 from tillcast.operators.revisions import context_starts
-from tillcast.operators.series import daily_totals, dense_series
+from tillcast.operators.series import daily_totals, dense_series, exact_revenue
 from tillcast.sources.loads import AppendTable, UpsertTable
 
+# With about two lines per store and load, series begin, end and gain days in every possible way.
+SPARSE_LOADS = [
+    random_sales(days=40, stores=(None, *range(150)), lines=lines, seed=seed)
+    for seed, lines in enumerate([300, 300, 0, 200])
+]
+
 
 def pairs(spark, *rows):
     return frame(spark, rows, "key int, value string")
@@ -93,6 +100,30 @@ def test_a_merge_needs_only_the_week_before_a_change(spark, tmp_path):
     assert_rows(table.read().drop("merge_action"), fresh_build(spark, first + late, STORE))
 
 
+def test_merges_of_many_sparse_series_equal_fresh_builds(spark, tmp_path):
+    table, so_far, before = FeatureTable(spark, str(tmp_path), STORE_SCHEMA), [], {}
+    for load_id, load in enumerate(SPARSE_LOADS):
+        table.merge(load_id, transactions(spark, load))
+        so_far += load
+        after = {row[:2]: row for row in rows_of(fresh_build(spark, so_far, STORE))}
+        wanted = [
+            (*row, {None: "inserted", row: "unchanged"}.get(before.get(key), "updated"))
+            for key, row in after.items()
+        ]
+        assert_rows(table.read(), wanted)
+        before = after
+
+
+def test_advanced_tails_equal_those_of_the_whole_series(spark):
+    history = History("exact_revenue", include_current=False)
+    first, later = SPARSE_LOADS[:2]
+    old, added, whole = (
+        exact_revenue(transactions(spark, sales), STORE) for sales in (first, later, first + later)
+    )
+    advanced = advance_tails(series_tails(old, STORE, history), added, STORE, history)
+    assert_rows(advanced, restrict_to(series_tails(whole, STORE, history), added, STORE))
+
+
 def test_a_stopped_or_repeated_merge_counts_every_line_once(spark, tmp_path):
     sales = random_sales(lines=60)
     loads = [transactions(spark, sales[start::3]) for start in range(3)]

@@ -1,5 +1,6 @@
 """Decoding and converting workbooks, and loading drop folders of mixed files."""
 
+from contextlib import suppress
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from math import nan
@@ -10,9 +11,11 @@ import pytest
 from tests.support import inputs
 from tests.support.compare import assert_rows, column_of, rows_of
 from tests.support.inputs import bundle, cell, csv_text, parquet_file, workbook
+from tillcast.cli import main
 from tillcast.jobs.convert import convert_to_csv, convert_to_parquet
 from tillcast.jobs.inbox import load_inbox
 from tillcast.sources.files import BLOCK_ROWS, open_files
+from tillcast.sources.mixed import read_parquet
 from tillcast.sources.workbooks import read_sheet, sheet_lines, workbook_blocks
 
 NOON = "2024-01-05 12:00:00"
@@ -107,6 +110,26 @@ def test_conversion_lists_damaged_workbooks_and_replaces_its_output(spark, tmp_p
     assert {path.rpartition("/")[2] for path in column_of(unreadable)} == {*list(bodies)[2:]}
 
 
+@pytest.mark.parametrize(
+    ("decode", "body"),
+    [(read_sheet, workbook({"S": [["a"], [1]]})), (read_parquet, parquet_file(a=[1], b=[NOON]))],
+    ids=["workbook", "parquet"],
+)
+def test_damage_anywhere_makes_a_file_unreadable_at_worst(decode, body):
+    for place in range(len(body)):
+        # One byte is flipped on purpose. Any other error than this one would end a whole job.
+        with suppress(ValueError):
+            decode(body[:place] + bytes([body[place] ^ 0x55]) + body[place + 1 :])
+
+
+def test_the_command_line_loads_converted_workbooks_as_an_inbox(spark, tmp_path):
+    sheet = [inputs.SALES_HEADER, inputs.sale(5, 1.5, quantity=2)]
+    (tmp_path / "book.xlsx").write_bytes(workbook({"S": sheet}))
+    main(["convert", str(tmp_path / "book.xlsx"), str(tmp_path), "--to", "csv"])
+    main(["inbox", str(tmp_path / "lines"), str(tmp_path)])
+    assert column_of(spark.read.parquet(str(tmp_path / "transactions")), "line_total") == [3]
+
+
 def test_conversion_to_csv_keeps_every_character(spark, outputs):
     rows = [(' a, "b" \\', None), ("two\r\nlines\n", "é🎁"), (None, "#")] * 2
     files = bundle(spark, {"f": workbook({"S": [("x", "y"), *rows]})})

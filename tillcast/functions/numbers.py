@@ -28,6 +28,7 @@ def is_finite(name: str) -> Column:
 
 
 def nan_to_null(name: str) -> Column:
+    """The column, with null in the place of NaN."""
     return F.nanvl(name, F.lit(None))
 
 

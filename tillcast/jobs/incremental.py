@@ -54,6 +54,7 @@ class InvoiceLedger:
         )
 
     def add(self, load_id: int, lines: DataFrame) -> None:
+        """Record a load of transactions, unless that load is there already."""
         totals = by_day(lines, [*self.keys, "invoice_no"]).agg(
             F.sum("line_total").alias("line_total"), F.sum("quantity").alias("quantity")
         )
@@ -171,4 +172,5 @@ class ForecastTable:
         self.table.upsert(self.table.last_load() + 1, changes)
 
     def read(self) -> DataFrame:
+        """The winning forecast of every series and day."""
         return self.table.read()

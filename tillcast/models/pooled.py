@@ -40,6 +40,7 @@ def fit_logistic(rows: DataFrame, spec: ModelSpec = GROWTH) -> PooledModel:
 
 
 def load_model(path: str) -> PooledModel:
+    """A model that :meth:`PooledModel.save` wrote."""
     return _unscaled(PipelineModel.load(path))
 
 

@@ -109,10 +109,12 @@ def with_split_sizes(bounds: DataFrame, train_percent: int = TRAIN_PERCENT) -> D
 
 
 def training_rows(table: DataFrame) -> DataFrame:
+    """The days that a model may learn from."""
     return table.where("is_train")
 
 
 def holdout_rows(table: DataFrame) -> DataFrame:
+    """The later days, on which a model is tested."""
     return table.where("NOT is_train")
 
 

@@ -12,6 +12,7 @@ DEFAULT_HORIZON = 30
 
 
 def check_horizon(horizon: int) -> None:
+    """Refuse a horizon without any day in it."""
     if horizon < 1:
         raise ValueError(f"The horizon must be at least one day, not {horizon}.")
 

@@ -24,6 +24,7 @@ def net_revenue() -> Column:
 
 
 def net_quantity() -> Column:
+    """Aggregate: units sold, less those returned."""
     return F.sum("quantity").alias("daily_quantity")
 
 

@@ -15,22 +15,27 @@ STORE_SCHEMA = T.StructType([T.StructField("store_id", T.LongType())])
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice lines as the stores sent them."""
     return widen(read_table(spark, data_dir, "invoice_lines"), "invoiceno")
 
 
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice lines that cleaning keeps."""
     return clean_lines(raw_lines(spark, data_dir))
 
 
 def with_territory(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Add each row's ``territory``, which is null for an unlisted store."""
     return _look_up(rows, data_dir, "stores", "store_id", "territory")
 
 
 def with_category(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Add each row's ``category``, which is null for an unlisted product."""
     return _look_up(rows, data_dir, "products", "product_id", "category")
 
 
 def uploaded_forecasts(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The stored revenue uploads of one kind, as in :func:`forecasts_of_kind`."""
     return forecasts_of_kind(read_table(spark, data_dir, "forecast_uploads"), kind)
 
 
@@ -46,6 +51,7 @@ def forecasts_of_kind(uploads: DataFrame, kind: str) -> DataFrame:
 
 
 def uploaded_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planners' growth uploads, their probability still as text."""
     uploads = read_table(spark, data_dir, "growth_uploads")
     return uploads.withColumnRenamed("sales_date", "date").drop("uploaded_at")
 

@@ -78,6 +78,7 @@ def watch_folder(spark: SparkSession, path: str, batch_bytes: int = 10 * 2**30)
 
 
 def is_bundle(table: DataFrame) -> bool:
+    """Whether the table's rows are whole files."""
     return set(FILE_COLUMNS) <= set(table.columns)
 
 

@@ -39,6 +39,7 @@ class AppendTable:
         return sorted(load_id for load_id in ids if load_id > after)
 
     def last_load(self) -> int:
+        """The id of the newest finished load, or ``NO_LOAD``."""
         return max(self.loads(), default=NO_LOAD)
 
     def append(self, load_id: int, rows: DataFrame) -> None:
@@ -53,6 +54,7 @@ class AppendTable:
         writer.parquet(self._folder(load_id), mode="overwrite")
 
     def read(self) -> DataFrame:
+        """The rows of all finished loads."""
         return self.read_loads(self.loads()).drop("load_id")
 
     def read_loads(self, load_ids: Sequence[int]) -> DataFrame:
@@ -93,6 +95,7 @@ class UpsertTable:
         return AppendTable(self.spark, f"{self.path}/snapshots", self.schema, self.order)
 
     def last_load(self) -> int:
+        """The id of the newest finished load, or ``NO_LOAD``."""
         return max(self.changes.last_load(), self.snapshots.last_load())
 
     def upsert(self, load_id: int, rows: DataFrame) -> None:

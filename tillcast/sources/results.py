@@ -24,6 +24,7 @@ class ResultsFolder:
     root: str
 
     def table(self, name: str) -> str:
+        """The folder of one of the four CSV tables."""
         return f"{self.root}/{name}"
 
     @property

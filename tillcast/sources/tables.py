@@ -26,6 +26,7 @@ INBOX_FILES_SCHEMA = "file_path string, file_body binary"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 

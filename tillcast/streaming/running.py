@@ -32,10 +32,12 @@ class StreamJob:
         return self
 
     def stop(self) -> None:
+        """End all queries; a later start on the same folder resumes them."""
         for query in self.queries:
             query.stop()
 
     def read(self, table: str) -> DataFrame:
+        """One of the job's tables as it stands now."""
         return self.tables[table]()
 
 
