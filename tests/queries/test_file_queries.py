@@ -72,9 +72,14 @@ def test_workbooks_to_typed_parquet_keeps_every_header_and_value(spark, data_dir
     assert set(typed.columns) == {"file_path", "row_no", *headers}
     assert dict(typed.dtypes)["store_id"] == "bigint"
 
-    texts = [typed[name].cast("string") for name in EXPORT_COLUMNS]
-    lines = typed.select("file_path", "row_no", *texts).dropna(how="all", subset=EXPORT_COLUMNS)
-    assert_rows(lines, sheet_lines)
+    readers = {"string": str, "bigint": int, "double": float, "timestamp": plain_lines.timestamp}
+    types = [readers[kind] for _, kind in typed.select(EXPORT_COLUMNS).dtypes]
+    wanted = [
+        (path, row_no, *[text and read(text) for read, text in zip(types, texts)])
+        for path, row_no, *texts in sheet_lines
+    ]
+    lines = typed.select("file_path", "row_no", *EXPORT_COLUMNS)
+    assert_rows(lines.dropna(how="all", subset=EXPORT_COLUMNS), wanted)
 
 
 def test_inbox_column_roles(spark, data_dir, inbox):
