@@ -13,6 +13,15 @@ from tillcast.plans.sql import definition
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests run thousands of tiny jobs, whose time goes to compiling and starting, not to rows.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+    "-XX:+UseParallelGC -Xms2g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -27,6 +36,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
+        .config(map=QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
@@ -55,13 +65,21 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_dir(request):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables")))
 
 
 @pytest.fixture(scope="session")
-def expected(data_dir):
-    """A result by name, as DuckDB computes it from its SQL definition."""
-    with duckdb.connect() as database:
+def database(data_dir):
+    """The sample tables as DuckDB views."""
+    with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            database.read_parquet(str(table)).create_view(table.stem)
-        yield functools.cache(lambda name: database.sql(definition(name)).to_arrow_table())
+            connection.read_parquet(str(table)).create_view(table.stem)
+        yield connection
+
+
+@pytest.fixture(scope="session")
+def expected(database):
+    """A result by name, as DuckDB computes it from its SQL definition."""
+    return functools.cache(lambda name: database.sql(definition(name)).to_arrow_table())
