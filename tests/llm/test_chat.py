@@ -44,7 +44,7 @@ def test_a_transcript_merges_neighbours_and_masks_only_what_the_assistant_said(s
 def test_hostile_and_odd_turns_survive_the_round_trip(spark, template):
     draw = random.Random(0)
     halves = [half for each in template.controls for half in (each[:2], each[2:], each[:1])]
-    bits = [*template.controls, *halves, "\\", "\\\\", "\n", "\r", "😀", "﻿", "$1", " ", "ok"]
+    bits = [*template.controls, *halves, "\\", "\\\\", "\n", "\r", "😀", "\ufeff", "$1", " ", "ok"]
     roles = ["user", "assistant", "assistant", "system", "", None, "".join(template.other)]
 
     def text():
@@ -68,7 +68,8 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, template):
     found = by_id(chats)
     assert found.keys() == {row[0] for row in rows}
     for conv_id, chat in found.items():
-        own = [(n is None, n or 0, role or "", say or "") for c, n, role, say in rows if c == conv_id]
+        own = (row[1:] for row in rows if row[0] == conv_id)
+        own = [(n is None, n or 0, role or "", said or "") for n, role, said in own]
         wanted = [turn[2:] for turn in sorted(own)]
         assert chat.turns == wanted
         assert chat.trained == "".join(said for role, said in wanted if role == "assistant")

@@ -40,7 +40,7 @@ def plain_classes(rows, length, threshold):
 
 
 def tangled_corpus(seed):
-    """Families of edited copies, a chain of shifted excerpts, shared passages and chance repeats."""
+    """Families of edited copies, a chain of excerpts, shared passages and chance repeats."""
     draw = random.Random(seed)
 
     def edited(original, edits):

@@ -22,7 +22,8 @@ def plain_best_match(notice, templates):
         tokens = re.findall(r"\d[\d.]*\d|\d|[a-z]+", text.lower())
         return Counter([*tokens, *pairwise(tokens)])
 
-    texts = [(n, t) for n, own in templates.items() for t in (*own, f"SPDX-License-Identifier: {n}")]
+    texts = [(name, text) for name, own in templates.items() for text in own]
+    texts += [(name, f"SPDX-License-Identifier: {name}") for name in templates]
     users = Counter(term for _, term in {(name, term) for name, t in texts for term in counts(t)})
 
     def unit(text):
@@ -30,8 +31,8 @@ def plain_best_match(notice, templates):
         vector = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in counts(text).items()}
         return {term: value / math.hypot(*vector.values()) for term, value in vector.items()}
 
-    own = unit(notice)
-    return max((sum(own.get(k, 0) * v for k, v in unit(text).items()), name) for name, text in texts)
+    own, vectors = unit(notice), [(name, unit(text)) for name, text in texts]
+    return max((sum(own.get(term, 0) * v[term] for term in v), name) for name, v in vectors)
 
 
 def test_every_common_licence_is_recognised_as_a_header_or_a_tag(spark):

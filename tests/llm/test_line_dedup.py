@@ -16,7 +16,8 @@ PAGES = "page_id long, url string, text string"
 
 
 def plain_cleaning(rows):
-    pages = {n: (urlsplit(url or "").hostname, text or "") for n, url, text in rows if n is not None}
+    pages = {n: (urlsplit(url or "").hostname, text or "") for n, url, text in rows}
+    pages.pop(None, None)
     totals, counts = Counter(host for host, _ in pages.values()), Counter()
     for host, text in pages.values():
         counts.update({(host, line.strip(" \t\r")) for line in text.split("\n")})
@@ -33,7 +34,7 @@ def plain_cleaning(rows):
 
 def test_lines_are_judged_by_their_own_host(spark):
     draw = random.Random(0)
-    urls = ["https://big.example.com/a"] * 6 + ["HTTP://me@Big.Example.com:81?x", None, "no address"]
+    urls = ["https://big.example.com/a"] * 6 + ["HTTP://me@Big.Example.com:81?x", None, "no host"]
     urls += [f"https://site{n}.example.org/" for n in range(12)]
     lines = ["Home", " Home\r", "home", "", " ", "© é", *(f"line {n}" for n in range(14))]
     rows = [
@@ -57,7 +58,7 @@ def test_a_line_at_the_ratio_or_on_a_tiny_site_stays(spark):
 
 def test_visible_text_has_a_line_per_block(spark):
     pages = {
-        '<title>T</title><SCRIPT>a="</p>"</script><p>x <b>y</b><br>1 < 2</p><!-- z -->': "x y\n1 < 2",
+        '<title>T</title><SCRIPT>a="</p>"</script><p>x <b>y</b><br>1 < 2<!-- z -->': "x y\n1 < 2",
         "<ul><li>&amp;lt; &copy;</li> <li>b</li></ul><style>never closed": "&lt; ©\nb",
         "": "",
         None: None,

@@ -48,7 +48,8 @@ def plain_draws(sizes, path, budget, seed):
         for doc_id in sorted(sizes, key=ranks.get):
             if offset >= budget:
                 return
-            yield doc_id, list(path), epoch, offset, sizes[doc_id], min(sizes[doc_id], budget - offset)
+            taken = min(sizes[doc_id], budget - offset)
+            yield doc_id, list(path), epoch, offset, sizes[doc_id], taken
             offset += sizes[doc_id]
 
 
@@ -88,7 +89,8 @@ def test_a_shortage_goes_to_siblings_before_it_goes_up(spark, total, wanted):
         (4, "books", "en", "a", 1000),
     ]
     levels = [Level(name) for name in ("domain", "lang", "source")]
-    budgets = budgets_of(mix_sources(table(spark, rows, SIZED), levels, total, tokens=F.col("tokens")))
+    mixture = mix_sources(table(spark, rows, SIZED), levels, total, tokens=F.col("tokens"))
+    budgets = budgets_of(mixture)
     assert [budgets[row[1:4]] for row in rows] == wanted
 
 

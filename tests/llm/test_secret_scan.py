@@ -11,8 +11,9 @@ from tillcast.llm.secret_scan import DETECTORS, SECRET, scan_secrets
 
 ACCESS_ID = "AKIA" + "MADEUP00" * 2
 RANDOM_KEY = "Made/Up+Key" * 4
+ASSIGNMENT = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 STRONG_PATTERNS = [
-    ("assign", r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
+    ("assign", ASSIGNMENT, 12),
     ("access", "(AKIA[A-Z0-9]+)", 18),
     ("hex", "([0-9a-f]+)", 16),
 ]
@@ -26,7 +27,8 @@ def plain_findings(text, reach):
         if len(match[detector.group]) >= detector.min_length
     ]
     strong = [(start, end) for start, _, end, detector in parts if not detector.weak]
-    parts = [p for p in parts if not (p[3].weak and any(a <= p[0] and p[2] <= b for a, b in strong))]
+    hidden = [p for p in parts if p[3].weak and any(a <= p[0] and p[2] <= b for a, b in strong)]
+    parts = [part for part in parts if part not in hidden]
     for start, _, end, detector in sorted(parts):
         partners = [
             (gap, other_start)
@@ -56,7 +58,7 @@ def test_weak_parts_are_reported_only_beside_a_completing_one(spark):
         f"{RANDOM_KEY} {ACCESS_ID}": [RANDOM_KEY, ACCESS_ID],
         "postgres://anna:hunter2@db.example.com:5432/shop": ["hunter2", "db.example.com:5432"],
         "token=token: made-up-value-1": [],
-        "toKen=made-up-value-1": [],
+        "to\N{KELVIN SIGN}en=made-up-value-1": [],
         f"{prose(200_000, 0)} API_KEY = 'made-up-value-1'": ["made-up-value-1"],
     }
     assert found_texts(spark, cases) == list(cases.values())
@@ -64,7 +66,7 @@ def test_weak_parts_are_reported_only_beside_a_completing_one(spark):
 
 def test_links_equal_those_among_all_pairs(spark):
     draw = random.Random(0)
-    bits = [ACCESS_ID, RANDOM_KEY, "user=bob", "pwd=abcd", "host: a.example.org", "0f" * 8, "0f" * 40]
+    bits = [ACCESS_ID, RANDOM_KEY, "user=bob", "pwd=abcd", "host: a.example", "0f" * 8, "0f" * 40]
     bits += ["token=" + "0f" * 9, "Secret: short", "\n\n", "é😀", "and", "x" * 25, "\n"]
     docs = [(n, " ".join(draw.choices(bits, k=draw.randint(0, 25)))) for n in range(300)]
     docs += [(300, "user=bob pwd=abcd " * 300), *ODD_DOCS]

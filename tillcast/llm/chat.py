@@ -4,7 +4,7 @@ Everything here runs in Spark's own expressions, after one shuffle of the turns.
 """
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -96,7 +96,7 @@ def format_chats(
     trained_role: str = "assistant",
     turns_per_part: int | None = None,
 ) -> DataFrame:
-    """One transcript for each conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
+    """A transcript of each conversation in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     Turns are sorted, and neighbours of one role are merged into one message. The result has
     ``conv_id``, ``n_messages``, the transcript as ``text``, and ``loss_spans``: where each text of
@@ -146,8 +146,8 @@ def read_turns(transcript: Column, template: ChatTemplate = INSTRUCT_TEMPLATE) -
         known = (F.when(message.startswith(opening), name) for name, (opening, _) in roles)
         return F.coalesce(*known, spelt_out)
 
-    def turns_of(message: Column) -> Callable[[Column], Column]:
-        def for_role(role: Column) -> Column:
+    def turns_of(message: Column) -> Column:
+        def as_role(role: Column) -> Column:
             before, after = F.length(template.opening(role)), F.length(template.closing(role))
             body = F.substr(message, before + 1, F.length(message) - before - after)
             return F.transform(
@@ -155,11 +155,10 @@ def read_turns(transcript: Column, template: ChatTemplate = INSTRUCT_TEMPLATE) -
                 lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")),
             )
 
-        return for_role
+        return let(role_of(message), as_role)
 
     parts = F.split(transcript, f"(?={'|'.join(map(re.escape, template.openings))})")
-    messages = F.filter(parts, lambda _, at: at > 0)
-    return F.flatten(F.transform(messages, lambda message: let(role_of(message), turns_of(message))))
+    return F.flatten(F.transform(F.filter(parts, lambda _, at: at > 0), turns_of))
 
 
 def text_under_loss(

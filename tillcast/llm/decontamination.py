@@ -29,7 +29,7 @@ def benchmark_overlap(
     gram_words: int = 5,
     contaminated_share: float = 0.05,
 ) -> DataFrame:
-    """How much of each document (``doc_id``, ``text``) is text of ``items`` (``item_id``, ``text``).
+    """How much of ``docs`` (``doc_id``, ``text``) is text of ``items`` (``item_id``, ``text``).
 
     A window is ``window_words`` successive words of an item, or all words of a shorter item.
     Case in A-Z, ASCII punctuation and spacing are ignored. A document's word is hit if it lies
@@ -161,8 +161,8 @@ def _extend(seeds: DataFrame, windows: DataFrame) -> DataFrame:
     )
     wanted = windows.select("fingerprint", "window", "item_id")
     likely = screened(around, wanted, "window").where("maybe_wanted").drop("maybe_wanted")
-    occurrences = salted_join(stored(likely, "windows"), wanted, ["fingerprint", "window"], "doc_id")
-    return occurrences.select("doc_id", "start", "end", "item_id")
+    found = salted_join(stored(likely, "windows"), wanted, ["fingerprint", "window"], "doc_id")
+    return found.select("doc_id", "start", "end", "item_id")
 
 
 def _merge(occurrences: DataFrame) -> DataFrame:

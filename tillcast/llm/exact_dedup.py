@@ -113,7 +113,8 @@ def seal_snapshot(batch: DataFrame, resolved: DataFrame, folder: str) -> Snapsho
 
     entries.write.parquet(f"{folder}/entries")
     by_shard = entries.select("digest", F.pmod("digest", F.lit(shards)).alias("shard"))
-    by_shard.groupBy("shard").applyInArrow(build, _FILTER_COLUMNS).write.parquet(f"{folder}/filters")
+    filters = by_shard.groupBy("shard").applyInArrow(build, _FILTER_COLUMNS)
+    filters.write.parquet(f"{folder}/filters")
     return Snapshot(folder, batch)
 
 

@@ -18,7 +18,7 @@ SLICE_BYTES = 3 << 20
 
 
 class Ragged(NamedTuple):
-    """One list of hashes per text: those of text ``i`` are ``values[bounds[i] : bounds[i + 1]]``."""
+    """A list of hashes per text: those of text ``i`` are ``values[bounds[i] : bounds[i + 1]]``."""
 
     values: np.ndarray
     bounds: np.ndarray

@@ -126,8 +126,9 @@ def _square(rows: pa.StructScalar, ratio: Fraction) -> dict:
 def _promising_pairs(blocks: DataFrame, ratio: Fraction) -> DataFrame:
     """The pairs of blocks that may hold a link, from the product of their prefixes alone.
 
-    Linked sets x and y share at least t / (1 + t) * (|x| + |y|) shingles, and their prefixes
-    share the smaller of their numbers of witnesses.
+    Two rows overlap in no more than the shared shingles of either, which bounds their
+    similarity. And if they link, their prefixes have as many shingles in common as the row with
+    fewer witnesses has.
     """
     side = F.struct(
         "block",
@@ -137,12 +138,12 @@ def _promising_pairs(blocks: DataFrame, ratio: Fraction) -> DataFrame:
     )
     postings = blocks.select(side.alias("side"), "prefix").select("side", F.explode("prefix"))
     most_overlap = F.least("a.most_shared", "b.most_shared")
-    least_sizes = F.col("a.least_size") + F.col("b.least_size")
+    least_union = F.col("a.least_size") + F.col("b.least_size") - most_overlap
     return (
         postings.toDF("a", "shingle")
         .join(postings.toDF("b", "shingle").hint("merge"), "shingle")
         .where("a.block < b.block")
-        .where(most_overlap * (ratio.numerator + ratio.denominator) >= least_sizes * ratio.numerator)
+        .where(most_overlap * ratio.denominator >= least_union * ratio.numerator)
         .groupBy(F.col("a.block").alias("left_block"), F.col("b.block").alias("right_block"))
         .agg(F.expr("count(*) >= min(least(a.witnesses, b.witnesses)) AS has_witnesses"))
         .where("has_witnesses")
@@ -160,7 +161,7 @@ def _with_rows(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _multiply_pairs(ratio: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each row that links into the other block: how often, and the smallest label it reaches."""
+    """For each row that links into the other block: how often, and the least label it reaches."""
     for batch in batches:
         for pair in zip(batch["left"], batch["right"]):
             left, right = (

@@ -76,7 +76,8 @@ def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFra
     # Spark would move an anti-join ahead of the screen.
     listed = ids.select(key, F.lit(True).alias("_listed"))
     doubtful = marked.where("maybe_wanted").join(listed, key, "left").where("_listed IS NULL")
-    return marked.where("NOT maybe_wanted").select(rows.columns).union(doubtful.select(rows.columns))
+    cleared = marked.where("NOT maybe_wanted")
+    return cleared.select(rows.columns).union(doubtful.select(rows.columns))
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -63,7 +63,8 @@ def scan_licenses(
     notices = stored(notices, "notices").withColumn("digest", F.unhex(F.sha2("notice", 256)))
     distinct = notices.where("notice <> ''").select("digest", "notice").distinct()
     matched = _closest_templates(distinct, vectors).where(F.col("cosine") >= min_cosine)
-    own = stored(salted_join(notices.drop("notice"), matched, ["digest"], "path", "left"), "licenses")
+    own = salted_join(notices.drop("notice"), matched, ["digest"], "path", "left")
+    own = stored(own.drop("digest"), "licenses")
 
     statement = F.struct(
         (-F.coalesce("cosine", F.lit(0.0))).alias("rank"),
@@ -82,7 +83,8 @@ def scan_licenses(
     )
     return (
         salted_join(own, inherited, ["directory"], "path", "left")
-        .withColumns({"found": F.when(is_own, statement).otherwise(F.col("above")), "origin": origin})
+        .withColumn("found", F.when(is_own, statement).otherwise(F.col("above")))
+        .withColumn("origin", origin)
         .select("repo", "path", "found.license", "found.cosine", "found.license_path", "origin")
     )
 
@@ -105,8 +107,8 @@ def _directory(path: Column) -> Column:
 
 def _term_counts(rows: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """Each word and pair of words as a ``term``, with its sublinear frequency ``tf``."""
-    following = F.slice("tokens", 2, F.size("tokens"))
-    pairs = F.array_compact(F.zip_with("tokens", following, lambda a, b: F.concat(a, F.lit(" "), b)))
+    following, space = F.slice("tokens", 2, F.size("tokens")), F.lit(" ")
+    pairs = F.array_compact(F.zip_with("tokens", following, lambda a, b: F.concat(a, space, b)))
     return (
         rows.select(*keys, computed_once(tokens=matches(ascii_lower(text), _TOKEN)))
         .select(*keys, F.explode(F.concat("tokens", pairs)).alias("term"))
@@ -122,13 +124,13 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     file's result never depends on what else is scanned.
     """
     texts = [
-        (name, text)
+        [name, text]
         for name, own in templates.items()
         for text in (*own, f"SPDX-License-Identifier: {name}")
     ]
     if not 0 < sum(len(text) for _, text in texts) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters in all.")
-    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit([list(row) for row in texts])))
+    listed = spark.range(1, numPartitions=1).select(F.posexplode(F.lit(texts)))
     rows = listed.selectExpr("pos AS template", "col[0] AS license", "col[1] AS text")
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     weight = F.col("tf") * F.col("idf")
@@ -143,7 +145,7 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
 
 
 def _closest_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Each notice's best ``license`` and ``cosine``. Only terms that both sides have are multiplied.
+    """Each notice's best ``license`` and ``cosine``. Only common terms are multiplied.
 
     Terms of no template, such as names and years, lengthen a notice with the least weight.
     """
@@ -164,7 +166,8 @@ def _closest_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
 def _inherit(directories: DataFrame, stated: DataFrame) -> DataFrame:
     """For each directory, what is stated ``above`` it by its deepest ancestor, itself included."""
     depths = F.sequence(F.lit(0), F.size("directory.name"))
-    ancestor = F.struct("directory.repo", F.slice("directory.name", 1, F.col("depth")).alias("name"))
+    folders = F.slice("directory.name", 1, F.col("depth"))
+    ancestor = F.struct("directory.repo", folders.alias("name"))
     lineage = (
         directories.where("directory.name IS NOT NULL")
         .withColumn("depth", F.explode(depths))

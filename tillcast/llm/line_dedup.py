@@ -15,7 +15,9 @@ from tillcast.runtime import stored
 _PADDING = " \t\r"
 
 
-def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 3) -> DataFrame:
+def drop_site_boilerplate(
+    pages: DataFrame, max_ratio: float = 0.2, min_pages: int = 3
+) -> DataFrame:
     """Drop from ``pages`` (``page_id``, ``url``, ``text``) the lines that are common on their host.
 
     A line goes wherever it stands if more than ``max_ratio`` of its host's pages contain it, and

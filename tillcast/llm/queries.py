@@ -17,7 +17,8 @@ from tillcast.sources.tables import read_table
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and verdict, and whether it was held out from learning."""
-    scores = rate_documents(*(read_table(spark, data_dir, name) for name in ("documents", "labels")))
+    tables = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scores = rate_documents(*tables)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
@@ -29,7 +30,8 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at 85% similarity of four-word shingles."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_classes(docs, shingle_words=4, threshold=0.85)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(spans, ",")
 
     strong = [detector.kind for detector in STRONG_DETECTORS]
@@ -82,7 +84,7 @@ def transcript_digests(turns: DataFrame) -> DataFrame:
     read_back = computed_once(
         turns=read_turns(transcript), trained=text_under_loss(transcript, F.col("loss_spans"))
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     chats = format_chats(turns).select("conv_id", "n_messages", "text", read_back)
     return chats.select(
         "conv_id",

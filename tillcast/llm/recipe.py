@@ -29,7 +29,7 @@ def is_held_out() -> Column:
 
 
 def rate_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Score ``docs``, trusting those whose ``quality`` in ``labels`` is 1. No other label is read."""
+    """Score ``docs``, trusting those whose ``quality`` in ``labels`` is 1 and reading no other."""
     return score_quality(docs, labels.where(F.col("quality") == 1), is_held_out())
 
 

@@ -29,7 +29,9 @@ REFRESHABLE_HEADERS = (
 _PERIOD_SECONDS = 3600
 
 
-def resolve_revisits(records: DataFrame, refreshable: Sequence[str] = REFRESHABLE_HEADERS) -> DataFrame:
+def resolve_revisits(
+    records: DataFrame, refreshable: Sequence[str] = REFRESHABLE_HEADERS
+) -> DataFrame:
     """One row for each not-modified revisit in ``records``, as :func:`warc_records` gives them.
 
     A full response has status 200, an id and a payload, and is not truncated. Entity tags decide

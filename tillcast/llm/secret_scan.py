@@ -129,7 +129,7 @@ def scan_secrets(
 def _find_parts(
     detectors: Sequence[Detector], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Arrow tells at once which patterns occur in which texts; only those are searched in Python."""
+    """Arrow tells which patterns occur in which texts, and only those are searched in Python."""
     names = [column.split()[0] for column in _PART_COLUMNS.split(",")]
     for batch in batches:
         hits = [pc.match_substring_regex(batch["text"], each.pattern) for each in detectors]

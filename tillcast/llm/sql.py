@@ -1,4 +1,4 @@
-"""What some of the queries return, stated a second time as DuckDB SQL, with no thought for scale."""
+"""What some of the queries return, stated again as DuckDB SQL, with no thought for scale."""
 
 _LOWERED = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"

@@ -57,7 +57,8 @@ def _profiles(texts: pa.Array) -> pa.Array:
 
 def _measure(texts: pa.Array) -> dict[str, np.ndarray]:
     encoded = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded])
+    codes = (np.frombuffer(text, np.uint8) for text in encoded)
+    counts = np.array([np.bincount(text, minlength=256) for text in codes])
     characters = counts.sum(axis=1) - counts[:, _CONTINUATION_BYTES].sum(axis=1) + _EXTRA_CHARACTERS
     words, lines = word_hashes(texts), piece_hashes(pc.split_pattern(texts, "\n"))
     ordered, n_words = words.sorted(), words.sizes + _EXTRA_WORDS

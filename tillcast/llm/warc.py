@@ -38,9 +38,9 @@ _RECORD = pa.schema(
 def warc_records(files: DataFrame) -> DataFrame:
     """The response and revisit records of ``files`` (``file_path``, ``file_body``).
 
-    Each has its ``file_path``, ``record_id``, ``record_type``, ``profile``, ``url``, ``captured_at``
-    and whether it is ``truncated``, and of its HTTP message the ``status``, the ``headers`` with
-    names in lower case, and the ``payload`` as it was sent. What a record lacks is null.
+    Each has its ``file_path``, ``record_id``, ``record_type``, ``profile``, ``url``,
+    ``captured_at`` and whether it is ``truncated``. Of its HTTP message it has the ``status``, the
+    ``headers`` with names in lower case, and the ``payload`` as sent. What it lacks is null.
 
     A damaged file gives the records before the damage, then one row with only its path and the
     ``problem``. A null or empty file gives no rows. One task reads a file, record by record.
@@ -112,5 +112,6 @@ def _capture(fields: dict[str, str], message: BinaryIO) -> dict:
     }
     version, status, *_ = *message.readline().split(), b"", b""
     if version.startswith(b"HTTP/") and len(status) == 3 and status.isdigit():
-        record |= {"status": int(status), "headers": _read_fields(message), "payload": message.read()}
+        record["status"], record["headers"] = int(status), _read_fields(message)
+        record["payload"] = message.read()
     return record
