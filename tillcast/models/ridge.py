@@ -72,14 +72,18 @@ class _Sample(NamedTuple):
 
 
 def _combine(parts: Sequence[Mapping]) -> _Sample:
+    """The covariance of all rows is that within the parts plus that between their means."""
+
     def stacked(name: str) -> np.ndarray:
         return np.array([part[name] for part in parts])
 
-    rows, lows = int(stacked("row_count").sum()), stacked("lows").min(axis=0)
-    varies = lows < stacked("highs").max(axis=0)
-    means = np.where(varies, stacked("sums").sum(axis=0) / rows, lows)
-    products = stacked("products").sum(axis=0).reshape(len(means), -1) / rows
-    return _Sample(rows, means, (products - np.outer(means, means)) * np.outer(varies, varies))
+    counts, lows = stacked("row_count"), stacked("lows").min(axis=0)
+    shares, varies = counts / counts.sum(), lows < stacked("highs").max(axis=0)
+    means = np.where(varies, shares @ stacked("means"), lows)
+    offsets = stacked("means") - means
+    within = (shares @ stacked("covariance")).reshape(len(means), -1)
+    covariance = (within + shares * offsets.T @ offsets) * np.outer(varies, varies)
+    return _Sample(int(counts.sum()), means, covariance)
 
 
 def _solve(train: _Sample, penalty: float) -> tuple[float, np.ndarray]:

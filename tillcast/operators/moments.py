@@ -1,6 +1,7 @@
-"""Sums of products: all that covariances, correlations and linear fits need of the rows.
+"""Means and covariances: all that correlations and linear fits need of the rows.
 
-They take one pass, combine inside tasks and add up across groups, so a group may be of any size.
+They take one pass and combine inside tasks, so a group may be of any size. Covariances are
+accumulated around running means, which keeps them exact for large values that barely vary.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,22 +14,23 @@ from tillcast.functions.names import quoted
 
 
 def moments(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Each group's ``row_count``, and its columns' ``lows``, ``highs``, ``sums`` and ``products``.
+    """Each group's ``row_count``, and its columns' ``lows``, ``highs`` and ``means``.
 
-    ``products`` is a square matrix, row by row. Lows and highs tell a constant column for
-    certain, where its variance would keep a trace of rounding.
+    Their ``covariance`` is a square matrix, row by row. Lows and highs tell a constant column for
+    certain, where its variance might keep a trace of rounding.
     """
 
     def listed(name: str, items: Iterable[str]) -> Column:
         return F.expr(f"array({', '.join(items)}) AS {name}")
 
     values = [f"double({quoted(name)})" for name in columns]
+    pairs = (sorted([a, b]) for a in values for b in values)
     return table.groupBy(*keys).agg(
         F.count("*").alias("row_count"),
         listed("lows", (f"min({value})" for value in values)),
         listed("highs", (f"max({value})" for value in values)),
-        listed("sums", (f"sum({value})" for value in values)),
-        listed("products", (f"sum({min(a, b)} * {max(a, b)})" for a in values for b in values)),
+        listed("means", (f"avg({value})" for value in values)),
+        listed("covariance", (f"covar_pop({a}, {b})" for a, b in pairs)),
     )
 
 
@@ -37,13 +39,12 @@ def correlations(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     names = sorted(columns)
     pairs = ", ".join(f"struct({a}, {b})" for a, b in combinations(range(len(names)), 2))
 
-    def scatter(row: str, column: str) -> str:
-        product = f"products[{row} * {len(names)} + {column}]"
-        return f"({product} - sums[{row}] * sums[{column}] / row_count)"
+    def covariance(row: str, column: str) -> str:
+        return f"covariance[{row} * {len(names)} + {column}]"
 
-    spread = f"{scatter('a', 'a')} * {scatter('b', 'b')}"
+    spread = f"{covariance('a', 'a')} * {covariance('b', 'b')}"
     both_vary = f"lows[a] < highs[a] AND lows[b] < highs[b] AND {spread} > 0"
-    correlation = f"greatest(-1, least(1, {scatter('a', 'b')} / sqrt({spread})))"
+    correlation = f"greatest(-1, least(1, {covariance('a', 'b')} / sqrt({spread})))"
     return (
         moments(table, names)
         .select("*", F.lit(names).alias("names"), F.expr(f"inline(array({pairs})) AS (a, b)"))
