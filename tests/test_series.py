@@ -193,3 +193,8 @@ def test_constant_columns_have_no_score_shift_or_correlation(spark):
     wanted = [("down", "flat", None), ("down", "up", -1.0), ("flat", "up", None)]
     assert_rows(correlations(table.where("is_train"), ["flat", "up", "down"]), wanted)
     assert_rows(correlations(table.limit(0), ["up", "down"]), [("down", "up", None)])
+
+
+def test_units_may_pass_the_limit_of_a_bigint_on_the_way_to_their_total(spark):
+    sales = [sale(1, 0, quantity=units) for units in (2**63 - 1, 5, 1 - 2**63)]
+    assert_rows(dense_series(transactions(spark, sales).coalesce(1)), [(day(1), 0.0, 5, 1)])

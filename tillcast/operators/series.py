@@ -23,9 +23,14 @@ def net_revenue() -> Column:
     return to_revenue(F.sum("line_total")).alias("daily_revenue")
 
 
+def exact_quantity() -> Column:
+    """Aggregate: units as a decimal, whose partial sums cannot overflow in any order of rows."""
+    return F.sum(F.col("quantity").cast("decimal(38,0)")).alias("quantity")
+
+
 def net_quantity() -> Column:
     """Aggregate: units sold, less those returned."""
-    return F.sum("quantity").alias("daily_quantity")
+    return exact_quantity().cast("long").alias("daily_quantity")
 
 
 def invoice_count() -> Column:
@@ -85,9 +90,8 @@ def order_totals(items: DataFrame, order: str, quantity: str, price: str) -> Dat
         quantity=to_quantity(items.schema[quantity]), unit_price=to_price(items.schema[price])
     )
     lines = items.select(order, readings).where("quantity <> 0 AND unit_price >= 0")
-    return lines.groupBy(order).agg(
-        F.expr("sum(quantity) AS quantity"), F.expr("sum(quantity * unit_price) AS line_total")
-    )
+    line_total = F.expr("sum(quantity * unit_price) AS line_total")
+    return lines.groupBy(order).agg(exact_quantity(), line_total)
 
 
 def series_of_orders(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -108,9 +112,7 @@ def combined_series(feeds: Mapping[str, DataFrame], keys: Sequence[str] = ()) ->
         ]
     )
     per_feed = by_day(lines, [*keys, "feed"]).agg(
-        F.sum("line_total").alias("line_total"),
-        F.sum("quantity").alias("quantity"),
-        invoice_count(),
+        F.sum("line_total").alias("line_total"), exact_quantity(), invoice_count()
     )
     daily = per_feed.groupBy(*keys, "date").agg(
         net_revenue(),
