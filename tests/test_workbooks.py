@@ -1,9 +1,11 @@
 """Decoding and converting workbooks, and loading drop folders of mixed files."""
 
+import io
 from contextlib import suppress
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 from math import nan
+from zipfile import ZIP_LZMA, ZipFile
 
 import pyarrow as pa
 import pytest
@@ -14,9 +16,11 @@ from tests.support.inputs import bundle, cell, csv_text, parquet_file, workbook
 from tillcast.cli import main
 from tillcast.jobs.convert import convert_to_csv, convert_to_parquet
 from tillcast.jobs.inbox import load_inbox
-from tillcast.sources.files import BLOCK_ROWS, open_files
+from tillcast.operators.cleaning import clean_lines
+from tillcast.sources.files import BLOCK_ROWS, open_files, watch_folder
 from tillcast.sources.mixed import read_parquet
 from tillcast.sources.workbooks import read_sheet, sheet_lines, workbook_blocks
+from tillcast.streaming.ingest import ingest_files
 
 NOON = "2024-01-05 12:00:00"
 SHARED_STRINGS = ["<t>plain</t>", "<r><t>ri</t></r><r><t>ch</t></r><rPh><t>hint</t></rPh>"]
@@ -38,6 +42,7 @@ def outputs(tmp_path):
         (" a\r\n<b> ", " a\r\n<b> "),
         ("", None),
         ("line_x000D_break _x005F_x000D_", "line\rbreak _x000D_"),
+        ("_x20AC_ _xD83C__xdf81_ _xD83C_", "€ 🎁 \ufffd"),
         (cell("<v>0</v>", "s"), "plain"),
         (cell("<v>1</v>", "s"), "rich"),
         (5.0, "5"),
@@ -171,6 +176,37 @@ def test_every_dropped_file_is_cleaned_by_its_own_columns(spark, tmp_path):
     ]
 
 
+def test_typed_values_are_read_as_in_a_typed_feed(spark, tmp_path):
+    numbers = [2.0**60, -(2.0**63), 2.0**63, 2.9, 1e-7, 1.00005, 2e23, nan]
+    for kind in (pa.float32(), pa.float64()):
+        values, ones = pa.array(numbers + [1] * 8, kind), pa.array([1] * 8 + numbers, kind)
+        body = parquet_file(invoiceno=range(16), date=[NOON] * 16, qty=values, price=ones)
+        (tmp_path / "feed.parquet").write_bytes(body)
+        lines, _ = load_inbox(bundle(spark, {"feed": body}), str(tmp_path / "out"))
+        feed = spark.read.parquet(str(tmp_path / "feed.parquet"))
+        assert_rows(lines.drop("file_path"), clean_lines(feed))
+
+
+def test_a_value_that_is_not_text_takes_no_neighbour_with_it():
+    # The middle value is deliberately not UTF-8.
+    (block,) = read_parquet(parquet_file(invoiceno=[b"A", b"B", b"\xff", None, b"C"])).blocks
+    assert block.field("cells").flatten().to_pylist() == ["A", "B", None, None, "C"]
+
+
+def test_a_damaged_archive_of_another_compression_is_unreadable(spark, tmp_path):
+    archive, drop = io.BytesIO(), tmp_path / "drop"
+    with ZipFile(archive, "w", ZIP_LZMA) as parts:
+        parts.writestr("_rels/.rels", "<Relationships/>" * 50)
+    # The start of the compressed stream is overwritten on purpose.
+    body = archive.getvalue()[:45] + b"\xff" * 10 + archive.getvalue()[55:]
+    drop.mkdir()
+    (drop / "a.xlsx").write_bytes(body)
+    quarantine = load_inbox(open_files(spark, str(drop)), str(tmp_path / "batch")).quarantine
+    job = ingest_files(watch_folder(spark, str(drop)), str(tmp_path / "stream"))
+    ledger = job.wait().read("ledger")
+    assert column_of(quarantine, "status") == column_of(ledger, "status") == ["unreadable"]
+
+
 def test_unusable_files_are_quarantined_with_their_first_fault(spark, tmp_path):
     late_junk = [["date", "a", "b", "invoiceno"], *[[NOON, 1, 2]] * BLOCK_ROWS, [NOON, 1, "x"]]
     # The unreadable files are cut off or misnamed on purpose.

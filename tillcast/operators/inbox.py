@@ -4,10 +4,13 @@ The rules are those of :mod:`tillcast.operators.roles`. Here a file's header is
 are column expressions, and any number of different layouts is handled in one job.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillcast.functions.numbers import AMOUNT_TYPE, is_number
+from tillcast.functions.numbers import AMOUNT_TYPE, is_number, to_price, to_quantity
 from tillcast.functions.times import as_utc, parse_timestamp, utc_date
 from tillcast.operators.cleaning import TRANSACTION_COLUMNS, clean_lines
 from tillcast.operators.roles import NUMERIC_TYPES, ROLE_NAMES, Roles
@@ -67,16 +70,19 @@ def file_layouts(blocks: DataFrame) -> DataFrame:
 def usable_lines(blocks: DataFrame, layouts: DataFrame) -> DataFrame:
     """``file_path`` and the clean transactions of every file whose layout is usable."""
     usable = layouts.where(F.col("status") == USABLE).select("file_path", "places")
-    date_type = F.get("stored_types", F.col("places.date")).alias("date_type")
     records = blocks.join(usable, "file_path").select(
-        "file_path", "places", date_type, F.inline("records")
+        "file_path",
+        "places",
+        *[F.get("stored_types", f"places.{role}").alias(f"{role}_type") for role in ROLE_NAMES],
+        F.inline("records"),
     )
-    texts = [F.get("cells", F.col(f"places.{role}")).alias(role) for role in ROLE_NAMES]
+    raw = records.withColumns({role: F.get("cells", f"places.{role}") for role in ROLE_NAMES})
     is_typed = F.col("date_type") == "timestamp"
-    raw = records.select("file_path", "date_type", *texts).withColumn(
-        "date", F.when(is_typed, as_utc("date")).otherwise(parse_timestamp("date"))
-    )
-    return clean_lines(raw, Roles(*ROLE_NAMES)).select("file_path", *TRANSACTION_COLUMNS)
+    instant = F.when(is_typed, as_utc("date")).otherwise(parse_timestamp("date"))
+    raw = raw.withColumn("date", instant)
+    raw = _as_stored(_as_stored(raw, "quantity", to_quantity), "price", to_price)
+    lines = clean_lines(raw.select("file_path", *ROLE_NAMES), Roles(*ROLE_NAMES))
+    return lines.select("file_path", *TRANSACTION_COLUMNS)
 
 
 def file_ledger(layouts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -98,6 +104,16 @@ def file_ledger(layouts: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def _as_stored(raw: DataFrame, role: str, read: Callable[[T.StructField], Column]) -> DataFrame:
+    """Read a role that its file stores in floating point as that number, not as its digits."""
+    for kind in (T.FloatType(), T.DoubleType()):
+        number = read(T.StructField("_stored", kind)).cast("string")
+        is_kind = F.col(f"{role}_type") == kind.simpleString()
+        raw = raw.withColumn("_stored", F.when(is_kind, F.col(role).try_cast(kind)))
+        raw = raw.withColumn(role, F.when(is_kind, number).otherwise(F.col(role)))
+    return raw
+
+
 def _announces(name: Column | str, role: str) -> Column:
     return F.lower(name).isin(*ROLE_NAMES[role])
 

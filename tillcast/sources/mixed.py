@@ -37,7 +37,7 @@ def read_parquet(body: bytes) -> Contents:
     """A Parquet file's values as lossless text; ``ValueError`` if it is damaged.
 
     Spark's own reader needs one schema for all files. Dates and times become ISO text in UTC
-    with the stored type ``timestamp``, and columns without a text form become null.
+    with the stored type ``timestamp``, and values without a text form become null.
     """
     try:
         file = pq.ParquetFile(pa.BufferReader(body))
@@ -61,10 +61,18 @@ def _as_records(batch: pa.RecordBatch, first_row: int) -> pa.Array:
 
 
 def _as_text(column: pa.Array) -> pa.Array:
+    """Each value's text. A column with a faulty value is halved until only that value is null."""
     try:
-        return _zoneless(column).cast(pa.string())
-    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        texts = _zoneless(column).cast(pa.string())
+        texts.validate(full=True)
+        return texts
+    except pa.ArrowNotImplementedError:
         return pa.nulls(len(column), pa.string())
+    except pa.ArrowInvalid:
+        if len(column) <= 1:
+            return pa.nulls(len(column), pa.string())
+        middle = len(column) // 2
+        return pa.concat_arrays([_as_text(column[:middle]), _as_text(column[middle:])])
 
 
 def _zoneless(column: pa.Array) -> pa.Array:

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import islice
 from xml.etree import ElementTree
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ ship_with_tasks(__name__)
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 # Quoted or escaped text, colours and conditions in a number format, which are not date fields.
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _LAST_COLUMN = 16_384
 _BAD_ARCHIVE = (BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 _BAD_CONTENT = (ElementTree.ParseError, LookupError, ArithmeticError)
@@ -65,6 +65,8 @@ class _Workbook:
 
     def __init__(self, body: bytes) -> None:
         self.archive = ZipFile(io.BytesIO(body))
+        if {part.compress_type for part in self.archive.infolist()} - {ZIP_STORED, ZIP_DEFLATED}:
+            raise BadZipFile("a workbook's parts are stored or deflated")
         main = self._links("")["officeDocument"]
         self.parts = self._links(main)
         book = self._parse(main)
@@ -148,7 +150,9 @@ def _rich_text(item: ElementTree.Element) -> str:
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)
+    """Decode ``_xHHHH_``. These are UTF-16 units, so two of them may make one character."""
+    units, found = _ESCAPED_CHARACTER.subn(lambda code: chr(int(code[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace") if found else text
 
 
 def _column_number(address: str) -> int:
