@@ -8,8 +8,9 @@ import pytest
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.inputs import bundle, csv_text, frame
+from tests.support.plans import plan_of
 from tillcast.operators.inference import column_types, with_inferred_types
-from tillcast.sources.csv_folders import read_csv_folder
+from tillcast.sources.csv_folders import CsvFolder
 from tillcast.sources.csv_text import csv_blocks
 from tillcast.sources.files import BLOCK_ROWS, unreadable_files
 from tillcast.sources.headers import as_table
@@ -25,9 +26,9 @@ def awkward_rows(count):
     ]
 
 
-def written(rows, **dialect):
+def written(rows, header=("a", "b", "c"), **dialect):
     text = io.StringIO()
-    csv.writer(text, **dialect).writerows([("a", "b", "c"), *rows])
+    csv.writer(text, **dialect).writerows([header, *rows])
     return text.getvalue()
 
 
@@ -37,7 +38,8 @@ def decoded(spark, bodies, columns=("a", "b", "c")):
 
 def folder_of(tmp_path, *texts):
     for number, text in enumerate(texts):
-        (tmp_path / f"export {number}.csv").write_bytes(text.encode())
+        body = text.encode() if isinstance(text, str) else text
+        (tmp_path / f"export {number}.csv").write_bytes(body)
     return str(tmp_path)
 
 
@@ -46,7 +48,7 @@ def test_any_text_survives_decoding(spark, tmp_path, dialect):
     rows = awkward_rows(2 * BLOCK_ROWS + 1)
     text = "\ufeff" + written(rows, **dialect)
     assert_rows(decoded(spark, {"f": text}).drop("file_path"), rows)
-    assert_rows(read_csv_folder(spark, folder_of(tmp_path, text)), rows)
+    assert_rows(CsvFolder(spark, folder_of(tmp_path, text)).table(), rows)
 
 
 def test_any_text_survives_writing(spark, tmp_path):
@@ -91,23 +93,37 @@ def test_a_field_may_be_of_any_length(spark):
 
 
 def test_a_folder_with_differing_headers_keeps_all_columns(spark, tmp_path):
-    table = read_csv_folder(spark, folder_of(tmp_path, "A,b.c,a,\n1,2,3,4\n", "a,,B.C\n5,6,7\n"))
+    folder = folder_of(tmp_path, "A,b.c,a,\n1,2,3,4\n", "a,,B.C\n5,6,7\n", "a\n", "")
+    table = CsvFolder(spark, folder).table()
     assert sorted(table.columns) == ["a", "a_2", "b.c", "column_2", "column_4"]
     assert_rows(table.select("a", "`b.c`", "a_2"), [("1", "2", "3"), ("5", "7", None)])
 
 
-def test_large_files_with_one_header_are_split_among_tasks(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "8k")
-    rows = [(str(n), 'say "hi", twice', None) for n in range(2000)]
-    table = read_csv_folder(spark, folder_of(tmp_path, *[written(rows)] * 2), ["B", "a", "other"])
-    assert table.rdd.getNumPartitions() > 10
-    assert_rows(table, [(b, a, None) for a, b, _ in rows] * 2)
+@pytest.mark.parametrize("split_bytes", [1500, 2**27])
+def test_a_folder_gives_the_same_rows_at_any_size(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    rows = [*awkward_rows(600), ("long", "line\r\n" * 1000, "x" * 4000), *awkward_rows(100)]
+    reordered = written([row[::-1] for row in rows], ("C", "B", "A"), quoting=csv.QUOTE_ALL)
+    # The last two files are damaged on purpose, by a Latin-1 byte and by a quote left open.
+    texts = "\ufeff" + written(rows), "\n" * 2000 + reordered, 'a,b\n5" disk,1\n2,3'
+    damaged = written(rows[:300]).encode() + b"caf\xe9", written(rows[:300]) + '1,"2\n3'
+    folder = CsvFolder(spark, folder_of(tmp_path, *texts, *damaged))
+
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    table = folder.table(["B", "a", "other"])
+    wanted = [(b, a, None) for a, b, _ in rows] * 2
+    assert_rows(table, [*wanted, ("1", '5" disk', None), ("3", "2", None)])
+    problems = [(path[-5:], problem) for path, problem in rows_of(folder.unreadable())]
+    assert problems == [("3.csv", "The text is not UTF-8."), ("4.csv", "A quote is never closed.")]
 
 
-def test_large_files_with_quoted_line_breaks_are_streamed(spark, tmp_path):
-    rows = [("two\nlines", '"', None), ("1", "2", "3")]
-    folder = folder_of(tmp_path, written(rows), "\ufeff" + written(rows, lineterminator="\n"))
-    assert_rows(read_csv_folder(spark, folder, whole_file_bytes=10), rows * 2)
+def test_a_large_file_is_split_among_tasks_without_a_shuffle(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "4k")
+    rows = [(str(n), 'say "hi", twice', None) for n in range(2000)]
+    table = CsvFolder(spark, folder_of(tmp_path, written(rows))).table()
+    assert table.rdd.getNumPartitions() > 10
+    assert "Exchange" not in plan_of(table)
+    assert_rows(table, rows)
 
 
 def test_the_first_type_that_fits_every_value_wins(spark):

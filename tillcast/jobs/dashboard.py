@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.functions.names import named
 from tillcast.functions.numbers import nan_to_null
+from tillcast.jobs.saved_models import read_series_bounds
 from tillcast.operators.keyed import NO_KEYS, keyed_schema, side_by_side, stack, whole_series
 from tillcast.operators.predictions import earliest_rows, with_actuals, with_growth_probability
 from tillcast.runtime import run_together
+from tillcast.sources.csv_folders import CsvFolder
 from tillcast.sources.results import (
     DAILY_SALES,
     FORECAST,
     GROWTH_HOLDOUT,
     REVENUE_HOLDOUT,
     ResultsFolder,
-    read_csv_texts,
 )
-from tillcast.sources.storage import any_data_file
+from tillcast.sources.storage import has_data
 
 log = logging.getLogger(__name__)
 
@@ -34,8 +36,8 @@ _FIGURES = {
     GROWTH_HOLDOUT: "probability string",
     FORECAST: "prediction double",
 }
-# Counts and ids that are null in the tables which lack them.
-_OPTIONAL = ("upload_id", "num_transactions")
+# Columns that are null in the files which lack them.
+_OPTIONAL = {"upload_id": "bigint", "num_transactions": "bigint", "prediction": "double"}
 
 
 def build_dashboard(
@@ -75,7 +77,7 @@ def build_timeline(
     phases = [
         tables[DAILY_SALES],
         tables[REVENUE_HOLDOUT].withColumn("phase", F.lit("test")),
-        with_growth_probability(tables[GROWTH_HOLDOUT]),
+        with_growth_probability(tables[GROWTH_HOLDOUT]).drop("prediction"),
         tables[FORECAST].withColumn("phase", F.lit("future")),
     ]
     figures = ("daily_revenue", "num_transactions", "prediction", "prob_growth")
@@ -94,42 +96,59 @@ def load_results(
     uploads: Mapping[str, str] | None = None,
     key_schema: T.StructType = NO_KEYS,
 ) -> dict[str, DataFrame]:
-    """The result tables that exist, by name, each from all its files and with the date typed."""
-    uploads = uploads or {}
+    """The result tables that exist, by name, with their keys, dates and numbers typed.
+
+    Every file is read by its own header, in any order and ignoring unknown columns. A value
+    that is not of its column's type is null. ``ValueError`` names a file that cannot be read or
+    lacks a needed column, or says that the run's metadata has other keys than ``key_schema``.
+    """
+    uploads, results = uploads or {}, ResultsFolder(results_dir)
     if unknown := uploads.keys() - _FIGURES.keys():
         raise ValueError(f"Uploads must be among {list(_FIGURES)}, not {sorted(unknown)}.")
+    # Matching by date alone would pair every series with every other.
+    if has_data(spark, results.metadata):
+        read_series_bounds(spark, results, key_schema)
 
     def load(name: str) -> DataFrame | None:
-        path = uploads.get(name) or ResultsFolder(results_dir).table(name)
-        if name not in uploads and not any_data_file(spark, path):
+        path = uploads.get(name) or results.table(name)
+        if name not in uploads and not has_data(spark, path):
             return None
-        texts = read_csv_texts(spark, path)
-        table = _typed(texts, keyed_schema(key_schema, f"date date, {_FIGURES[name]}"), path)
-        # Matching by date alone would pair every series with every other.
-        leading = texts.columns[: texts.columns.index("date")]
-        if name == DAILY_SALES and len(leading) > len(key_schema):
-            raise ValueError(f"The series in {path} have the keys {leading}.")
-        return table
+        required = keyed_schema(key_schema, f"date date, {_FIGURES[name]}")
+        return _typed(CsvFolder(spark, path), required)
 
     found = run_together(spark, *[partial(load, name) for name in _FIGURES])
     return {name: table for name, table in zip(_FIGURES, found) if table is not None}
 
 
+def result_records(tables: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """The records of :func:`load_results` in one table, named by ``result_table``; NaN is null."""
+    figures = ("daily_revenue", "prediction", "prob_growth")
+
+    def records(name: str, rows: DataFrame) -> DataFrame:
+        rows = with_growth_probability(rows) if name == GROWTH_HOLDOUT else rows
+        absent = {each: F.lit(None).cast("double") for each in figures if each not in rows.columns}
+        numbers = [nan_to_null(each).alias(each) for each in figures]
+        labels = F.lit(name).alias("result_table"), *keys, "date", "upload_id"
+        return rows.withColumns(absent).select(*labels, *numbers)
+
+    return stack([records(name, rows) for name, rows in tables.items()])
+
+
 def preview_forecasts(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The earliest rows of each upload's forecast, numbered by ``place``; NaN becomes null."""
     rows = forecasts.withColumn("prediction", nan_to_null("prediction"))
     return earliest_rows(rows, ["upload_id"], FORECAST_PREVIEW_ROWS, [*keys, "prediction"])
 
 
-def _typed(texts: DataFrame, required: T.StructType, path: str) -> DataFrame:
-    """The required and optional columns; a value that is not of its column's type is null."""
-    if missing := [name for name in required.names if name.lower() not in texts.columns]:
-        raise ValueError(f"{path} lacks the columns {missing}.")
-    absent = {name: F.lit(None) for name in _OPTIONAL if name not in texts.columns}
-    return texts.withColumns(absent).select(
-        *[F.col(field.name).try_cast(field.dataType) for field in required],
-        *[F.col(name).try_cast("long") for name in _OPTIONAL],
-    )
+def _typed(folder: CsvFolder, required: T.StructType) -> DataFrame:
+    for path, problem in folder.problems.items():
+        raise ValueError(f"{path} cannot be read. {problem}")
+    missing = F.array_except(F.lit([name.lower() for name in required.names]), "header")
+    if file := folder.headers().withColumn("missing", missing).where("size(missing) > 0").first():
+        raise ValueError(f"{file.file_path} lacks the columns {file.missing}.")
+    types = {field.name: field.dataType for field in required}
+    types |= {name: kind for name, kind in _OPTIONAL.items() if name not in types}
+    return folder.table(list(types)).select([named(n).try_cast(kind) for n, kind in types.items()])
 
 
 def _sections(

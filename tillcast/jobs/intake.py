@@ -11,11 +11,12 @@ from tillcast.functions.names import named
 from tillcast.jobs.convert import convert_to_parquet
 from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.inference import with_inferred_types
-from tillcast.operators.roles import Roles, find_roles, roles_by_name
-from tillcast.sources.csv_folders import read_csv_folder
-from tillcast.sources.csv_text import csv_blocks
-from tillcast.sources.files import ORIGIN_COLUMNS, format_of, is_bundle, open_files
+from tillcast.operators.roles import Roles, UnusableFeed, find_roles, roles_by_name
+from tillcast.sources.csv_folders import CsvFolder
+from tillcast.sources.csv_text import csv_blocks, undecodable_files
+from tillcast.sources.files import ORIGIN_COLUMNS, formats_in, is_bundle, open_files
 from tillcast.sources.headers import as_table
+from tillcast.sources.results import write_parquet
 from tillcast.sources.scans import widen
 
 log = logging.getLogger(__name__)
@@ -37,40 +38,52 @@ class Intake:
 
 
 def read_transactions(
-    spark: SparkSession, path: str, staging: str, intake: Intake = Intake()
+    spark: SparkSession,
+    path: str,
+    staging: str,
+    intake: Intake = Intake(),
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """The clean lines of a file, a folder or a bundle of Parquet, CSV or Excel files.
 
-    The format follows the name of the path, or else of a file in it. In a bundle, text bodies
-    are CSV and binary ones workbooks. Workbooks are first staged as Parquet in
-    ``staging/lines``, with the damaged ones listed in ``staging/unreadable``. A feed that lacks
-    a role column raises :class:`~tillcast.operators.roles.UnusableFeed`.
+    The format follows the files' names. In a bundle, text bodies are CSV and binary ones
+    workbooks. Workbooks are first staged as Parquet in ``staging/lines``. In CSV files and
+    workbooks, each of the series ``keys`` gets the type that fits all its values.
+
+    Every file is loaded, listed or refused. Those that cannot be decoded are listed in
+    ``staging/unreadable``. A folder of several formats, or a feed that lacks a role column,
+    raises :class:`~tillcast.operators.roles.UnusableFeed`.
     """
-    kind = format_of(spark, path)
+    kind, *others = formats = formats_in(spark, path)
+    if others:
+        raise UnusableFeed(f"{path} mixes the formats {formats}; load it with the inbox job first.")
+    listing = f"{staging}/unreadable"
     if kind == "csv":
-        return _clean_texts(read_csv_folder(spark, path, intake.columns), intake)
-    table = open_files(spark, path) if kind == "excel" else spark.read.parquet(path)
-    if not is_bundle(table):
-        roles = find_roles(table.schema, intake.roles)
-        return clean_lines(widen(table, named(roles.invoice)), roles, intake.extra_formats)
-    if isinstance(table.schema["file_body"].dataType, T.StringType):
-        texts = as_table(csv_blocks(table), intake.columns)
+        folder = CsvFolder(spark, path)
+        texts = folder.table(intake.columns)
+        unreadable = write_parquet(folder.unreadable(), listing)
     else:
-        texts = _staged_lines(table, staging, intake)
-    return _clean_texts(texts.drop(*ORIGIN_COLUMNS), intake)
+        table = open_files(spark, path) if kind == "excel" else spark.read.parquet(path)
+        if not is_bundle(table):
+            roles = find_roles(table.schema, intake.roles)
+            return clean_lines(widen(table, named(roles.invoice)), roles, intake.extra_formats)
+        if isinstance(table.schema["file_body"].dataType, T.StringType):
+            texts = as_table(csv_blocks(table), intake.columns)
+            unreadable = write_parquet(undecodable_files(table), listing)
+        else:
+            staged = f"{staging}/lines", listing, intake.columns, intake.sheet
+            texts, unreadable = convert_to_parquet(table, *staged)
+    if not unreadable.isEmpty():
+        log.warning("Some files could not be read; they are listed in %s.", listing)
+    return _clean_texts(texts.drop(*ORIGIN_COLUMNS), intake, keys)
 
 
-def _clean_texts(texts: DataFrame, intake: Intake) -> DataFrame:
-    """Types are inferred, in a pass of their own, only if names leave quantity or price open."""
+def _clean_texts(texts: DataFrame, intake: Intake, keys: Sequence[str]) -> DataFrame:
+    """Types take a pass of their own: for keys, and where names leave quantity or price open."""
     by_name = roles_by_name(texts.columns, intake.roles)
     needs_types = by_name.date and not (by_name.quantity and by_name.price)
     typed = with_inferred_types(texts, keep_codes=False) if needs_types else texts
-    return clean_lines(texts, find_roles(typed.schema, by_name), intake.extra_formats)
-
-
-def _staged_lines(files: DataFrame, staging: str, intake: Intake) -> DataFrame:
-    listing = f"{staging}/unreadable"
-    staged = convert_to_parquet(files, f"{staging}/lines", listing, intake.columns, intake.sheet)
-    if not staged.unreadable.isEmpty():
-        log.warning("Some workbooks could not be read; they are listed in %s.", listing)
-    return staged.table
+    roles, wanted = find_roles(typed.schema, by_name), {key.lower() for key in keys}
+    if key_columns := [name for name in texts.columns if name.lower() in wanted]:
+        texts = with_inferred_types(texts, keep_codes=False, columns=key_columns)
+    return clean_lines(texts, roles, intake.extra_formats)

@@ -44,13 +44,15 @@ def column_types(
     )
 
 
-def with_inferred_types(table: DataFrame, keep_codes: bool = True) -> DataFrame:
-    """``table`` with each text column as the type that fits all its values; it is read twice.
+def with_inferred_types(
+    table: DataFrame, keep_codes: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """``table`` with ``columns``, by default all text, as the types that fit; it is read twice.
 
     A column that fits no type throughout stays text, so no value is lost. With ``keep_codes``
     so does a column of digits that holds a code such as ``007``.
     """
-    texts = [field.name for field in table.schema if isinstance(field.dataType, T.StringType)]
+    texts = columns or [each.name for each in table.schema if each.dataType == T.StringType()]
     marked = {name: F.regexp_replace(named(name), _CODE, "code") for name in texts if keep_codes}
     one_row_per_column = column_types(table.withColumns(marked), texts, (), TABLE_TYPES).collect()
     return table.withColumns(

@@ -1,62 +1,222 @@
-"""A CSV file, or a folder of them, as one table of text."""
+"""A CSV file, or a folder of them, as one table of text.
 
-from collections.abc import Sequence
+The rules are those of :mod:`tillcast.sources.csv_text`, at every size. Spark's own reader gives
+one file's column order to all, and cannot split a file that has quoted line breaks. Here files
+are split among tasks as plain lines. A first pass notes of each split whether it leaves a quote
+open, which tells which splits begin in the middle of a record. Only those are shuffled, to join
+their predecessors; every other split is cut into records where it is read.
+"""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import accumulate, groupby, pairwise
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.names import named
-from tillcast.sources.csv_text import CSV_OPTIONS, csv_blocks, split_fields
-from tillcast.sources.files import ORIGIN_COLUMNS, open_files
-from tillcast.sources.headers import as_table, with_unique_header
+from tillcast.runtime import ship_with_tasks, stored
+from tillcast.sources.csv_text import NOT_UTF8, as_records, split_fields
+from tillcast.sources.files import BLOCK_ROWS, ORIGIN_COLUMNS
+from tillcast.sources.headers import all_headers, as_table, with_unique_header
+from tillcast.sources.scans import with_fixed_splits
+
+ship_with_tasks(__name__)
 
-WHOLE_FILE_BYTES = 64 * 2**20
+# Whether a line ends inside quotes, if it begins outside them and if it begins inside them.
+_TEXT, _BARE = r'(?:[^"]|"")*', r'(?:[^",][^,]*)?'
+_OPENS = rf'(?:(?:"{_TEXT}")?{_BARE},)*"{_TEXT}'
+_ENDS_OPEN = rf"^{_OPENS}$", rf'^{_TEXT}(?:"{_BARE},{_OPENS})?$'
 
-_IN_FIRST_SPLIT = "_metadata.file_block_start = 0"
+_SPLIT_COLUMNS = """
+    file_path string, start long, is_whole boolean, is_utf8 boolean, ends_open array<boolean>,
+    first_record string"""
+_BLOCK_COLUMNS = "file_path string, header string, chunk array<string>"
 
 
-def read_csv_folder(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """The named ``columns`` of all files under ``path``, or else all their columns.
+class _Layout(NamedTuple):
+    """What a task cannot see in its own split. Like Spark's plan, it has at most a row per split.
 
-    A first pass over the raw lines picks the reader. Spark's own splits files of any size among
-    tasks, but gives one file's column order to all and cannot split around quoted line breaks.
-    Files whose headers differ, or that have such breaks, are therefore decoded whole. Beyond
-    ``whole_file_bytes``, files with one header are streamed instead, a quoted CRLF becoming LF.
+    ``headers`` covers the files that are split, and ``runs`` gives each split that shares a
+    record with a neighbour the start of the first split that it must be read after.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).where("value <> ''")
-    some_header = lines.where(_IN_FIRST_SPLIT).limit(1)
-    named_fields = some_header.withColumn("header", split_fields(lines.value))
-    sample = with_unique_header(named_fields, F.size("header")).first()
-    files = _inspect(lines, sample.value if sample else None)
-    if not files.share_header or (files.have_breaks and files.largest <= whole_file_bytes):
-        return as_table(csv_blocks(open_files(spark, path)), columns).drop(*ORIGIN_COLUMNS)
-
-    reader = spark.read.options(**CSV_OPTIONS, recursiveFileLookup=True)
-    table = reader.csv(path, multiLine=files.have_breaks).toDF(*sample.header)
-    found, missing = {name: named(name) for name in sample.header}, F.lit(None).cast("string")
-    return table.select([found.get(name.lower(), missing).alias(name) for name in columns or found])
-
-
-def _inspect(lines: DataFrame, header: str | None) -> Row:
-    """Whether all files start with ``header``, whether any has a quoted break, and their size."""
-    ends_in_quotes = lines.value.contains('"') & (F.regexp_count("value", F.lit('"')) % 2 == 1)
-    facts = lines.select(
-        "_metadata.file_path",
-        "_metadata.file_size",
-        F.when(F.expr(_IN_FIRST_SPLIT), F.monotonically_increasing_id()).alias("position"),
-        (lines.value == header).alias("is_header"),
-        ends_in_quotes.alias("has_break"),
-    )
-    files = facts.groupBy("file_path", "file_size").agg(
-        F.min_by("is_header", "position").alias("has_header"), F.max("has_break").alias("has_break")
+
+    problems: dict[str, str]
+    headers: dict[str, tuple[int, str]]
+    runs: dict[tuple[str, int], int]
+
+
+class CsvFolder:
+    """The CSV files under ``path``. Opening them takes the first pass."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start AS start",
+            "_metadata.file_block_length = _metadata.file_size AS is_whole",
+            "binary(value) AS line",
+        )
+        self._spark, self._lines = spark, with_fixed_splits(lines)
+        splits = self._lines.mapInArrow(_describe_splits, _SPLIT_COLUMNS)
+        self._splits = stored(splits, "csv-splits")
+        self._layout = _lay_out(self._splits.where("NOT (is_whole AND is_utf8) OR ends_open[0]"))
+
+    @property
+    def problems(self) -> dict[str, str]:
+        """The files that give no rows, for not being UTF-8 or ending inside quotes, and why."""
+        return self._layout.problems
+
+    def unreadable(self) -> DataFrame:
+        """The :attr:`problems` as a table of ``file_path`` and ``problem``."""
+        columns = list(self.problems), list(self.problems.values())
+        columns = [pa.array(column, pa.string()) for column in columns]
+        return self._spark.createDataFrame(pa.table(columns, ["file_path", "problem"]))
+
+    def headers(self) -> DataFrame:
+        """``file_path`` and ``header``, as distinct lower-case names, of each file that has one."""
+        starts = self._splits.where("first_record IS NOT NULL").groupBy("file_path")
+        files = starts.agg(F.min_by("first_record", "start").alias("header"))
+        return _with_names(files)
+
+    def table(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The named ``columns``, or else all columns, of the readable files."""
+        known = self._spark.sparkContext.broadcast((set(self.problems), self._layout.headers))
+        cut = partial(_cut_blocks, known)
+        blocks = _with_names(self._whole_records().mapInArrow(cut, _BLOCK_COLUMNS))
+        blocks = blocks.withColumn("records", as_records(F.col("chunk"), F.lit(0))).drop("chunk")
+        return as_table(blocks, columns or all_headers(self.headers())).drop(*ORIGIN_COLUMNS)
+
+    def _whole_records(self) -> DataFrame:
+        """The lines, arranged so that each ``start`` of a file begins and ends between records."""
+        if not self._layout.runs:
+            return self._lines
+        listed = [(*split, run) for split, run in self._layout.runs.items()]
+        runs = self._spark.createDataFrame(listed, "file_path string, start long, run long")
+        lines = self._lines.withColumn("position", F.monotonically_increasing_id())
+        lines = lines.join(F.broadcast(runs), ["file_path", "start"], "left")
+        joined = (
+            lines.where("run IS NOT NULL")
+            .repartition("file_path", "run")
+            .sortWithinPartitions("file_path", "start", "position")
+            .withColumn("start", F.col("run"))
+        )
+        return lines.where("run IS NULL").union(joined).select(self._lines.columns)
+
+
+def _with_names(rows: DataFrame) -> DataFrame:
+    named = rows.withColumn("header", split_fields(F.col("header")))
+    return with_unique_header(named, F.size("header"))
+
+
+def _lay_out(splits: DataFrame) -> _Layout:
+    layout = _Layout({}, {}, {})
+    in_order = sorted(splits.collect(), key=attrgetter("file_path", "start"))
+    for path, parts in groupby(in_order, attrgetter("file_path")):
+        is_open, run = False, 0
+        for split in parts:
+            if is_open:
+                layout.runs[path, run] = layout.runs[path, split.start] = run
+            else:
+                run = split.start
+            is_open = split.ends_open[is_open]
+            if not split.is_utf8:
+                layout.problems[path] = NOT_UTF8
+            elif split.first_record is not None:
+                layout.headers.setdefault(path, (run, split.first_record))
+            elif is_open and path not in layout.headers:
+                layout.problems.setdefault(path, "A quote in the header is not closed.")
+        if is_open:
+            layout.problems.setdefault(path, "A quote is never closed.")
+    return layout
+
+
+def _describe_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, pieces in _by_split(batches):
+        is_utf8, ends_open, first_record = True, [False, True], None
+        cutter = _RecordCutter()
+        for lines in pieces:
+            is_utf8 = is_utf8 and _is_utf8(lines)
+            ends_open = [bool(states[-1]) for states in _open_after(lines, ends_open)]
+            if is_utf8 and first_record is None and len(records := cutter.feed(lines)):
+                first_record = records[0].as_py()
+        facts = pa.RecordBatch.from_pylist([split | {"is_utf8": is_utf8, "ends_open": ends_open}])
+        yield facts.append_column("first_record", pa.array([first_record], pa.string()))
+
+
+def _cut_blocks(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    problems, headers = known.value
+    for split, pieces in _by_split(batches):
+        if (path := split["file_path"]) in problems:
+            continue
+        header_start, header = headers.get(path, (0, None))
+        header = None if split["start"] == header_start else header
+        for records in map(_RecordCutter().feed, pieces):
+            if header is None and len(records):
+                header, records = records[0].as_py(), records[1:]
+            if len(records):
+                bounds = [*range(0, len(records), BLOCK_ROWS), len(records)]
+                chunks = pa.ListArray.from_arrays(bounds, records)
+                about = {"file_path": [path] * len(chunks), "header": [header] * len(chunks)}
+                yield pa.record_batch(about | {"chunk": chunks})
+
+
+class _RecordCutter:
+    """Joins successive lines into records, holding back those of a record that is not complete."""
+
+    def __init__(self) -> None:
+        self.held: list[pa.Array] = []
+
+    def feed(self, lines: pa.Array) -> pa.Array:
+        """The records that these lines complete, without line ends and without empty ones."""
+        (is_open,) = _open_after(lines, [bool(self.held)])
+        ends = np.flatnonzero(~is_open) + 1 + sum(map(len, self.held))
+        self.held.append(lines)
+        if not len(ends):
+            return pa.array([], pa.string())
+        lines = pa.concat_arrays(self.held)
+        self.held = [lines[ends[-1] :]] if is_open[-1] else []
+        records = pc.binary_join(pa.ListArray.from_arrays(np.r_[0, ends], lines), b"\n")
+        records = pc.replace_substring_regex(records, r"\r$", "")
+        return records.filter(pc.not_equal(records, b"")).cast(pa.string())
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.Array]]]:
+    """Each split's ``file_path``, ``start`` and ``is_whole``, and its lines in pieces."""
+
+    def pieces() -> Iterator[tuple[dict, pa.Array]]:
+        for batch in batches:
+            splits, lines = batch.drop_columns("line"), batch["line"].cast(pa.binary())
+            differs = (pc.not_equal(key[1:], key[:-1]) for key in splits.columns[:2])
+            changes = np.flatnonzero(pc.or_(*differs)) + 1
+            for first, end in pairwise([0, *changes, batch.num_rows]):
+                yield splits.slice(first, 1).to_pylist()[0], lines[first:end]
+
+    for split, own in groupby(pieces(), itemgetter(0)):
+        yield split, map(itemgetter(1), own)
+
+
+def _open_after(lines: pa.Array, beginnings: Iterable[bool]) -> Iterator[np.ndarray]:
+    """Whether a quote is open after each line, for each case of whether one was before them."""
+    from_outside, from_inside = (
+        pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
+        for pattern in _ENDS_OPEN
     )
-    return files.agg(
-        F.min("has_header").alias("share_header"),
-        F.max("has_break").alias("have_breaks"),
-        F.max("file_size").alias("largest"),
-    ).first()
+    # Most lines leave either state as it was, and need no step of their own.
+    turns = from_outside | ~from_inside
+    steps = list(zip(from_outside[turns].tolist(), from_inside[turns].tolist()))
+    for is_open in beginnings:
+        states = accumulate(steps, lambda state, step: step[state], initial=is_open)
+        yield np.fromiter(states, bool)[np.cumsum(turns)]
+
+
+def _is_utf8(lines: pa.Array) -> bool:
+    try:
+        lines.cast(pa.string())
+    except pa.ArrowInvalid:
+        return False
+    return True

@@ -14,6 +14,7 @@ from tillcast.sources.scans import spread_blocks
 
 # The same dialect for Spark's reader and writer, which by default put a backslash before a quote.
 CSV_OPTIONS = {"header": True, "escape": '"'}
+NOT_UTF8 = "The text is not UTF-8."
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _QUOTED = r'"(?:[^"]++|"")*+"'
@@ -32,24 +33,35 @@ def csv_blocks(files: DataFrame) -> DataFrame:
     chunks = F.transform(starts, lambda start: F.struct(start, F.slice("lines", start, BLOCK_ROWS)))
     headed = split.select(
         "file_path",
-        F.when(F.col("lines").isNull(), "The text is not UTF-8.").alias("problem"),
+        F.when(F.col("lines").isNull(), NOT_UTF8).alias("problem"),
         F.coalesce(split_fields(F.get("lines", 0)), F.array()).alias("header"),
         F.coalesce("lines", F.array()).alias("lines"),
     ).select("file_path", "problem", "header", F.inline(chunks).alias("start", "chunk"))
 
-    def record(line: Column, offset: Column) -> Column:
-        row_no = F.col("start") + offset
-        return F.struct(row_no.alias("row_no"), split_fields(line).alias("cells"))
-
     return spread_blocks(headed, files, "start").select(
         "file_path",
         "problem",
         "header",
         F.lit(None).cast("array<string>").alias("stored_types"),
-        F.transform("chunk", record).alias("records"),
+        as_records(F.col("chunk"), F.col("start")).alias("records"),
     )
 
 
+def undecodable_files(files: DataFrame) -> DataFrame:
+    """``file_path`` and ``problem`` of the files of which :func:`csv_blocks` gives no record."""
+    faulty = files.where(~F.is_valid_utf8(F.col("file_body").cast("string")))
+    return faulty.select("file_path", F.lit(NOT_UTF8).alias("problem"))
+
+
+def as_records(lines: Column, first_row: Column) -> Column:
+    """The texts of successive records as a block's ``records``, numbered from ``first_row``."""
+
+    def record(line: Column, offset: Column) -> Column:
+        return F.struct((first_row + offset).alias("row_no"), split_fields(line).alias("cells"))
+
+    return F.transform(lines, record)
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, unquoted and untrimmed. An empty field, quoted or not, is null."""
 

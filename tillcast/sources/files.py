@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillcast.runtime import ship_with_tasks
 from tillcast.sources.scans import spread_files
-from tillcast.sources.storage import any_data_file
+from tillcast.sources.storage import is_file
 
 ship_with_tasks(__name__)
 
@@ -29,6 +29,9 @@ ORIGIN_COLUMNS = ("file_path", "row_no")
 FORMATS = {".xlsx": "excel", ".xls": "excel", ".csv": "csv", ".parquet": "parquet"}
 DEFAULT_FORMAT = "parquet"
 BLOCK_ROWS = 2_000
+# How much a stream takes at a time, and an age limit under which it passes over no file.
+BATCH_BYTES = 10 * 2**30
+ANY_FILE_AGE = "36500d"
 
 _TEXTS = pa.list_(pa.string())
 RECORD_TYPE = pa.struct([("row_no", pa.int32()), ("cells", _TEXTS)])
@@ -61,7 +64,7 @@ def open_files(spark: SparkSession, path: str) -> DataFrame:
     return found.select("path", "content").toDF(*FILE_COLUMNS)
 
 
-def watch_folder(spark: SparkSession, path: str, batch_bytes: int = 10 * 2**30) -> DataFrame:
+def watch_folder(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A stream of the files that appear under ``path``, about ``batch_bytes`` at a time.
 
     A file counts however old its modification time is. It must be complete when it appears.
@@ -72,7 +75,7 @@ def watch_folder(spark: SparkSession, path: str, batch_bytes: int = 10 * 2**30)
         schema="path string, modificationTime timestamp, length bigint, content binary",
         recursiveFileLookup=True,
         maxBytesPerTrigger=batch_bytes,
-        maxFileAge="36500d",
+        maxFileAge=ANY_FILE_AGE,
     )
     return found.select("path", "content").toDF(*FILE_COLUMNS)
 
@@ -82,30 +85,37 @@ def is_bundle(table: DataFrame) -> bool:
     return set(FILE_COLUMNS) <= set(table.columns)
 
 
-def format_of(spark: SparkSession, path: str) -> str:
-    """The format that the name of ``path`` implies, or else the name of a file in it."""
-    by_name = _format_by_name(path) or _format_by_name(any_data_file(spark, path) or "")
-    return by_name or DEFAULT_FORMAT
+def formats_in(spark: SparkSession, path: str) -> list[str]:
+    """The formats that the names of all files under ``path`` imply, or else that its own does."""
+    default = _format_by_name(path) or DEFAULT_FORMAT
+    if is_file(spark, path):
+        return [default]
+    names = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    formats = names.withColumnRenamed("path", "file_path").agg(F.collect_set(file_format(default)))
+    return sorted(formats.first()[0]) or [default]
 
 
-def file_format() -> Column:
+def file_format(default: str = DEFAULT_FORMAT) -> Column:
     """The format that ``file_path`` implies."""
     path = F.lower("file_path")
     known = [F.when(path.endswith(ending), name) for ending, name in FORMATS.items()]
-    return F.coalesce(*known, F.lit(DEFAULT_FORMAT))
+    return F.coalesce(*known, F.lit(default))
 
 
 def decode_files(files: DataFrame, decode: Callable[[bytes, str], Contents]) -> DataFrame:
     """Blocks from binary formats, given ``decode(body, file_format)``, which runs on executors.
 
-    A file for which ``decode`` raises ``ValueError`` gives one empty block with the ``problem``.
+    A file on which ``decode`` fails gives one empty block with the ``problem``. Only a lack of
+    memory, which is no fault of the file, fails the task.
     """
 
     def blocks_of(path: str, body: bytes, kind: str) -> Iterator[pa.RecordBatch]:
         try:
             contents, problem = decode(body, kind), None
-        except ValueError as error:
-            contents, problem = Contents([], None, []), str(error)
+        except MemoryError:
+            raise
+        except Exception as error:
+            contents, problem = Contents([], None, []), str(error) or type(error).__name__
         about_file = [[path], [problem], [contents.header], [contents.stored_types]]
         for records in contents.blocks or [pa.array([], RECORD_TYPE)]:
             block = pa.ListArray.from_arrays([0, len(records)], records)

@@ -20,7 +20,7 @@ def as_table(blocks: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     if not columns:
         longest_record = F.array_max(F.transform("records", lambda row: F.size(row["cells"])))
         blocks = with_unique_header(blocks, F.greatest(F.size("header"), longest_record))
-        columns = _all_headers(blocks)
+        columns = all_headers(blocks)
     header = F.transform("header", lambda name: F.lower(name))
     wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
@@ -48,7 +48,7 @@ def with_unique_header(blocks: DataFrame, width: Column) -> DataFrame:
     return padded.withColumn("header", F.transform("header", unique_name))
 
 
-def _all_headers(blocks: DataFrame) -> list[str]:
+def all_headers(blocks: DataFrame) -> list[str]:
     """Every header that occurs, in their usual order. A table needs at least one."""
     places = blocks.select(F.posexplode_outer("header").alias("place", "name")).dropna()
     usual = places.groupBy("name").agg(F.avg("place").alias("place"))

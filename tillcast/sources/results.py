@@ -48,10 +48,10 @@ class ResultsFolder:
         return f"{self.root}/staging"
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Replace a folder with CSV files that each have a header and, by name, follow the rows."""
     untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    table.write.csv(path, mode="overwrite", **CSV_OPTIONS, **untrimmed)
+    table.write.csv(path, mode=mode, **CSV_OPTIONS, **untrimmed)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -61,12 +61,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.csv(path, schema, multiLine=has_text, **_READ_OPTIONS)
 
 
-def read_csv_texts(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share a header but may come from any program, under lower-case names."""
-    texts = spark.read.csv(path, multiLine=True, **_READ_OPTIONS)
-    return texts.toDF(*[name.lower() for name in texts.columns])
-
-
 def write_parquet(table: DataFrame, path: str) -> DataFrame:
     """Replace a folder with the table as Parquet, and return that stored copy."""
     table.write.parquet(path, mode="overwrite")

@@ -34,6 +34,15 @@ def spread_blocks(blocks: DataFrame, files: DataFrame, first_row: Column | str)
     return blocks.repartition(max(tasks, cores), "file_path", first_row)
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The same scan, divided among tasks in one way however often it is read. Nothing is stored.
+
+    Spark otherwise divides files anew for each action, by the number of cores at that moment.
+    """
+    rows, spark = scan._jdf, scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def _tasks_and_cores(scan: DataFrame) -> tuple[float, int]:
     tasks = math.inf if scan.isStreaming else scan.rdd.getNumPartitions()
     return tasks, scan.sparkSession.sparkContext.defaultParallelism

@@ -1,7 +1,6 @@
 """Folders on any file system that Spark can reach. Nothing here removes a file."""
 
-import time
-from collections.abc import Sequence
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,27 +15,35 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def any_data_file(spark: SparkSession, path: str) -> str | None:
-    """The name of some file under ``path`` that Spark would read, found without a full listing."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def watchable(spark: SparkSession, path: str) -> str:
+    """``path`` as a stream can watch it, which for a single file is a pattern that matches it."""
+    return re.sub(r"([^/]+)\Z", r"{\1}", path) if is_file(spark, path) else path
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a file that Spark would read, found without a full listing."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return None
+        return False
     entries = file_system.listStatusIterator(location)
     while entries.hasNext():
         entry = entries.next()
-        name = entry.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        if found := name if entry.isFile() else any_data_file(spark, entry.getPath().toString()):
-            return found
-    return None
-
-
-def date_in_order(spark: SparkSession, files: Sequence[str]) -> None:
-    """Give files rising modification times, by which a stream orders them."""
-    for second, file in enumerate(files, int(time.time()) - len(files)):
-        file_system, location = _locate(spark, file)
-        file_system.setTimes(location, second * 1000, -1)
+        is_hidden = entry.getPath().getName().startswith(("_", "."))
+        if not is_hidden and (entry.isFile() or has_data(spark, entry.getPath().toString())):
+            return True
+    return False
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillcast.sources.storage import MARK_SUCCESS, date_in_order, matching
+from tillcast.sources.files import ANY_FILE_AGE, BATCH_BYTES
+from tillcast.sources.storage import matching, total_bytes, watchable
 
 _WATCH_SECONDS = 1
 _ROWS_WORTH_A_TASK = 60_000
@@ -48,27 +50,35 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
 
 
 def replay(
-    spark: SparkSession, path: str, schema: str, staging: str, batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    staging: str,
+    max_batch_bytes: int = BATCH_BYTES,
+    batches: int = 3,
 ) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches, to backfill a stream job.
+    """A stored Parquet table as a stream, to backfill a stream job. A resumed one gets new files.
 
-    Spark batches a stream by whole files. A table with enough files is read in place. Any other
-    is first cut into more files in ``staging``, which a resumed job finds there again.
+    Batches take up to ``max_batch_bytes`` of the table, and a smaller table comes in about
+    ``batches`` of them. Spark batches by whole files, so files that fit a batch are read in
+    place, and larger ones are first cut into pieces in ``staging``, which come alongside.
     """
-    table = spark.read.schema(schema).parquet(path)
-    files = table.inputFiles()
-    if len(files) < batches:
-        if not matching(spark, f"{staging}/_SUCCESS"):
-            _copy_in_pieces(table, staging, batches)
-        path, files = staging, matching(spark, f"{staging}/*.parquet")
-    files_per_batch = math.ceil(len(files) / batches)
-    return spark.readStream.load(path, "parquet", schema, maxFilesPerTrigger=files_per_batch)
-
-
-def _copy_in_pieces(table: DataFrame, path: str, batches: int) -> None:
-    """Write up to one file per core and batch, dated so that they arrive in the table's order."""
-    spark, batch_rows = table.sparkSession, math.ceil(table.count() / batches)
+    table_bytes = max(total_bytes(spark, path), 1)
+    batch_bytes = min(max_batch_bytes, math.ceil(table_bytes / batches))
+    # The first run's folder name records which files count as large, so none ever changes sides.
+    recorded = matching(spark, f"{staging}/above-*")
+    large_bytes = int(recorded[0].rpartition("-")[2]) if recorded else batch_bytes
+    folder, is_large = f"{staging}/above-{large_bytes}", F.col("_metadata.file_size") > large_bytes
+
+    def arrivals(source: str, **limit: int) -> DataFrame:
+        return spark.readStream.load(source, "parquet", schema, maxFileAge=ANY_FILE_AGE, **limit)
+
+    table_rows = spark.read.schema(schema).parquet(path).count()
+    batch_rows = max(math.ceil(table_rows * min(max_batch_bytes / table_bytes, 1 / batches)), 1)
     pieces = min(spark.sparkContext.defaultParallelism, batch_rows // _ROWS_WORTH_A_TASK + 1)
-    writer = table.write.options(**MARK_SUCCESS, maxRecordsPerFile=math.ceil(batch_rows / pieces))
-    writer.parquet(path, mode="overwrite")
-    date_in_order(spark, sorted(matching(spark, f"{path}/*.parquet")))
+    source = watchable(spark, path)
+    output = {"path": f"{folder}/pieces", "maxRecordsPerFile": math.ceil(batch_rows / pieces)}
+    cutter = arrivals(source).where(is_large).writeStream.format("parquet").options(**output)
+    start(cutter, f"{folder}/checkpoint").awaitTermination()
+    in_place = arrivals(source, maxBytesPerTrigger=batch_bytes).where(~is_large)
+    return in_place.union(arrivals(f"{folder}/pieces", maxFilesPerTrigger=pieces))
