@@ -1,6 +1,7 @@
 """Tables that are kept load by load, through stops and repeats."""
 
 from datetime import datetime
+from decimal import Decimal
 from math import inf, nan
 
 import pytest
@@ -11,9 +12,9 @@ from tests.support.stops import stopped
 from tillcast.jobs.incremental import FeatureTable, ForecastTable, InvoiceLedger
 from tillcast.operators.features import History, with_features
 from tillcast.operators.future import advance_tails, series_tails
-from tillcast.operators.keyed import NO_KEYS, restrict_to
-from tillcast.operators.revisions import context_starts
-from tillcast.operators.series import daily_totals, dense_series, exact_revenue
+from tillcast.operators.keyed import NO_KEYS
+from tillcast.operators.revisions import stored_days, with_stretches
+from tillcast.operators.series import dense_series, exact_revenue
 from tillcast.sources.loads import AppendTable, UpsertTable
 
 # With about two lines per store and load, series begin, end and gain days in every possible way.
@@ -63,8 +64,20 @@ def test_the_ledger_counts_each_line_once_across_snapshots(spark, tmp_path):
         ledger.add(load_id, transactions(spark, [*again, sale(2 + load_id, 1)]))
     assert ledger.invoices.snapshots.loads() == [1, 3]
     for merged in range(3):
-        own_days = [(1, day(2 + load_id), 1.0, 1, 1) for load_id in range(merged + 1, 4)]
-        assert_rows(ledger.days_changed_after(merged), [(None, day(1), 0.02, 8, 2), *own_days])
+        own_days = [(1, day(2 + load_id), 1, 1, 1) for load_id in range(merged + 1, 4)]
+        known_day = None, day(1), Decimal("0.004") * len(own_days), 2 * len(own_days), 0
+        assert_rows(ledger.additions_after(merged, up_to=3), [known_day, *own_days])
+
+
+def test_only_the_months_that_loads_keep_touching_are_compacted(spark, tmp_path):
+    columns = "date date, total long"
+    schema = frame(spark, [], columns).schema
+    table = UpsertTable(spark, str(tmp_path), schema, ["date"], {"total": "sum"}, 2)
+    for load_id, days in enumerate([(1, 40, 70), (70,), (70,), (40, 70)]):
+        table.upsert(load_id, frame(spark, [(day(number), 1) for number in days], columns))
+    assert sorted(table.snapshots.parts()) == [(1, 202403), (3, 202402), (3, 202403)]
+    assert_rows(table.read(), [(day(1), 1), (day(40), 2), (day(70), 4)])
+    assert_rows(table.read(as_of_load=2, months=[202402, 202403]), [(day(40), 1), (day(70), 3)])
 
 
 def test_a_merge_changes_exactly_the_rows_that_late_lines_reach(spark, tmp_path):
@@ -88,16 +101,36 @@ def test_a_merge_changes_exactly_the_rows_that_late_lines_reach(spark, tmp_path)
     assert table.table.changes.read_loads([1]).count() == len(wanted)
 
 
-def test_a_merge_needs_only_the_week_before_a_change(spark, tmp_path):
-    first = [*random_sales(days=40), *(sale(40, 1, store) for store in (None, 1, 2))]
-    late = [sale(20, 7, None), sale(33, 7, None), sale(60, 7, 1)]
+def test_a_change_needs_only_the_stored_days_within_its_reach(spark):
+    changes = {None: (20, 33, 70), 1: (130,), 2: (-5,), 3: (3, 99)}
+    rows = [(store, day(n), day(1), day(100)) for store, days in changes.items() for n in days]
+    rows.append((4, day(5), None, None))
+    changed = frame(spark, rows, "store_id long, date date, min_date date, max_date date")
+    needed = stored_days(with_stretches(changed, STORE, 7, counts_days=True), STORE)
+    spans = [(None, 13, 40), (None, 63, 77), (1, 94, 100), (2, 1, 100), (3, 1, 10), (3, 92, 100)]
+    wanted = [(store, day(n)) for store, first, last in spans for n in range(first, last + 1)]
+    assert_rows(needed.drop("since"), wanted)
+
+
+def test_a_small_load_with_one_old_line_opens_only_the_months_it_can_change(spark, tmp_path):
+    first = [sale(number, 2, store) for store in (None, 1) for number in range(1, 350, 3)]
+    late = [sale(46, 7, 1), sale(352, 7, 1), sale(349, "0.001", None), sale(349, 0, None, "A", -1)]
     table = FeatureTable(spark, str(tmp_path), STORE_SCHEMA)
     table.merge(0, transactions(spark, first))
-    starts = context_starts(table.read(), daily_totals(transactions(spark, late), STORE), STORE, 7)
-    assert_rows(starts, [(None, day(13)), (1, day(34))])
 
+    # Every month but February and December is made unreadable for the time of the merge.
+    files = set(tmp_path.glob("*/changes/*/year_month=*/*.parquet"))
+    files -= set(tmp_path.glob("*/changes/*/year_month=2024[01]2/*.parquet"))
+    others = {file: file.read_bytes() for file in files}
+    assert len(others) == 2 * 10
+    for file in others:
+        file.write_bytes(b"unreadable")
     table.merge(1, transactions(spark, late))
+    for file, body in others.items():
+        file.write_bytes(body)
+
     assert_rows(table.read().drop("merge_action"), fresh_build(spark, first + late, STORE))
+    assert table.read().where("store_id IS NULL AND merge_action <> 'unchanged'").isEmpty()
 
 
 def test_merges_of_many_sparse_series_equal_fresh_builds(spark, tmp_path):
@@ -121,7 +154,7 @@ def test_advanced_tails_equal_those_of_the_whole_series(spark):
         exact_revenue(transactions(spark, sales), STORE) for sales in (first, later, first + later)
     )
     advanced = advance_tails(series_tails(old, STORE, history), added, STORE, history)
-    assert_rows(advanced, restrict_to(series_tails(whole, STORE, history), added, STORE))
+    assert_rows(advanced, series_tails(whole, STORE, history))
 
 
 def test_a_stopped_or_repeated_merge_counts_every_line_once(spark, tmp_path):

@@ -1,38 +1,40 @@
 """Stored tables that take one load of new and late rows at a time.
 
 A load is known by its id, a number that rises from load to load. Applying a load again changes
-nothing, and a load that was stopped at any point is finished by applying it again.
+nothing, and a load that was stopped at any point is finished by applying it again. All tables
+are kept by month, and a load opens only the months that it can change.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.functions.numbers import to_revenue
 from tillcast.operators.features import THROUGH_TODAY, History, with_features
-from tillcast.operators.keyed import attach, keyed_schema, restrict_to
+from tillcast.operators.keyed import attach, join_on_keys, keyed_schema, restrict_to
 from tillcast.operators.revisions import (
-    context_starts,
+    FORECAST_TYPE,
+    daily_additions,
     forecast_rank,
     revise_series,
+    stored_days,
     usable_forecasts,
-    within_dates_of,
+    with_stretches,
 )
-from tillcast.operators.series import by_day, fill_gaps, invoice_count, net_quantity, net_revenue
+from tillcast.operators.series import by_day, exact_quantity, fill_gaps, series_bounds
 from tillcast.runtime import cached
-from tillcast.sources.loads import NO_LOAD, UpsertTable
+from tillcast.sources.loads import NO_LOAD, UpsertTable, month_of, months_of
 
-DAILY_COLUMNS = "date date, daily_revenue double, daily_quantity bigint, num_transactions bigint"
+# What loads add to each day. Revenue is kept unrounded, so that it is rounded only once.
+ADDITION_COLUMNS = """
+    date date, exact_revenue decimal(38,4), daily_quantity bigint, num_transactions bigint"""
 
 
 class InvoiceLedger:
-    """Exact totals per series, day and invoice, from which any day can be summed up again.
-
-    Daily totals alone cannot be updated: they are rounded, and do not say which invoices they
-    have counted.
-    """
+    """Exact totals per series, day and invoice, which tell a day's new invoices from known ones."""
 
     def __init__(
         self,
@@ -41,40 +43,43 @@ class InvoiceLedger:
         key_schema: T.StructType,
         loads_per_snapshot: int = 100,
     ) -> None:
-        columns = "date date, invoice_no string, line_total decimal(38,4), quantity bigint"
+        columns = "date date, invoice_no string, line_total decimal(38,4), quantity decimal(38,0)"
         self.keys = key_schema.names
         self.invoices = UpsertTable(
             spark,
             path,
             keyed_schema(key_schema, columns),
             key=[*self.keys, "date", "invoice_no"],
-            order=["date"],
-            additive=True,
+            combine={"line_total": "sum", "quantity": "sum"},
             loads_per_snapshot=loads_per_snapshot,
         )
 
     def add(self, load_id: int, lines: DataFrame) -> None:
         """Record a load of transactions, unless that load is there already."""
         totals = by_day(lines, [*self.keys, "invoice_no"]).agg(
-            F.sum("line_total").alias("line_total"), F.sum("quantity").alias("quantity")
+            F.sum("line_total").alias("line_total"), exact_quantity()
         )
         self.invoices.upsert(load_id, totals)
 
-    def days_changed_after(self, load_id: int) -> DataFrame:
-        """Current daily totals of just the days that got lines in later loads."""
-        day, changes = [*self.keys, "date"], self.invoices.changes
-        invoices = changes.read_loads(changes.loads(after=load_id))
-        if load_id != NO_LOAD:
-            earlier = within_dates_of(self.invoices.versions(load_id), invoices)
-            invoices = invoices.union(restrict_to(earlier, invoices, day))
-        return invoices.groupBy(*day).agg(net_revenue(), net_quantity(), invoice_count())
+    def additions_after(self, load_id: int, up_to: int) -> DataFrame:
+        """What the later loads add to each day. Earlier invoices are read only on their dates."""
+        changes = self.invoices.changes
+        arrived = changes.read_loads([load for load in changes.loads(load_id) if load <= up_to])
+        if load_id == NO_LOAD:
+            return daily_additions(arrived, arrived.where("false"), self.keys)
+        touched = F.collect_set(month_of("date")), F.collect_set(F.unix_date("date"))
+        months, days = arrived.agg(*touched).first()
+        dates = ", ".join(f"date_from_unix_date({day})" for day in days) or "NULL"
+        known = self.invoices.versions(load_id, months).where(f"date IN ({dates})")
+        return daily_additions(arrived, known, self.keys)
 
 
 class SeriesTable:
-    """Gap-free daily series whose other ``columns`` are derived from their measures.
+    """Gap-free daily series whose other ``columns`` are derived from their summed measures.
 
-    ``derive`` may look ``reach`` days back. A load works only on each series' days from its
-    first change on, and writes only the rows that then differ.
+    ``derive(series, keys)`` may look ``reach`` days back. A load works only on the days within
+    that reach of its own, and writes only the rows that then differ. ``bounds`` holds each
+    series' first and last date, so that these days are known without reading the table.
     """
 
     def __init__(
@@ -83,41 +88,50 @@ class SeriesTable:
         path: str,
         key_schema: T.StructType,
         columns: str,
-        derive: Callable[[DataFrame], DataFrame],
+        derive: Callable[[DataFrame, Sequence[str]], DataFrame],
         reach: int,
     ) -> None:
-        schema = keyed_schema(key_schema, f"{columns}, is_inserted boolean, last_change bigint")
+        schema = keyed_schema(key_schema, f"{columns}, merge_action string, last_change bigint")
+        ends = keyed_schema(key_schema, "min_date date, max_date date")
+        widest = {"min_date": "min", "max_date": "max"}
         self.keys, self.derive, self.reach = key_schema.names, derive, reach
         self.table = UpsertTable(spark, path, schema, [*self.keys, "date"])
+        self.bounds = UpsertTable(spark, f"{path}_bounds", ends, self.keys, widest)
 
-    def revise(self, load_id: int, changed: DataFrame, additive: bool = False) -> None:
-        """Give the days in ``changed`` those measures or, if ``additive``, add those to theirs."""
+    def add(self, load_id: int, additions: DataFrame) -> None:
+        """Add the measures in ``additions``, among them ``exact_revenue``, to those of its days."""
         last_load = self.table.last_load()
-        if last_load == NO_LOAD:
-            rows = self.derive(fill_gaps(changed, self.keys))
-            self._store(load_id, rows.withColumn("is_inserted", F.lit(True)))
-        elif load_id > last_load:
-            starts = context_starts(self.table.versions(), changed, self.keys, self.reach)
-            with cached(changed), cached(starts):
-                stored = self._rows_since(starts)
-                rows = revise_series(stored, changed, self.keys, self.derive, additive)
-                self._store(load_id, rows)
+        if NO_LOAD < load_id <= last_load:
+            return
+        with cached(additions):
+            self.bounds.upsert(load_id, series_bounds(additions, self.keys))
+            if last_load == NO_LOAD:
+                rows = self._derive(fill_gaps(additions, self.keys), self.keys)
+                self._store(load_id, rows.withColumn("merge_action", F.lit("inserted")))
+            else:
+                self._revise(load_id, additions, last_load)
 
     def read(self) -> DataFrame:
         """All rows, with the last load's ``merge_action``: inserted, updated or unchanged."""
-        action = (
-            F.when(F.col("last_change") < self.table.last_load(), "unchanged")
-            .when(F.col("is_inserted"), "inserted")
-            .otherwise("updated")
-        )
+        is_settled = F.col("last_change") < self.table.last_load()
+        action = F.when(is_settled, "unchanged").otherwise(F.col("merge_action"))
         rows = self.table.read().withColumn("merge_action", action)
-        return rows.drop("is_inserted", "last_change")
-
-    def _rows_since(self, starts: DataFrame) -> DataFrame:
-        # Once it knows their size, Spark can broadcast the starts instead of shuffling the table.
-        starts.count()
-        rows = self.table.read(lambda rows: attach(rows, starts, self.keys).where("date >= since"))
-        return rows.drop("is_inserted", "last_change")
+        return rows.drop("exact_revenue", "last_change")
+
+    def _revise(self, load_id: int, additions: DataFrame, last_load: int) -> None:
+        keys, day = self.keys, [*self.keys, "date"]
+        bounds = self.bounds.read(lambda ends: restrict_to(ends, additions, keys), last_load)
+        counts_days = "day_index" in self.table.schema.names
+        changed = with_stretches(attach(additions, bounds, keys), keys, self.reach, counts_days)
+        with cached(changed), cached(stored_days(changed, keys)) as needed:
+            on_needed_days = partial(restrict_to, wanted=needed, keys=day)
+            rows = self.table.read(on_needed_days, months=months_of(needed))
+            stored = join_on_keys(rows.drop("merge_action", "last_change"), needed, day, "inner")
+            added = changed.select(*additions.columns, "since")
+            self._store(load_id, revise_series(stored, added, [*keys, "since"], self._derive))
+
+    def _derive(self, series: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self.derive(series.withColumn("daily_revenue", to_revenue("exact_revenue")), keys)
 
     def _store(self, load_id: int, rows: DataFrame) -> None:
         self.table.upsert(load_id, rows.withColumn("last_change", F.lit(load_id).cast("long")))
@@ -134,43 +148,38 @@ class FeatureTable(SeriesTable):
         history: History = THROUGH_TODAY,
     ) -> None:
         features = ", ".join(f"{name} double" for name in history.features)
-        columns = f"{DAILY_COLUMNS}, day_index double, month int, day_of_week int, {features}"
-        derive = partial(with_features, keys=key_schema.names, history=history)
+        columns = f"""
+            date date, exact_revenue decimal(38,4), daily_revenue double, daily_quantity bigint,
+            num_transactions bigint, day_index double, month int, day_of_week int, {features}"""
+        derive = partial(with_features, history=history)
         super().__init__(spark, f"{folder}/features", key_schema, columns, derive, history.reach)
         self.ledger = InvoiceLedger(spark, f"{folder}/invoices", key_schema)
 
     def merge(self, load_id: int, lines: DataFrame) -> None:
         """Upsert the rows that a load of transactions inserts or changes, and no others."""
         self.ledger.add(load_id, lines)
-        self.revise(load_id, self.ledger.days_changed_after(self.table.last_load()))
+        self.add(load_id, self.ledger.additions_after(self.table.last_load(), up_to=load_id))
 
 
 class ForecastTable:
     """The current forecast for each series and day, out of overlapping uploads.
 
-    The latest upload wins wherever it stands in the order of loads, so loads need no id.
+    The latest upload wins wherever it stands in the order of loads. So loads need no id, and
+    applying one reads nothing that is stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, key_schema: T.StructType) -> None:
-        columns = "date date, prediction double, upload_id bigint, uploaded_at timestamp"
         self.keys, self.day = key_schema.names, [*key_schema.names, "date"]
-        schema = keyed_schema(key_schema, columns)
-        self.table = UpsertTable(spark, path, schema, self.day, order=["date"])
+        schema = keyed_schema(key_schema, f"date date, forecast {FORECAST_TYPE}")
+        self.table = UpsertTable(spark, path, schema, self.day, {"forecast": "max"})
 
     def apply(self, forecasts: DataFrame) -> None:
-        """Upsert those of ``forecasts`` that beat the stored ones."""
-
-        def ranked(rows: DataFrame, is_stored: bool) -> DataFrame:
-            rank = forecast_rank(F.lit(is_stored).alias("is_stored"))
-            return rows.select(*self.day, rank.alias("forecast"))
-
-        offered = usable_forecasts(forecasts, self.keys)
-        stored = self.table.read(lambda rows: within_dates_of(rows, offered))
-        candidates = ranked(offered, is_stored=False).union(ranked(stored, is_stored=True))
-        winners = candidates.groupBy(*self.day).agg(F.max("forecast").alias("forecast"))
-        changes = winners.select(*self.day, "forecast.*").where("NOT is_stored")
-        self.table.upsert(self.table.last_load() + 1, changes)
+        """Upsert the best of ``forecasts`` for each series and day."""
+        offered = usable_forecasts(forecasts, self.keys).groupBy(*self.day)
+        best = offered.agg(F.max(forecast_rank()).alias("forecast"))
+        self.table.upsert(self.table.last_load() + 1, best)
 
     def read(self) -> DataFrame:
         """The winning forecast of every series and day."""
-        return self.table.read()
+        facts = ("forecast.prediction", "forecast.upload_id", "forecast.uploaded_at")
+        return self.table.read().select(*self.day, *facts)

@@ -1,6 +1,7 @@
 """From raw sales lines of any schema to typed transactions. No step here shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import astuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tillcast.functions.names import named, quoted
 from tillcast.functions.numbers import AMOUNT_TYPE, to_price, to_quantity
 from tillcast.functions.times import as_utc, to_instant
 from tillcast.operators.roles import Roles, find_roles
+from tillcast.runtime import cached
 
 TRANSACTION_COLUMNS = ("invoice_no", "ts", "quantity", "unit_price", "line_total")
 # Why a line is dropped; the first that applies counts.
@@ -30,8 +32,7 @@ def clean_lines(
     Returns, free lines and repeated lines stay. The result has ``invoice_no``, ``ts``,
     ``quantity``, ``unit_price`` and the exact ``line_total``, then the feed's other columns.
     """
-    lines = assess_lines(raw, roles, extra_formats)
-    return lines.where("rejected_for IS NULL").drop("rejected_for")
+    return _kept(assess_lines(raw, roles, extra_formats))
 
 
 def assess_lines(
@@ -39,8 +40,29 @@ def assess_lines(
 ) -> DataFrame:
     """Every line as a transaction, with ``rejected_for`` null on those that cleaning keeps."""
     roles = find_roles(raw.schema, roles)
-    others = [field for field in raw.schema if field.name not in astuple(roles)]
-    return _with_readings(raw, roles, extra_formats).select(
+    return _assessed(_with_readings(raw, roles, extra_formats), raw.schema, roles)
+
+
+def dropped_lines(
+    raw: DataFrame, roles: Roles = Roles(), extra_formats: Sequence[str] = ()
+) -> DataFrame:
+    """The raw lines that :func:`clean_lines` leaves out, each with its first ``reason``."""
+    return _dropped(_with_readings(raw, find_roles(raw.schema, roles), extra_formats), raw.schema)
+
+
+@contextmanager
+def clean_and_dropped_lines(
+    raw: DataFrame, roles: Roles = Roles(), extra_formats: Sequence[str] = ()
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """:func:`clean_lines` and :func:`dropped_lines`, which inside the block share one parse."""
+    roles = find_roles(raw.schema, roles)
+    with cached(_with_readings(raw, roles, extra_formats)) as lines:
+        yield _kept(_assessed(lines, raw.schema, roles)), _dropped(lines, raw.schema)
+
+
+def _assessed(lines: DataFrame, feed: T.StructType, roles: Roles) -> DataFrame:
+    others = [field for field in feed if field.name not in astuple(roles)]
+    return lines.select(
         F.expr(f"string({quoted(roles.invoice)}) AS invoice_no"),
         F.expr("_ts AS ts"),
         F.expr("_quantity AS quantity"),
@@ -51,12 +73,12 @@ def assess_lines(
     )
 
 
-def dropped_lines(
-    raw: DataFrame, roles: Roles = Roles(), extra_formats: Sequence[str] = ()
-) -> DataFrame:
-    """The raw lines that :func:`clean_lines` leaves out, each with its first ``reason``."""
-    lines = _with_readings(raw, find_roles(raw.schema, roles), extra_formats)
-    unchanged = [_passed_through(field, ("reason",)) for field in raw.schema]
+def _kept(assessed: DataFrame) -> DataFrame:
+    return assessed.where("rejected_for IS NULL").drop("rejected_for")
+
+
+def _dropped(lines: DataFrame, feed: T.StructType) -> DataFrame:
+    unchanged = [_passed_through(field, ("reason",)) for field in feed]
     return lines.select(*unchanged, _rejection().alias("reason")).where("reason IS NOT NULL")
 
 

@@ -61,7 +61,7 @@ def series_tails(
 def advance_tails(
     tails: DataFrame, added: DataFrame, keys: Sequence[str] = (), history: History = BEFORE_TODAY
 ) -> DataFrame:
-    """The new tails of the series to which ``added`` brings amounts, on old days or new ones.
+    """The tails of all these series once ``added`` has brought amounts, on old days or new ones.
 
     A series' last day never moves back, so its old tail and the additions hold every value of
     its new tail, and the rest of the series is not needed.
@@ -73,11 +73,9 @@ def advance_tails(
         .where("date >= min_date")
     )
     amounts = [
-        added.select(*keys, "date", measure, F.lit(True).alias("_is_new")),
+        added.select(*keys, "date", measure),
         remembered.select(*keys, "date", measure),
         tails.select(*keys, F.col("min_date").alias("date")),
     ]
     days = gather_series(stack(amounts), keys).groupBy(*keys, "date")
-    totals = days.agg(F.sum(measure).alias(measure), F.max("_is_new").alias("_is_new"))
-    touched = totals.withColumn("_is_new", F.max("_is_new").over(whole_series(keys)))
-    return series_tails(touched.where("_is_new"), keys, history)
+    return series_tails(days.agg(F.sum(measure).alias(measure)), keys, history)

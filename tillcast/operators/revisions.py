@@ -1,65 +1,90 @@
 """Working out what new rows change in a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import is_finite
-from tillcast.operators.keyed import by_date, side_by_side
-from tillcast.operators.series import fill_gaps
+from tillcast.operators.keyed import by_date, restrict_to, side_by_side, stack
+from tillcast.operators.series import exact_quantity, fill_gaps, net_quantity
 
-# Of two forecasts for one series and day, the greater in these columns is the current one.
-FORECAST_PRECEDENCE = ("uploaded_at", "upload_id", "prediction")
+# Of two forecasts for one series and day, the greater in these fields is the current one.
+FORECAST_TYPE = "struct<uploaded_at: timestamp, upload_id: bigint, prediction: double>"
 
 
-def within_dates_of(table: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows from the first to the last date of ``other``, as a filter that reaches the scan."""
-    ends = other.selectExpr("unix_date(min(date))", "unix_date(max(date))").first()
-    return table.where(F.col("date").between(*(F.date_from_unix_date(F.lit(day)) for day in ends)))
+def daily_additions(arrived: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What invoice totals that ``arrived`` add to each day. ``known`` invoices count no more."""
+    day = [*keys, "date"]
+    seen = restrict_to(known.select(*day, "invoice_no"), arrived, day)
+    invoices = (
+        stack([arrived, seen.withColumn("is_known", F.lit(True))])
+        .groupBy(*day, "invoice_no")
+        .agg(F.sum("line_total").alias("total"), exact_quantity(), F.max("is_known").alias("known"))
+    )
+    new_invoices = F.count_if(F.isnull("known")).alias("num_transactions")
+    revenue = F.sum("total").alias("exact_revenue")
+    return invoices.groupBy(*day).agg(revenue, net_quantity(), new_invoices)
 
 
-def context_starts(
-    stored: DataFrame, changed: DataFrame, keys: Sequence[str], reach: int
+def with_stretches(
+    changed: DataFrame, keys: Sequence[str], reach: int, counts_days: bool
 ) -> DataFrame:
-    """For each series in ``changed``, the date ``since`` which its stored rows are needed.
+    """Add ``since`` and ``until``: the stretch of days to work on again for each changed day.
 
-    That is ``reach`` days before its first changed day, or before the gap that leads up to it.
+    ``changed`` carries the stored ``min_date`` and ``max_date`` of its series, null for a new
+    one. A stretch spans ``reach`` days to both sides, and any gap up to the stored days. If the
+    table ``counts_days`` from the first, an earlier first day reaches them all. Overlapping
+    stretches share their ``since``.
     """
-    ends = [
-        changed.groupBy(*keys).agg(F.min("date").alias("first_change")),
-        stored.groupBy(*keys).agg(F.date_add(F.max("date"), 1).alias("first_new_day")),
-    ]
-    since = F.date_sub(F.least("first_change", "first_new_day"), reach).alias("since")
-    return side_by_side(ends, keys).where("first_change IS NOT NULL").select(*keys, since)
+    date, in_order = F.col("date"), by_date(keys)
+    first_new = F.when(F.isnull("max_date"), F.first("date").over(in_order))
+    since = F.date_sub(F.least(date, F.date_add("max_date", 1), first_new), reach)
+    is_shifting = (date < F.col("min_date")) & F.lit(counts_days)
+    reached = F.date_add(F.greatest(date, "min_date"), reach)
+    until = F.when(is_shifting, F.col("max_date")).otherwise(reached)
+    covered = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        changed.withColumns({"since": since, "until": until})
+        .withColumn("since", F.when(F.col("since") <= covered, None).otherwise(F.col("since")))
+        .withColumn("since", F.max("since").over(in_order))
+    )
+
+
+def stored_days(changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each stored ``date`` that lies in a stretch of :func:`with_stretches`, with its ``since``."""
+    first, last = F.min(F.greatest("since", "min_date")), F.max(F.least("until", "max_date"))
+    stretches = changed.where("min_date IS NOT NULL").groupBy(*keys, "since")
+    dates = stretches.agg(F.sequence(first, last).alias("dates"))
+    return dates.select(*keys, "since", F.explode("dates").alias("date"))
 
 
 def revise_series(
     stored: DataFrame,
-    changed: DataFrame,
+    additions: DataFrame,
     keys: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
-    additive: bool = False,
+    derive: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> DataFrame:
-    """The rows to upsert into a stored table of gap-free series after some days changed.
+    """The rows to upsert into a table of gap-free series once some days have got ``additions``.
 
-    ``changed`` holds those days' new measures or, if ``additive``, what to add to them.
-    ``stored`` holds their series from :func:`context_starts` on, and ``derive`` computes the
-    table's other columns from the measures. A late line can revise later lags, open a new gap
-    or move the first day, so the rows are derived afresh and compared. Only those that differ
-    are returned, with ``is_inserted`` true where ``stored`` lacks them.
+    Here ``keys`` name a stretch, ``stored`` holds its :func:`stored_days`, and ``derive``
+    computes the table's other columns from the measures. A late line can revise later lags, open
+    a new gap or move the first day, so the rows are derived afresh and compared. Only those that
+    differ are returned, with a ``merge_action`` that ignores changes too small to be reported.
     """
-    measures = [name for name in changed.columns if name not in (*keys, "date")]
+    measures = [name for name in additions.columns if name not in (*keys, "date")]
     before = {name: f"_old_{name}" for name in stored.columns if name not in (*keys, "date")}
-    days = side_by_side([stored.withColumnsRenamed(before), changed], keys, "date")
+    days = side_by_side([stored.withColumnsRenamed(before), additions], keys, "date")
+
+    def summed(name: str) -> Column:
+        return F.coalesce(F.col(name) + F.col(before[name]), name, before[name])
 
-    def revised(name: str) -> Column:
-        either = F.coalesce(name, before[name])
-        return F.coalesce(F.col(name) + F.col(before[name]), either) if additive else either
+    def same(names: Iterable[str]) -> Column:
+        return F.expr(" AND ".join(f"`{name}` <=> `{before[name]}`" for name in names))
 
     marks = {"_is_changed": F.isnotnull(measures[0])}
-    days = days.withColumns({name: revised(name) for name in measures} | marks)
-    days = derive(fill_gaps(days, keys, zeroed=measures))
+    days = days.withColumns({name: summed(name) for name in measures} | marks)
+    days = derive(fill_gaps(days, keys, zeroed=measures), keys)
 
     # The days before the first change only lend their measures, and lack a history of their own.
     is_inserted, so_far = F.isnull(before[measures[0]]), by_date(keys)
@@ -67,11 +92,12 @@ def revise_series(
     if "day_index" in before:
         left_out = F.coalesce(F.first(before["day_index"]).over(so_far), F.lit(0))
         marks["day_index"] = F.col("day_index") + left_out
-    is_unchanged = " AND ".join(f"`{new}` <=> `{old}`" for new, old in before.items())
+    reported = [name for name in before if name != "exact_revenue"]
+    action = F.when(is_inserted, "inserted").when(same(reported), "unchanged").otherwise("updated")
     return (
         days.withColumns(marks)
-        .where(f"_is_reached AND NOT ({is_unchanged})")
-        .select(*stored.columns, is_inserted.alias("is_inserted"))
+        .where(F.col("_is_reached") & ~same(before))
+        .select(*stored.columns, action.alias("merge_action"))
     )
 
 
@@ -80,6 +106,6 @@ def usable_forecasts(forecasts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return forecasts.dropna(subset=[*keys, "date"]).where(is_finite("prediction"))
 
 
-def forecast_rank(*tie_breakers: Column) -> Column:
+def forecast_rank() -> Column:
     """A forecast as a struct whose maximum, in any order of arrival, is the current forecast."""
-    return F.struct(*FORECAST_PRECEDENCE, *tie_breakers)
+    return F.struct("uploaded_at", "upload_id", "prediction").cast(FORECAST_TYPE)

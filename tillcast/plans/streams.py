@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.models.pooled import fit_ridge
 from tillcast.models.specs import REVENUE
+from tillcast.models.versions import ModelVersions
 from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import training_rows
 from tillcast.plans.inputs import STORE, forecasts_of_kind
@@ -53,14 +54,16 @@ def stream_growth_labels(spark: SparkSession, data_dir: str, folder: str = "") -
 
 
 def stream_next_day_forecast(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
-    """Each store's next-day revenue under a saved model, refreshed as its lines arrive."""
+    """Each store's next-day revenue, refreshed as its lines arrive, under the run's first model."""
     run = _Backfill(spark, data_dir, folder)
-    model_path = f"{run.folder}/model"
+    versions = ModelVersions(spark, f"{run.folder}/model")
 
-    def save_model() -> None:
-        fit_ridge(training_rows(store_table(spark, data_dir, REVENUE))).save(model_path)
+    def saved_model() -> str:
+        if versions.current_path() is None:
+            versions.install(fit_ridge(training_rows(store_table(spark, data_dir, REVENUE))))
+        return versions.current_path()
 
-    sales, _ = run_together(spark, run.sales, save_model)
+    sales, model_path = run_together(spark, run.sales, saved_model)
     return keep_next_day_forecast(sales, model_path, run.folder, STORE).wait().read("next_day")
 
 

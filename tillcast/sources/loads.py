@@ -4,13 +4,18 @@ Each load is one ordinary Spark write to ``load_id=<n>`` under the table's folde
 once Spark has marked it with ``_SUCCESS``. A stopped load is therefore invisible and is
 replaced by its next attempt, a finished one is never applied twice, and earlier loads are
 never touched. A table has one writer at a time.
+
+A table that is kept ``by_month`` divides each load by the month of its ``date``, so that a
+reader of some days opens only their months.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,30 +23,56 @@ from tillcast.functions.names import quoted
 from tillcast.sources.storage import MARK_SUCCESS, matching
 
 NO_LOAD = -1
+# Mistyped dates share the first or the last of these months, instead of opening thousands.
+_FIRST_MONTH, _LAST_MONTH = 201001, 204912
+
+
+class Part(NamedTuple):
+    """One folder of a table: a whole load or, in a table kept by month, one month of it."""
+
+    load_id: int
+    month: int | None
+
+
+def month_of(date: str) -> Column:
+    """The month, such as 202401, under which a date is kept."""
+    month = F.year(date) * 100 + F.month(date)
+    return F.least(F.greatest(month, F.lit(_FIRST_MONTH)), F.lit(_LAST_MONTH))
+
+
+def months_of(rows: DataFrame) -> set[int]:
+    """The months in which ``rows`` have a ``date``."""
+    return set(rows.agg(F.collect_set(month_of("date"))).first()[0])
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that is the rows of all its finished loads.
-
-    Each file is sorted by ``order``, so that a filter on those columns can skip most of it.
-    """
+    """A table that is the rows of all its finished loads."""
 
     spark: SparkSession
     path: str
     schema: T.StructType
-    order: Sequence[str] = ()
+    by_month: bool = False
 
     def loads(self, after: int = NO_LOAD) -> list[int]:
         """The ids of the finished loads newer than ``after``, in rising order."""
         markers = matching(self.spark, f"{self.path}/load_id=*/_SUCCESS")
-        ids = (int(marker.rpartition("=")[2].removesuffix("/_SUCCESS")) for marker in markers)
+        ids = (_number(marker.split("/")[-2]) for marker in markers)
         return sorted(load_id for load_id in ids if load_id > after)
 
     def last_load(self) -> int:
         """The id of the newest finished load, or ``NO_LOAD``."""
         return max(self.loads(), default=NO_LOAD)
 
+    def parts(self) -> list[Part]:
+        """The folders of all finished loads."""
+        finished = set(self.loads())
+        if not self.by_month:
+            return [Part(load_id, None) for load_id in finished]
+        folders = matching(self.spark, f"{self.path}/load_id=*/year_month=*")
+        parts = (Part(*map(_number, folder.split("/")[-2:])) for folder in folders)
+        return [part for part in parts if part.load_id in finished]
+
     def append(self, load_id: int, rows: DataFrame) -> None:
         """Add ``rows`` as this load, unless it is there already. Ids must rise from 0 or more."""
         finished = self.loads()
@@ -49,9 +80,14 @@ class AppendTable:
             return
         if load_id <= max(finished, default=NO_LOAD):
             raise ValueError(f"Load {load_id} is not newer than the last load of {self.path}.")
-        rows = rows.sortWithinPartitions(*self.order) if self.order else rows
-        writer = rows.selectExpr(*map(quoted, self.schema.names)).write.options(**MARK_SUCCESS)
-        writer.parquet(self._folder(load_id), mode="overwrite")
+        rows = rows.selectExpr(*map(quoted, self.schema.names))
+        writer = rows.write
+        if self.by_month:
+            # Few large files, each in date order, let a filter on dates skip most of a month.
+            rows = rows.withColumn("year_month", month_of("date")).hint("rebalance", "year_month")
+            writer = rows.sortWithinPartitions("year_month", "date").write.partitionBy("year_month")
+        writer = writer.options(**MARK_SUCCESS, partitionOverwriteMode="static")
+        writer.parquet(self._folder(Part(load_id, None)), mode="overwrite")
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
@@ -59,40 +95,48 @@ class AppendTable:
 
     def read_loads(self, load_ids: Sequence[int]) -> DataFrame:
         """The rows of some finished loads, with their ``load_id``."""
-        reader = self.spark.read.schema(T.StructType([*self.schema]).add("load_id", "long"))
-        if not load_ids:
+        return self.read_parts([Part(load_id, None) for load_id in load_ids])
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows in some of the table's folders, with their ``load_id``."""
+        schema = T.StructType([*self.schema]).add("load_id", "long")
+        reader = self.spark.read.schema(schema)
+        if not parts:
             return reader.parquet().where("false")
-        return reader.option("basePath", self.path).parquet(*map(self._folder, load_ids))
+        rows = reader.option("basePath", self.path).parquet(*map(self._folder, parts))
+        return rows.drop("year_month")
 
-    def _folder(self, load_id: int) -> str:
-        return f"{self.path}/load_id={load_id}"
+    def _folder(self, part: Part) -> str:
+        load = f"{self.path}/load_id={part.load_id}"
+        return load if part.month is None else f"{load}/year_month={part.month}"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per ``key``: the newest load's or, if ``additive``, the sum of all.
+    """A table with one row per ``key``, kept by month if ``date`` is part of that key.
+
+    A column holds the newest load's value unless ``combine`` names an aggregate for it, such as
+    "sum" or "max", which is then taken over all loads. Such a table is updated without being read.
 
-    An upsert writes only the rows it changes. Readers combine the newest snapshot with the
-    loads after it, and a new snapshot is taken every ``loads_per_snapshot`` loads so that
-    reading does not slow down. Folders older than the last two snapshots are no longer read
-    and can be left to the storage's retention rules.
+    An upsert writes only the rows it changes. Readers combine a month's newest snapshot with
+    the loads after it. Once ``loads_per_snapshot`` loads have touched a month, that month gets
+    a new snapshot, so that reading does not slow down and settled months are never rewritten.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     key: Sequence[str]
-    order: Sequence[str] = ()
-    additive: bool = False
+    combine: Mapping[str, str] = field(default_factory=dict)
     loads_per_snapshot: int = 20
 
     @property
     def changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/changes", self.schema, self.order)
+        return AppendTable(self.spark, f"{self.path}/changes", self.schema, "date" in self.key)
 
     @property
     def snapshots(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/snapshots", self.schema, self.order)
+        return AppendTable(self.spark, f"{self.path}/snapshots", self.schema, "date" in self.key)
 
     def last_load(self) -> int:
         """The id of the newest finished load, or ``NO_LOAD``."""
@@ -100,31 +144,59 @@ class UpsertTable:
 
     def upsert(self, load_id: int, rows: DataFrame) -> None:
         """Apply ``rows``, one per key, unless this load was applied before."""
-        snapshot = self.snapshots.last_load()
-        if NO_LOAD < load_id <= snapshot:
+        if NO_LOAD < load_id <= self.snapshots.last_load():
             return
         self.changes.append(load_id, rows)
-        recent = self.changes.loads(after=snapshot)
-        if len(recent) >= self.loads_per_snapshot:
-            self.snapshots.append(recent[-1], self.read())
-
-    def versions(self, as_of_load: float = math.inf) -> DataFrame:
-        """The stored rows that make up the table, not yet combined, each with its ``load_id``."""
-        snapshot, recent = self._loads_as_of(as_of_load)
-        return self.snapshots.read_loads(snapshot).union(self.changes.read_loads(recent))
-
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        if len(loads := self.changes.loads()) < self.loads_per_snapshot:
+            return
+        touches = Counter(part.month for part in self._live_parts(math.inf, None)[1])
+        if crowded := {month for month, n in touches.items() if n >= self.loads_per_snapshot}:
+            self.snapshots.append(loads[-1], self.read(months=crowded))
+
+    def versions(
+        self, as_of_load: float = math.inf, months: Collection[int | None] | None = None
+    ) -> DataFrame:
+        """The stored rows of some or all months, not yet combined, each with its ``load_id``."""
+        return self._read_parts(*self._live_parts(as_of_load, months))
+
+    def read(
+        self,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        as_of_load: float = math.inf,
+        months: Collection[int | None] | None = None,
+    ) -> DataFrame:
         """The current rows. ``narrow`` picks rows by key before their versions are combined."""
-        rows = narrow(self.versions()) if narrow else self.versions()
-        if sum(map(len, self._loads_as_of(math.inf))) > 1:
-            combined = "sum({0}) AS {0}" if self.additive else "max_by({0}, load_id) AS {0}"
-            values = [quoted(name) for name in self.schema.names if name not in self.key]
+        snapshots, changes = self._live_parts(as_of_load, months)
+        rows = self._read_parts(snapshots, changes)
+        rows = narrow(rows) if narrow else rows
+        if len({part.month for part in snapshots + changes}) < len(snapshots + changes):
+            values = [self._combined(name) for name in self.schema.names if name not in self.key]
             # The constant keeps a table without a key from giving a row when it has none.
-            groups = rows.groupBy(*self.key, F.lit(True))
-            rows = groups.agg(*[F.expr(combined.format(value)) for value in values])
+            rows = rows.groupBy(*self.key, F.lit(True)).agg(*values)
         return rows.selectExpr(*map(quoted, self.schema.names))
 
-    def _loads_as_of(self, load_id: float) -> tuple[list[int], list[int]]:
-        snapshot = [taken for taken in self.snapshots.loads() if taken <= load_id][-1:]
-        recent = self.changes.loads(after=max(snapshot, default=NO_LOAD))
-        return snapshot, [change for change in recent if change <= load_id]
+    def _combined(self, name: str) -> Column:
+        column = quoted(name)
+        if name in self.combine:
+            return F.expr(f"{self.combine[name]}({column}) AS {column}")
+        return F.expr(f"max_by({column}, load_id) AS {column}")
+
+    def _read_parts(self, snapshots: Sequence[Part], changes: Sequence[Part]) -> DataFrame:
+        return self.snapshots.read_parts(snapshots).union(self.changes.read_parts(changes))
+
+    def _live_parts(
+        self, as_of_load: float, months: Collection[int | None] | None
+    ) -> tuple[list[Part], list[Part]]:
+        """Each month's newest snapshot, and its changes since then."""
+
+        def wanted(table: AppendTable) -> list[Part]:
+            parts = (part for part in table.parts() if months is None or part.month in months)
+            return sorted(part for part in parts if part.load_id <= as_of_load)
+
+        newest = {part.month: part.load_id for part in wanted(self.snapshots)}
+        recent = [p for p in wanted(self.changes) if p.load_id > newest.get(p.month, NO_LOAD)]
+        return [Part(load_id, month) for month, load_id in newest.items()], recent
+
+
+def _number(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])

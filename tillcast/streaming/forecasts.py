@@ -14,16 +14,16 @@ from tillcast.models.forecast import recursive_forecast
 from tillcast.models.pooled import load_model
 from tillcast.operators.features import History
 from tillcast.operators.future import advance_tails
-from tillcast.operators.keyed import keyed_schema, stack
-from tillcast.operators.revisions import forecast_rank, usable_forecasts
-from tillcast.operators.series import exact_revenue, net_revenue
+from tillcast.operators.keyed import keyed_schema, restrict_to, stack
+from tillcast.operators.revisions import FORECAST_TYPE, forecast_rank, usable_forecasts
+from tillcast.operators.series import exact_revenue
+from tillcast.runtime import cached
 from tillcast.sources.loads import UpsertTable
 from tillcast.streaming.running import StreamJob, start
 
 _EXACT_HISTORY = History("exact_revenue", include_current=False)
 _NEXT_DAY_COLUMNS = "date date, prediction double, min_date date, last_week array<decimal(38,4)>"
-_TRACKING_COLUMNS = """
-    date date, upload_id bigint, prediction double, daily_revenue double, forecast_error double"""
+_TRACKING_COLUMNS = f"date date, line_total decimal(38,4), forecast {FORECAST_TYPE}"
 
 
 def keep_next_day_forecast(
@@ -44,12 +44,14 @@ def keep_next_day_forecast(
     table = UpsertTable(lines.sparkSession, f"{folder}/next_day", schema, keys)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        stored = table.read().selectExpr("*", "date - 1 AS max_date", "last_week AS recent")
-        tails = advance_tails(stored, exact_revenue(batch, keys), keys, _EXACT_HISTORY).withColumns(
-            {"last_week": F.col("recent"), "recent": F.transform("recent", to_revenue)}
-        )
-        carried = [*keys, "min_date", "last_week"]
-        table.upsert(batch_id, recursive_forecast(tails, model, carried, horizon=1))
+        with cached(exact_revenue(batch, keys)) as added:
+            touched = table.read(lambda rows: restrict_to(rows, added, keys))
+            stored = touched.selectExpr("*", "date - 1 AS max_date", "last_week AS recent")
+            tails = advance_tails(stored, added, keys, _EXACT_HISTORY).withColumns(
+                {"last_week": F.col("recent"), "recent": F.transform("recent", to_revenue)}
+            )
+            carried = [*keys, "min_date", "last_week"]
+            table.upsert(batch_id, recursive_forecast(tails, model, carried, horizon=1))
 
     needed = lines.select(*keys, "ts", "line_total")
     query = start(needed.writeStream.foreachBatch(refresh), f"{folder}/checkpoint", every)
@@ -65,31 +67,32 @@ def track_forecasts(
 ) -> StreamJob:
     """Keep ``tracking``: each day's current forecast, its revenue so far and their difference.
 
-    A join of the two streams would have to keep every row of both. Their union, aggregated by
-    series and day, keeps one sum and one forecast in Spark's state.
+    A join of the two streams would have to keep every row of both. Here each batch of their
+    union adds to one stored sum, and offers one forecast, per series and day. Spark holds no
+    state, and nothing stored is read.
     """
     day = [*keys, "date"]
     schema = keyed_schema(lines.select(*keys).schema, _TRACKING_COLUMNS)
-    table = UpsertTable(lines.sparkSession, f"{folder}/tracking", schema, day)
+    combine = {"line_total": "sum", "forecast": "max"}
+    table = UpsertTable(lines.sparkSession, f"{folder}/tracking", schema, day, combine)
     events = [
         lines.select(*keys, utc_date("ts").alias("date"), "line_total").dropna(subset=day),
         usable_forecasts(forecasts, keys).select(*day, forecast_rank().alias("forecast")),
     ]
-    tracked = (
-        stack(events)
-        .groupBy(*day)
-        .agg(net_revenue(), F.max("forecast").alias("forecast"))
-        .where("forecast IS NOT NULL")
-        .select(*day, "forecast.upload_id", "forecast.prediction", "daily_revenue")
-        .withColumn("forecast_error", F.col("prediction") - F.col("daily_revenue"))
-    )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_id > table.last_load():
-            table.upsert(batch_id, changed)
-        else:
-            # These were stored before a restart, but Spark saves its state only as they are read.
-            changed.count()
-
-    writer = tracked.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob([start(writer, f"{folder}/checkpoint", every)], {"tracking": table.read})
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        totals = [F.expr(f"{function}({name}) AS {name}") for name, function in combine.items()]
+        table.upsert(batch_id, batch.groupBy(*day).agg(*totals))
+
+    def tracking() -> DataFrame:
+        days, revenue = table.read().where("forecast IS NOT NULL"), to_revenue("line_total")
+        return days.select(
+            *day,
+            "forecast.upload_id",
+            "forecast.prediction",
+            revenue.alias("daily_revenue"),
+            (F.col("forecast.prediction") - revenue).alias("forecast_error"),
+        )
+
+    query = start(stack(events).writeStream.foreachBatch(upsert), f"{folder}/checkpoint", every)
+    return StreamJob([query], {"tracking": tracking})

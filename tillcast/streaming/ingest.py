@@ -1,12 +1,11 @@
 """Cleaning lines and loading files as they arrive."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from tillcast.operators.cleaning import clean_lines, dropped_lines
+from tillcast.operators.cleaning import clean_and_dropped_lines, clean_lines, dropped_lines
 from tillcast.operators.inbox import file_layouts, file_ledger, usable_lines
 from tillcast.operators.roles import Roles
 from tillcast.runtime import cached
@@ -31,19 +30,20 @@ def ingest_lines(
 ) -> StreamJob:
     """Append a stream's clean lines to ``transactions`` and the others to ``quarantine``.
 
-    Spark's file sink logs the files of each batch, so a restart neither loses nor repeats a line.
+    Each batch is read and parsed once, and is one load of both tables, so a restart neither
+    loses nor repeats a line.
     """
-    outputs = {
-        "transactions": clean_lines(raw, roles, extra_formats),
-        "quarantine": dropped_lines(raw, roles, extra_formats),
-    }
-    queries, tables = [], {}
-    for name, rows in outputs.items():
-        path = f"{folder}/{name}"
-        writer = rows.writeStream.format("parquet").option("path", path)
-        queries.append(start(writer, f"{folder}/checkpoints/{name}", every))
-        tables[name] = partial(raw.sparkSession.read.schema(rows.schema).parquet, path)
-    return StreamJob(queries, tables)
+    spark, rules = raw.sparkSession, (roles, extra_formats)
+    kept = AppendTable(spark, f"{folder}/transactions", clean_lines(raw, *rules).schema)
+    dropped = AppendTable(spark, f"{folder}/quarantine", dropped_lines(raw, *rules).schema)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with clean_and_dropped_lines(batch, *rules) as (clean, rejected):
+            kept.append(batch_id, clean)
+            dropped.append(batch_id, rejected)
+
+    query = start(raw.writeStream.foreachBatch(load), f"{folder}/checkpoint", every)
+    return StreamJob([query], {"transactions": kept.read, "quarantine": dropped.read})
 
 
 def ingest_files(files: DataFrame, folder: str, every: str | None = None) -> StreamJob:

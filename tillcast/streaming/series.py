@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillcast.functions.numbers import to_revenue
-from tillcast.jobs.incremental import DAILY_COLUMNS, InvoiceLedger, SeriesTable
+from tillcast.jobs.incremental import ADDITION_COLUMNS, InvoiceLedger, SeriesTable
 from tillcast.operators.features import History, with_features, with_growth_label
 from tillcast.operators.keyed import keyed_schema
 from tillcast.operators.series import exact_revenue
@@ -27,20 +27,26 @@ def keep_daily_sales(
 ) -> StreamJob:
     """Keep ``daily_sales``: revenue, units and exact invoice count for each day with a line.
 
-    A batch is added to the ledger of invoices, and only the days that it touches are summed again.
+    A batch adds to the totals of its own days. The ledger is asked only which of its invoices
+    those days have counted already.
     """
     spark, key_schema = lines.sparkSession, lines.select(*keys).schema
     ledger = InvoiceLedger(spark, f"{folder}/invoices", key_schema)
-    schema = keyed_schema(key_schema, DAILY_COLUMNS)
-    table = UpsertTable(spark, f"{folder}/daily_sales", schema, [*keys, "date"])
+    schema, day = keyed_schema(key_schema, ADDITION_COLUMNS), [*keys, "date"]
+    sums = {name: "sum" for name in schema.names if name not in day}
+    table = UpsertTable(spark, f"{folder}/daily_sales", schema, day, sums)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         ledger.add(batch_id, batch)
-        table.upsert(batch_id, ledger.days_changed_after(table.last_load()))
+        table.upsert(batch_id, ledger.additions_after(table.last_load(), up_to=batch_id))
+
+    def daily_sales() -> DataFrame:
+        revenue = to_revenue("exact_revenue").alias("daily_revenue")
+        return table.read().select(*day, revenue, "daily_quantity", "num_transactions")
 
     needed = lines.select(*keys, "ts", "invoice_no", "quantity", "line_total")
     query = start(needed.writeStream.foreachBatch(merge), f"{folder}/checkpoint", every)
-    return StreamJob([query], {"daily_sales": table.read})
+    return StreamJob([query], {"daily_sales": daily_sales})
 
 
 def keep_growth_labels(
@@ -51,20 +57,16 @@ def keep_growth_labels(
     Each day is stored with its unrounded revenue, to which later lines are added.
     """
 
-    def derive(series: DataFrame) -> DataFrame:
-        series = series.withColumn("daily_revenue", to_revenue("exact_revenue"))
-        return with_growth_label(with_features(series, keys, _WEEKLY_MEAN), keys)
+    def derive(series: DataFrame, within: Sequence[str]) -> DataFrame:
+        return with_growth_label(with_features(series, within, _WEEKLY_MEAN), within)
 
     spark, key_schema = lines.sparkSession, lines.select(*keys).schema
     path = f"{folder}/growth_labels"
     table = SeriesTable(spark, path, key_schema, _LABEL_COLUMNS, derive, _WEEKLY_MEAN.reach)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.revise(batch_id, exact_revenue(batch, keys), additive=True)
-
-    def labels() -> DataFrame:
-        return table.read().drop("exact_revenue", "merge_action")
+        table.add(batch_id, exact_revenue(batch, keys))
 
     needed = lines.select(*keys, "ts", "line_total")
     query = start(needed.writeStream.foreachBatch(merge), f"{folder}/checkpoint", every)
-    return StreamJob([query], {"growth_labels": labels})
+    return StreamJob([query], {"growth_labels": lambda: table.read().drop("merge_action")})
