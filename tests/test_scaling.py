@@ -1,8 +1,6 @@
 """The properties of plans on which the jobs rely at scale."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -10,6 +8,7 @@ import pytest
 
 from tests.support.compare import column_of
 from tests.support.inputs import STORE
+from tests.support.plans import plan_of, steps_of
 from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import training_table
 from tillcast.operators.series import dense_series
@@ -20,24 +19,13 @@ from tillcast.sources.scans import widen
 from tillcast.sources.tables import read_table
 
 
-def plan_of(frame):
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
-
-
-def steps_of(frame):
-    """The names of a plan's operators, from the scan upwards."""
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
-
-
 @pytest.fixture
 def lines(spark, data_dir):
     return clean_lines(read_table(spark, data_dir, "invoice_lines"))
 
 
-def test_cleaning_parses_once_and_lets_filters_reach_the_scan(lines):
-    plan = plan_of(lines.where("store_id = 7"))
+def test_cleaning_parses_once_and_lets_filters_reach_the_scan(spark, data_dir):
+    plan = plan_of(cleaning.clean_transactions(spark, data_dir).where("store_id = 7"))
     assert "Exchange" not in plan
     assert "EqualTo(store_id,7)" in plan
     assert sum("RLIKE" in line for line in plan.splitlines()) == 1

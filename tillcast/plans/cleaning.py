@@ -13,12 +13,12 @@ from tillcast.sources.tables import read_table
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores' text invoice lines as typed, valid transactions with a line total."""
-    return transactions(spark, data_dir)
+    return clean_lines(read_table(spark, data_dir, "invoice_lines"))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarantine table of the invoice lines that cleaning drops, each with its reason."""
-    rejected = dropped_lines(raw_lines(spark, data_dir))
+    rejected = dropped_lines(read_table(spark, data_dir, "invoice_lines"))
     return write_parquet(rejected, scratch_folder(spark, "quarantine"))
 
 
