@@ -19,11 +19,14 @@ from tests.support.inputs import (
     transactions,
     workbook,
 )
+from tests.support.stops import stopped
 from tillcast.cli import main
 from tillcast.jobs.dashboard import build_dashboard, build_timeline
 from tillcast.jobs.forecast import export_daily_sales, run_forecast_job
 from tillcast.jobs.intake import Intake, read_transactions
+from tillcast.jobs.refresh import refresh_revenue_model
 from tillcast.jobs.saved_models import forecast_again, score_with_saved_models
+from tillcast.models.versions import ModelVersions
 from tillcast.operators.cleaning import TRANSACTION_COLUMNS
 
 TABLES = ("daily_sales", "lr_test_predictions", "logr_test_predictions", "future_lr_predictions")
@@ -116,8 +119,24 @@ def test_a_folder_of_any_format_gives_the_same_lines(spark, tmp_path, name):
     sales = [line for line in SALES if line[0] != ""]
     save(tmp_path / "in" / name, sales[:99])
     save(tmp_path / "in" / f"b{name}", [line[::-1] for line in sales[99:]], SALES_HEADER[::-1])
-    lines = read_transactions(spark, str(tmp_path / "in"), str(tmp_path / "staging"))
-    assert_rows(lines.select(*TRANSACTION_COLUMNS), transactions(spark, sales).drop(*STORE))
+    lines = read_transactions(spark, str(tmp_path / "in"), str(tmp_path / "staging"), keys=STORE)
+    assert_rows(lines.select(*TRANSACTION_COLUMNS, *STORE), transactions(spark, sales))
+
+
+def test_a_folder_of_several_formats_is_refused(spark, tmp_path):
+    for name in ("a.csv", "deeper/b.xlsx"):
+        save(tmp_path / "in" / name, SALES[:3])
+    with pytest.raises(ValueError, match="mixes the formats .'csv', 'excel'"):
+        read_transactions(spark, str(tmp_path / "in"), str(tmp_path / "staging"))
+
+
+def test_a_csv_file_that_cannot_be_decoded_is_listed(spark, tmp_path, caplog):
+    save(tmp_path / "in" / "good.csv", SALES[:3])
+    # This file is in Latin-1 on purpose.
+    (tmp_path / "in" / "old.csv").write_bytes(csv_text([SALES_HEADER, ["é"]]).encode("latin-1"))
+    assert read_transactions(spark, str(tmp_path / "in"), str(tmp_path / "staging")).count() == 3
+    (listed,) = column_of(spark.read.parquet(str(tmp_path / "staging/unreadable")))
+    assert listed.endswith("old.csv") and "could not be read" in caplog.text
 
 
 @pytest.mark.parametrize("name", ["in.csv", "in.xlsx"])
@@ -172,6 +191,34 @@ def test_an_upload_wins_over_the_table_in_the_folder(spark, recursive_run, tmp_p
     assert len(set(column_of(points, "section"))) == 6
 
 
+def test_every_uploaded_file_is_read_by_its_own_column_names(spark, tmp_path):
+    save(tmp_path / "up/a.csv", [(1.5, day(1), 2)], ["daily_revenue", "date", "store_id"])
+    save(tmp_path / "up/b.csv", [("x", 10, day(2), 3)], ["by", "store_id", "date", "daily_revenue"])
+    uploads = {"daily_sales": str(tmp_path / "up")}
+    points = build_dashboard(spark, str(tmp_path), uploads, STORE_SCHEMA)
+    assert_rows(points.drop("section", "upload_id"), [(2, day(1), 1.5), (10, day(2), 3.0)])
+    save(tmp_path / "up/c.csv", [(day(3), 1)], ["date", "daily_revenue"])
+    with pytest.raises(ValueError, match="c.csv lacks the columns .'store_id'"):
+        build_dashboard(spark, str(tmp_path), uploads, STORE_SCHEMA)
+
+
+def test_only_a_better_model_is_promoted_and_a_stop_keeps_the_current_one(spark, tmp_path):
+    folder, lines = str(tmp_path / "models"), transactions(spark, SALES)
+    versions = ModelVersions(spark, folder)
+    unlike_today = save(tmp_path / "old.parquet", [sale(n, 1000 * n) for n in range(1, 20)])
+    main(["refresh", unlike_today, folder, "3", "--key", "store_id"])
+    first = versions.current().weights
+    with stopped("before", "decisions"):
+        refresh_revenue_model(lines, folder, STORE)
+    assert versions.current().weights == first
+
+    for is_better in (True, False):
+        stores = refresh_revenue_model(lines, folder, STORE)
+        assert set(column_of(stores, "promoted")) == {is_better}
+    assert versions.current_path().endswith("/1")
+    assert spark.read.parquet(f"{folder}/forecast").count() == 12 * 30
+
+
 def test_a_missing_table_drops_only_its_sections(spark, tmp_path, caplog):
     assert build_dashboard(spark, str(tmp_path)).isEmpty()
     assert "no daily_sales table" in caplog.text

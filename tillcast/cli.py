@@ -12,6 +12,7 @@ from tillcast.jobs.forecast import run_forecast_job
 from tillcast.jobs.inbox import load_inbox
 from tillcast.jobs.incremental import FeatureTable
 from tillcast.jobs.intake import Intake, read_transactions
+from tillcast.jobs.refresh import refresh_revenue_model
 from tillcast.jobs.saved_models import forecast_again, score_with_saved_models
 from tillcast.operators.future import DEFAULT_HORIZON
 from tillcast.operators.keyed import NO_KEYS
@@ -56,13 +57,19 @@ def _reforecast(spark: SparkSession, options: Options) -> None:
 
 def _score(spark: SparkSession, options: Options) -> None:
     """Score every day of another feed with saved models, into a new Parquet table."""
-    lines = read_transactions(spark, options.input, _staging(spark), _intake(options))
+    lines = read_transactions(spark, options.input, _staging(spark), _intake(options), options.key)
     score_with_saved_models(lines, options.results, options.key).write.parquet(options.output)
 
 
+def _refresh(spark: SparkSession, options: Options) -> None:
+    """Train again, keep the better of the new and the current revenue model, and forecast."""
+    lines = read_transactions(spark, options.input, _staging(spark), _intake(options), options.key)
+    refresh_revenue_model(lines, options.models, options.key, options.horizon).show()
+
+
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge one load of new and late sales lines into a stored feature table."""
-    lines = read_transactions(spark, options.input, _staging(spark), _intake(options))
+    lines = read_transactions(spark, options.input, _staging(spark), _intake(options), options.key)
     table = FeatureTable(spark, options.table, lines.select(*options.key).schema)
     table.merge(options.load_id, lines)
     table.read().groupBy("merge_action").count().show()
@@ -113,6 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--single-file", action="store_true", help="one CSV file per table")
     reforecast = command(_reforecast, "results")
     score = command(_score, "input", "results", "output")
+    refresh = command(_refresh, "input", "models")
     merge = command(_merge, "input", "table")
     merge.add_argument("load_id", type=int, help="a number that rises from load to load")
     dashboard = command(_dashboard, "results", "output")
@@ -123,13 +131,13 @@ def _parser() -> argparse.ArgumentParser:
     watch = command(_watch, "input", "output")
     watch.add_argument("--every", help="keep running and look so often, such as '5 minutes'")
 
-    for job in (forecast, reforecast):
+    for job in (forecast, reforecast, refresh):
         job.add_argument("horizon", nargs="?", type=int, default=DEFAULT_HORIZON, help="days ahead")
     for job in (reforecast, dashboard):
         job.add_argument("--keys", help="the run's series keys, such as 'store_id bigint'")
-    for job in (forecast, score, merge, convert):
+    for job in (forecast, score, refresh, merge, convert):
         job.add_argument("--sheet", help="the worksheet to read instead of the first")
-    for job in (forecast, score, merge):
+    for job in (forecast, score, refresh, merge):
         _add_list(job, "--key", "a column that names a series")
         _add_list(job, "--date-format", "a further Spark datetime pattern to try")
         for role in ROLE_NAMES:

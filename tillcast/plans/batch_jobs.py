@@ -9,9 +9,11 @@ from tillcast.jobs import forecast
 from tillcast.jobs.dashboard import build_dashboard, build_timeline
 from tillcast.jobs.incremental import FeatureTable, ForecastTable
 from tillcast.jobs.intake import Intake
+from tillcast.jobs.refresh import refresh_revenue_model, revenue_table
 from tillcast.jobs.saved_models import forecast_again, score_with_saved_models
 from tillcast.models.pooled import fit_logistic, fit_ridge
 from tillcast.models.specs import REVENUE
+from tillcast.models.versions import ModelVersions
 from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import training_rows
 from tillcast.plans.cleaning import clean_by_column_name
@@ -37,6 +39,7 @@ from tillcast.sources.results import (
 from tillcast.sources.tables import EXPORT_COLUMNS, read_table, table_path
 
 SETTLING_DAYS = 30
+MODEL_AGE_DAYS = 180
 
 
 def sales_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +103,15 @@ def score_feed_with_saved_models(spark: SparkSession, data_dir: str) -> DataFram
     return score_with_saved_models(orders, results.root, STORE)
 
 
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores' model of half a year ago against a new one, and the winner's forecast."""
+    folder, raw = scratch_folder(spark, "models"), raw_lines(spark, data_dir)
+    is_old = _settled(read_table(spark, data_dir, "invoice_lines"), "loaded_at", MODEL_AGE_DAYS)
+    old_table = revenue_table(clean_lines(raw.where(is_old)), STORE)
+    ModelVersions(spark, folder).install(fit_ridge(training_rows(old_table)))
+    return refresh_revenue_model(clean_lines(raw), folder, STORE)
+
+
 def daily_export_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores' daily CSV export as of a month ago, replaced by a rerun with the later lines."""
     output_dir = scratch_folder(spark, "results")
@@ -153,9 +165,9 @@ def _job_on_exports(spark: SparkSession, path: str) -> DataFrame:
     return build_timeline(spark, output_dir)
 
 
-def _settled(table: DataFrame, arrival: str) -> Column:
-    """Whether a row arrived at least ``SETTLING_DAYS`` before the table's latest arrival."""
-    cutoff = F.max(arrival) - F.make_dt_interval(F.lit(SETTLING_DAYS))
+def _settled(table: DataFrame, arrival: str, days: int = SETTLING_DAYS) -> Column:
+    """Whether a row arrived at least so many ``days`` before the table's latest arrival."""
+    cutoff = F.max(arrival) - F.make_dt_interval(F.lit(days))
     # As a literal of the column's own type, the cutoff reaches the Parquet reader.
     text = table.agg(cutoff.cast("string")).first()[0]
     return F.col(arrival) <= F.lit(text).cast(table.schema[arrival].dataType)
