@@ -1,8 +1,12 @@
 """Fitting, saving and forecasting, with attention to data that gives a model little to go on."""
 
+import random
 from dataclasses import replace
+from datetime import datetime, time
 from math import inf
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -10,18 +14,22 @@ from pyspark.sql import functions as F
 
 from tests.support import plain_models as plain
 from tests.support.compare import assert_rows, column_of, rows_of
-from tests.support.inputs import STORE, day, random_sales, sale, transactions
+from tests.support.inputs import STORE, day, frame, random_sales, sale, transactions
 from tillcast.jobs.forecast import export_recursive_forecast
 from tillcast.models.forecast import recursive_forecast
 from tillcast.models.logistic import classify_per_series
 from tillcast.models.pooled import fit_logistic, fit_ridge, load_model
-from tillcast.models.ridge import ridge_per_series, solve_ridge
+from tillcast.models.replay import replay_holdout
+from tillcast.models.ridge import fit_and_test, ridge_per_series, solve_ridge
 from tillcast.models.specs import REVENUE
 from tillcast.models.validation import backtest, penalty_search
+from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import BEFORE_TODAY, THROUGH_TODAY, training_rows, training_table
 from tillcast.operators.future import series_tails
+from tillcast.operators.moments import correlations
 from tillcast.operators.series import dense_series
 from tillcast.runtime import materialize
+from tillcast.sources.tables import SALES_SCHEMA
 
 ONE_DAY, TWO_DAYS, FOUR_DAYS, FLAT = 11, 12, 14, 20
 
@@ -133,3 +141,39 @@ def test_recursion_refuses_what_it_cannot_feed_back(spark, table, tmp_path):
     with pytest.raises(ValueError, match="cannot stand in"):
         units = replace(REVENUE, label="daily_quantity")
         export_recursive_forecast(transactions(spark, [sale(1, 1)]), str(tmp_path), spec=units)
+
+
+@pytest.mark.parametrize(("level", "cents"), [(5_000_000, 5), (1_000_000, 100)])
+def test_large_revenue_that_barely_varies_loses_no_precision(spark, level, cents):
+    pick = random.Random(cents)
+    sales = [sale(n, f"{level + pick.randint(-cents, cents) / 100:.2f}") for n in range(1, 201)]
+    series = dense_series(transactions(spark, sales), STORE)
+    table = materialize(training_table(series, STORE, BEFORE_TODAY))
+    train, test = plain.split(table.toArrow().to_pylist())
+    model = plain.ridge(train)
+
+    errors = ridge_per_series(table, STORE).select("rmse", "r2")
+    assert_rows(errors, [plain.rmse_and_r2(test, model.value)], 1e-6)
+    assert_rows(solve_ridge(training_rows(table)).terms(spark), model.terms(), 1e-6)
+    columns = ["daily_revenue", "day_index"]
+    wanted = np.corrcoef([[row[name] for row in train] for name in columns])[0, 1]
+    assert_rows(correlations(training_rows(table), columns), [(*columns, float(wanted))], 1e-7)
+
+
+def test_a_line_dated_centuries_early_adds_nothing_to_what_a_backtest_gathers(spark):
+    series = dense_series(transactions(spark, [*random_sales(), sale(-73_000, 1)]), STORE)
+    table = materialize(training_table(series, STORE, BEFORE_TODAY))
+    with patch("tillcast.models.validation.fit_and_test", wraps=fit_and_test) as fit:
+        assert min(column_of(backtest(table, folds=3, days=5), "train_rows")) > 73_000
+    assert fit.call_args.args[0].count() == 2 + 3 + 4
+
+
+def test_a_replay_knows_only_the_lines_loaded_strictly_before_the_cutoff(spark):
+    def loaded(number, price, arrival_day, *clock):
+        return *sale(number, price), datetime.combine(day(arrival_day), time(*clock))
+
+    raw = [loaded(number, number, number, 13) for number in range(1, 11)]
+    raw += [loaded(8, 100, 9, 5, 59, 59), *[loaded(8, "1000.004", 9, 6)] * 2, loaded(2, 50, 20, 0)]
+    lines = clean_lines(frame(spark, raw, f"{SALES_SCHEMA}, loaded_at timestamp_ntz"))
+    known = replay_holdout(lines).select("date", "known_week_revenue", "late_lines")
+    assert_rows(known, [(day(9), 135.0, 3), (day(10), 2142.01, 0)])

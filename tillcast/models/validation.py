@@ -10,7 +10,7 @@ from tillcast.models.ridge import fit_and_test, solve_ridge
 from tillcast.models.specs import REVENUE, ModelSpec
 from tillcast.operators.features import holdout_rows, training_rows
 from tillcast.operators.future import DEFAULT_HORIZON, series_tails
-from tillcast.operators.keyed import side_by_side, whole_series
+from tillcast.operators.keyed import side_by_side
 from tillcast.operators.metrics import rmse
 from tillcast.operators.moments import moments
 
@@ -22,19 +22,22 @@ def backtest(
 ) -> DataFrame:
     """Test on each of the last ``folds`` periods of ``days`` days, after fitting on all before it.
 
-    The table is reduced to one row of sums per calendar day, and the folds share those. A fold
-    without training or test rows is left out.
+    The table is reduced to one row of moments per period, and one for all earlier days, and the
+    folds share those. A fold without training or test rows is left out. The table's dates are
+    read first, so materialize it.
     """
     if folds < 1 or days < 1:
         raise ValueError("A backtest needs at least one fold of at least one day.")
+    periods_back = F.floor(F.datediff("last_date", "date") / days)
+    dated = table.withColumn("last_date", table.agg(F.max("date")).scalar())
+    dated = dated.withColumn("period", F.greatest(folds - periods_back, F.lit(0)))
     days_to_end = (folds - F.col("fold") + 1) * days - 1
     sums = (
-        moments(table, spec.columns, ["date"])
-        .withColumn("last_date", F.max("date").over(whole_series(())))
+        moments(dated, spec.columns, ["period", "last_date"])
         .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+        .where("period <= fold")
         .withColumn("test_start", F.date_sub("last_date", days_to_end))
-        .withColumn("is_train", F.col("date") < F.col("test_start"))
-        .where(F.datediff("date", "test_start") < days)
+        .withColumn("is_train", F.col("period") < F.col("fold"))
     )
     results = fit_and_test(sums, ["fold", "test_start"], [spec.penalty])
     return results.select("fold", "test_start", "train_rows", "test_rows", "rmse", "r2")

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.features import training_rows
+from tillcast.operators.keyed import whole_series
 from tillcast.operators.metrics import rmse, varies
 
 # Forecasts that need no model, and the feature that holds each.
 NAIVE_GUESSES = {"yesterday": "lag_1", "last_week": "lag_7", "week_mean": "rolling_avg_7"}
+# Revenue is reported in cents, so a smaller deviation is no more than rounding.
+_LEAST_SPREAD = 0.01
 
 
 def with_standard_scores(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -53,3 +56,16 @@ def against_naive_guesses(scored: DataFrame, keys: Sequence[str] = ()) -> DataFr
     guesses = {"model": "prediction", **NAIVE_GUESSES}
     errors = [rmse(prediction=column).alias(f"{guess}_rmse") for guess, column in guesses.items()]
     return scored.groupBy(*keys).agg(F.count("*").alias("test_rows"), *errors)
+
+
+def unusual_days(scored: DataFrame, keys: Sequence[str] = (), limit: float = 3.0) -> DataFrame:
+    """The hold-out days whose ``score`` lies beyond ``limit`` to either side.
+
+    A score is the day's revenue less its ``prediction``, standardised by the same residuals on
+    the series' training days. A series whose training residuals hardly vary has no such days.
+    """
+    residual = F.col("daily_revenue") - F.col("prediction")
+    in_training, series = F.when(F.col("is_train"), residual), whole_series(keys)
+    mean, spread = F.avg(in_training).over(series), F.stddev_samp(in_training).over(series)
+    score = F.when(spread >= _LEAST_SPREAD, (residual - mean) / spread)
+    return scored.withColumn("score", score).where(~F.col("is_train") & (F.abs("score") > limit))

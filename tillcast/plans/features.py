@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.models.specs import GROWTH, REVENUE
 from tillcast.operators import diagnostics
+from tillcast.operators.autocorrelation import autocorrelations
 from tillcast.operators.features import (
     BEFORE_TODAY,
     THROUGH_TODAY,
@@ -12,6 +13,7 @@ from tillcast.operators.features import (
     training_rows,
     training_table,
     with_features,
+    with_split,
     with_split_sizes,
 )
 from tillcast.operators.future import DEFAULT_HORIZON, future_features
@@ -77,3 +79,9 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each store's lags and means have moved between training and hold-out."""
     return diagnostics.drift(store_training_table(spark, data_dir), THROUGH_TODAY.features, STORE)
+
+
+def revenue_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each store's training revenue depends on each of the 28 days before."""
+    series = with_split(store_daily_series(spark, data_dir), STORE)
+    return autocorrelations(training_rows(series), STORE)

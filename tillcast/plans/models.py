@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillcast.jobs.forecast import export_recursive_forecast
 from tillcast.models.logistic import classify_per_series
 from tillcast.models.pooled import fit_logistic, fit_ridge
+from tillcast.models.replay import replay_holdout
 from tillcast.models.ridge import ridge_per_series, solve_ridge
 from tillcast.models.specs import GROWTH, REVENUE, ModelSpec
 from tillcast.models.validation import backtest, horizon_errors, penalty_search
-from tillcast.operators.diagnostics import against_naive_guesses
+from tillcast.operators.diagnostics import against_naive_guesses, unusual_days
 from tillcast.operators.features import (
     CALENDAR_FEATURES,
     holdout_rows,
@@ -79,9 +80,22 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return against_naive_guesses(_predicted_holdout(spark, data_dir), STORE)
 
 
+def revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recent store-days whose revenue lies far from what the pooled model expected."""
+    features = leak_free_store_features(spark, data_dir)
+    table = _model_input(features, REVENUE, *STORE, "num_transactions")
+    days = unusual_days(solve_ridge(training_rows(table)).predict(table), STORE)
+    return days.select(*STORE, "date", "daily_revenue", "num_transactions", "prediction", "score")
+
+
+def point_in_time_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's hold-out predictions, beside those from the lines known by 06:00 that day."""
+    return replay_holdout(transactions(spark, data_dir), STORE)
+
+
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled revenue model's error in five successive months, fitted anew before each."""
-    return backtest(leak_free_store_features(spark, data_dir), folds=5, days=30)
+    return backtest(store_table(spark, data_dir, REVENUE), folds=5, days=30)
 
 
 def revenue_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
