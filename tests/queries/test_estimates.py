@@ -16,8 +16,8 @@ from tillcast.plans import reports, series
         (series.approx_period_transactions, "monthly_transactions"),
     ],
 )
-def test_only_the_invoice_count_is_estimated(query, exact_result, spark, data_dir, expected):
-    estimates = {row[:-1]: row[-1] for row in rows_of(query(spark, data_dir))}
+def test_only_the_invoice_count_is_estimated(query, exact_result, result_of, expected):
+    estimates = {row[:-1]: row[-1] for row in rows_of(result_of(query))}
     exact = {row[:-1]: row[-1] for row in rows_of(expected(exact_result))}
     assert estimates.keys() == exact.keys()
 
@@ -30,18 +30,18 @@ def test_only_the_invoice_count_is_estimated(query, exact_result, spark, data_di
     assert all((estimates[row] == 0) == (count == 0) for row, count in exact.items())
 
 
-def test_approx_growth_auc(spark, data_dir, expected):
+def test_approx_growth_auc(result_of, expected):
     scored = expected("scored_growth_uploads").to_pydict()
     area = pytest.approx(area_under_curve(scored["prob_growth"], scored["growth"]), abs=0.003)
     wanted = (len(scored["growth"]), sum(scored["growth"]), area)
-    assert rows_of(reports.approx_growth_auc(spark, data_dir)) == [wanted]
+    assert rows_of(result_of(reports.approx_growth_auc)) == [wanted]
 
 
-def test_approx_forecast_error_bands(spark, data_dir, expected):
+def test_approx_forecast_error_bands(result_of, expected):
     errors = {}
     for days_ahead, error in sorted(rows_of(expected("past_forecast_errors"))):
         errors.setdefault(days_ahead, []).append(error)
-    bands = rows_of(reports.approx_forecast_error_bands(spark, data_dir))
+    bands = rows_of(result_of(reports.approx_forecast_error_bands))
     assert sorted(band[:2] for band in bands) == [(days, len(e)) for days, e in errors.items()]
 
     for days_ahead, count, *estimates in bands:

@@ -36,11 +36,11 @@ def narrowest_type(texts):
     return next((name for name, test in fits.items() if texts and all(map(test, texts))), "string")
 
 
-def test_read_csv_files(spark, data_dir):
-    assert_rows(files.read_csv_files(spark, data_dir), plain_files.csv_lines(data_dir))
+def test_read_csv_files(result_of, data_dir):
+    assert_rows(result_of(files.read_csv_files), plain_files.csv_lines(data_dir))
 
 
-def test_infer_csv_types(spark, data_dir):
+def test_infer_csv_types(result_of, data_dir):
     columns = {}
     for path, *texts in plain_files.csv_lines(data_dir):
         for name, text in zip(EXPORT_COLUMNS, texts):
@@ -49,20 +49,20 @@ def test_infer_csv_types(spark, data_dir):
         (*column, narrowest_type(list(filter(None, texts))), len(texts), texts.count(None))
         for column, texts in columns.items()
     ]
-    assert_rows(files.infer_csv_types(spark, data_dir), wanted)
+    assert_rows(result_of(files.infer_csv_types), wanted)
 
 
-def test_read_named_sheet(spark, data_dir):
+def test_read_named_sheet(result_of, data_dir):
     wanted = plain_files.workbook_lines(data_dir, "Adjustments")
-    assert_rows(files.read_named_sheet(spark, data_dir), wanted)
+    assert_rows(result_of(files.read_named_sheet), wanted)
 
 
-def test_workbooks_to_parquet(spark, data_dir, sheet_lines):
-    assert_rows(files.workbooks_to_parquet(spark, data_dir), sheet_lines)
+def test_workbooks_to_parquet(result_of, sheet_lines):
+    assert_rows(result_of(files.workbooks_to_parquet), sheet_lines)
 
 
-def test_workbooks_to_csv(spark, data_dir, sheet_lines):
-    assert_rows(files.workbooks_to_csv(spark, data_dir), [line[2:] for line in sheet_lines])
+def test_workbooks_to_csv(result_of, sheet_lines):
+    assert_rows(result_of(files.workbooks_to_csv), [line[2:] for line in sheet_lines])
 
 
 def test_workbooks_to_typed_parquet_keeps_every_header_and_value(spark, data_dir, sheet_lines):
@@ -82,20 +82,20 @@ def test_workbooks_to_typed_parquet_keeps_every_header_and_value(spark, data_dir
     assert_rows(lines.dropna(how="all", subset=EXPORT_COLUMNS), wanted)
 
 
-def test_inbox_column_roles(spark, data_dir, inbox):
+def test_inbox_column_roles(result_of, inbox):
     wanted = [(path, kind, *roles, status) for path, kind, roles, status, _ in inbox]
-    assert_rows(files.inbox_column_roles(spark, data_dir), wanted)
+    assert_rows(result_of(files.inbox_column_roles), wanted)
 
 
-def test_load_mixed_inbox(spark, data_dir, inbox):
+def test_load_mixed_inbox(result_of, inbox):
     wanted = [(path, *line) for path, *_, lines in inbox for line in lines]
-    assert_rows(files.load_mixed_inbox(spark, data_dir), wanted)
+    assert_rows(result_of(files.load_mixed_inbox), wanted)
 
 
-def test_stream_inbox_ingest(spark, data_dir, inbox):
+def test_stream_inbox_ingest(result_of, inbox):
     wanted = []
     for path, kind, _, status, lines in inbox:
         dates = sorted(line[1].date() for line in lines) or [None]
         revenue = sum((line[4] for line in lines), Decimal("0.0000"))
         wanted.append((path, kind, status, len(lines), revenue, dates[0], dates[-1]))
-    assert_rows(streams.stream_inbox_ingest(spark, data_dir), wanted)
+    assert_rows(result_of(streams.stream_inbox_ingest), wanted)
