@@ -123,7 +123,7 @@ def _winnow(texts: DataFrame, leads: Sequence[int], gram_words: int) -> DataFram
 
     The smallest hash can move only when the hash that leaves the window, or the one that enters
     it, is no greater than all that stay. Every text has a row at 0, even one without words.
-    The arrays are carried along by reference, inside one stage of generated code.
+    Inside one stage of generated code, the arrays are carried along without being copied.
     """
     start, width = F.col("start"), F.col("width")
     staying = F.array_min(F.slice("grams", start + 1, width - 1))

@@ -119,7 +119,7 @@ def _leaf_budgets(
     capacity = F.floor(F.col("tokens") * F.lit(max_epochs).cast("decimal(15,6)")).cast("long")
     open_leaves = leaves.where(F.array_min(F.array(*weights)) > 0)
     total = F.sum("tokens") if total_tokens is None else F.lit(total_tokens).cast("long")
-    budgets = leaves.agg(F.array().cast("array<string>").alias("path"), total.alias("budget"))
+    budgets = leaves.groupBy(ancestors[0].alias("path")).agg(total.alias("budget"))
     for parent, node, weight in zip(ancestors, ancestors[1:], weights):
         nodes = open_leaves.groupBy(node.alias("path")).agg(F.sum(capacity).alias("capacity"))
         nodes = nodes.withColumns({"parent": parent, "weight": weight})

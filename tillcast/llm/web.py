@@ -16,7 +16,7 @@ _INVISIBLE = r"(?is)<(?:(script|style|title)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z
 _BLOCK_ELEMENTS = """
     address article aside blockquote body br dd div dl dt figcaption figure footer form
     h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th tr ul""".split()
-# The most common character references. The ampersand must come last.
+# The most common character entities. The ampersand must come last.
 _ENTITIES = {
     "&nbsp;": " ",
     "&lt;": "<",
