@@ -16,7 +16,7 @@ from tillcast.sources.tables import read_table
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score and verdict, and whether it was held out from learning."""
+    """Every document's quality score and class, and whether it was held out from learning."""
     tables = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     scores = rate_documents(*tables)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
