@@ -80,13 +80,14 @@ def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFra
     return cleared.select(rows.columns).union(doubtful.select(rows.columns))
 
 
-def one_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+def one_per_id(rows: DataFrame, key: str = "doc_id", ids: DataFrame | None = None) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest.
 
-    Rows are compared column by column. Only the ids are read to find such rows.
+    Rows are compared column by column. Only the ids are read to find such rows: from ``ids``,
+    if that has the same ones at less cost.
     """
     rows = rows.where(F.col(key).isNotNull())
-    repeated = rows.groupBy(key).count().where("count > 1").select(key)
+    repeated = (rows if ids is None else ids).groupBy(key).count().where("count > 1").select(key)
     if repeated.count() == 0:
         return rows
     repeated = stored(repeated, "repeated-ids")

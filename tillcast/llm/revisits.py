@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.joins import salted_join, screened
+from tillcast.llm.joins import one_per_id, salted_join, screened
 from tillcast.llm.web import canonical_url
 from tillcast.runtime import stored
 
@@ -26,7 +26,7 @@ REFRESHABLE_HEADERS = (
     "last-modified",
     "vary",
 )
-_PERIOD_SECONDS = 3600
+_SECONDS_PER_DAY = 86_400
 
 
 def resolve_revisits(
@@ -44,9 +44,9 @@ def resolve_revisits(
     address or time, "malformed". Only a resolved revisit has ``headers`` and a ``payload``.
 
     A response at the very time of the revisit is not earlier. Of responses at one time the
-    greatest id wins, and of those that share it too, the greatest headers and payload. Repeated
-    revisits each get their row. Null headers are none, an empty payload is a payload, and an
-    empty table gives no rows.
+    greatest id wins, then the greatest address, headers and payload. Repeated revisits each get
+    their row. Null headers are none, an empty payload is a payload, a long one is passed on
+    whole, and an empty table gives no rows.
     """
     is_full = F.expr(
         "record_type = 'response' AND status = 200 AND truncated IS NOT TRUE"
@@ -74,10 +74,7 @@ def resolve_revisits(
     # Only responses that some revisit may need are shuffled with their payloads.
     responses = records.where("is_response").select(_response_key(), "headers", "payload")
     needed = screened(responses, revisits, "response").where("maybe_wanted")
-    first = F.row_number().over(
-        Window.partitionBy("response").orderBy(F.desc("headers"), F.desc("payload"))
-    )
-    bodies = needed.withColumn("rank", first).where("rank = 1")
+    bodies = one_per_id(needed, "response", index.where("is_response").select(_response_key()))
     bodies = bodies.select("response", F.col("headers").alias("stored_headers"), "payload")
 
     is_resolved = F.col("outcome") == "resolved"
@@ -98,33 +95,33 @@ def resolve_revisits(
 
 
 def _response_key() -> Column:
-    return F.struct("captured_at", "record_id", "canonical_url").alias("response")
+    return F.struct("captured_at", "record_id", "url").alias("response")
 
 
 def _latest_earlier(index: DataFrame) -> DataFrame:
     """The as-of join: for each address and instant of a revisit, the last ``response`` before it.
 
-    Captures of one instant are combined first. An address's history is then sorted hour by hour,
-    and each hour starts from the last response of the hours before, so that no task holds all
+    Captures of one instant are combined first. An address's history is then sorted day by day,
+    and each day starts from the last response of the days before, so that no task holds all
     captures of an address.
     """
     url = "canonical_url"
-    period = F.floor(F.unix_seconds("captured_at") / _PERIOD_SECONDS).alias("period")
+    day = F.floor(F.unix_seconds("captured_at") / _SECONDS_PER_DAY).alias("day")
     newest = F.max(F.when(F.col("is_response"), _response_key())).alias("newest")
-    dated = index.dropna(subset=[url, "captured_at"]).select("*", period)
+    dated = index.dropna(subset=[url, "captured_at"]).select("*", day)
 
     def newest_before(order: str, *within: str) -> Column:
         earlier = Window.partitionBy(*within).orderBy(order)
         return F.max("newest").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
 
-    periods = dated.groupBy(url, "period").agg(newest)
-    carried = periods.select(url, "period", newest_before("period", url).alias("carried"))
+    days = dated.groupBy(url, "day").agg(newest)
+    carried = days.select(url, "day", newest_before("day", url).alias("carried"))
     return (
-        dated.groupBy(url, "period", "captured_at")
+        dated.groupBy(url, "day", "captured_at")
         .agg(newest, F.bool_and("is_response").alias("only_responses"))
-        .withColumn("recent", newest_before("captured_at", url, "period"))
+        .withColumn("recent", newest_before("captured_at", url, "day"))
         .where("NOT only_responses")
-        .join(carried, [url, "period"])
+        .join(carried, [url, "day"])
         .select(url, "captured_at", F.coalesce("recent", "carried").alias("response"))
     )
 
