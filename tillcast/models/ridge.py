@@ -81,7 +81,7 @@ def _combine(parts: Sequence[Mapping]) -> _Sample:
     shares, varies = counts / counts.sum(), lows < stacked("highs").max(axis=0)
     means = np.where(varies, shares @ stacked("means"), lows)
     offsets = stacked("means") - means
-    within = (shares @ stacked("covariance")).reshape(len(means), -1)
+    within = np.tensordot(shares, stacked("covariance"), axes=1)
     covariance = (within + shares * offsets.T @ offsets) * np.outer(varies, varies)
     return _Sample(int(counts.sum()), means, covariance)
 

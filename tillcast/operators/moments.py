@@ -7,10 +7,10 @@ accumulated around running means, which keeps them exact for large values that b
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.names import quoted
+from tillcast.functions.names import named
 
 
 def moments(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
@@ -19,18 +19,22 @@ def moments(table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ())
     Their ``covariance`` is a square matrix, row by row. Lows and highs tell a constant column for
     certain, where its variance might keep a trace of rounding.
     """
-
-    def listed(name: str, items: Iterable[str]) -> Column:
-        return F.expr(f"array({', '.join(items)}) AS {name}")
-
-    values = [f"double({quoted(name)})" for name in columns]
-    pairs = (sorted([a, b]) for a in values for b in values)
-    return table.groupBy(*keys).agg(
-        F.count("*").alias("row_count"),
-        listed("lows", (f"min({value})" for value in values)),
-        listed("highs", (f"max({value})" for value in values)),
-        listed("means", (f"avg({value})" for value in values)),
-        listed("covariance", (f"covar_pop({a}, {b})" for a, b in pairs)),
+    values = [named(name).cast("double") for name in columns]
+    # A group per column keeps the aggregate narrow enough for generated code.
+    by_column = table.select("*", F.posexplode(F.array(*values)).alias("_place", "_value"))
+    facts = {
+        "lows": F.min("_value"),
+        "highs": F.max("_value"),
+        "means": F.avg("_value"),
+        "covariance": F.array(*(F.covar_pop("_value", other) for other in values)),
+    }
+    summaries = by_column.groupBy(*keys, "_place").agg(
+        F.count("*").alias("row_count"), *(fact.alias(name) for name, fact in facts.items())
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("_place", *facts)))
+    return summaries.groupBy(*keys).agg(
+        F.coalesce(F.max("row_count"), F.lit(0)).alias("row_count"),
+        *(in_order[name].alias(name) for name in facts),
     )
 
 
@@ -40,7 +44,7 @@ def correlations(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     pairs = ", ".join(f"struct({a}, {b})" for a, b in combinations(range(len(names)), 2))
 
     def covariance(row: str, column: str) -> str:
-        return f"covariance[{row} * {len(names)} + {column}]"
+        return f"get(get(covariance, {row}), {column})"
 
     spread = f"{covariance('a', 'a')} * {covariance('b', 'b')}"
     both_vary = f"lows[a] < highs[a] AND lows[b] < highs[b] AND {spread} > 0"
