@@ -99,8 +99,11 @@ def test_a_folder_with_differing_headers_keeps_all_columns(spark, tmp_path):
     assert_rows(table.select("a", "`b.c`", "a_2"), [("1", "2", "3"), ("5", "7", None)])
 
 
-@pytest.mark.parametrize("split_bytes", [1500, 2**27])
-def test_a_folder_gives_the_same_rows_at_any_size(spark, tmp_path, configure, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "broadcast_splits"), [(2**27, 99), (1500, 99), (4000, 0)])
+def test_a_folder_gives_the_same_rows_at_any_size(
+    spark, tmp_path, configure, monkeypatch, split_bytes, broadcast_splits
+):
+    monkeypatch.setattr("tillcast.sources.csv_folders._MAX_BROADCAST_SPLITS", broadcast_splits)
     configure("spark.sql.files.maxPartitionBytes", split_bytes)
     rows = [*awkward_rows(600), ("long", "line\r\n" * 1000, "x" * 4000), *awkward_rows(100)]
     reordered = written([row[::-1] for row in rows], ("C", "B", "A"), quoting=csv.QUOTE_ALL)

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.runtime import ship_with_tasks, stored
@@ -37,13 +37,15 @@ _SPLIT_COLUMNS = """
     file_path string, start long, is_whole boolean, is_utf8 boolean, ends_open array<boolean>,
     first_record string"""
 _BLOCK_COLUMNS = "file_path string, header string, chunk array<string>"
+_MAX_BROADCAST_SPLITS = 200_000
 
 
 class _Layout(NamedTuple):
     """What a task cannot see in its own split. Like Spark's plan, it has at most a row per split.
 
-    ``headers`` covers the files that are split, and ``runs`` gives each split that shares a
-    record with a neighbour the start of the first split that it must be read after.
+    ``headers`` covers the files that are split, and one of the other files for each distinct
+    header. ``runs`` gives each split that shares a record with a neighbour the start of the
+    first split that it must be read after.
     """
 
     problems: dict[str, str]
@@ -62,9 +64,7 @@ class CsvFolder:
             "binary(value) AS line",
         )
         self._spark, self._lines = spark, with_fixed_splits(lines)
-        splits = self._lines.mapInArrow(_describe_splits, _SPLIT_COLUMNS)
-        self._splits = stored(splits, "csv-splits")
-        self._layout = _lay_out(self._splits.where("NOT (is_whole AND is_utf8) OR ends_open[0]"))
+        self._layout = _lay_out(self._lines.mapInArrow(_describe_splits, _SPLIT_COLUMNS))
 
     @property
     def problems(self) -> dict[str, str]:
@@ -73,15 +73,12 @@ class CsvFolder:
 
     def unreadable(self) -> DataFrame:
         """The :attr:`problems` as a table of ``file_path`` and ``problem``."""
-        columns = list(self.problems), list(self.problems.values())
-        columns = [pa.array(column, pa.string()) for column in columns]
-        return self._spark.createDataFrame(pa.table(columns, ["file_path", "problem"]))
+        return self._as_table(self.problems, "problem")
 
     def headers(self) -> DataFrame:
-        """``file_path`` and ``header``, as distinct lower-case names, of each file that has one."""
-        starts = self._splits.where("first_record IS NOT NULL").groupBy("file_path")
-        files = starts.agg(F.min_by("first_record", "start").alias("header"))
-        return _with_names(files)
+        """Each ``header``, as distinct lower-case names, with the ``file_path`` of an example."""
+        examples = {header: path for path, (_, header) in self._layout.headers.items()}
+        return _with_names(self._as_table(dict(zip(examples.values(), examples)), "header"))
 
     def table(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The named ``columns``, or else all columns, of the readable files."""
@@ -91,21 +88,29 @@ class CsvFolder:
         blocks = blocks.withColumn("records", as_records(F.col("chunk"), F.lit(0))).drop("chunk")
         return as_table(blocks, columns or all_headers(self.headers())).drop(*ORIGIN_COLUMNS)
 
+    def _as_table(self, by_path: dict[str, str], name: str) -> DataFrame:
+        columns = [pa.array(list(texts), pa.string()) for texts in (by_path, by_path.values())]
+        return self._spark.createDataFrame(pa.table(columns, ["file_path", name]))
+
     def _whole_records(self) -> DataFrame:
         """The lines, arranged so that each ``start`` of a file begins and ends between records."""
         if not self._layout.runs:
             return self._lines
         listed = [(*split, run) for split, run in self._layout.runs.items()]
         runs = self._spark.createDataFrame(listed, "file_path string, start long, run long")
+        are_few = len(listed) <= _MAX_BROADCAST_SPLITS
         lines = self._lines.withColumn("position", F.monotonically_increasing_id())
-        lines = lines.join(F.broadcast(runs), ["file_path", "start"], "left")
+        lines = lines.join(F.broadcast(runs) if are_few else runs, ["file_path", "start"], "left")
+        # A join that is not broadcast leaves no split in order.
+        stays = F.isnull("run") & F.lit(are_few)
         joined = (
-            lines.where("run IS NOT NULL")
+            lines.where(~stays)
+            .withColumn("run", F.coalesce("run", "start"))
             .repartition("file_path", "run")
             .sortWithinPartitions("file_path", "start", "position")
             .withColumn("start", F.col("run"))
         )
-        return lines.where("run IS NULL").union(joined).select(self._lines.columns)
+        return lines.where(stays).union(joined).select(self._lines.columns)
 
 
 def _with_names(rows: DataFrame) -> DataFrame:
@@ -115,7 +120,13 @@ def _with_names(rows: DataFrame) -> DataFrame:
 
 def _lay_out(splits: DataFrame) -> _Layout:
     layout = _Layout({}, {}, {})
-    in_order = sorted(splits.collect(), key=attrgetter("file_path", "start"))
+    header_start = F.min(F.when(F.isnotnull("first_record"), F.col("start")))
+    has_header = F.col("start") == header_start.over(Window.partitionBy("file_path"))
+    splits = splits.withColumn("first_record", F.when(has_header, F.col("first_record")))
+    is_plain = F.expr("is_whole AND is_utf8 AND NOT ends_open[0]")
+    kinds = splits.groupBy("first_record", F.when(~is_plain, F.struct("file_path", "start")))
+    examples = kinds.agg(F.min(F.struct(*splits.columns)).alias("split")).select("split.*")
+    in_order = sorted(examples.collect(), key=attrgetter("file_path", "start"))
     for path, parts in groupby(in_order, attrgetter("file_path")):
         is_open, run = False, 0
         for split in parts:
