@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.evaluation import computed_once
 from tillcast.llm.expressions import ascii_lower, matches
-from tillcast.llm.joins import salted_join, screened, texts_by_id
+from tillcast.llm.joins import likely_wanted, salted_join, screened, texts_by_id
 from tillcast.runtime import stored
 
 # A word is a run of digits, lower-case letters and characters beyond ASCII.
@@ -160,8 +160,8 @@ def _extend(seeds: DataFrame, windows: DataFrame) -> DataFrame:
         )
     )
     wanted = windows.select("fingerprint", "window", "item_id")
-    likely = screened(around, wanted, "window").where("maybe_wanted").drop("maybe_wanted")
-    found = salted_join(stored(likely, "windows"), wanted, ["fingerprint", "window"], "doc_id")
+    likely = stored(likely_wanted(around, wanted, "window"), "windows")
+    found = salted_join(likely, wanted, ["fingerprint", "window"], "doc_id")
     return found.select("doc_id", "start", "end", "item_id")
 
 

@@ -65,9 +65,14 @@ def screened(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return marked.select(*rows.columns, maybe_wanted.alias("maybe_wanted"))
 
 
+def likely_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that pass the screen: all whose key ``wanted`` has, and a few others."""
+    return screened(rows, wanted, key).where("maybe_wanted").drop("maybe_wanted")
+
+
 def with_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows that ``ids`` lists, with its other columns. It must list each id once."""
-    return screened(rows, ids, key).where("maybe_wanted").drop("maybe_wanted").join(ids, key)
+    return likely_wanted(rows, ids, key).join(ids, key)
 
 
 def without_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.llm.joins import one_per_id, salted_join, screened
+from tillcast.llm.joins import likely_wanted, one_per_id, salted_join
 from tillcast.llm.web import canonical_url
 from tillcast.runtime import stored
 
@@ -73,7 +73,7 @@ def resolve_revisits(
 
     # Only responses that some revisit may need are shuffled with their payloads.
     responses = records.where("is_response").select(_response_key(), "headers", "payload")
-    needed = screened(responses, revisits, "response").where("maybe_wanted")
+    needed = likely_wanted(responses, revisits, "response")
     bodies = one_per_id(needed, "response", index.where("is_response").select(_response_key()))
     bodies = bodies.select("response", F.col("headers").alias("stored_headers"), "payload")
 
