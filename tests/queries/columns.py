@@ -85,6 +85,8 @@ COLUMNS = {
     "stream_next_day_forecast": "store_id bigint, date date, prediction double",
     "territory_forecast_totals": """
         scope string, territory string, date date, store_count bigint, prediction double""",
+    "wholesale_daily_series": """
+        date date, daily_revenue double, daily_quantity bigint, num_transactions bigint""",
     "workbook_forecast_job": """
         date date, phase string, daily_revenue double, num_transactions bigint,
         prediction double, prob_growth double""",

@@ -82,6 +82,30 @@ def test_workbooks_to_typed_parquet_keeps_every_header_and_value(spark, data_dir
     assert_rows(lines.dropna(how="all", subset=EXPORT_COLUMNS), wanted)
 
 
+def wholesale_lines(data_dir, *columns):
+    for path, body in plain_files.bodies(data_dir, "order_workbooks").items():
+        for number, *texts in plain_files.export_lines(plain_files.sheet_rows(body) or {}, columns):
+            if any(texts):
+                yield path, number, *texts
+
+
+def test_wholesale_orders_are_typed_without_losing_a_leading_zero(spark, data_dir):
+    readers = {"order date": plain_lines.timestamp, "net price": float, "postal code": str}
+    typed = files.wholesale_orders(spark, data_dir).select("file_path", "row_no", *readers)
+    assert [kind for _, kind in typed.dtypes] == ["string", "int", "timestamp", "double", "string"]
+    wanted = [
+        (path, number, *[text and read(text) for read, text in zip(readers.values(), texts)])
+        for path, number, *texts in wholesale_lines(data_dir, *readers)
+    ]
+    assert_rows(typed.dropna(how="all", subset=list(readers)), wanted)
+
+
+def test_wholesale_daily_series(result_of, data_dir):
+    lines = wholesale_lines(data_dir, "order id", "order date", "units sold", "net price")
+    days = plain_lines.daily_features(plain_lines.transactions(line[2:] for line in lines))
+    assert_rows(result_of(files.wholesale_daily_series), [[*day.values()][:4] for day in days])
+
+
 def test_inbox_column_roles(result_of, inbox):
     wanted = [(path, kind, *roles, status) for path, kind, roles, status, _ in inbox]
     assert_rows(result_of(files.inbox_column_roles), wanted)

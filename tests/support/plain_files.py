@@ -2,6 +2,7 @@
 
 import csv
 import io
+import string
 from datetime import datetime, timedelta
 from xml.dom import minidom
 from zipfile import BadZipFile, ZipFile
@@ -13,6 +14,7 @@ import pyarrow.parquet as pq
 from tests.support import plain_lines
 
 EXPORT_COLUMNS = "invoiceno invoicedate quantity unitprice store_id product_id description".split()
+_COLUMN_LETTERS = [first + last for first in ("", "A") for last in string.ascii_uppercase]
 _ROLE_NAMES = (
     ("invoicedate", "orderdate", "date", "transactiondate"),
     ("quantity", "qty", "units"),
@@ -73,18 +75,19 @@ def sheet_rows(body, sheet=None):
     rows = {}
     for cell in tags(parts.get(tabs.get(sheet or next(iter(tabs)))), "c"):
         address = cell.getAttribute("r")
-        row = rows.setdefault(int(address[1:]), [None] * 26)
-        row[ord(address[0]) - ord("A")] = value(cell) or None
+        letters = address.rstrip(string.digits)
+        row = rows.setdefault(int(address[len(letters) :]), [None] * len(_COLUMN_LETTERS))
+        row[_COLUMN_LETTERS.index(letters)] = value(cell) or None
     return rows
 
 
-def export_lines(rows):
-    """Row number and the seven export columns of every row after the header."""
+def export_lines(rows, columns=EXPORT_COLUMNS):
+    """Row number and the named columns of every row after the header."""
     header = [(name or "").lower() for name in rows.get(1, [])]
     for number, cells in rows.items():
         leftmost = dict(reversed(list(zip(header, cells))))
         if number > 1:
-            yield number, *(leftmost.get(name) for name in EXPORT_COLUMNS)
+            yield number, *(leftmost.get(name) for name in columns)
 
 
 def csv_lines(data_dir):

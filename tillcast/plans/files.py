@@ -1,18 +1,25 @@
 """Loading and converting CSV exports, workbooks and the franchisees' drop folder."""
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.jobs.convert import convert_to_csv, convert_to_parquet
 from tillcast.jobs.inbox import load_inbox
+from tillcast.jobs.intake import Intake, read_transactions
 from tillcast.operators.inbox import file_layouts
 from tillcast.operators.inference import column_types
+from tillcast.operators.roles import Roles
+from tillcast.operators.series import dense_series
 from tillcast.runtime import scratch_folder
 from tillcast.sources.csv_text import csv_blocks
 from tillcast.sources.headers import as_table
 from tillcast.sources.mixed import mixed_blocks
-from tillcast.sources.tables import EXPORT_COLUMNS, read_table
+from tillcast.sources.tables import EXPORT_COLUMNS, read_table, table_path
 from tillcast.sources.workbooks import sheet_lines, workbook_blocks
 
+WHOLESALE_ROLES = Roles("Order Date", "Units Sold", "Net Price", "Order ID")
+
 
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All CSV exports as one table of raw lines, each file read by its own header."""
@@ -43,6 +50,19 @@ def workbooks_to_typed_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_to_parquet(workbooks, *_outputs(spark), infer_types=True).table
 
 
+def wholesale_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wholesale workbooks, whose columns differ from file to file, as one typed table."""
+    workbooks = read_table(spark, data_dir, "order_workbooks")
+    return convert_to_parquet(workbooks, *_outputs(spark), infer_types=True).table
+
+
+def wholesale_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free daily revenue, units and orders from the wholesale workbooks."""
+    path, staging = table_path(data_dir, "order_workbooks"), scratch_folder(spark, "staging")
+    intake = Intake(columns=astuple(WHOLESALE_ROLES), roles=WHOLESALE_ROLES)
+    return dense_series(read_transactions(spark, path, staging, intake))
+
+
 def workbooks_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks' first sheets, converted to CSV that the forecast job can read."""
     workbooks = read_table(spark, data_dir, "workbook_files")
