@@ -14,7 +14,7 @@ from tillcast.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # Hashing needs about fifteen times the size of the texts in memory.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
 
 class Ragged(NamedTuple):

@@ -27,7 +27,7 @@ from tillcast.runtime import ship_with_tasks, shuffle_partitions, stored
 
 ship_with_tasks(__name__)
 
-ENTRIES_PER_BUCKET = 1_500_000
+ENTRIES_PER_BUCKET = 1_000_000
 # A shingle that this many documents have is spread over all buckets. The list of them is
 # broadcast, and so holds only the most frequent; the others are simply counted in one bucket.
 HOT_SHINGLE_DOCUMENTS = 1024
