@@ -17,11 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.joins import texts_by_id
+from tillcast.llm.joins import texts_by_id, with_ids
 from tillcast.llm.text_profile import MEASURES, text_profile
 from tillcast.runtime import stored
 
 MAX_TRAINING_ROWS = 20_000
+_SPARE_DRAWS = 100
 _SCORE_BINS = 1000
 _DOUBT = 0.1
 _LEAST_SCALE = 0.02
@@ -82,7 +83,7 @@ def score_quality(
     profiles = texts_by_id(docs).select("doc_id", text_profile("text").alias("profile"))
     profiles = stored(profiles, "profiles")
     unlabelled = profiles if held_out is None else profiles.where(~held_out)
-    positives = unlabelled.join(trusted.select("doc_id"), "doc_id", "semi")
+    positives = stored(with_ids(unlabelled, trusted.select("doc_id").distinct()), "trusted")
     model = fit_quality_model(positives, unlabelled, max_training_rows)
     return profiles.select("doc_id", model.score(F.col("profile")).alias("score"))
 
@@ -111,7 +112,10 @@ def fit_quality_model(
 
 
 def _sample(rows: DataFrame, limit: int) -> np.ndarray:
-    chosen = rows.orderBy(F.xxhash64("doc_id")).limit(limit).select("profile").toArrow()
+    """The profiles with the lowest hashes. Only about twice as many leave their tasks."""
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53
+    likely = rows.where(draw * rows.count() < 2 * limit + _SPARE_DRAWS)
+    chosen = likely.orderBy(draw, "doc_id").limit(limit).select("profile").toArrow()
     return pc.list_flatten(chosen["profile"]).to_numpy().astype(float).reshape(-1, len(MEASURES))
 
 
