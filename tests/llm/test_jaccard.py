@@ -74,6 +74,46 @@ def test_no_link_is_lost_between_small_blocks(spark, monkeypatch, length, thresh
     assert_rows(found, plain_classes(rows, length, threshold))
 
 
+def with_one_edit(original, copies, seed):
+    """Copies that each have a word of their own, at one place after another."""
+    places = (n % len(original) for n in range(copies))
+    return [
+        " ".join([*original[:at], f"{seed}{n}", *original[at + 1 :]]) for n, at in enumerate(places)
+    ]
+
+
+@pytest.fixture
+def products(monkeypatch):
+    """How many pairs of blocks each join multiplies."""
+    counts, with_rows = [], jaccard._with_rows
+
+    def counted(pairs, blocks):
+        counts.append(pairs.count())
+        return with_rows(pairs, blocks)
+
+    monkeypatch.setattr(jaccard, "_with_rows", counted)
+    return counts
+
+
+def test_a_large_family_of_close_copies_needs_no_product(spark, products):
+    rows = list(enumerate(with_one_edit(words(150, "page"), 3000, "edit")))
+    found = jaccard_classes(table(spark, rows))
+    assert_rows(found, [(doc_id, 146, 0, 2999) for doc_id, _ in rows])
+    assert products == [0]
+
+
+def test_cliques_link_with_each_other_and_with_loose_copies(spark, monkeypatch, products):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 8)
+    story = words(200, "story")
+    # Two edits in 94 words are a tie, and in 93 words they are one too many.
+    excerpts = [story[start : start + 94] for start in range(0, 100, 8)] + [words(93, "short")]
+    texts = [text for n, own in enumerate(excerpts) for text in with_one_edit(own, 25, f"e{n}x")]
+    texts += texts[::20]
+    rows = list(zip(random.Random(0).sample(range(10**6), len(texts)), texts))
+    assert_rows(jaccard_classes(table(spark, rows)), plain_classes(rows, 5, 0.8))
+    assert products[0] > 0
+
+
 def test_a_tie_links_and_long_texts_count_to_their_end(spark):
     short, long = words(14, "short"), words(150_000, "long")
     rows = [

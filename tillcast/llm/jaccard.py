@@ -6,8 +6,9 @@ taken one pair of blocks at a time. Two bounds that follow from the sizes of the
 pairs of blocks can hold a link; no other is multiplied, and no link is lost.
 
 A task reports each row's number of links and the rows that belong together, never the pairs.
-Exact copies cost one row however many they are. A family of n different near copies takes
-(n / BLOCK_ROWS)² / 2 products, which are spread over the cluster.
+Exact copies cost one row however many they are, and the near copies within one of the
+:mod:`~tillcast.llm.cliques` need no product. Only the looser members of a family are multiplied
+with all its blocks: at worst (n / BLOCK_ROWS)² / 2 products, which are spread over the cluster.
 """
 
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.blocks import Block, smallest_linked
+from tillcast.llm.cliques import clique_members
 from tillcast.llm.components import connected_components
 from tillcast.llm.incidence import incidence_matrix, least_overlap
 from tillcast.llm.joins import salted_join, texts_by_id, with_ids
@@ -39,7 +41,7 @@ _BLOCK_FIELDS = [field.name for field in fields(Block)]
 _BLOCK_COLUMNS = """
     doc_ids array<long>, sizes array<long>, copies array<long>, lengths array<int>,
     columns array<long>, entries array<int>, labels array<long>, links array<long>,
-    prefix array<long>, witnesses long"""
+    prefix array<long>, witnesses long, in_clique boolean"""
 _LINK_COLUMNS = "doc_id long, label long, links long, linked_label long"
 
 
@@ -60,7 +62,8 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     if shingle_words < 1 or not 0 < ratio <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")
     documents, rows = incidence_matrix(texts_by_id(docs), shingle_words, ratio)
-    blocks = _in_blocks(rows).mapInArrow(partial(_square_blocks, ratio), _BLOCK_COLUMNS)
+    gathered = _in_blocks(rows, clique_members(rows, ratio, BLOCK_ROWS))
+    blocks = gathered.mapInArrow(partial(_square_blocks, ratio), _BLOCK_COLUMNS)
     blocks = stored(blocks, "matrix-blocks").withColumn("block", F.array_min("doc_ids"))
     pairs = _with_rows(stored(_promising_pairs(blocks, ratio), "block-pairs"), blocks)
     across = stored(pairs.mapInArrow(partial(_multiply_pairs, ratio), _LINK_COLUMNS), "links")
@@ -69,7 +72,7 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     links = within.union(across.drop("linked_label")).toDF("row_id", "node", "links")
     components = connected_components(across.select("label", "linked_label"))
     classes = links.groupBy("row_id", "node").agg(F.sum("links").alias("links"))
-    classes = classes.join(components, "node", "left")
+    classes = salted_join(classes, components, ["node"], "row_id", "left")
     return salted_join(documents, classes, ["row_id"], "doc_id", "left").selectExpr(
         "doc_id",
         "n_shingles",
@@ -78,16 +81,20 @@ def jaccard_classes(docs: DataFrame, shingle_words: int = 5, threshold: float =
     )
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
-    """Gather the rows of each anchor into as many blocks as keep them within bounds."""
+def _in_blocks(rows: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Gather the rows of each clique, and the others of each anchor, into blocks within bounds."""
     share_of_block = F.greatest(F.size("shared") / BLOCK_ENTRIES, F.lit(1 / BLOCK_ROWS))
-    families = rows.groupBy("anchor").agg(F.ceil(F.sum(share_of_block)).alias("blocks"))
+    rows = rows.withColumn("share", share_of_block).join(cliques, "doc_id", "left")
+    rows = rows.withColumn("anchor", F.coalesce("clique", "anchor"))
+    families = rows.groupBy("anchor").agg(F.ceil(F.sum("share")).alias("blocks"))
     large = stored(families.where("blocks > 1"), "large-families")
     part = F.pmod(F.hash("doc_id"), F.coalesce("blocks", F.lit(1))).alias("part")
-    row = F.struct("doc_id", "size", "copies", "shared")
-    by_block = salted_join(rows, large, ["anchor"], "doc_id", "left").groupBy("anchor", part)
-    gathered = by_block.agg(F.collect_list(row).alias("rows"))
-    return gathered.select("rows.doc_id", "rows.size", "rows.copies", "rows.shared")
+    return (
+        salted_join(rows, large, ["anchor"], "doc_id", "left")
+        .groupBy("anchor", "clique", "clique_copies", part)
+        .agg(F.collect_list(F.struct("doc_id", "size", "copies", "shared")).alias("rows"))
+        .select("rows.doc_id", "rows.size", "rows.copies", "rows.shared", "clique", "clique_copies")
+    )
 
 
 def _square_blocks(ratio: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +115,12 @@ def _square(rows: pa.StructScalar, ratio: Fraction) -> dict:
     shingles, lengths = shared.flatten().to_numpy(), shared.value_lengths().to_numpy()
     columns, entries = np.unique(shingles, return_inverse=True)
     block = Block(doc_ids, sizes, copies, lengths, columns, entries.astype(np.int32))
-    linked = block.links(block, ratio)
+    if in_clique := rows["clique"].is_valid:
+        labels = np.full_like(doc_ids, rows["clique"].as_py())
+        links = rows["clique_copies"].as_py() - copies
+    else:
+        linked = block.links(block, ratio)
+        labels, links = smallest_linked(doc_ids, *np.nonzero(linked)), linked @ copies
 
     needed = least_overlap(sizes, ratio)
     witnesses = 1 + needed // _SHINGLES_PER_WITNESS
@@ -116,10 +128,11 @@ def _square(rows: pa.StructScalar, ratio: Fraction) -> dict:
     in_prefix = np.zeros(len(columns), bool)
     in_prefix[entries[np.arange(len(entries)) < prefix_ends.repeat(lengths)]] = True
     return vars(block) | {
-        "labels": smallest_linked(doc_ids, *np.nonzero(linked)),
-        "links": linked @ copies,
+        "labels": labels,
+        "links": links,
         "prefix": columns[in_prefix],
         "witnesses": witnesses.min(),
+        "in_clique": in_clique,
     }
 
 
@@ -133,16 +146,16 @@ def _promising_pairs(blocks: DataFrame, ratio: Fraction) -> DataFrame:
     side = F.struct(
         "block",
         "witnesses",
+        F.when(F.col("in_clique"), F.array_min("labels")).alias("clique"),
         F.array_min("sizes").alias("least_size"),
         F.array_max("lengths").cast("long").alias("most_shared"),
     )
-    postings = blocks.select(side.alias("side"), "prefix").select("side", F.explode("prefix"))
+    sides = blocks.select("in_clique", side.alias("side"), "prefix")
+    postings = sides.select("in_clique", "side", F.explode("prefix").alias("shingle"))
     most_overlap = F.least("a.most_shared", "b.most_shared")
     least_union = F.col("a.least_size") + F.col("b.least_size") - most_overlap
     return (
-        postings.toDF("a", "shingle")
-        .join(postings.toDF("b", "shingle").hint("merge"), "shingle")
-        .where("a.block < b.block")
+        _meetings(postings)
         .where(most_overlap * ratio.denominator >= least_union * ratio.numerator)
         .groupBy(F.col("a.block").alias("left_block"), F.col("b.block").alias("right_block"))
         .agg(F.expr("count(*) >= min(least(a.witnesses, b.witnesses)) AS has_witnesses"))
@@ -151,6 +164,25 @@ def _promising_pairs(blocks: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
+def _meetings(postings: DataFrame) -> DataFrame:
+    """Blocks ``a`` and ``b`` once for each ``shingle`` of both. Those of one clique never meet."""
+    a, b = (postings.withColumnRenamed("side", name) for name in "ab")
+    with_loose = (
+        a.where("NOT in_clique")
+        .join(b.hint("merge"), "shingle")
+        .where("a.block < b.block OR b.clique IS NOT NULL")
+    )
+    # A clique's block first meets the other cliques' names, and only then their blocks.
+    named = b.where("in_clique").withColumn("other", F.col("b.clique"))
+    between_cliques = (
+        a.where("in_clique")
+        .join(named.select("shingle", "other").distinct(), "shingle")
+        .where("a.clique < other")
+        .join(named.hint("merge"), ["shingle", "other"])
+    )
+    return with_loose.select("a", "b").union(between_cliques.select("a", "b"))
+
+
 def _with_rows(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
     """Both blocks of each pair, as ``left`` and ``right``. Blocks in no pair are not shuffled."""
     paired = pairs.select(F.explode(F.array("left_block", "right_block")).alias("block")).distinct()
