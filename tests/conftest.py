@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tillcast.plans.sql import definition
+from tillcast.runtime import JOB_SETTINGS
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -17,8 +18,6 @@ pytest.register_assert_rewrite("tests.support")
 QUICK_START = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
     "-XX:+UseParallelGC -Xms2g",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
@@ -36,7 +35,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config(map=QUICK_START)
+        .config(map=JOB_SETTINGS | QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -17,7 +17,7 @@ from tillcast.jobs.saved_models import forecast_again, score_with_saved_models
 from tillcast.operators.future import DEFAULT_HORIZON
 from tillcast.operators.keyed import NO_KEYS
 from tillcast.operators.roles import ROLE_NAMES, Roles
-from tillcast.runtime import scratch_folder
+from tillcast.runtime import JOB_SETTINGS, scratch_folder
 from tillcast.sources.files import open_files, watch_folder
 from tillcast.streaming.ingest import ingest_files
 
@@ -30,7 +30,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     builder = SparkSession.builder.appName("tillcast").config("spark.ui.enabled", "false")
     try:
-        options.run(builder.getOrCreate(), options)
+        options.run(builder.config(map=JOB_SETTINGS).getOrCreate(), options)
     except ValueError as error:
         parser.exit(1, f"tillcast: {error}\n")
 
