@@ -82,5 +82,17 @@ def test_the_nearest_licence_file_is_inherited_and_odd_rows_are_kept(spark):
     assert origins == {"license_file": 5, "header": 1, "none": 2, "inherited": 407}
 
 
+def test_a_passage_decides_only_where_the_whole_notice_of_a_source_file_does_not(spark):
+    code = "\n".join(f"check_permission({prose(6, n)})" for n in range(40))
+    cases = [
+        ("diluted", "x.c", f"// SPDX-License-Identifier: MIT\n{code}", "MIT"),
+        ("no notice", "x.c", code, None),
+        ("whole", "x.txt", f"All rights reserved.\n{' '.join(APACHE.split())}", "Apache-2.0"),
+        ("own terms", "LICENSE", f"All rights reserved.\n\n{prose(300, 0)}", "NOASSERTION"),
+    ]
+    found = scan_licenses(table(spark, [case[:3] for case in cases], FILES))
+    assert_rows(found.select("repo", "license"), [(case[0], case[3]) for case in cases])
+
+
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licenses(table(spark, [], FILES)).count() == 0

@@ -38,6 +38,7 @@ def scan_licenses(
 
     The notice of a licence file, such as LICENSE or COPYING.txt, is its whole text. That of
     another file is every line or comment block that speaks of licensing, wherever it stands.
+    If those passages match nothing together, the one that matches best by itself decides.
     ``templates`` gives the texts of each licence, to which its SPDX tag line is added.
 
     The result has one row per row of ``files``: ``repo``, ``path``, ``license``, ``cosine``, the
@@ -53,17 +54,19 @@ def scan_licenses(
     vectors = _template_vectors(files.sparkSession, templates)
     path, text = F.col("path").cast("string"), F.col("text").cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
+    passages = F.when(is_license_file, F.array(text)).otherwise(_license_passages(text))
     notices = files.select(
         "repo",
         "path",
         F.struct("repo", _directory(path).alias("name")).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.when(is_license_file, text).otherwise(_license_passages(text)).alias("notice"),
+        passages.alias("passages"),
     )
-    notices = stored(notices, "notices").withColumn("digest", F.unhex(F.sha2("notice", 256)))
-    distinct = notices.where("notice <> ''").select("digest", "notice").distinct()
-    matched = _closest_templates(distinct, vectors).where(F.col("cosine") >= min_cosine)
-    own = salted_join(notices.drop("notice"), matched, ["digest"], "path", "left")
+    digest = F.unhex(F.sha2(F.to_json("passages"), 256))
+    notices = stored(notices, "notices").withColumn("digest", digest)
+    distinct = notices.where("size(passages) > 0").select("digest", "passages").distinct()
+    matched = _closest_templates(distinct, vectors, min_cosine)
+    own = salted_join(notices.drop("passages"), matched, ["digest"], "path", "left")
     own = stored(own.drop("digest"), "licenses")
 
     statement = F.struct(
@@ -95,8 +98,7 @@ def _license_passages(text: Column) -> Column:
         spellings = {spell(cue)[1:] for cue in _CUES for spell in (str.lower, str.title, str.upper)}
         return F.greatest(*(passage.contains(spelling) for spelling in sorted(spellings)))
 
-    passages = F.filter(F.split(text, _PASSAGE_BREAK), has_cue)
-    return F.array_join(passages, "\n")
+    return F.filter(F.split(text, _PASSAGE_BREAK), has_cue)
 
 
 def _directory(path: Column) -> Column:
@@ -144,23 +146,29 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
     )
 
 
-def _closest_templates(notices: DataFrame, vectors: DataFrame) -> DataFrame:
+def _closest_templates(notices: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """Each notice's best ``license`` and ``cosine``. Only common terms are multiplied.
 
-    Terms of no template, such as names and years, lengthen a notice with the least weight.
+    A notice is read as a whole, which is reading 0 and has precedence, and passage by passage.
+    Terms of no template, such as names and years, lengthen a reading with the least weight.
     """
+    texts = F.array_distinct(F.array_prepend("passages", F.array_join("passages", "\n")))
+    numbered = F.posexplode(texts).alias("reading", "text")
+    readings, keys = notices.repartition("digest").select("digest", numbered), ["digest", "reading"]
     value = F.col("tf") * F.coalesce("idf", F.lit(1.0))
-    unit = value / F.sqrt(F.sum(value**2).over(Window.partitionBy("digest")))
+    unit = value / F.sqrt(F.sum(value**2).over(Window.partitionBy(*keys)))
     cosines = (
-        _term_counts(notices.repartition("digest"), ["digest"], "notice")
+        _term_counts(readings, keys, "text")
         .join(F.broadcast(vectors), "term", "left")
         .withColumn("value", unit)
-        .select("digest", "value", F.inline("weights"))
-        .groupBy("digest", "template", "license")
+        .select(*keys, "value", F.inline("weights"))
+        .groupBy(*keys, "template", "license")
         .agg(F.round(F.sum(F.col("value") * F.col("weight")), 6).alias("cosine"))
+        .where(F.col("cosine") >= min_cosine)
     )
-    best = F.min(F.struct(-F.col("cosine"), "license", "cosine")).alias("best")
-    return cosines.groupBy("digest").agg(best).select("digest", "best.license", "best.cosine")
+    ranked = F.struct(F.col("reading") > 0, -F.col("cosine"), "license", "cosine")
+    best = cosines.groupBy("digest").agg(F.min(ranked).alias("best"))
+    return best.select("digest", "best.license", "best.cosine")
 
 
 def _inherit(directories: DataFrame, stated: DataFrame) -> DataFrame:
