@@ -18,6 +18,7 @@ ship_with_tasks(__name__)
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 1024
 _GZIP_MAGIC = b"\x1f\x8b"
+_VALIDATORS = ("etag", "last-modified")
 _RECORD = pa.schema(
     {
         "file_path": pa.string(),
@@ -41,6 +42,8 @@ def warc_records(files: DataFrame) -> DataFrame:
     Each has its ``file_path``, ``record_id``, ``record_type``, ``profile``, ``url``,
     ``captured_at`` and whether it is ``truncated``. Of its HTTP message it has the ``status``, the
     ``headers`` with names in lower case, and the ``payload`` as sent. What it lacks is null.
+    Some crawlers keep a revisit's validators as the fields WARC-Etag and WARC-Last-Modified
+    instead. Those count as its headers, unless the message has its own.
 
     A damaged file gives the records before the damage, then one row with only its path and the
     ``problem``. A null or empty file gives no rows. One task reads a file, record by record.
@@ -114,4 +117,9 @@ def _capture(fields: dict[str, str], message: BinaryIO) -> dict:
     if version.startswith(b"HTTP/") and len(status) == 3 and status.isdigit():
         record["status"], record["headers"] = int(status), _read_fields(message)
         record["payload"] = message.read()
+    if record["record_type"] == "revisit":
+        sent = dict(record.get("headers", ()))
+        for name in _VALIDATORS:
+            if name not in sent and (value := fields.get(f"warc-{name}")):
+                record.setdefault("headers", []).append((name, value))
     return record

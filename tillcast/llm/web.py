@@ -3,12 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillcast.llm.expressions import let
+
 # Scheme, host, port, path and query. A user name and a fragment are passed over.
 _URL = (
     r"^\s*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]+)(?::(\d*))?"
     r"(/[^?#]*)?(?:\?([^#]*))?"
 )
 _DEFAULT_PORTS = ("http:80", "https:443")
+_ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of what never needs one: digits, letters, "-", ".", "_" and "~".
+_NEEDLESS_ESCAPE = "(?i)%(?:3[0-9]|[46][1-9A-F]|[57][0-9A]|2D|2E|5F|7E)"
 _TRACKING_PARAMETER = r"(?i)^(?:utm_[a-z]+|fbclid|gclid)(?:=|$)"
 
 # An element that is never closed runs to the end of the page.
@@ -37,11 +42,13 @@ def host_of(url: Column | str) -> Column:
 def canonical_url(url: Column | str) -> Column:
     """One spelling for the addresses of one resource; null for anything but an absolute address.
 
-    Scheme and host are lower-cased, and an empty path is "/". The default port, the fragment and
-    tracking parameters are dropped, and the other parameters are sorted.
+    As in RFC 3986, scheme and host are lower-cased, needless escapes are decoded and the others
+    written in capitals, "." and ".." are followed, and an empty path is "/". The default port,
+    the fragment and tracking parameters are dropped, and the other parameters are sorted.
     """
     scheme, port, path, query = (F.regexp_extract(url, _URL, group) for group in (1, 3, 4, 5))
-    scheme = F.lower(scheme)
+    scheme, query = F.lower(scheme), let(query, _plain_escapes)
+    path = let(let(path, _plain_escapes), _direct_path)
     is_default = (port == "") | F.concat_ws(":", scheme, port).isin(*_DEFAULT_PORTS)
     wanted = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
     parameters = F.nullif(F.array_join(F.sort_array(wanted), "&"), F.lit(""))
@@ -50,7 +57,7 @@ def canonical_url(url: Column | str) -> Column:
         F.lit("://"),
         host_of(url),
         F.when(is_default, "").otherwise(F.concat(F.lit(":"), port)),
-        F.concat_ws("?", F.when(path == "", "/").otherwise(path), parameters),
+        F.concat_ws("?", path, parameters),
     )
 
 
@@ -68,3 +75,25 @@ def visible_text(html: Column | str) -> Column:
         return F.when(line.contains("&"), plain).otherwise(line)
 
     return F.array_join(F.transform(lines, decoded), "\n")
+
+
+def _plain_escapes(text: Column) -> Column:
+    def plain(piece: Column) -> Column:
+        decoded = F.when(piece.rlike(_NEEDLESS_ESCAPE), F.try_url_decode(piece))
+        return decoded.when(piece.rlike(_ESCAPE), F.upper(piece)).otherwise(piece)
+
+    pieces = F.transform(F.split(text, f"(?={_ESCAPE})|(?<={_ESCAPE})"), plain)
+    return F.when(text.contains("%"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _direct_path(path: Column) -> Column:
+    """``path`` without dot segments. Its first segment is the empty root, which ".." keeps."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        deeper = F.array_append(kept, segment)
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(deeper)
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?\z", "$0/"), "/")
+    direct = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path == "", "/").when(path.contains("/."), direct).otherwise(path)
