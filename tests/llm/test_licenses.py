@@ -94,5 +94,51 @@ def test_a_passage_decides_only_where_the_whole_notice_of_a_source_file_does_not
     assert_rows(found.select("repo", "license"), [(case[0], case[3]) for case in cases])
 
 
+def test_a_wrapped_notice_is_scored_whole_in_any_kind_of_header(spark):
+    def wrapped(notice):
+        paragraphs = re.split(r" (?=\d\. |TH\w+ SOFTWARE IS|The above)", " ".join(notice.split()))
+        filled = "\n\n".join(textwrap.fill(paragraph, 70) for paragraph in paragraphs)
+        return f"Copyright (c) 2031 Example Ltd\nAll rights reserved.\n\n{filled}"
+
+    bsd = re.sub(r"COPYRIGHT HOLDERS?", "AUTHORS", COMMON_LICENSES["BSD-3-Clause"][0])
+    notices = {"MIT": wrapped(MIT.replace("MIT License.", "")), "BSD-3-Clause": wrapped(bsd)}
+    code = "\n".join(prose(8, n) for n in range(400))
+    layouts = {
+        "docstring.py": f'"""@\n"""\n{code}',
+        "block.c": f"/*\n@\n*/\ncheck_permission()\n{code}",
+        "page.html": f"{code}\n<!--\n@\n-->\n{code}",
+        "plain.txt": f"@\n\n{code}",
+        "stray cue.txt": f"@\n\n{code}\n\nAsk for permission.",
+        "no blank lines.txt": f"{code}\n@\n{code}\nAsk for permission.",
+    }
+    rows = [
+        (name, path, layout.replace("@", notice).replace("\n", line_end))
+        for name, notice in notices.items()
+        for path, layout in layouts.items()
+        for line_end in ("\n", "\r\n")
+    ]
+    found = scan_licenses(table(spark, rows, FILES)).collect()
+    assert [(row.license, row.origin) for row in found] == [(row.repo, "header") for row in found]
+    assert len(found) == len(rows)
+    whole = {name: plain_best_match(notice, COMMON_LICENSES)[0] for name, notice in notices.items()}
+    for row in found:
+        assert row.cosine >= (0.85 if row.path == "no blank lines.txt" else whole[row.repo] - 1e-6)
+
+
+def test_paragraphs_without_a_cue_belong_to_the_notice_around_them(spark):
+    clauses = "\n\n".join(prose(12, n) for n in range(30))
+    terms = f"Copyright Example Ltd\n\n{clauses}\n\nThis licence ends here."
+    rows = [("a", "x.txt", f"{prose(900, 40)}\n\n{terms}\n\n{prose(900, 41)}")]
+    found = scan_licenses(table(spark, rows, FILES), {"LicenseRef-Example": [terms]})
+    assert_rows(found.select("license", "cosine"), [("LicenseRef-Example", 1.0)])
+
+
+def test_reserved_rights_count_only_where_no_licence_is_granted(spark):
+    reserved = "Copyright (c) Example\nAll rights reserved.\n\n" + "x = 1\n" * 20
+    rows = [("closed", "x.py", reserved), ("open", "x.py", f"{reserved}\nUnder the MIT License.")]
+    found = scan_licenses(table(spark, rows, FILES)).select("repo", "license")
+    assert_rows(found, [("closed", "LicenseRef-Proprietary"), ("open", "MIT")])
+
+
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licenses(table(spark, [], FILES)).count() == 0

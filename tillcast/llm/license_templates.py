@@ -4,6 +4,8 @@ Only short licences are here in full. To recognise the full text of a long one,
 pass that text as a further template.
 """
 
+PROPRIETARY = "LicenseRef-Proprietary"
+
 _GNU_HEADER = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
     GNU {name} as published by the Free Software Foundation, either version {version} of the
@@ -100,5 +102,5 @@ COMMON_LICENSES: dict[str, tuple[str, ...]] = {
         )
         for identifier, name in _CREATIVE_COMMONS.items()
     },
-    "LicenseRef-Proprietary": ("All rights reserved.", "Copyright (c). All rights reserved."),
+    PROPRIETARY: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }

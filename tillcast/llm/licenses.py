@@ -2,8 +2,8 @@
 
 A file's notice is matched to licence templates by the cosine of their TF-IDF vectors. A file
 without a recognised notice inherits from the nearest directory above it that has a licence file.
-Everything here runs in Spark's own expressions. Only notices are shuffled, never whole files,
-and each distinct notice is scored once.
+Everything here runs in Spark's own expressions. Only the paragraphs from a file's first to its
+last words on licensing are shuffled, and each distinct notice is scored once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.evaluation import computed_once
 from tillcast.llm.expressions import ascii_lower, let, matches
 from tillcast.llm.joins import salted_join
-from tillcast.llm.license_templates import COMMON_LICENSES
+from tillcast.llm.license_templates import COMMON_LICENSES, PROPRIETARY
 from tillcast.runtime import stored
 
 UNRECOGNIZED = "NOASSERTION"
@@ -24,6 +24,14 @@ MAX_TEMPLATE_CHARACTERS = 4_000_000
 _LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[sc]e|copying)(?:[-_][^/]*|\.(?:md|txt|rst|lesser))?\z"
 # What makes a line or a comment part of a notice, in lower case, capitalised or in capitals.
 _CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "public domain")
+# The disclaimer that closes a notice may have none of those words.
+_RUN_CUES = (*_CUES, "warrant", "damage")
+# Lines with cues that are at most this far apart are also read as one notice.
+_NEARBY_LINES = 8
+# Where a docstring or a block comment opens or closes.
+_BLOCK_BREAK = r"\"{3}|'{3}|/\*|\*/|<!--|-->"
+# A line that is blank but for comment marks.
+_PARAGRAPH_BREAK = r"\n[ \t\r#/*;-]*+\n"
 # A line break that does not lead to a further line of a comment.
 _PASSAGE_BREAK = r"\n(?![ \t]*+(?:#|//|\*|--|;))"
 _TOKEN = r"[0-9][0-9.]*[0-9]|[0-9]|[a-z]+"
@@ -37,8 +45,11 @@ def scan_licenses(
     """The licence of each of ``files`` (``repo``, ``path``, ``text``).
 
     The notice of a licence file, such as LICENSE or COPYING.txt, is its whole text. That of
-    another file is every line or comment block that speaks of licensing, wherever it stands.
-    If those passages match nothing together, the one that matches best by itself decides.
+    another file is found by the lines and comment blocks that speak of licensing, wherever they
+    stand. It is read as those passages together, as all paragraphs from the first to the last of
+    them, and as each run of neighbouring ones with the lines between; the closest reading wins.
+    If none matches, the passage that matches best by itself decides. "All rights reserved" heads
+    many licences, so it counts only in a file where no other licence matches.
     ``templates`` gives the texts of each licence, to which its SPDX tag line is added.
 
     The result has one row per row of ``files``: ``repo``, ``path``, ``license``, ``cosine``, the
@@ -54,19 +65,20 @@ def scan_licenses(
     vectors = _template_vectors(files.sparkSession, templates)
     path, text = F.col("path").cast("string"), F.col("text").cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
-    passages = F.when(is_license_file, F.array(text)).otherwise(_license_passages(text))
+    whole_file = _as_readings(F.array(text), is_passage=False)
+    readings = F.when(is_license_file, whole_file).otherwise(_header_readings(text))
     notices = files.select(
         "repo",
         "path",
         F.struct("repo", _directory(path).alias("name")).alias("directory"),
         is_license_file.alias("is_license_file"),
-        passages.alias("passages"),
+        readings.alias("readings"),
     )
-    digest = F.unhex(F.sha2(F.to_json("passages"), 256))
+    digest = F.unhex(F.sha2(F.to_json("readings"), 256))
     notices = stored(notices, "notices").withColumn("digest", digest)
-    distinct = notices.where("size(passages) > 0").select("digest", "passages").distinct()
+    distinct = notices.where("size(readings) > 0").select("digest", "readings").distinct()
     matched = _closest_templates(distinct, vectors, min_cosine)
-    own = salted_join(notices.drop("passages"), matched, ["digest"], "path", "left")
+    own = salted_join(notices.drop("readings"), matched, ["digest"], "path", "left")
     own = stored(own.drop("digest"), "licenses")
 
     statement = F.struct(
@@ -92,13 +104,76 @@ def scan_licenses(
     )
 
 
-def _license_passages(text: Column) -> Column:
-    def has_cue(passage: Column) -> Column:
-        # Plain searches are far faster than a pattern, and both cases of a first letter share one.
-        spellings = {spell(cue)[1:] for cue in _CUES for spell in (str.lower, str.title, str.upper)}
-        return F.greatest(*(passage.contains(spelling) for spelling in sorted(spellings)))
+def _header_readings(text: Column) -> Column:
+    """Each ``text`` that may be a file's notice, and whether it ``is_passage``, a lone one."""
 
-    return F.filter(F.split(text, _PASSAGE_BREAK), has_cue)
+    def readings(passages: Column) -> Column:
+        together = F.array(F.array_join(passages, "\n"), _first_to_last_cue(text))
+        wholes = F.array_distinct(F.concat(together, _notice_runs(text)))
+        found = F.concat(
+            _as_readings(wholes, is_passage=False),
+            _as_readings(F.array_distinct(passages), is_passage=True),
+        )
+        return F.when(F.size(passages) > 0, found).otherwise(F.array())
+
+    return let(F.filter(F.split(text, _PASSAGE_BREAK), lambda p: _has_cue(p, _CUES)), readings)
+
+
+def _as_readings(texts: Column, is_passage: bool) -> Column:
+    kind = F.lit(is_passage).alias("is_passage")
+    return F.transform(texts, lambda text: F.struct(text.alias("text"), kind))
+
+
+def _has_cue(text: Column, cues: Sequence[str]) -> Column:
+    # Plain searches are far faster than a pattern, and both cases of a first letter share one.
+    spellings = {spell(cue)[1:] for cue in cues for spell in (str.lower, str.title, str.upper)}
+    return F.greatest(*(text.contains(spelling) for spelling in sorted(spellings)))
+
+
+def _cue_positions(pieces: Column) -> Column:
+    """The positions, from 1, of the pieces that can begin or end a notice."""
+    return F.array_compact(F.transform(pieces, lambda p, i: F.when(_has_cue(p, _RUN_CUES), i + 1)))
+
+
+def _stretch(pieces: Column, first: Column, last: Column) -> Column:
+    return F.array_join(F.slice(pieces, first, last - first + 1), "\n")
+
+
+def _first_to_last_cue(text: Column) -> Column:
+    """All paragraphs from the first with a cue to the last, whatever stands between them."""
+
+    def between(pieces: Column) -> Column:
+        cued = _cue_positions(pieces)
+        return let(cued, lambda at: _stretch(pieces, F.array_min(at), F.array_max(at)))
+
+    return let(F.split(text, _PARAGRAPH_BREAK), between)
+
+
+def _notice_runs(text: Column) -> Column:
+    """Each notice without the rest of its file, in which a stray cue would drown it out.
+
+    Runs of lines find the notices that no blank line sets apart from the text around them.
+    """
+
+    def in_block(block: Column) -> Column:
+        of_paragraphs = let(F.split(block, _PARAGRAPH_BREAK), lambda pieces: _runs(pieces, 1))
+        of_lines = let(F.split(block, "\n"), lambda pieces: _runs(pieces, _NEARBY_LINES))
+        return F.concat(of_paragraphs, of_lines)
+
+    blocks = F.filter(F.split(text, _BLOCK_BREAK), lambda block: _has_cue(block, _CUES))
+    return F.flatten(F.transform(blocks, in_block))
+
+
+def _runs(pieces: Column, reach: int) -> Column:
+    """The longest stretches of pieces in which each cue is within ``reach`` of the next."""
+
+    def stretches(cued: Column) -> Column:
+        firsts = F.filter(cued, lambda at, i: (i == 0) | (at - F.get(cued, i - 1) > reach))
+        final = F.size(cued) - 1
+        lasts = F.filter(cued, lambda at, i: (i == final) | (F.get(cued, i + 1) - at > reach))
+        return F.zip_with(firsts, lasts, lambda first, last: _stretch(pieces, first, last))
+
+    return let(_cue_positions(pieces), stretches)
 
 
 def _directory(path: Column) -> Column:
@@ -149,12 +224,15 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
 def _closest_templates(notices: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """Each notice's best ``license`` and ``cosine``. Only common terms are multiplied.
 
-    A notice is read as a whole, which is reading 0 and has precedence, and passage by passage.
+    The readings of a notice as a whole have precedence over those of its lone passages.
     Terms of no template, such as names and years, lengthen a reading with the least weight.
     """
-    texts = F.array_distinct(F.array_prepend("passages", F.array_join("passages", "\n")))
-    numbered = F.posexplode(texts).alias("reading", "text")
-    readings, keys = notices.repartition("digest").select("digest", numbered), ["digest", "reading"]
+    readings = (
+        notices.repartition("digest")
+        .select("digest", F.posexplode("readings").alias("reading", "read"))
+        .select("digest", "reading", "read.*")
+    )
+    keys = ["digest", "reading", "is_passage"]
     value = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     unit = value / F.sqrt(F.sum(value**2).over(Window.partitionBy(*keys)))
     cosines = (
@@ -166,7 +244,8 @@ def _closest_templates(notices: DataFrame, vectors: DataFrame, min_cosine: float
         .agg(F.round(F.sum(F.col("value") * F.col("weight")), 6).alias("cosine"))
         .where(F.col("cosine") >= min_cosine)
     )
-    ranked = F.struct(F.col("reading") > 0, -F.col("cosine"), "license", "cosine")
+    grants_nothing = F.col("license") == PROPRIETARY
+    ranked = F.struct(grants_nothing, "is_passage", -F.col("cosine"), "license", "cosine")
     best = cosines.groupBy("digest").agg(F.min(ranked).alias("best"))
     return best.select("digest", "best.license", "best.cosine")
 
