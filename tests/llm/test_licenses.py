@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpus import by_id, prose, table
 from tests.support.compare import assert_rows
-from tillcast.llm.license_templates import COMMON_LICENSES
+from tillcast.llm.license_templates import COMMON_LICENSES, FULL_TEXTS
 from tillcast.llm.licenses import scan_licenses
 
 FILES = "repo string, path string, text string"
@@ -140,5 +140,32 @@ def test_reserved_rights_count_only_where_no_licence_is_granted(spark):
     assert_rows(found, [("closed", "LicenseRef-Proprietary"), ("open", "MIT")])
 
 
+def test_the_full_text_of_a_long_licence_is_recognised_and_inherited(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    names += ["GPL-1.0", "LGPL-2.0", "MPL-1.1"]
+    rows = [(name, "COPYING", f"Copyright 2031 Example\n\n{FULL_TEXTS[name]}") for name in names]
+    rows += [(name, "src/x.py", "print(1)") for name in names]
+    found = scan_licenses(table(spark, rows, FILES)).where("cosine > 0.99")
+    wanted = [(name, name, "COPYING") for name, *_ in rows]
+    assert_rows(found.select("repo", "license", "license_path"), wanted)
+
+
+def test_a_licence_without_a_full_template_is_known_by_its_title(spark):
+    # The terms under these titles are made up for the test.
+    affero = "  GNU AFFERO GENERAL PUBLIC LICENSE\r\n     Version 3, 19 November 2007\r\n"
+    gnu_terms, terms = FULL_TEXTS["GPL-3.0"].split("\n", 2)[2], prose(2000, 0)
+    texts = {
+        "AGPL-3.0": affero + gnu_terms,
+        "CC-BY-4.0": f"# Creative Commons Attribution 4.0 International Public License\n{terms}",
+        "CC-BY-SA-4.0": f"Attribution-ShareAlike 4.0 International\n\n{terms}",
+        "CC-BY-NC-4.0": f"Example Ltd\n\nAttribution-NonCommercial 4.0 International\n\n{terms}",
+        "CC-BY-ND-4.0": f"Attribution-NoDerivatives 4.0 International\n\n{terms}",
+        "NOASSERTION": f"Attribution-NonCommercial-ShareAlike 4.0 International\n\n{terms}",
+        "MIT": f"{MIT}\nThe logo is under Attribution 4.0 International",
+    }
+    files = table(spark, [(name, "LICENSE", text) for name, text in texts.items()], FILES)
+    assert_rows(scan_licenses(files).select("repo", "license"), [(name, name) for name in texts])
+
+
 def test_an_empty_table_has_no_licences(spark):
     assert scan_licenses(table(spark, [], FILES)).count() == 0

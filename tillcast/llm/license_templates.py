@@ -1,9 +1,11 @@
-"""Short notices and standard headers of common licences, by SPDX identifier.
+"""Short notices, standard headers and full texts of common licences, by SPDX identifier.
 
-Only short licences are here in full. To recognise the full text of a long one, such as a GPL,
-pass that text as a further template.
+The long texts are the files in ``license_texts``. The licences in ``TITLES`` have none there, and
+their licence files are known by the title that heads the text.
 """
 
+from importlib import resources
+
 PROPRIETARY = "LicenseRef-Proprietary"
 
 _GNU_HEADER = """
@@ -76,7 +78,7 @@ _BSD_THIRD_CLAUSE = """
     endorse or promote products derived from this software without specific prior written
     permission."""
 
-COMMON_LICENSES: dict[str, tuple[str, ...]] = {
+_NOTICES = {
     "Apache-2.0": (_APACHE_HEADER, "Licensed under the Apache License, Version 2.0."),
     "MIT": (_MIT_TEXT, "Licensed under the MIT License.", "Released under the MIT License."),
     "BSD-2-Clause": (
@@ -102,5 +104,23 @@ COMMON_LICENSES: dict[str, tuple[str, ...]] = {
         )
         for identifier, name in _CREATIVE_COMMONS.items()
     },
+    # The full texts of these earlier versions would otherwise be taken for their successors.
+    **dict.fromkeys(("GPL-1.0", "LGPL-2.0", "MPL-1.1"), ()),
     PROPRIETARY: ("All rights reserved.", "Copyright (c). All rights reserved."),
 }
+
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (resources.files(__package__) / "license_texts").iterdir()
+    if file.name.endswith(".txt")
+}
+# The AGPL repeats most of the GPL, so without its title it would be taken for that.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    **{key: name for key, name in _CREATIVE_COMMONS.items() if key not in FULL_TEXTS},
+}
+
+COMMON_LICENSES: dict[str, tuple[str, ...]] = {
+    name: (*notices, *(texts[name] for texts in (FULL_TEXTS, TITLES) if name in texts))
+    for name, notices in _NOTICES.items()
+}

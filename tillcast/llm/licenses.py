@@ -6,6 +6,7 @@ Everything here runs in Spark's own expressions. Only the paragraphs from a file
 last words on licensing are shuffled, and each distinct notice is scored once.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.evaluation import computed_once
 from tillcast.llm.expressions import ascii_lower, let, matches
 from tillcast.llm.joins import salted_join
-from tillcast.llm.license_templates import COMMON_LICENSES, PROPRIETARY
+from tillcast.llm.license_templates import COMMON_LICENSES, PROPRIETARY, TITLES
 from tillcast.runtime import stored
 
 UNRECOGNIZED = "NOASSERTION"
@@ -44,7 +45,8 @@ def scan_licenses(
 ) -> DataFrame:
     """The licence of each of ``files`` (``repo``, ``path``, ``text``).
 
-    The notice of a licence file, such as LICENSE or COPYING.txt, is its whole text. That of
+    A licence file, such as LICENSE or COPYING.txt, is read whole, and also by its title if that
+    is one of ``TITLES``, the licences whose full text is not among the templates. The notice of
     another file is found by the lines and comment blocks that speak of licensing, wherever they
     stand. It is read as those passages together, as all paragraphs from the first to the last of
     them, and as each run of neighbouring ones with the lines between; the closest reading wins.
@@ -65,7 +67,7 @@ def scan_licenses(
     vectors = _template_vectors(files.sparkSession, templates)
     path, text = F.col("path").cast("string"), F.col("text").cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
-    whole_file = _as_readings(F.array(text), is_passage=False)
+    whole_file = _as_readings(F.array(text, _title(text)), is_passage=False)
     readings = F.when(is_license_file, whole_file).otherwise(_header_readings(text))
     notices = files.select(
         "repo",
@@ -104,6 +106,13 @@ def scan_licenses(
     )
 
 
+def _title(text: Column) -> Column:
+    """The first of ``TITLES`` that stands on lines of its own, or the empty text."""
+    titles = "|".join(r"\W++".join(re.findall(r"\w+", title)) for title in TITLES.values())
+    heading = rf"(?:Creative Commons )?({titles})(?: Public License)?"
+    return F.regexp_extract(text, rf"(?im)^[ \t#*]*+{heading}[ \t#*]*+$", 1)
+
+
 def _header_readings(text: Column) -> Column:
     """Each ``text`` that may be a file's notice, and whether it ``is_passage``, a lone one."""
 
