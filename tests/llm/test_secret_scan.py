@@ -82,7 +82,7 @@ def test_an_empty_table_has_no_findings(spark):
 def test_the_query_keeps_every_strong_match(spark, data_dir, database):
     def summary(doc_id, text):
         spans = sorted(
-            (match.start(1), number, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
             for number, (kind, pattern, least) in enumerate(STRONG_PATTERNS)
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
@@ -95,3 +95,19 @@ def test_the_query_keeps_every_strong_match(spark, data_dir, database):
     assert found.columns == ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]
     assert_rows(found.drop("spans"), [summary(*doc) for doc in docs])
     assert found.where("regexp_count(spans, 'hex:') <> n_hex").isEmpty()
+
+
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        f'😀 Token = "{"0f" * 8}"': (1, 0, 1, "assign:2:27,hex:11:27"),
+        f"apikey:{ACCESS_ID}": (1, 1, 0, "assign:0:27,access:7:27"),
+        "password = twelve-chars": (1, 0, 0, "assign:0:23"),
+        "password = eleven-char": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    table(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    wanted = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(cases.values())
+    ]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), wanted)

@@ -1,5 +1,7 @@
 """The operators applied to the standard text tables. Each query takes ``(spark, data_dir)``."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillcast.llm.exact_dedup import exact_duplicates
 from tillcast.llm.jaccard import jaccard_classes
 from tillcast.llm.line_dedup import drop_site_boilerplate
 from tillcast.llm.recipe import MIN_QUALITY, draw_mixture, is_held_out, rate_documents
-from tillcast.llm.secret_scan import STRONG_DETECTORS, scan_secrets
+from tillcast.llm.secret_scan import STRONG_DETECTORS, WEAK_DETECTORS, scan_secrets
 from tillcast.llm.web import visible_text
 from tillcast.sources.tables import read_table
 
@@ -35,7 +37,10 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's credential ``spans``, with counts and a digest of the strong findings."""
+    """Every document's credential ``spans``, with counts and a digest of the strong findings.
+
+    A strong finding spans its whole match, so an assignment begins at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
@@ -45,7 +50,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     strong = [detector.kind for detector in STRONG_DETECTORS]
-    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+    whole = [replace(detector, whole_match=True) for detector in STRONG_DETECTORS]
+    return scan_secrets(read_table(spark, data_dir, "documents"), [*whole, *WEAK_DETECTORS]).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

@@ -31,7 +31,8 @@ class Detector:
     """A pattern for one ``role`` in a credential, in the syntax that Python and RE2 share.
 
     Matches are leftmost and do not overlap. The span of a match is that of its ``group``, and
-    the match is dropped if that has fewer than ``min_length`` characters.
+    the match is dropped if that has fewer than ``min_length`` characters. With ``whole_match``
+    the group still decides which matches stay, but their spans cover all that the pattern took.
     """
 
     kind: str
@@ -40,6 +41,7 @@ class Detector:
     group: int = 0
     min_length: int = 1
     weak: bool = False
+    whole_match: bool = False
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
@@ -147,8 +149,9 @@ def _find_parts(
 def _parts_of(
     text: str, detectors: Sequence[Detector], occurs: np.ndarray
 ) -> Iterator[tuple[int, int, int, int]]:
+    reported = [0 if detector.whole_match else detector.group for detector in detectors]
     spans = [
-        (match.start(detector.group), detector.weak, number, match.end(detector.group))
+        (match.start(reported[number]), detector.weak, number, match.end(reported[number]))
         for number, detector in enumerate(detectors)
         if occurs[number]
         for match in re.finditer(detector.pattern, text, re.ASCII)
