@@ -7,8 +7,9 @@ import random
 import pytest
 
 from tests.support.compare import assert_rows, rows_of
-from tests.support.inputs import bundle, csv_text, frame
+from tests.support.inputs import SALES_HEADER, STORE, bundle, csv_text, frame, sale
 from tests.support.plans import plan_of
+from tillcast.jobs.intake import read_transactions
 from tillcast.operators.inference import column_types, with_inferred_types
 from tillcast.sources.csv_folders import CsvFolder
 from tillcast.sources.csv_text import csv_blocks
@@ -129,6 +130,14 @@ def test_a_large_file_is_split_among_tasks_without_a_shuffle(spark, tmp_path, co
     assert_rows(table, rows)
 
 
+def test_a_folder_with_keys_is_parsed_only_once(spark, tmp_path):
+    sales = [(*sale(1, 5, store), "a,\nb") for store in (10, "02", None)]
+    folder = folder_of(tmp_path, written(sales, [*SALES_HEADER, "note"]))
+    lines = read_transactions(spark, folder, str(tmp_path / "_staging"), keys=STORE)
+    assert "MapInArrow" not in plan_of(lines)
+    assert_rows(lines.select("store_id", "note"), [(store, "a,\nb") for store in (10, 2, None)])
+
+
 def test_the_first_type_that_fits_every_value_wins(spark):
     cases = {
         "int": [[" +7 ", "-2147483648", "2147483647", "0" * 30, None]],

@@ -65,7 +65,7 @@ def run_forecast_job(
     """
     check_horizon(horizon)
     results = ResultsFolder(output_dir)
-    lines = read_transactions(spark, input_path, results.staging, intake, keys)
+    lines = read_transactions(spark, input_path, results.staging, intake, keys, other_columns=False)
     keys = [find_column(lines.columns, key) for key in keys]
     history = History(include_current=not recursive)
     table = materialize(training_table(_series_in_key_order(lines, keys), keys, history))

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -12,6 +12,7 @@ from tillcast.jobs.convert import convert_to_parquet
 from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.inference import with_inferred_types
 from tillcast.operators.roles import Roles, UnusableFeed, find_roles, roles_by_name
+from tillcast.runtime import stored
 from tillcast.sources.csv_folders import CsvFolder
 from tillcast.sources.csv_text import csv_blocks, undecodable_files
 from tillcast.sources.files import ORIGIN_COLUMNS, formats_in, is_bundle, open_files
@@ -43,12 +44,15 @@ def read_transactions(
     staging: str,
     intake: Intake = Intake(),
     keys: Sequence[str] = (),
+    other_columns: bool = True,
 ) -> DataFrame:
     """The clean lines of a file, a folder or a bundle of Parquet, CSV or Excel files.
 
     The format follows the files' names. In a bundle, text bodies are CSV and binary ones
     workbooks. Workbooks are first staged as Parquet in ``staging/lines``. In CSV files and
-    workbooks, each of the series ``keys`` gets the type that fits all its values.
+    workbooks, each of the series ``keys`` gets the type that fits all its values. That takes a
+    pass of its own, so a CSV folder with keys is parsed once into the shared scratch folder. Without
+    ``other_columns`` only the roles and the keys are certain to be kept, which makes that cheaper.
 
     Every file is loaded, listed or refused. Those that cannot be decoded are listed in
     ``staging/unreadable``. A folder of several formats, or a feed that lacks a role column,
@@ -75,15 +79,21 @@ def read_transactions(
             texts, unreadable = convert_to_parquet(table, *staged)
     if not unreadable.isEmpty():
         log.warning("Some files could not be read; they are listed in %s.", listing)
-    return _clean_texts(texts.drop(*ORIGIN_COLUMNS), intake, keys)
+    texts = texts.drop(*ORIGIN_COLUMNS)
+    roles = _roles_of_texts(texts, intake.roles)
+    wanted = {key.lower() for key in keys}
+    if key_columns := [name for name in texts.columns if name.lower() in wanted]:
+        if kind == "csv":
+            needed = {*astuple(roles), *key_columns}
+            kept = [named(name) for name in texts.columns if other_columns or name in needed]
+            texts = stored(texts.select(kept), "csv-lines")
+        texts = with_inferred_types(texts, keep_codes=False, columns=key_columns)
+    return clean_lines(texts, roles, intake.extra_formats)
 
 
-def _clean_texts(texts: DataFrame, intake: Intake, keys: Sequence[str]) -> DataFrame:
-    """Types take a pass of their own: for keys, and where names leave quantity or price open."""
-    by_name = roles_by_name(texts.columns, intake.roles)
+def _roles_of_texts(texts: DataFrame, chosen: Roles) -> Roles:
+    """Where names leave quantity or price open, the types decide, which takes a pass of its own."""
+    by_name = roles_by_name(texts.columns, chosen)
     needs_types = by_name.date and not (by_name.quantity and by_name.price)
     typed = with_inferred_types(texts, keep_codes=False) if needs_types else texts
-    roles, wanted = find_roles(typed.schema, by_name), {key.lower() for key in keys}
-    if key_columns := [name for name in texts.columns if name.lower() in wanted]:
-        texts = with_inferred_types(texts, keep_codes=False, columns=key_columns)
-    return clean_lines(texts, roles, intake.extra_formats)
+    return find_roles(typed.schema, by_name)

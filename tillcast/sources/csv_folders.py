@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.runtime import ship_with_tasks
-from tillcast.sources.csv_text import NOT_UTF8, as_records, split_fields
-from tillcast.sources.files import BLOCK_ROWS, ORIGIN_COLUMNS
-from tillcast.sources.headers import all_headers, as_table, with_unique_header
+from tillcast.sources.csv_text import NOT_UTF8, field_text, raw_fields, split_fields
+from tillcast.sources.files import BLOCK_ROWS
+from tillcast.sources.headers import all_headers, with_places, with_unique_header
 from tillcast.sources.scans import with_fixed_splits
 
 ship_with_tasks(__name__)
@@ -85,8 +85,12 @@ class CsvFolder:
         known = self._spark.sparkContext.broadcast((set(self.problems), self._layout.headers))
         cut = partial(_cut_blocks, known)
         blocks = _with_names(self._whole_records().mapInArrow(cut, _BLOCK_COLUMNS))
-        blocks = blocks.withColumn("records", as_records(F.col("chunk"), F.lit(0))).drop("chunk")
-        return as_table(blocks, columns or all_headers(self.headers())).drop(*ORIGIN_COLUMNS)
+        columns = columns or all_headers(self.headers())
+        # A row per record keeps the split in generated code, and unquotes only the fields in use.
+        records = with_places(blocks, columns).select("places", F.explode("chunk").alias("record"))
+        rows = records.select("places", raw_fields(F.col("record")).alias("cells"))
+        fields = [F.expr(f"get(cells, places[{i}])") for i in range(len(columns))]
+        return rows.select([field_text(field).alias(name) for field, name in zip(fields, columns)])
 
     def _as_table(self, by_path: dict[str, str], name: str) -> DataFrame:
         columns = [pa.array(list(texts), pa.string()) for texts in (by_path, by_path.values())]
@@ -192,7 +196,8 @@ class _RecordCutter:
         lines = pa.concat_arrays(self.held)
         self.held = [lines[ends[-1] :]] if is_open[-1] else []
         records = pc.binary_join(pa.ListArray.from_arrays(np.r_[0, ends], lines), b"\n")
-        records = pc.replace_substring_regex(records, r"\r$", "")
+        if pc.ends_with(records, "\r").true_count:
+            records = pc.replace_substring_regex(records, r"\r$", "")
         return records.filter(pc.not_equal(records, b"")).cast(pa.string())
 
 
@@ -213,16 +218,19 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterato
 
 def _open_after(lines: pa.Array, beginnings: Iterable[bool]) -> Iterator[np.ndarray]:
     """Whether a quote is open after each line, for each case of whether one was before them."""
+    has_quote = pc.match_substring_regex(lines, '"')
+    quoted = lines.filter(has_quote)
     from_outside, from_inside = (
-        pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
+        pc.match_substring_regex(quoted, pattern).to_numpy(zero_copy_only=False)
         for pattern in _ENDS_OPEN
     )
     # Most lines leave either state as it was, and need no step of their own.
     turns = from_outside | ~from_inside
     steps = list(zip(from_outside[turns].tolist(), from_inside[turns].tolist()))
+    steps_taken = np.r_[0, np.cumsum(turns)][np.cumsum(has_quote.to_numpy(zero_copy_only=False))]
     for is_open in beginnings:
         states = accumulate(steps, lambda state, step: step[state], initial=is_open)
-        yield np.fromiter(states, bool)[np.cumsum(turns)]
+        yield np.fromiter(states, bool)[steps_taken]
 
 
 def _is_utf8(lines: pa.Array) -> bool:

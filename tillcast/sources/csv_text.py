@@ -64,13 +64,17 @@ def as_records(lines: Column, first_row: Column) -> Column:
 
 def split_fields(record: Column) -> Column:
     """The fields of one record, unquoted and untrimmed. An empty field, quoted or not, is null."""
+    return F.transform(raw_fields(record), field_text)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
+def raw_fields(record: Column) -> Column:
+    """The fields of one record as they are written, quotes included."""
     with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    fields = F.when(record.contains('"'), F.transform(with_quotes, unquoted)).otherwise(
-        F.split(record, ",")
-    )
-    return F.transform(fields, lambda field: F.when(field != "", field))
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+
+
+def field_text(field: Column) -> Column:
+    """The text that one of the :func:`raw_fields` stands for, or null if that is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    return F.when(~field.isin("", '"', '""'), text)

@@ -21,15 +21,20 @@ def as_table(blocks: DataFrame, columns: Sequence[str] | None = None) -> DataFra
         longest_record = F.array_max(F.transform("records", lambda row: F.size(row["cells"])))
         blocks = with_unique_header(blocks, F.greatest(F.size("header"), longest_record))
         columns = all_headers(blocks)
-    header = F.transform("header", lambda name: F.lower(name))
-    wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
-    places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
     # For an inner generator Spark would decode each block twice, once to see if it is empty.
-    rows = blocks.withColumn("places", places).select("*", F.inline_outer("records"))
+    rows = with_places(blocks, columns).select("*", F.inline_outer("records"))
     texts = [f"get(cells, places[{i}]) AS {quoted(name)}" for i, name in enumerate(columns)]
     return rows.where("row_no IS NOT NULL").selectExpr(*ORIGIN_COLUMNS, *texts)
 
 
+def with_places(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``places``: where each of ``columns`` first stands in ``header``, from 0, or else -1."""
+    header = F.transform("header", lambda name: F.lower(name))
+    wanted = F.lit([name.lower() for name in columns]).cast("array<string>")
+    places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+    return blocks.withColumn("places", places)
+
+
 def with_unique_header(blocks: DataFrame, width: Column) -> DataFrame:
     """Make ``header`` a list of ``width`` different lower-case names.
 

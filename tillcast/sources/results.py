@@ -15,6 +15,8 @@ FORECAST = "future_lr_predictions"
 
 # Spark reads empty text as null too, unless something else, here a non-character, stands for null.
 _READ_OPTIONS = CSV_OPTIONS | {"enforceSchema": False, "nullValue": "\uffff"}
+# Spark's writer trims every field unless told not to.
+WRITE_OPTIONS = CSV_OPTIONS | {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,7 @@ class ResultsFolder:
 
 def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Replace a folder with CSV files that each have a header and, by name, follow the rows."""
-    untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    table.write.csv(path, mode=mode, **CSV_OPTIONS, **untrimmed)
+    table.write.csv(path, mode=mode, **WRITE_OPTIONS)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
