@@ -30,15 +30,21 @@ def whole_series(keys: Sequence[str]) -> WindowSpec:
     return by_date(keys).rowsBetween(*ALL_ROWS)
 
 
-def gather_series(daily: DataFrame, keys: Sequence[str], in_key_order: bool = False) -> DataFrame:
+def gather_series(
+    daily: DataFrame, keys: Sequence[str], in_key_order: bool = False, partitions: int | None = None
+) -> DataFrame:
     """Shuffle daily rows by series once, for all later grouping by series or by series and day.
 
     With ``in_key_order`` the partitions follow the keys, so a sorted export needs no shuffle
     of its own either.
+
+    Without a number of ``partitions``, Spark merges them by their compressed size. That leaves
+    too few for steps that multiply the rows and then sort them.
     """
     if not keys:
         return daily.repartition(1)
-    return daily.repartitionByRange(*keys) if in_key_order else daily.repartition(*keys)
+    shuffle = daily.repartitionByRange if in_key_order else daily.repartition
+    return shuffle(partitions, *keys) if partitions else shuffle(*keys)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.numbers import AMOUNT_TYPE
 from tillcast.functions.times import iso_weekday
-from tillcast.operators.keyed import gather_series, whole_series
+from tillcast.operators.keyed import by_date, gather_series, whole_series
 from tillcast.operators.ranking import first_rows
 from tillcast.operators.series import exact_revenue
+from tillcast.sources.scans import partitions_for
 
 
 def seasonality(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -53,19 +54,8 @@ def monthly_growth(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def biggest_movers(lines: DataFrame, item: str, count: int = 5) -> DataFrame:
     """For every day but the first, the items whose revenue changed most since the day before."""
-    sold = gather_series(exact_revenue(lines, [item]), [item])
-    # Each total counts on its own day and on the next, which saves a full outer self-join.
-    twice = sold.withColumn("days_later", F.explode(F.lit([0, 1])))
-    nothing = F.lit(0).cast(AMOUNT_TYPE)
-    today, yesterday = (
-        F.sum(F.when(F.col("days_later") == days, F.col("exact_revenue")).otherwise(nothing))
-        for days in (0, 1)
-    )
-    changes = twice.groupBy(F.date_add("date", "days_later").alias("date"), item).agg(
-        today.alias("revenue"),
-        yesterday.alias("prev_revenue"),
-        (today - yesterday).alias("revenue_change"),
-    )
+    sold = gather_series(exact_revenue(lines, [item]), [item], partitions=partitions_for(lines))
+    changes = _daily_changes(sold, item)
     order = [F.abs("revenue_change").desc(), F.asc_nulls_last(item)]
     # Only ``count`` rows a day are left here. They span the first day to the day after the last.
     calendar = whole_series(())
@@ -80,5 +70,26 @@ def biggest_movers(lines: DataFrame, item: str, count: int = 5) -> DataFrame:
     )
 
 
+def _daily_changes(sold: DataFrame, item: str) -> DataFrame:
+    """Each item's revenue beside that of the day before, wherever it sold on either day."""
+    days, nothing = by_date([item]), F.lit(0).cast(AMOUNT_TYPE)
+    revenue, tomorrow = F.col("exact_revenue"), F.date_add("date", 1)
+    sold_yesterday = F.lag("date").over(days) == F.date_sub("date", 1)
+    neighbours = {
+        "_before": F.when(sold_yesterday, F.lag(revenue).over(days)).otherwise(nothing),
+        "_sells_on": F.lead("date").over(days).eqNullSafe(tomorrow),
+    }
+    # The last day of a run of sales also gives the row of the next day, when revenue falls to 0.
+    days_later = F.explode(F.when(F.col("_sells_on"), F.lit([0])).otherwise(F.lit([0, 1])))
+    rows = sold.withColumns(neighbours).withColumn("_days_later", days_later)
+    same_day = F.col("_days_later") == 0
+    return rows.select(
+        F.date_add("date", "_days_later").alias("date"),
+        item,
+        F.when(same_day, revenue).otherwise(nothing).alias("revenue"),
+        F.when(same_day, F.col("_before")).otherwise(revenue).alias("prev_revenue"),
+    ).withColumn("revenue_change", F.col("revenue") - F.col("prev_revenue"))
+
+
 def _total_revenue() -> Column:
     return F.sum(F.col("daily_revenue").cast("decimal(38,2)"))

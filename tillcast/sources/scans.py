@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 _NARROW_SCAN = 3
 # With more tasks per core than this, no file of at most 2 GB can be much of the whole.
 _FEW_WAVES = 16
+# So many bytes of compressed lines become some 100 MB of sorted daily rows, if series are sparse.
+SOURCE_BYTES_PER_TASK = 8 * 2**20
 
 
 def widen(scan: DataFrame, key: Column | str) -> DataFrame:
@@ -43,6 +45,20 @@ def with_fixed_splits(scan: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
 
 
+def partitions_for(table: DataFrame) -> int | None:
+    """A number of partitions in step with the size of the files that ``table`` is computed from.
+
+    It is None while a partition per core is enough, and for a table that comes from no files.
+    """
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [leaves.apply(number) for number in range(leaves.size())]
+    files = [source.relation() for source in sources if source.nodeName() == "LogicalRelation"]
+    unknown = 2**63 - 1
+    known = sum(size for each in files if (size := each.sizeInBytes()) < unknown)
+    partitions = math.ceil(known / SOURCE_BYTES_PER_TASK)
+    return partitions if partitions > table.sparkSession.sparkContext.defaultParallelism else None
+
+
 def _tasks_and_cores(scan: DataFrame) -> tuple[float, int]:
     tasks = math.inf if scan.isStreaming else scan.rdd.getNumPartitions()
     return tasks, scan.sparkSession.sparkContext.defaultParallelism
