@@ -6,6 +6,8 @@ from tests.support.compare import assert_rows
 from tests.support.inputs import STORE, frame, random_sales, transactions
 from tests.support.plans import plan_of, steps_of
 from tillcast.operators.cleaning import clean_lines
+from tillcast.operators.features import with_features
+from tillcast.operators.series import dense_series
 from tillcast.operators.trends import biggest_movers
 from tillcast.sources.tables import SALES_SCHEMA
 
@@ -32,3 +34,9 @@ def test_movers_are_found_in_more_tasks_and_summed_only_once(spark, large_lines,
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(movers)
     assert steps_of(movers).count("HashAggregate") == 2
     assert_rows(movers, biggest_movers(transactions(spark, SALES), "store_id"))
+
+
+def test_gaps_are_filled_in_more_tasks(spark, large_lines, tasks):
+    features = with_features(dense_series(large_lines, STORE), STORE)
+    assert features.rdd.getNumPartitions() == tasks
+    assert_rows(features, with_features(dense_series(transactions(spark, SALES), STORE), STORE))

@@ -17,7 +17,7 @@ from tillcast.operators.features import (
     training_table,
 )
 from tillcast.operators.keyed import by_date
-from tillcast.operators.series import by_day, fill_gaps, net_revenue
+from tillcast.operators.series import by_day, fill_gaps, net_revenue, spread_series
 from tillcast.runtime import materialize
 
 _AGES = range(1, BEFORE_TODAY.reach + 1)
@@ -31,7 +31,7 @@ def replay_holdout(lines: DataFrame, keys: Sequence[str] = (), cutoff_hour: int
     the known revenue, ``known_week_revenue`` sums that over the seven days before, and
     ``late_lines`` counts those days' lines that were still to come. The lines are read once.
     """
-    series = fill_gaps(_known_by_age(lines, keys, cutoff_hour), keys)
+    series = fill_gaps(spread_series(_known_by_age(lines, keys, cutoff_hour), keys, lines), keys)
 
     def seen_today(measure: str) -> list[Column]:
         return [F.lag(f"{measure}_{age}", age, 0).over(by_date(keys)) for age in _AGES]

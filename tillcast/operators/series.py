@@ -10,7 +10,8 @@ from tillcast.functions.names import quoted
 from tillcast.functions.numbers import to_price, to_quantity, to_revenue
 from tillcast.functions.times import utc_date
 from tillcast.operators.cleaning import TRANSACTION_COLUMNS
-from tillcast.operators.keyed import by_date, stack
+from tillcast.operators.keyed import by_date, gather_series, stack
+from tillcast.sources.scans import partitions_for
 
 
 def by_day(lines: DataFrame, keys: Sequence[str] = ()) -> GroupedData:
@@ -53,6 +54,16 @@ def exact_revenue(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return by_day(lines, keys).agg(F.sum("line_total").alias("exact_revenue"))
 
 
+def spread_series(daily: DataFrame, keys: Sequence[str], lines: DataFrame) -> DataFrame:
+    """Share out the series of ``daily`` among more tasks, the more ``lines`` they were made from.
+
+    Filled days are sorted in the task that generates them, and can far outnumber the shuffled
+    rows by which Spark sizes that task. Series of a small input are returned as they are.
+    """
+    partitions = partitions_for(lines) if keys else None
+    return gather_series(daily, keys, partitions=partitions) if partitions else daily
+
+
 def fill_gaps(
     daily: DataFrame, keys: Sequence[str] = (), zeroed: Sequence[str] | None = None
 ) -> DataFrame:
@@ -77,7 +88,7 @@ def fill_gaps(
 
 def dense_series(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`daily_totals` for every calendar day, 0 on days without lines."""
-    return fill_gaps(daily_totals(lines, keys), keys)
+    return fill_gaps(spread_series(daily_totals(lines, keys), keys, lines), keys)
 
 
 def order_totals(items: DataFrame, order: str, quantity: str, price: str) -> DataFrame:
@@ -97,7 +108,8 @@ def order_totals(items: DataFrame, order: str, quantity: str, price: str) -> Dat
 def series_of_orders(orders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """:func:`dense_series` from :func:`order_totals` that were given their ``ts`` and keys."""
     invoices = F.count("*").alias("num_transactions")
-    return fill_gaps(by_day(orders, keys).agg(net_revenue(), net_quantity(), invoices), keys)
+    daily = by_day(orders, keys).agg(net_revenue(), net_quantity(), invoices)
+    return fill_gaps(spread_series(daily, keys, orders), keys)
 
 
 def combined_series(feeds: Mapping[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
@@ -120,7 +132,7 @@ def combined_series(feeds: Mapping[str, DataFrame], keys: Sequence[str] = ()) ->
         F.sum("num_transactions").alias("num_transactions"),
         F.count("*").cast("int").alias("feeds"),
     )
-    return fill_gaps(daily, keys)
+    return fill_gaps(spread_series(daily, keys, lines), keys)
 
 
 def series_bounds(dated: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

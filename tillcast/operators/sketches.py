@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.series import by_day, fill_gaps, net_quantity, net_revenue
+from tillcast.operators.series import by_day, fill_gaps, net_quantity, net_revenue, spread_series
 from tillcast.operators.subtotals import by_group_and_overall
 
 
@@ -20,7 +20,7 @@ def estimated_series(
     daily = by_day(lines, keys).agg(
         net_revenue(), net_quantity(), invoices.alias("approx_transactions")
     )
-    return fill_gaps(daily, keys)
+    return fill_gaps(spread_series(daily, keys, lines), keys)
 
 
 def daily_summaries(lines: DataFrame, keys: Sequence[str] = (), precision: int = 14) -> DataFrame:
