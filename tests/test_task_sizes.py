@@ -5,6 +5,7 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.inputs import STORE, frame, random_sales, transactions
 from tests.support.plans import plan_of, steps_of
+from tillcast.jobs import forecast
 from tillcast.operators.cleaning import clean_lines
 from tillcast.operators.features import with_features
 from tillcast.operators.series import dense_series
@@ -40,3 +41,17 @@ def test_gaps_are_filled_in_more_tasks(spark, large_lines, tasks):
     features = with_features(dense_series(large_lines, STORE), STORE)
     assert features.rdd.getNumPartitions() == tasks
     assert_rows(features, with_features(dense_series(transactions(spark, SALES), STORE), STORE))
+
+
+def test_a_forecast_is_trained_in_more_tasks(spark, large_lines, tasks, tmp_path, monkeypatch):
+    wanted = forecast.export_recursive_forecast(transactions(spark, SALES), f"{tmp_path}/a", STORE)
+    solve, partitions = forecast.solve_ridge, []
+
+    def watched(rows, spec):
+        partitions.append(rows.rdd.getNumPartitions())
+        return solve(rows, spec)
+
+    monkeypatch.setattr(forecast, "solve_ridge", watched)
+    found = forecast.export_recursive_forecast(large_lines, f"{tmp_path}/b", STORE)
+    assert partitions == [tasks]
+    assert_rows(found, wanted, 1e-9)

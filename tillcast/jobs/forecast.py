@@ -26,7 +26,7 @@ from tillcast.operators.future import DEFAULT_HORIZON, check_horizon, series_tai
 from tillcast.operators.keyed import gather_series, side_by_side
 from tillcast.operators.metrics import holdout_metrics
 from tillcast.operators.roles import find_column
-from tillcast.operators.series import daily_totals, fill_gaps, series_bounds
+from tillcast.operators.series import daily_totals, fill_gaps, series_bounds, spread_series
 from tillcast.runtime import materialize, run_together
 from tillcast.sources.results import (
     DAILY_SALES,
@@ -39,6 +39,7 @@ from tillcast.sources.results import (
     write_json,
     write_parquet,
 )
+from tillcast.sources.scans import partitions_for
 
 
 def run_forecast_job(
@@ -126,6 +127,7 @@ def export_recursive_forecast(
     if spec.label != history.measure:
         raise ValueError(f"Predictions of {spec.label} cannot stand in for {history.measure}.")
     daily = materialize(daily_totals(lines, keys).select(*keys, "date", history.measure))
+    daily = spread_series(daily, keys, lines)
     table = with_split(with_features(fill_gaps(daily, keys), keys, history), keys)
     model = solve_ridge(training_rows(table), spec)
     tails = series_tails(daily, keys, history)
@@ -141,7 +143,8 @@ def save_series_bounds(
 
 
 def _series_in_key_order(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return fill_gaps(gather_series(daily_totals(lines, keys), keys, in_key_order=True), keys)
+    daily, partitions = daily_totals(lines, keys), partitions_for(lines)
+    return fill_gaps(gather_series(daily, keys, in_key_order=True, partitions=partitions), keys)
 
 
 def _export(
